@@ -32,13 +32,19 @@ def report(version: Version, **facts: object) -> None:
     log.info("%s: %s", version.path, ", ".join(f"{name}={fact}" for name, fact in facts.items()))
 
 
-def save_table(rows: DataFrame, folder: VersionedFolder, **counts: Column) -> DataFrame:
-    """Save ``rows`` as a new version of a Parquet table, report ``counts`` and read them back."""
+def write_reported(rows: DataFrame, version: Version, part: str = "", **facts: Column) -> DataFrame:
+    """Write ``rows`` as Parquet, report the aggregates in ``facts``, and read the rows back."""
+    path = f"{version.path}/{part}"
+    counted, seen = observed(rows, rows=F.count("*"), **facts)
+    counted.write.parquet(path)
+    report(version, **seen.get)
+    return read_parquet(rows.sparkSession, rows.schema, [path])
+
+
+def save_table(rows: DataFrame, folder: VersionedFolder, **facts: Column) -> DataFrame:
+    """:func:`write_reported` as a new version of ``folder``."""
     with folder.new_version() as version:
-        counted, seen = observed(rows, rows=F.count("*"), **counts)
-        counted.write.parquet(version.path)
-        report(version, **seen.get)
-    return read_parquet(folder.spark, rows.schema, [version.path])
+        return write_reported(rows, version, **facts)
 
 
 def save_series(series: DataFrame, version: Version, **columns: str) -> None:
