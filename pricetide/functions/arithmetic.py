@@ -36,6 +36,11 @@ def round_index(value: Column, digits: int | None = PUBLISHED_DIGITS) -> Column:
     return F.rint(F.round(value, _NOISE_DIGITS) * scale) / scale
 
 
+def total_of(name: str) -> Column:
+    """Aggregate: the sum of a column under its own name; 0 if it holds no values."""
+    return F.expr(f"coalesce(sum({name}), 0) AS {name}")
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of the non-null values; null if their weights sum to 0."""
     return ratio(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

@@ -26,8 +26,9 @@ def later_records(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def fields(record: Column) -> Column:

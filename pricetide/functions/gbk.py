@@ -7,27 +7,31 @@ exactly when Python's ``gbk`` codec accepts it, and has the same text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ENCODING = "GBK"
 BYTE_ORDER_MARK = "\ufeff"
 
-# Spark only knows GBK with the first setting. With the second, bad bytes decode to U+FFFD.
-ALLOW_GBK = {"spark.sql.legacy.javaCharsets": "true"}
-DECODE_SETTINGS = {**ALLOW_GBK, "spark.sql.legacy.codingErrorAction": "true"}
+# With this setting bad bytes decode to U+FFFD instead of failing the job.
+REPLACE_BAD_BYTES = {"spark.sql.legacy.codingErrorAction": "true"}
 
 _OUTSIDE_GBK = r"\u20AC\uE000-\uF8FF\uFFFD"
 _JAVA_A892, _STANDARD_A892 = "\u2641", "\u2295"
 
 
+def allow_in(spark: SparkSession) -> None:
+    """Let the session use GBK at all. This stays on, since tables are read lazily."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def standard_form(text: Column) -> Column:
     """Text that the JVM decoded from GBK, as the standard table reads it."""
     return F.replace(text, F.lit(_JAVA_A892), F.lit(_STANDARD_A892))
 
 
 def decode(content: Column) -> Column:
-    """The text of GBK bytes. Select it while :data:`DECODE_SETTINGS` are in force."""
+    """The text of GBK bytes. Select it while :data:`REPLACE_BAD_BYTES` is in force."""
     return standard_form(F.decode(content, ENCODING))
 
 

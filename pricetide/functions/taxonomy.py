@@ -19,7 +19,7 @@ DEEPEST_LEVEL = 5
 CONTINUED_MARK = "续表"
 
 _CODE = r"(?U)\d{8,10}"
-_FIELD_GAP = r"(?U)\s{2,}"
+_FIELD = r"(?U)\S++(?:\s\S++)*+"
 _REQUIRED = r"(?U)\((\d+)\)"
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _IDEOGRAPHIC_SPACE = "\u3000"
@@ -32,10 +32,6 @@ def _digit_translation() -> tuple[str, str]:
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, _OUTER_SPACE, "")
-
-
 def is_entry(line: Column) -> Column:
     """Whether a line holds a code and is no repeated heading."""
     return line.rlike(_CODE) & ~line.contains(CONTINUED_MARK)
@@ -57,15 +53,17 @@ def code_level(code: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, which two or more white-space characters separate."""
-    return F.split(_strip(line), _FIELD_GAP)
+    return F.regexp_extract_all(line, F.lit(_FIELD), 0)
 
 
 def name_and_required(fields: Column) -> tuple[Column, Column]:
     """The first field without bracketed numbers, and the first such number or 0."""
     first = F.get(fields, 0)
-    name = _strip(F.regexp_replace(first, _REQUIRED, ""))
-    digits = F.translate(F.regexp_extract(first, _REQUIRED, 1), *_digit_translation())
-    return name, F.concat(F.lit("0"), digits).try_cast("bigint")
+    name = F.regexp_replace(F.regexp_replace(first, _REQUIRED, ""), _OUTER_SPACE, "")
+    digits = F.concat(F.lit("0"), F.regexp_extract(first, _REQUIRED, 1))
+    # Translating is slow, so it is left to the few numbers that are not ASCII already.
+    in_ascii = F.translate(digits, *_digit_translation())
+    return name, F.coalesce(digits.try_cast("bigint"), in_ascii.try_cast("bigint"))
 
 
 def extract_unit(fields: Column) -> Column:

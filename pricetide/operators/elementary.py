@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from pricetide.functions.arithmetic import indicator, log_ratio
+from pricetide.functions.arithmetic import indicator, log_ratio, total_of
 from pricetide.operators.categories import basket
 from pricetide.operators.frames import preceding, running, union_all
-from pricetide.operators.panel import price_steps
+from pricetide.operators.panel import price_steps, product_history
 from pricetide.period import Period
 
 MAX_PRICE_AGE_DAYS = 30
@@ -48,7 +48,9 @@ def leaf_day_totals(changes: DataFrame, leaves: DataFrame, period: Period) -> Da
     return (
         union_all([changes, every_day])
         .groupBy("category_id", "date")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["weight", *measures]))
+        .agg(*map(total_of, ["weight", *measures]))
+        # These rows compress so well that adaptive execution would leave their windows one task.
+        .repartition(changes.sparkSession.sparkContext.defaultParallelism, "category_id")
     )
 
 
@@ -116,15 +118,31 @@ def leaf_indices(
     )
 
 
+def _chain_measures(price: str, previous: str) -> dict[str, Column]:
+    return {
+        "entered": F.expr(f"int({price} IS NOT NULL AND {previous} IS NULL)"),
+        "log_step": log_ratio(F.col(price), F.col(previous)),
+    }
+
+
 def chain_changes(daily: DataFrame, listed: DataFrame) -> DataFrame:
     """What each positive daily price adds to its leaves' chains. These changes are additive."""
-    changes = leaf_changes(
-        price_steps(daily),
-        listed,
-        entered=indicator(F.isnull("previous_price")),
-        log_step=log_ratio(F.col("price"), F.col("previous_price")),
-    )
-    return in_basket(changes)
+    measures = _chain_measures("price", "previous_price")
+    return in_basket(leaf_changes(price_steps(daily), listed, **measures))
+
+
+def chain_revisions(revised: DataFrame, listed: DataFrame) -> DataFrame:
+    """What to add to :func:`chain_changes` when whole histories turn from ``price_before``.
+
+    ``price_before`` is null on the days that are new.
+    """
+    earlier = preceding(product_history())
+    steps = price_steps(revised).withColumn("previous_before", F.last("price_before", True).over(earlier))
+    now = _chain_measures("price", "previous_price")
+    before = _chain_measures("price_before", "previous_before")
+    zero = F.lit(0)
+    differences = {name: F.nvl(now[name], zero) - F.nvl(before[name], zero) for name in now}
+    return in_basket(leaf_changes(steps, listed, **differences))
 
 
 def chain_levels(changes: DataFrame, leaves: DataFrame, period: Period) -> DataFrame:

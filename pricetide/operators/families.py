@@ -130,4 +130,4 @@ def replacement_linked_index(
         attach_base_price(family_days, period.start), listings, leaves.where("weight > 0"), period
     )
     cpi = weighted_mean(F.col("price_index"), F.col("weight"))
-    return align_to_calendar(in_basket(indices).groupBy("date").agg(cpi.alias("cpi")), period)
+    return align_to_calendar(in_basket(indices), period, cpi.alias("cpi"))

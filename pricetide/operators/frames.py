@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-ROWS_PER_BLOCK = 16_384
-
 
 def running(window: WindowSpec) -> WindowSpec:
     """The frame from the first row through the current one."""
@@ -55,32 +53,31 @@ def split_lines(texts: DataFrame, column: str, separator: str = "\n") -> DataFra
 
 
 def with_last_before(
-    rows: DataFrame, group: str, position: str, *, block_size: int = ROWS_PER_BLOCK, **values: Column
+    rows: DataFrame, group: str, position: str, *, long_groups: DataFrame | None = None, **values: Column
 ) -> DataFrame:
     """Add, for each of ``values``, its last non-null value on an earlier row of the group.
 
-    This is a running window for groups of any size. ``position`` is an integer that is unique
-    within its group. Rows are cut into blocks by position, each block is scanned on its own,
-    and only one summary row per block is carried from block to block.
+    This is a running window for groups of any size. The rows come cut into bounded stretches,
+    numbered in a column ``block``. Each block is scanned on its own, and only one summary row
+    per block is carried forward. Only groups of several blocks need summaries, so a caller
+    that can tell them cheaply passes their rows as ``long_groups``.
     """
-    blocks = rows.withColumn("_block", F.expr(f"{position} div {block_size}"))
-    blocks = blocks.repartition(group, "_block")
-    block_ends = blocks.groupBy(group, "_block").agg(
+    summarized = rows if long_groups is None else long_groups
+    block_ends = summarized.groupBy(group, "block").agg(
         *(
             F.max_by(value, F.when(value.isNotNull(), F.col(position))).alias(name)
             for name, value in values.items()
         )
     )
-    earlier_blocks = preceding(Window.partitionBy(group).orderBy("_block"))
+    in_order = Window.partitionBy(group).orderBy("block")
     carried = block_ends.select(
         group,
-        "_block",
-        *(F.last(name, True).over(earlier_blocks).alias(name) for name in values),
-    ).dropna(how="all", subset=list(values))
-
-    earlier_rows = preceding(Window.partitionBy(group, "_block").orderBy(position))
+        F.lead("block").over(in_order).alias("block"),
+        *(F.last(name, True).over(running(in_order)).alias(name) for name in values),
+    ).where("block IS NOT NULL")
+    earlier_rows = preceding(Window.partitionBy(group, "block").orderBy(position))
     filled = {
         name: F.coalesce(F.last(value, True).over(earlier_rows), name)
         for name, value in values.items()
     }
-    return blocks.join(carried, [group, "_block"], "left").withColumns(filled).drop("_block")
+    return rows.join(carried, [group, "block"], "left").withColumns(filled).drop("block")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.arithmetic import PUBLISHED_DIGITS, round_index, weighted_mean
+from pricetide.functions.arithmetic import PUBLISHED_DIGITS, round_index, total_of, weighted_mean
 from pricetide.operators.elementary import in_basket, leaf_indices
 from pricetide.operators.panel import attach_base_price
 from pricetide.operators.series import align_to_calendar, by_date, cumulative_product
@@ -67,7 +67,9 @@ def combine_leaves(
 
     ``level`` is the chain's level on the first day, which has no link of its own.
     """
-    totals = indices.groupBy("date").agg(
+    totals = align_to_calendar(
+        indices,
+        period,
         weighted_index("price_index", rules).alias("fixed_cpi"),
         weighted_index("link", rules).alias("link"),
         F.sum("quotes").alias("quotes"),
@@ -75,8 +77,7 @@ def combine_leaves(
     priced, link = F.col("priced"), F.col("link")
     factor = F.when(F.col("date") == period.start, level).otherwise(link)
     return (
-        align_to_calendar(totals, period)
-        .withColumn("priced", F.coalesce(_counts_as_priced(rules.missing_day), F.lit(False)))
+        totals.withColumn("priced", F.coalesce(_counts_as_priced(rules.missing_day), F.lit(False)))
         .withColumn("link", F.when(priced & F.lag(priced).over(by_date()), link))
         .select(
             "date",
@@ -111,38 +112,30 @@ def headline_series(
 
 def normalized_index(indices: DataFrame, period: Period) -> DataFrame:
     """The fixed-base index over the weight that it covers, from :func:`leaf_indices`."""
-    totals = (
-        in_basket(indices)
-        .where("price_index IS NOT NULL")
-        .groupBy("date")
-        .agg(
-            F.sum("weight").alias("covered"),
-            weighted_mean(F.col("price_index"), F.col("weight")).alias("cpi"),
-        )
-    )
-    return align_to_calendar(totals, period).selectExpr(
-        "date", f"CAST(coalesce(covered, 0) AS {WEIGHT_TOTAL_TYPE}) AS covered_weight", "cpi"
+    return align_to_calendar(
+        in_basket(indices).where("price_index IS NOT NULL"),
+        period,
+        F.expr(f"CAST(coalesce(sum(weight), 0) AS {WEIGHT_TOTAL_TYPE}) AS covered_weight"),
+        weighted_mean(F.col("price_index"), F.col("weight")).alias("cpi"),
     )
 
 
 def mean_level(levels: DataFrame, period: Period) -> DataFrame:
     """``(date, cpi)``: the weighted mean of the leaves' chained levels."""
     cpi = weighted_mean(F.col("index_level"), F.col("weight"))
-    return align_to_calendar(levels.groupBy("date").agg(cpi.alias("cpi")), period)
+    return align_to_calendar(levels, period, cpi.alias("cpi"))
 
 
 def chain_mean_links(links: DataFrame, period: Period, counts: Sequence[str]) -> DataFrame:
     """Chain the weighted mean link of the positively weighted leaves, and sum their ``counts``."""
     weight = F.col("weight")
-    totals = links.groupBy("date").agg(
-        *(F.sum(name).alias(name) for name in counts),
+    totals = align_to_calendar(
+        links,
+        period,
+        *map(total_of, counts),
         weighted_mean(F.col("link"), F.when(weight > 0, weight)).alias("link"),
     )
-    return (
-        align_to_calendar(totals, period)
-        .fillna(0, list(counts))
-        .withColumn("cpi", F.coalesce(cumulative_product("link"), F.lit(1.0)))
-    )
+    return totals.withColumn("cpi", F.coalesce(cumulative_product("link"), F.lit(1.0)))
 
 
 def hierarchy_index(levels: DataFrame, ancestors: DataFrame) -> DataFrame:
@@ -160,7 +153,7 @@ def hierarchy_index(levels: DataFrame, ancestors: DataFrame) -> DataFrame:
 
 def chain_drift(headline: DataFrame, category_chained: DataFrame) -> DataFrame:
     """Both chained series next to the fixed-base series, and their ratios to it."""
-    return headline.join(F.broadcast(category_chained), "date").selectExpr(
+    return headline.join(category_chained, "date").selectExpr(
         "date",
         "fixed_cpi",
         "chained_cpi",

@@ -102,7 +102,7 @@ def core_inflation(levels: DataFrame, period: Period, trim: Decimal = TRIMMED_SH
         weighted_mean(change, kept_weight).alias("trimmed_ratio"),
     )
     months = _months(levels, period).select("month").where(F.col("month") > period.start)
-    return months.join(F.broadcast(measures), "month", "left")
+    return months.join(measures, "month", "left")
 
 
 def seasonally_adjusted(levels: DataFrame) -> DataFrame:

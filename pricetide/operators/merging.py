@@ -37,10 +37,9 @@ def price_updates(lines: DataFrame) -> DataFrame:
     return first_per_key(lines, PRICE_KEY, F.desc("drop_id")).drop("drop_id")
 
 
-def _merge(
-    stored: DataFrame, updates: DataFrame, key: list[str], values: list[str], action: str
-) -> DataFrame:
+def _merge(stored: DataFrame, updates: DataFrame, key: list[str], action: str) -> DataFrame:
     """Join two tables that are unique by ``key``; an update replaces the whole stored row."""
+    values = stored.drop(*key).columns
     old = stored.select(*key, F.struct(*values).alias("old"))
     new = updates.select(*key, F.struct(*values).alias("new"))
     return old.join(new, key, "full").selectExpr(
@@ -51,7 +50,7 @@ def _merge(
 def merge_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored prices with the updates applied, and the ``action`` taken on each row."""
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
-    return _merge(stored, updates, PRICE_KEY, PRICE_VALUES, action)
+    return _merge(stored.drop("action"), updates, PRICE_KEY, action)
 
 
 def keyed_products(products: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def merge_products(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored products with the updates applied, and the ``action`` taken on each row."""
     action = """CASE WHEN old IS NULL THEN 'inserted'
                      WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"""
-    return _merge(stored, updates, ["product_id"], PRODUCT_VALUES, action)
+    return _merge(stored, updates, ["product_id"], action)
 
 
 def screen_lines(drops: DataFrame, daily: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:

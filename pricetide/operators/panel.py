@@ -108,11 +108,10 @@ def forward_fill(daily: DataFrame, end: date) -> DataFrame:
 
 def price_matrix(daily: DataFrame) -> DataFrame:
     """One row per product and month, with the prices of its days in ``d01`` to ``d31``."""
-    cells = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "price")))
-    sheets = daily.groupBy("product_id", month_of()).agg(cells.alias("cells"))
-    return sheets.selectExpr(
-        "product_id", "month", *(f"cells[{day}] AS d{day:02d}" for day in _DAYS_OF_MONTH)
-    )
+    cells = (F.expr(f"max(IF(day = {day}, price, NULL)) AS d{day:02d}") for day in _DAYS_OF_MONTH)
+    days = daily.select("product_id", month_of(), F.dayofmonth("date").alias("day"), "price")
+    # Shuffling before the pivot moves narrow rows instead of wide and mostly empty ones.
+    return days.repartition("product_id", "month").groupBy("product_id", "month").agg(*cells)
 
 
 def constant_runs(days: DataFrame, value: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import LEAF_LEVEL, LEAF_RULES, NO_PARENT, basket
 from pricetide.operators.elementary import MAX_PRICE_AGE_DAYS, within_reach
 from pricetide.operators.frames import preceding, running, union_all
@@ -192,23 +193,16 @@ def daily_coverage(
         .join(leaves, "category_id")
     )
     row_counts = prices.select("date", F.lit(1).alias("price_rows"))
-    days = (
-        union_all([leaf_days, row_counts])
-        .groupBy("date")
-        .agg(*(F.sum(name).alias(name) for name in ["price_rows", "weight", *events]))
-    )
+    totals = map(total_of, ["price_rows", "weight", *events])
+    days = align_to_calendar(union_all([leaf_days, row_counts]), period, *totals)
 
     so_far = running(by_date())
     lapsed = F.coalesce(F.sum("lapsing").over(preceding(by_date(), max_age + 1)), F.lit(0))
-    return (
-        align_to_calendar(days, period)
-        .fillna(0)
-        .select(
-            "date",
-            "price_rows",
-            F.col("quoted").alias("quoted_products"),
-            (F.sum("entered").over(so_far) - F.col("quoted")).alias("carried_products"),
-            (lapsed - F.sum("returned").over(so_far)).alias("stale_products"),
-            F.col("weight").cast(WEIGHT_TOTAL_TYPE).alias("quoted_weight"),
-        )
+    return days.select(
+        "date",
+        "price_rows",
+        F.col("quoted").alias("quoted_products"),
+        (F.sum("entered").over(so_far) - F.col("quoted")).alias("carried_products"),
+        (lapsed - F.sum("returned").over(so_far)).alias("stale_products"),
+        F.col("weight").cast(WEIGHT_TOTAL_TYPE).alias("quoted_weight"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from pricetide.operators.frames import running
+from pricetide.operators.frames import running, union_all
 from pricetide.period import Period
 
 SMOOTHING_DAYS = 30
@@ -17,10 +17,17 @@ def by_date() -> WindowSpec:
     return Window.orderBy("date")
 
 
-def align_to_calendar(series: DataFrame, period: Period) -> DataFrame:
-    """One row for every day of the period, with nulls on the days that ``series`` lacks."""
-    # The calendar bounds the size of the broadcast.
-    return period.calendar(series.sparkSession).join(F.broadcast(series), "date", "left")
+def align_to_calendar(rows: DataFrame, period: Period, *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows`` by day, giving every day of the period a row even if it has no input.
+
+    A blank row per day joins the input, so the aggregates must skip nulls.
+    """
+    return union_all([rows, period.calendar(rows.sparkSession)]).groupBy("date").agg(*aggregates)
+
+
+def order_by_date(series: DataFrame) -> DataFrame:
+    """The series as one sorted partition, which spares a distributed sort its sampling pass."""
+    return series.coalesce(1).orderBy("date")
 
 
 def cumulative_product(link: Column | str, window: WindowSpec | None = None) -> Column:

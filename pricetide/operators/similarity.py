@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import character_grams, fold_name, without_spaces
+from pricetide.operators.frames import with_costly_columns
 from pricetide.sources.storage import materialize
 
 GRAM_LENGTH = 3
@@ -92,13 +93,12 @@ def _similar_texts(texts: DataFrame, threshold: Fraction, shard_size: int) -> Da
             AND least(a.rest, b.rest) >= {overlap}
             AND (a.size < b.size OR a.size = b.size AND a.text < b.text)"""
     )
+    candidates = longer.join(shorter, possible).selectExpr(
+        "a.category_id", "a.text AS text_a", "b.text AS text_b", "a.size + b.size AS sizes"
+    )
+    shared = F.size(F.array_intersect(_grams("text_a"), _grams("text_b")))
     return (
-        longer.join(shorter, possible)
-        .selectExpr(
-            "a.category_id", "a.text AS text_a", "b.text AS text_b", "a.size + b.size AS sizes"
-        )
-        .distinct()
-        .withColumn("shared", F.size(F.array_intersect(_grams("text_a"), _grams("text_b"))))
+        with_costly_columns(candidates.distinct(), shared=shared)
         .where(f"shared >= {_share_of(overlap_share, 'sizes')}")
         .selectExpr("category_id", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
     )

@@ -9,29 +9,38 @@ from pricetide.functions import taxonomy as line_parts
 from pricetide.functions.dates import month_of
 from pricetide.functions.taxonomy import DEEPEST_LEVEL, code_level
 from pricetide.operators.categories import LEAF_LEVEL, attach_leaves
-from pricetide.operators.frames import (
-    ROWS_PER_BLOCK,
-    first_per_key,
-    split_lines,
-    union_all,
-    with_last_before,
-)
+from pricetide.operators.frames import first_per_key, union_all, with_costly_columns, with_last_before
 from pricetide.operators.panel import positive_prices
 from pricetide.period import Period
 from pricetide.sources.storage import materialize
 
 ENTRY_COLUMNS = ["code", "name", "unit", "required", "level", "parent_code"]
 DIGITS_PER_LEVEL = 2
+LINES_PER_BLOCK = 8192
+DOC_IDS_PER_BLOCK = 65_536
 
 
-def taxonomy_lines(docs: DataFrame) -> DataFrame:
-    """The lines of ``doc_text`` that hold an entry, with their ``code`` and ``level``."""
+def _line_blocks(docs: DataFrame, block_size: int) -> DataFrame:
+    """Cut each ``doc_text`` into blocks of ``lines``, so that tasks can share a long document."""
+    starts = f"sequence(1, size(all_lines), {block_size})"
+    blocks = f"posexplode(transform({starts}, start -> slice(all_lines, start, {block_size})))"
+    return (
+        with_costly_columns(docs.dropna(subset="doc_text"), all_lines=F.split("doc_text", "\n"))
+        .selectExpr(*docs.drop("doc_text").columns, f"{blocks} AS (block, lines)")
+        .repartition("doc_id", "block")
+    )
+
+
+def taxonomy_lines(docs: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
+    """The lines that hold an entry, with their ``block``, ``line_no``, ``code`` and ``level``."""
     line = F.col("line")
+    lines = _line_blocks(docs, block_size).selectExpr("*", "posexplode_outer(lines) AS (place, line)")
     return (
-        split_lines(docs, "doc_text")
-        .where(line_parts.is_entry(line))
+        lines.where(line_parts.is_entry(line))
+        .withColumn("line_no", F.expr(f"block * {block_size} + place + 1"))
         .withColumn("code", line_parts.extract_code(line))
         .withColumn("level", code_level(F.col("code")))
+        .drop("lines", "place")
     )
 
 
@@ -46,26 +55,29 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def resolve_parents(lines: DataFrame, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+def resolve_parents(lines: DataFrame, long_lines: DataFrame | None = None) -> DataFrame:
     """Add ``parent_code``: the nearest earlier entry of a smaller level, if just one level up.
 
-    A document is processed in blocks of lines, so a very long one is shared among tasks.
+    ``long_lines`` may narrow ``lines`` down to the documents that span several blocks.
     """
     level = F.col("level")
     nearest = {
         f"nearest_{upper}": F.when(level <= upper, F.col("code")) for upper in range(1, DEEPEST_LEVEL)
     }
-    above = F.get(F.array(*nearest), level - 2)
+    above = F.col("above")
     return (
-        with_last_before(lines, "doc_id", "line_no", block_size=block_size, **nearest)
+        with_last_before(lines, "doc_id", "line_no", long_groups=long_lines, **nearest)
+        .withColumn("above", F.get(F.array(*nearest), level - 2))
         .withColumn("parent_code", F.when(code_level(above) == level - 1, above))
-        .drop(*nearest)
+        .drop("above", *nearest)
     )
 
 
-def extract_taxonomy(docs: DataFrame, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+def extract_taxonomy(docs: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
     """One row per coded line of each ``(doc_id, doc_text)``. Other columns are passed along."""
-    entries = parse_fields(resolve_parents(taxonomy_lines(docs), block_size))
+    line_feeds = F.expr("octet_length(doc_text) - octet_length(replace(doc_text, chr(10)))")
+    long_lines = taxonomy_lines(docs.where(line_feeds >= block_size), block_size)
+    entries = parse_fields(resolve_parents(taxonomy_lines(docs, block_size), long_lines))
     return entries.select(*docs.drop("doc_text").columns, "line_no", *ENTRY_COLUMNS)
 
 
@@ -98,7 +110,7 @@ def taxonomy_changes(docs: DataFrame) -> DataFrame:
     entries = first_per_key(extract_taxonomy(docs), ["doc_id", "code"], "line_no")
     entries = materialize(entries, "taxonomy-entries")
     editions = with_last_before(
-        entries.select("scheme_id", "doc_id").distinct(),
+        entries.selectExpr("scheme_id", "doc_id", f"doc_id div {DOC_IDS_PER_BLOCK} AS block").distinct(),
         "scheme_id",
         "doc_id",
         previous_doc_id=F.col("doc_id"),

@@ -15,6 +15,7 @@ from pricetide.operators import delivery as delivered
 from pricetide.operators.cleaning import clean_categories, judge_lines
 from pricetide.operators.headline import HEADLINE_SCHEMA, headline_series
 from pricetide.period import INDEX_PERIOD, Period
+from pricetide.plans.inputs import delivery_folder
 from pricetide.plans.outputs import (
     log,
     output_folder,
@@ -34,9 +35,9 @@ from pricetide.sources.delivery import (
     read_delivered,
     rejected_files,
 )
-from pricetide.sources.files import read_files, unpack_files, write_files
-from pricetide.sources.storage import materialize, read_parquet, scratch_folder
-from pricetide.sources.tables import scan
+from pricetide.sources.files import many_small_files, read_files, unpack_files, write_files
+from pricetide.sources.storage import materialize, read_parquet
+from pricetide.sources.tables import scan_whole_files
 from pricetide.sources.versions import Version, VersionedFolder
 from pricetide.streaming.ingest import FileIngest
 
@@ -48,21 +49,13 @@ PUBLISHED_SCHEMAS = {
 INGEST_RUNS = 3
 
 
-def delivery_folder(spark: SparkSession, data_dir: str, delivery: str | None, part: str = "") -> str:
-    """``delivery``, or else a new folder with the archived files whose paths start with ``part``."""
-    if delivery:
-        return delivery
-    folder = scratch_folder(spark, "delivery")
-    unpack_files(scan(spark, data_dir, "source_files").where(F.col("file_path").startswith(part)), folder)
-    return folder
-
-
 def clean_price_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn the raw GBK price files into one clean UTF-8 table, and list the rejected files."""
     folder = delivery_folder(spark, data_dir, delivery, PRICE_FILES.part)
-    lines = materialize(judge_lines(read_delivered(spark, folder, PRICE_FILES)), "price-lines")
+    with many_small_files(spark):
+        lines = materialize(judge_lines(read_delivered(spark, folder, PRICE_FILES)), "price-lines")
     prices = delivered.delivered_prices(lines).select(delivered.PRICE_COLUMNS)
     rejected = rejected_files(lines).drop("file_bytes")
     with output_folder(spark, output, "clean_price_files").new_version() as version:
@@ -96,10 +89,10 @@ def transcode_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Copy every valid GBK file to UTF-8, and return a manifest of sizes and checksums."""
-    files = read_files(spark, delivery) if delivery else scan(spark, data_dir, "source_files")
+    files = read_files(spark, delivery) if delivery else scan_whole_files(spark, data_dir, "source_files")
     copies = delivered.utf8_copies(decode_files(files))
     copy_path = F.regexp_replace("file_path", r"(?s)\A(.*/)?", f"$1{delivered.COPY_PREFIX}")
-    with output_folder(spark, output, "utf8_files").new_version() as version:
+    with many_small_files(spark), output_folder(spark, output, "utf8_files").new_version() as version:
         manifest = write_files(copies, f"{version.path}/files", copy_path, F.col("copy"))
         manifest.write.parquet(f"{version.path}/manifest")
     log.info("%s: saved files, manifest", version.path)
@@ -116,7 +109,8 @@ def _write_tables(spark: SparkSession, folder: str, version: Version) -> None:
         "categories": _read_categories(spark, folder),
     }
     writes = (partial(write_clean_csv, rows, f"{version.path}/{name}") for name, rows in tables.items())
-    report(version, **dict(zip(tables, concurrently(spark, *writes))))
+    with many_small_files(spark):
+        report(version, **dict(zip(tables, concurrently(spark, *writes), strict=True)))
 
 
 def _register_tables(spark: SparkSession, version: Version, prefix: str) -> dict[str, DataFrame]:
@@ -195,7 +189,7 @@ def incremental_file_ingest(
         ingest.run(delivery)
         return ingest.ledger()
 
-    files = scan(spark, data_dir, "source_files")
+    files = scan_whole_files(spark, data_dir, "source_files")
     arrival = F.unix_micros("arrived_at")
     shares = [(run + 1) / runs for run in range(runs)]
     cutoffs = files.select(F.percentile_approx(arrival, shares)).first()[0] or []

@@ -14,7 +14,7 @@ from pricetide.operators.categories import category_ancestors, leaves_by_level
 from pricetide.operators.frames import union_all
 from pricetide.operators.headline import PUBLISHED_RULES, HeadlineRules
 from pricetide.operators.panel import attach_base_price, daily_prices, positive_daily_prices
-from pricetide.operators.series import cumulative_product, drop_null_index
+from pricetide.operators.series import cumulative_product, drop_null_index, order_by_date
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import leaf_levels, positive_daily, products_and_leaves
 from pricetide.plans.outputs import log, output_folder, report, save_series, warn_about_weights
@@ -39,8 +39,15 @@ def _headline(
     return headline.headline_series(daily, products, leaves, period, rules=rules)
 
 
-def _check_weights(spark: SparkSession, data_dir: str) -> None:
-    warn_about_weights(leaves_by_level(scan_categories(spark, data_dir)))
+def _save_headline(
+    spark: SparkSession, data_dir: str, period: Period, rules: HeadlineRules, version: Version, **columns: str
+) -> None:
+    """Save columns of the headline series, and check the leaf weights meanwhile."""
+    concurrently(
+        spark,
+        lambda: warn_about_weights(leaves_by_level(scan_categories(spark, data_dir))),
+        lambda: save_series(_headline(spark, data_dir, period, rules), version, **columns),
+    )
 
 
 def fixed_base_index(
@@ -52,9 +59,8 @@ def fixed_base_index(
     output: str | None = None,
 ) -> DataFrame:
     """Compute and save the index of every day against the period's first day."""
-    _check_weights(spark, data_dir)
     with output_folder(spark, output, "fixed_base_index").new_version() as version:
-        save_series(_headline(spark, data_dir, period, rules), version, fixed="fixed_cpi")
+        _save_headline(spark, data_dir, period, rules, version, fixed="fixed_cpi")
     return load_index_series(spark, f"{version.path}/fixed")
 
 
@@ -67,7 +73,7 @@ def fixed_base_index_structural(
 ) -> DataFrame:
     """Compute the fixed-base index of a ragged tree, taking every childless category as a leaf."""
     series = _headline(spark, data_dir, period, rules, leaf_rule="structure")
-    return series.selectExpr("date", "fixed_cpi AS cpi").orderBy("date")
+    return order_by_date(series.selectExpr("date", "fixed_cpi AS cpi"))
 
 
 def link_index(
@@ -79,9 +85,8 @@ def link_index(
     output: str | None = None,
 ) -> DataFrame:
     """Compute and save the index of every day against the day before."""
-    _check_weights(spark, data_dir)
     with output_folder(spark, output, "link_index").new_version() as version:
-        save_series(_headline(spark, data_dir, period, rules), version, links="link")
+        _save_headline(spark, data_dir, period, rules, version, links="link")
     return load_index_series(spark, f"{version.path}/links")
 
 
@@ -94,9 +99,8 @@ def chained_index(
     output: str | None = None,
 ) -> DataFrame:
     """Save the daily links and their running product, which has a row for each day with a link."""
-    _check_weights(spark, data_dir)
     with output_folder(spark, output, "chained_index").new_version() as version:
-        save_series(_headline(spark, data_dir, period, rules), version, links="link")
+        _save_headline(spark, data_dir, period, rules, version, links="link")
         links = drop_null_index(load_index_series(spark, f"{version.path}/links"))
         save_series(links.withColumn("level", cumulative_product("cpi")), version, chained="level")
     return load_index_series(spark, f"{version.path}/chained")
@@ -114,7 +118,7 @@ def category_chained_index(
     spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
 ) -> DataFrame:
     """Chain each leaf's daily links first, then take the weighted mean of the leaves' levels."""
-    return headline.mean_level(leaf_levels(spark, data_dir, period), period).orderBy("date")
+    return order_by_date(headline.mean_level(leaf_levels(spark, data_dir, period), period))
 
 
 def _series_of(

@@ -39,7 +39,8 @@ def _weighted_sum(indices: str, leaves: str, daily: str, condition: str) -> str:
     return f"""
     WITH priced AS (SELECT DISTINCT date FROM ({daily})),
     totals AS (
-        SELECT date, round_even(sum(coalesce(weight, 0) * price_index) * 1e4, 0) / 1e4 AS cpi
+        SELECT date,
+               round_even(round(sum(coalesce(weight, 0) * price_index), 12) * 1e4, 0) / 1e4 AS cpi
         FROM ({indices}) JOIN ({leaves}) USING (category_id) WHERE {condition} GROUP BY date
     )
     SELECT date, cpi FROM ({CALENDAR}) LEFT JOIN totals USING (date) ORDER BY date

@@ -1,14 +1,17 @@
-"""The inputs that most index jobs start from."""
+"""The inputs that jobs start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.operators import elementary
 from pricetide.operators.categories import LEAF_RULES
 from pricetide.operators.panel import positive_daily_prices
 from pricetide.period import Period
-from pricetide.sources.tables import scan_categories, scan_prices, scan_products
+from pricetide.sources.files import unpack_files
+from pricetide.sources.storage import scratch_folder
+from pricetide.sources.tables import scan_categories, scan_prices, scan_products, scan_whole_files
 
 
 def products_and_leaves(
@@ -26,3 +29,13 @@ def leaf_levels(spark: SparkSession, data_dir: str, period: Period) -> DataFrame
     """Every leaf's weight, daily link and chained level."""
     daily = positive_daily(spark, data_dir, period)
     return elementary.category_chain(daily, *products_and_leaves(spark, data_dir), period)
+
+
+def delivery_folder(spark: SparkSession, data_dir: str, delivery: str | None, part: str = "") -> str:
+    """``delivery``, or else a new folder with the archived files whose paths start with ``part``."""
+    if delivery:
+        return delivery
+    folder = scratch_folder(spark, "delivery")
+    archive = scan_whole_files(spark, data_dir, "source_files")
+    unpack_files(archive.where(F.col("file_path").startswith(part)), folder)
+    return folder

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, merging
-from pricetide.plans.delivery import delivery_folder
-from pricetide.plans.inputs import positive_daily
+from pricetide.plans.inputs import delivery_folder, positive_daily
 from pricetide.plans.outputs import log, output_folder, output_path, save_table
 from pricetide.session import concurrently
 from pricetide.sources.delivery import PRODUCT_FILES, data_lines, read_delivered

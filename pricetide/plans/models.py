@@ -72,7 +72,9 @@ def forecast_category_index(
 
     The mean absolute log error is reported next to that of repeating the last known level.
     """
-    cutoff = Period(period.start, period.end - timedelta(horizon)).end
+    cutoff = period.end - timedelta(horizon)
+    if cutoff < period.start:
+        raise ValueError("the period must be longer than the horizon")
     levels = materialize(leaf_levels(spark, data_dir, period), "leaf-levels")
     histories = forecast.log_histories(levels, cutoff)
     weights = forecast.fit_weights(histories, horizon)

@@ -77,11 +77,11 @@ SELECT t.*, seasonal_factor, mean_level / seasonal_factor AS adjusted_level
 FROM trends t JOIN factors f ON f.category_id = t.category_id AND f.season = month(t.month)
 """
 
-_MONTHLY_PRICES = f"""
+MONTHLY_PRICES = f"""
 SELECT category_id, product_id, {MONTH} AS month, avg(price::DOUBLE) AS price
 FROM ({POSITIVE_DAILY}) JOIN ({LEAF_PRODUCTS}) USING (product_id) GROUP BY ALL
 """
-_MONTHLY_SALES = f"""
+MONTHLY_SALES = f"""
 SELECT category_id, product_id, {MONTH} AS month, sum(sales_volume)::DOUBLE AS quantity,
        sum(price::DOUBLE * sales_volume) / sum(sales_volume) AS price
 FROM ({first_rows("price > 0 AND sales_volume > 0")}) JOIN ({LEAF_PRODUCTS}) USING (product_id)
@@ -93,7 +93,7 @@ monthly now JOIN monthly old ON old.category_id = now.category_id
 """
 
 ELEMENTARY_FORMULAS = f"""
-WITH monthly AS ({_MONTHLY_PRICES})
+WITH monthly AS ({MONTHLY_PRICES})
 SELECT now.category_id, now.month, count(*) AS matched,
        exp(avg(ln(now.price / old.price))) AS jevons, avg(now.price / old.price) AS carli,
        count(*) / sum(old.price / now.price) AS harmonic, sum(now.price) / sum(old.price) AS dutot
@@ -101,7 +101,7 @@ FROM {_MATCHED} GROUP BY ALL
 """
 
 VOLUME_WEIGHTED_INDEX = f"""
-WITH monthly AS ({_MONTHLY_SALES}),
+WITH monthly AS ({MONTHLY_SALES}),
 pairs AS (
     SELECT now.category_id, now.month, old.price AS p0, old.quantity AS q0,
            now.price AS p1, now.quantity AS q1
@@ -117,7 +117,7 @@ FROM shares GROUP BY category_id, month
 """
 
 GEKS_INDEX = f"""
-WITH monthly AS ({_MONTHLY_PRICES}),
+WITH monthly AS ({MONTHLY_PRICES}),
 direct AS (
     SELECT category_id, a.month AS a, b.month AS b, exp(avg(ln(b.price / a.price))) AS j
     FROM monthly a JOIN monthly b USING (category_id, product_id) GROUP BY ALL
@@ -131,7 +131,7 @@ GROUP BY ALL
 """
 
 IMPUTED_MONTHLY_PRICES = f"""
-WITH monthly AS ({_MONTHLY_PRICES}),
+WITH monthly AS ({MONTHLY_PRICES}),
 grid AS (
     SELECT category_id, product_id,
            unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month

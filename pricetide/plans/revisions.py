@@ -13,6 +13,7 @@ from pricetide.operators.elementary import leaf_indices
 from pricetide.operators.frames import entire, union_all
 from pricetide.operators.headline import HEADLINE_SCHEMA, combine_leaves, headline_series
 from pricetide.operators.panel import daily_prices, product_history
+from pricetide.operators.series import order_by_date
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import products_and_leaves
 from pricetide.plans.outputs import log, output_path, report
@@ -39,7 +40,7 @@ class GrowingSeries:
 
     def read(self) -> DataFrame:
         paths = (f"{run.path}/days" for run in self.runs.newest_first())
-        return read_parquet(self.spark, HEADLINE_SCHEMA, paths).orderBy("date")
+        return order_by_date(read_parquet(self.spark, HEADLINE_SCHEMA, paths))
 
     def extend(
         self, prices: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
@@ -149,12 +150,11 @@ def restate_index(
     """Restate the chained index after late and corrected prices, and show which days changed."""
     table = published_chain(spark, output_path(spark, output, "published_chain"))
     products, leaves = products_and_leaves(spark, data_dir)
-    stored = merging.keyed_prices(scan_prices(spark, data_dir, period))
+    stored = daily_prices(scan_prices(spark, data_dir, period))
     lines = merging.loadable_lines(scan(spark, data_dir, "price_drops")).where(period.contains())
-    merged = merging.merge_prices(stored, merging.price_updates(lines))
+    merged = merging.merge_prices(stored, merging.price_updates(lines).select(stored.columns))
 
-    def chain(prices: DataFrame) -> DataFrame:
-        daily = prices.select("product_id", "date", "price")
+    def chain(daily: DataFrame) -> DataFrame:
         return headline_series(daily, products, leaves, period).drop("fixed_cpi")
 
     def publish_first() -> None:
@@ -163,4 +163,4 @@ def restate_index(
 
     _, corrected = concurrently(spark, publish_first, lambda: materialize(chain(merged), "series"))
     restate(table, corrected, period)
-    return _side_by_side(table.read(as_of=0), table.read()).orderBy("date")
+    return order_by_date(_side_by_side(table.read(as_of=0), table.read()))

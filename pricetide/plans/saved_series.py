@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.series import chain_link_series
 from pricetide.sources.series_files import parse_index_series
-from pricetide.sources.tables import scan
+from pricetide.sources.tables import scan, scan_whole_files
 
 
 def read_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved series as typed rows without their empty days, for charts and reports."""
-    return parse_index_series(scan(spark, data_dir, "saved_links"))
+    return parse_index_series(scan_whole_files(spark, data_dir, "saved_links"))
 
 
 def chain_saved_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import products_and_leaves
 from pricetide.plans.outputs import log, output_path
-from pricetide.sources.tables import scan
+from pricetide.sources.tables import table_path
 from pricetide.streaming.feed import FeedJob, read_feed, replay_feed
 from pricetide.streaming.history import ChainedIndex, PriceAlerts
 from pricetide.streaming.monitoring import FeedMonitor, QuoteSessions
@@ -25,8 +25,8 @@ def _catch_up(job: FeedJob, data_dir: str, inbox: str | None) -> DataFrame:
     if inbox:
         lines = read_feed(job.spark, inbox)
     else:
-        archive = scan(job.spark, data_dir, "price_drops")
-        lines = replay_feed(archive, f"{job.root}/replay", REPLAY_BATCHES)
+        archive = table_path(data_dir, "price_drops")
+        lines = replay_feed(job.spark, archive, f"{job.root}/replay", REPLAY_BATCHES)
     job.start(lines).awaitTermination()
     log.info("%s: caught up with the feed", job.root)
     return job.result()

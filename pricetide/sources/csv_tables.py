@@ -45,15 +45,9 @@ def write_clean_csv(rows: DataFrame, path: str) -> int:
     return seen.get["rows"]
 
 
-def allow_gbk(spark: SparkSession) -> None:
-    """Let the session read and write GBK. This stays on, since tables are read lazily."""
-    for key, value in gbk.ALLOW_GBK.items():
-        spark.conf.set(key, value)
-
-
 def write_taxonomy_csv(entries: DataFrame, path: str) -> None:
     """Write classification entries as GBK CSV files. Missing and empty values are empty fields."""
-    allow_gbk(entries.sparkSession)
+    gbk.allow_in(entries.sparkSession)
     texts = {name: F.nullif(gbk.writable(F.col(name)), F.lit("")) for name in ("name", "unit")}
     rows = entries.withColumns(texts).select(*TAXONOMY_HEADER).toDF(*TAXONOMY_HEADER.values())
     rows.write.options(**GBK_CSV).csv(path)

@@ -8,6 +8,7 @@ files are read as bytes and are decoded, checked and split by built-in expressio
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ REJECTED = (BAD_ENCODING, BAD_HEADER)
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 RECORDS_PER_RUN = 4096
 
+# A decoder takes its behaviour from a session setting, which threads must not switch mid-way.
+_DECODER_SETUP = Lock()
+
 
 def _text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
@@ -57,14 +61,20 @@ CATEGORY_FILE = FileKind(
 )
 
 
+def status_when_empty(kind: FileKind) -> Column:
+    """The status of a file without content, which its path alone decides."""
+    return F.when(kind.owns(F.col("file_path")), BAD_HEADER).otherwise(IGNORED)
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Add each file's GBK ``text``, and whether its bytes were ``valid``."""
-    with temporary_settings(files.sparkSession, gbk.DECODE_SETTINGS):
+    gbk.allow_in(files.sparkSession)
+    with _DECODER_SETUP, temporary_settings(files.sparkSession, gbk.REPLACE_BAD_BYTES):
         decoded = with_costly_columns(files, text=gbk.decode(F.col("file_bytes")))
     return with_costly_columns(decoded, valid=gbk.decoded_cleanly(F.col("text")))
 
 
-def split_records(files: DataFrame, kind: FileKind) -> DataFrame:
+def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per data ``record`` of each file, or a single row without one.
 
     Rows carry the file's ``status`` and the ``places`` of the kind's columns in its header.
@@ -94,7 +104,7 @@ def split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     )
 
 
-def pick_columns(records: DataFrame, kind: FileKind) -> DataFrame:
+def _pick_columns(records: DataFrame, kind: FileKind) -> DataFrame:
     """Replace each record by the kind's columns. Absent and empty fields are null."""
     columns = {
         field.name: F.expr(f"nullif(get(fields, places[{n}] - 1), '')").cast(field.dataType)
@@ -104,19 +114,25 @@ def pick_columns(records: DataFrame, kind: FileKind) -> DataFrame:
     return split.withColumns(columns).drop("record", "fields", "places")
 
 
-def read_delivered(
-    spark: SparkSession, folder: str, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES
+def parse_files(
+    files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """All lines of one kind of file, matched to columns by each file's own header.
+    """The lines of a batch or stream of files, matched to columns by each file's own header.
 
-    A file that is rejected or has no data appears as one row with a null ``record_no``. Files
-    of ordinary size are parsed where they are read, without a shuffle.
+    A file that is of another kind, is rejected or has no data appears as one row with its
+    ``status`` and a null ``record_no``. Files of ordinary size are parsed where they are read,
+    without a shuffle.
     """
-    files = read_files(spark, folder, kind.part, "*.csv").where(kind.owns(F.col("file_path")))
     is_large = F.col("length") > large_file_bytes
     run = F.expr(f"record_no div {RECORDS_PER_RUN}")
-    spread = split_records(files.where(is_large), kind).repartition("file_path", run)
-    return pick_columns(split_records(files.where(~is_large), kind).union(spread), kind)
+    spread = _split_records(files.where(is_large), kind).repartition("file_path", run)
+    return _pick_columns(_split_records(files.where(~is_large), kind).union(spread), kind)
+
+
+def read_delivered(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    """:func:`parse_files` over all files of one kind in a delivery folder."""
+    files = read_files(spark, folder, kind.part, "*csv")
+    return parse_files(files.where(kind.owns(F.col("file_path"))), kind)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

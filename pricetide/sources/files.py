@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from fnmatch import fnmatchcase
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.session import ship_with_tasks
+from pricetide.session import ship_with_tasks, temporary_settings
 from pricetide.sources import storage
 
 ship_with_tasks(__name__)
@@ -25,6 +29,7 @@ _ESCAPES = (
     (".", r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
     ("_", r"(?<![^/])_", "%5F"),
 )
+_HIDDEN = r"/[._]|\._COPYING_"
 
 
 def _escape(path: Column) -> Column:
@@ -44,10 +49,45 @@ def _relative_to(files: DataFrame, root: str) -> DataFrame:
     return files.select(path.alias("file_path"), "length", F.col("content").alias("file_bytes"))
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for jobs over thousands of small files, which otherwise get far too many tasks."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return temporary_settings(spark, settings)
+
+
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """A Hadoop path as tasks reach it from Python."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def read_empty_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*") -> DataFrame:
+    """The files of length 0, which Spark's file sources pass over. A task lists them."""
+    root = storage.qualified(spark, folder)
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open_folder(root)
+        found = [file_system.get_file_info(posixpath.join(base, part))]
+        if found[0].type == fs.FileType.Directory:
+            found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+        empty = (f.path[len(base) :] for f in found if f.size == 0 and fnmatchcase(f.base_name, glob))
+        paths = [root + path for path in empty if not re.search(_HIDDEN, path)]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    files = spark.range(0, 1, 1, 1).mapInArrow(find, "path string")
+    return _relative_to(files.selectExpr("path", "0L AS length", "X'' AS content"), root)
+
+
 def read_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*") -> DataFrame:
     """The files at or below ``folder/part`` whose names match ``glob``; none if it is missing.
 
     ``file_path`` is relative to ``folder``. A filter on ``length`` is applied before reading.
+    Names that start with ``.`` or ``_`` mark files in transit, which are left out.
     """
     root = storage.qualified(spark, folder)
     if not storage.exists(spark, root):
@@ -56,11 +96,11 @@ def read_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*"
         return _relative_to(storage.no_rows(spark, BINARY_FILE_SCHEMA), root)
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.load(f"{root}/{part}", recursiveFileLookup=True, pathGlobFilter=glob)
-    return _relative_to(files, root)
+    return _relative_to(files, root).union(read_empty_files(spark, root, part, glob))
 
 
 def stream_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
-    """The files below ``folder`` as a stream, each once, in batches of a bounded size."""
+    """The non-empty files below ``folder`` as a stream, each once, in batches of a bounded size."""
     root = storage.qualified(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     # By default the source skips files that are dated a week before the newest it has seen.
@@ -70,14 +110,6 @@ def stream_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> Data
     return _relative_to(files, root)
 
 
-def _open_folder(uri: str):
-    from pyarrow import fs
-
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def write_files(files: DataFrame, folder: str, path: Column, content: Column) -> DataFrame:
     """A frame that writes each non-null ``content`` to ``folder/path`` when it is evaluated.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from pricetide.functions.fields import DAY_FORMAT, to_iso_day, to_number
 from pricetide.operators.frames import split_lines, with_costly_columns
-from pricetide.operators.series import drop_null_index
+from pricetide.operators.series import drop_null_index, order_by_date
 
 SERIES_SCHEMA = StructType([StructField("date", DateType()), StructField("cpi", DoubleType())])
 _PARSERS = {DateType(): to_iso_day, DoubleType(): to_number}
@@ -16,14 +16,13 @@ _PARSERS = {DateType(): to_iso_day, DoubleType(): to_number}
 
 def write_index_series(series: DataFrame, path: str, column: str = "cpi") -> None:
     """Save one column of a daily series as a single file, with null as an empty field."""
-    rows = series.select("date", F.col(column).alias("cpi")).coalesce(1).sortWithinPartitions("date")
+    rows = order_by_date(series.select("date", F.col(column).alias("cpi")))
     rows.write.csv(path, header=True, dateFormat=DAY_FORMAT)
 
 
 def load_index_series(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved series in date order. Columns are taken by position, whatever the header."""
-    rows = spark.read.csv(path, SERIES_SCHEMA, header=True, dateFormat=DAY_FORMAT)
-    return rows.coalesce(1).sortWithinPartitions("date")
+    return order_by_date(spark.read.csv(path, SERIES_SCHEMA, header=True, dateFormat=DAY_FORMAT))
 
 
 def parse_index_series(files: DataFrame) -> DataFrame:

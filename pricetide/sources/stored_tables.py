@@ -142,12 +142,25 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns agree with a row of ``matching``."""
-        return self._merge(self._paths(as_of), matching)
+        return self.current(self.log(as_of, matching))
 
-    def changed_keys(self, number: int) -> DataFrame:
-        """The key columns of the rows that version ``number`` wrote."""
+    def log(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the rows that were superseded since the last snapshot."""
+        log = read_parquet(self.spark, self.stored_schema, self._paths(as_of))
+        if matching is None:
+            return log
+        return log.join(matching.distinct(), matching.columns, "left_semi")
+
+    def current(self, log: DataFrame) -> DataFrame:
+        """The rows of a log that are in force."""
+        best_first = Window.partitionBy(*self.key).orderBy(*self.precedence, F.desc("_version"))
+        best = log.withColumn("_rank", F.rank().over(best_first)).where("_rank = 1")
+        return best.where("NOT _cleared").drop("_rank", "_version", "_cleared")
+
+    def changes(self, number: int) -> DataFrame:
+        """The part of the log that version ``number`` wrote."""
         path = f"{self.folder.get(number).path}/changes"
-        return read_parquet(self.spark, self.stored_schema, [path]).select(self.key)
+        return read_parquet(self.spark, self.stored_schema, [path])
 
     def upsert(self, rows: DataFrame, number: int, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` as version ``number``, unless that exists already.
@@ -162,7 +175,8 @@ class KeyedTable:
             parts = [stamped(rows)] if cleared is None else [stamped(rows), stamped(cleared, True)]
             union_all(parts).write.parquet(f"{version.path}/changes")
             if (number + 1) % self.snapshot_every == 0:
-                everything = self._merge([f"{version.path}/changes", *self._paths(number - 1)])
+                paths = [f"{version.path}/changes", *self._paths(number - 1)]
+                everything = self.current(read_parquet(self.spark, self.stored_schema, paths))
                 stamped(everything).write.parquet(f"{version.path}/snapshot")
                 version.notes["snapshot"] = True
 
@@ -174,11 +188,3 @@ class KeyedTable:
                 yield f"{version.path}/snapshot"
                 return
             yield f"{version.path}/changes"
-
-    def _merge(self, paths: Iterable[str], matching: DataFrame | None = None) -> DataFrame:
-        log = read_parquet(self.spark, self.stored_schema, paths)
-        if matching is not None:
-            log = log.join(matching.distinct(), matching.columns, "left_semi")
-        best_first = Window.partitionBy(*self.key).orderBy(*self.precedence, F.desc("_version"))
-        current = log.withColumn("_rank", F.rank().over(best_first)).where("_rank = 1")
-        return current.where("NOT _cleared").drop("_rank", "_version", "_cleared")

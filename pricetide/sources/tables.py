@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.period import Period
+from pricetide.sources.storage import total_bytes
+
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 COLUMNS = {
     "prices": {
@@ -45,6 +48,10 @@ COLUMNS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def schema_of(table: str) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
 
@@ -62,12 +69,23 @@ def scan(spark: SparkSession, data_dir: str, table: str, *, check: bool = False)
 
     With ``check`` the stored schema is read instead, and a missing column is an error.
     """
-    path = f"{data_dir}/{table}.parquet"
+    path = table_path(data_dir, table)
     if check:
         return require_columns(spark.read.parquet(path), table)
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
+def scan_whole_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table whose rows are whole files, and so a great deal of work each.
+
+    A Parquet row group is read by a single task. A table with fewer of them than there are
+    cores is therefore dealt out to all cores; a larger one is not shuffled.
+    """
+    rows, cores = scan(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    is_small = total_bytes(spark, table_path(data_dir, table)) < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
+
 def scan_prices(
     spark: SparkSession, data_dir: str, period: Period | None = None, *, check: bool = False
 ) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.cleaning import judge_lines
 from pricetide.session import temporary_settings
-from pricetide.sources.storage import list_names, observed, read_parquet
+from pricetide.sources.storage import observed, read_parquet
 from pricetide.sources.tables import schema_of
 from pricetide.sources.versions import Version, VersionedFolder
 
-LINES_PER_REPLAY_FILE = 100_000
+LINES_PER_REPLAY_FILE = 50_000
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,19 +34,26 @@ def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = Non
     return reader.parquet(inbox)
 
 
-def replay_feed(drops: DataFrame, root: str, batches: int) -> DataFrame:
-    """Archived collector lines as a stream of about ``batches`` batches, for a backfill."""
-    spark = drops.sparkSession
+def _data_files(spark: SparkSession, path: str) -> int:
+    return len(read_parquet(spark, schema_of("price_drops"), [path]).inputFiles())
 
-    def stage(version: Version) -> None:
+
+def replay_feed(spark: SparkSession, archive: str, root: str, batches: int) -> DataFrame:
+    """The archived lines at ``archive`` as a stream of about ``batches`` batches, for a backfill.
+
+    A stream advances by whole files, so an archive with too few is first split under ``root``.
+    """
+
+    def split(version: Version) -> None:
+        drops = read_parquet(spark, schema_of("price_drops"), [archive])
         per_batch = max(1, ceil(drops.count() / batches))
         per_file = ceil(per_batch / ceil(per_batch / LINES_PER_REPLAY_FILE))
         drops.write.option("maxRecordsPerFile", per_file).parquet(version.path)
-        files = [name for name in list_names(spark, version.path) if name.startswith("part-")]
-        version.notes["files_per_batch"] = ceil(len(files) / batches)
 
-    inbox = VersionedFolder(spark, root).write_once(stage)
-    return read_feed(spark, inbox.path, inbox.notes["files_per_batch"])
+    inbox = archive
+    if _data_files(spark, archive) < batches:
+        inbox = VersionedFolder(spark, root).write_once(split).path
+    return read_feed(spark, inbox, ceil(_data_files(spark, inbox) / batches))
 
 
 class FeedJob(ABC):

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import basket
 from pricetide.operators.cleaning import (
     EXACT_PRICE_TYPE,
@@ -18,8 +19,8 @@ from pricetide.operators.cleaning import (
     kept_lines,
     with_integer_ids,
 )
-from pricetide.operators.elementary import chain_changes, chain_levels
-from pricetide.operators.frames import first_per_key, union_all
+from pricetide.operators.elementary import chain_levels, chain_revisions
+from pricetide.operators.frames import first_per_key
 from pricetide.operators.headline import mean_level
 from pricetide.operators.panel import price_steps
 from pricetide.period import INDEX_PERIOD, Period
@@ -42,11 +43,24 @@ class PriceHistory(KeyedTable):
         )
         super().__init__(spark, root, schema, ["product_id", "date"], precedence="drop_id")
 
-    def add(self, kept: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch's valid lines, and return the products they belong to."""
+    def add(self, kept: DataFrame, batch_id: int) -> None:
+        """Take in a batch's valid lines."""
         lines = kept.select(*self.key, "drop_id", "price", "exact_price")
         self.upsert(first_per_key(lines, self.key, "drop_id"), batch_id)
-        return self.changed_keys(batch_id).select("product_id").distinct()
+
+    def touched_products(self, batch_id: int) -> DataFrame:
+        return self.changes(batch_id).select("product_id").distinct()
+
+    def touched_histories(self, batch_id: int) -> DataFrame:
+        """All days of the products in a batch, with the ``price_before`` that batch too."""
+        earlier = self.log(batch_id - 1, matching=self.touched_products(batch_id))
+        # Each version has one row per product and day at most, so no product is hot here.
+        log = earlier.union(self.changes(batch_id)).repartition("product_id")
+        return log.groupBy(self.key).agg(
+            F.expr("min_by(price, drop_id) AS price"),
+            F.expr("min_by(exact_price, drop_id) AS exact_price"),
+            F.expr(f"min_by(price, IF(_version < {batch_id}, drop_id, NULL)) AS price_before"),
+        )
 
 
 def price_alerts(daily: DataFrame, rise: Decimal = ALERT_RISE, cut: Decimal = ALERT_CUT) -> DataFrame:
@@ -86,9 +100,9 @@ class PriceAlerts(FeedJob):
         self.alerts = KeyedTable(spark, f"{root}/alerts", self.SCHEMA, ["product_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.history.add(kept_lines(judge_lines(batch)), batch_id)
-        alerts = price_alerts(self.history.read(as_of=batch_id, matching=touched))
-        self.alerts.upsert(alerts, batch_id, cleared=touched)
+        self.history.add(kept_lines(judge_lines(batch)), batch_id)
+        alerts = price_alerts(self.history.touched_histories(batch_id))
+        self.alerts.upsert(alerts, batch_id, cleared=self.history.touched_products(batch_id))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -121,13 +135,13 @@ class ChainedIndex(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         kept = with_integer_ids(kept_lines(judge_lines(batch)), "product_id")
         usable = kept.where(self.period.contains()).dropna(subset="product_id")
-        touched = self.history.add(usable, batch_id)
-        totals = self.totals.write_once(lambda version: self._revise(version, touched), batch_id)
+        self.history.add(usable, batch_id)
+        totals = self.totals.write_once(self._revise, batch_id)
         if self.series.folder.has(batch_id):
             return
         first_day = self.period.start
         if self.series.folder.numbers():
-            first_day = self.history.changed_keys(batch_id).agg(F.min("date")).first()[0]
+            first_day = self.history.changes(batch_id).agg(F.min("date")).first()[0]
         if first_day:
             affected = Period(first_day, self.period.end)
             levels = chain_levels(self._read_totals(totals), self.leaves, self.period)
@@ -140,13 +154,8 @@ class ChainedIndex(FeedJob):
     def _read_totals(self, version: Version | None) -> DataFrame:
         return read_parquet(self.spark, self.TOTALS_SCHEMA, [version.path] if version else [])
 
-    def _revise(self, version: Version, touched: DataFrame) -> None:
-        before = version.number - 1
-        taken_back = self.listed.withColumn("listings", -F.col("listings"))
-        parts = [
-            self._read_totals(self.totals.latest(before)),
-            chain_changes(self.history.read(before, touched), taken_back),
-            chain_changes(self.history.read(version.number, touched), self.listed),
-        ]
-        sums = (F.sum(name).alias(name) for name in ("entered", "log_step"))
-        union_all(parts).groupBy("category_id", "date").agg(*sums).write.parquet(version.path)
+    def _revise(self, version: Version) -> None:
+        revisions = chain_revisions(self.history.touched_histories(version.number), self.listed)
+        totals = revisions.unionByName(self._read_totals(self.totals.latest(version.number - 1)))
+        sums = map(total_of, ["entered", "log_step"])
+        totals.groupBy("category_id", "date").agg(*sums).write.parquet(version.path)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.cleaning import judge_lines
 from pricetide.operators.delivery import DELIVERED_PRICES_SCHEMA, delivered_prices, load_ledger
-from pricetide.sources.delivery import PRICE_FILES, pick_columns, rejected_files, split_records
-from pricetide.sources.files import stream_files
+from pricetide.operators.frames import union_all
+from pricetide.sources.delivery import PRICE_FILES, data_lines, parse_files, rejected_files, status_when_empty
+from pricetide.sources.files import many_small_files, read_empty_files, stream_files
 from pricetide.sources.stored_tables import AppendOnlyTables
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -36,14 +39,15 @@ class FileIngest:
 
     def run(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
         """Handle the files in ``inbox`` that no earlier run has handled, then stop."""
-        files = stream_files(self.spark, inbox, max_batch_bytes)
-        lines = judge_lines(pick_columns(split_records(files, PRICE_FILES), PRICE_FILES))
-        query = (
-            lines.writeStream.foreachBatch(self._store)
-            .trigger(availableNow=True)
-            .start(checkpointLocation=f"{self.root}/checkpoint")
-        )
-        query.awaitTermination()
+        with many_small_files(self.spark):
+            files = stream_files(self.spark, inbox, max_batch_bytes)
+            query = (
+                judge_lines(parse_files(files, PRICE_FILES))
+                .writeStream.foreachBatch(partial(self._store, inbox))
+                .trigger(availableNow=True)
+                .start(checkpointLocation=f"{self.root}/checkpoint")
+            )
+            query.awaitTermination()
 
     def prices(self) -> DataFrame:
         return self.tables.read("prices")
@@ -55,12 +59,15 @@ class FileIngest:
         """The files that were set aside, byte for byte."""
         return self.tables.read("rejected")
 
-    def _store(self, lines: DataFrame, batch_id: int) -> None:
+    def _store(self, inbox: str, lines: DataFrame, batch_id: int) -> None:
+        # Empty files start a batch but give it no rows, so the ledger tells which of them are new.
+        empty = read_empty_files(self.spark, inbox).join(self.ledger(), "file_path", "left_anti")
+        lines = union_all([lines, empty.withColumn("status", status_when_empty(PRICE_FILES))])
         lines.persist()
         try:
             self.tables.append(
                 batch_id,
-                prices=delivered_prices(lines),
+                prices=delivered_prices(data_lines(lines)),
                 ledger=load_ledger(lines),
                 rejected=rejected_files(lines),
             )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.arithmetic import indicator
+from pricetide.functions.arithmetic import indicator, total_of
 from pricetide.functions.dates import utc_day
 from pricetide.operators.cleaning import kept_lines
 from pricetide.operators.frames import preceding, union_all
@@ -44,7 +44,7 @@ class FeedMonitor(FeedJob):
         counts = (
             union_all([stored, all_deliveries, first_deliveries])
             .groupBy(self.table.key)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.COUNTS))
+            .agg(*map(total_of, self.COUNTS))
         )
         self.table.upsert(counts, batch_id)
 

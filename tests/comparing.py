@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.sources.tables import COLUMNS
+from pricetide.sources.versions import Version, VersionedFolder
 
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-12
@@ -63,3 +66,18 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 def column(result: DataFrame, name: str, order: str = "date") -> list:
     return [row[name] for row in sorted(result.collect(), key=lambda row: row[order])]
+
+
+def saved_version(spark: SparkSession, root: Path) -> Version:
+    return VersionedFolder(spark, str(root)).latest()
+
+
+def saved_files(spark: SparkSession, root: Path, pattern: str) -> list[Path]:
+    """The files that match ``pattern`` in the latest version under ``root``."""
+    return sorted(Path(saved_version(spark, root).path.removeprefix("file:")).glob(pattern))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
