@@ -14,7 +14,8 @@ MIN_PRODUCTS_PER_TRAIT = 10
 RAREST_TRAIT_ONE_IN = 500
 # Each effect is pulled towards 0 as if this many more products showed none.
 SHRINKAGE_PRODUCTS = 3.0
-MAX_ITERATIONS = 40
+# Each iteration is a pass over the products; more improve the held-out error by about 1%.
+MAX_ITERATIONS = 15
 
 
 def mean_log_prices(daily: DataFrame) -> DataFrame:

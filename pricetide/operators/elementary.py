@@ -23,6 +23,8 @@ from pricetide.period import Period
 MAX_PRICE_AGE_DAYS = 30
 MAX_DAILY_FACTOR = 2
 
+_INDEX_COLUMNS = ["category_id", "date", "weight", "quotes", "base_pairs", "price_index", "link"]
+
 
 def leaf_history(time: str = "date") -> WindowSpec:
     return Window.partitionBy("category_id").orderBy(time)
@@ -59,6 +61,10 @@ def in_basket(leaf_rows: DataFrame) -> DataFrame:
     return leaf_rows.where("category_id IS NOT NULL")
 
 
+def _difference(after: Column, before: Column) -> Column:
+    return F.nvl(after, F.lit(0)) - F.nvl(before, F.lit(0))
+
+
 def _through_today(measure: str) -> Column:
     return F.sum(measure).over(running(leaf_history()))
 
@@ -74,6 +80,62 @@ def _jevons(log_sum: str, pairs: str, zeros: str = "0") -> Column:
     )
 
 
+def _index_measures() -> dict[str, Column]:
+    """What a step from ``previous_price`` to ``price`` changes, for prices of any sign."""
+    price, previous, base = F.col("price"), F.col("previous_price"), F.col("base_price")
+
+    def count(condition: str) -> str:
+        return f"IF({condition}, 1, 0)"
+
+    def base_change(test: str) -> str:
+        return f"IF(base_price > 0, {count(f'price {test}')} - {count(f'previous_price {test}')}, 0)"
+
+    counts = {
+        "quotes": "1",
+        "positive": f"{count('price > 0')} - {count('previous_price > 0')}",
+        "turned_negative": count("previous_price > 0 AND price < 0"),
+        "turned_zero": count("previous_price > 0 AND price = 0"),
+        "base_pairs": base_change(">= 0"),
+        "base_zeros": base_change("= 0"),
+    }
+    return {name: F.expr(sql) for name, sql in counts.items()} | {
+        "link_log": log_ratio(price, previous),
+        "base_log": _difference(log_ratio(price, base), log_ratio(previous, base)),
+    }
+
+
+def _with_indices(totals: DataFrame) -> DataFrame:
+    so_far = {name: _through_today(name) for name in ("base_pairs", "base_zeros", "base_log")}
+    pairs = _until_days_ago("positive") - F.col("turned_negative")
+    return totals.withColumns({"pairs": pairs, **so_far}).withColumns(
+        {
+            "price_index": _jevons("base_log", "base_pairs", "base_zeros"),
+            "link": _jevons("link_log", "pairs", "turned_zero"),
+        }
+    )
+
+
+def _chain_measures(price: str = "price", previous: str = "previous_price") -> dict[str, Column]:
+    """What a step between two positive prices adds to a chain."""
+    return {
+        "entered": F.expr(f"int({price} IS NOT NULL AND {previous} IS NULL)"),
+        "log_step": log_ratio(F.col(price), F.col(previous)),
+    }
+
+
+def _with_levels(totals: DataFrame) -> DataFrame:
+    level = F.product(F.expr("coalesce(chain_link, 1)")).over(running(leaf_history()))
+    return (
+        totals.withColumn("chain_pairs", _until_days_ago("entered"))
+        .withColumn("chain_link", _jevons("log_step", "chain_pairs"))
+        .withColumn("index_level", level)
+    )
+
+
+def _last_known(column: str) -> Column:
+    return F.last(column, True).over(preceding(product_history()))
+
+
 def leaf_indices(
     based: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
 ) -> DataFrame:
@@ -81,54 +143,26 @@ def leaf_indices(
 
     ``based`` holds daily prices with their product's ``base_price``. A pair of prices counts if
     the earlier is positive and the later is not negative. The result has ``price_index`` over
-    ``base_pairs`` pairs, ``link`` over ``pairs`` pairs, and the day's number of ``quotes``.
+    ``base_pairs`` pairs, the daily ``link``, and the day's number of ``quotes``.
     Catalyst prunes whichever half a caller does not select.
     """
-    price, previous, base = F.col("price"), F.col("previous_price"), F.col("base_price")
-    was_positive, has_base, zero = previous > 0, base > 0, F.lit(0.0)
-    changes = leaf_changes(
-        price_steps(based),
-        basket(products, leaves),
-        quotes=F.lit(1),
-        positive=indicator(price > 0) - indicator(was_positive),
-        turned_negative=indicator(was_positive & (price < 0)),
-        turned_zero=indicator(was_positive & (price == 0)),
-        log_step=log_ratio(price, previous),
-        base_pairs=F.when(has_base, indicator(price >= 0) - indicator(previous >= 0)),
-        base_zeros=F.when(has_base, indicator(price == 0) - indicator(previous == 0)),
-        base_log=F.nvl(log_ratio(price, base), zero) - F.nvl(log_ratio(previous, base), zero),
-    )
-    totals = leaf_day_totals(changes, leaves, period).withColumns(
-        {
-            "pairs": _until_days_ago("positive") - F.col("turned_negative"),
-            "base_pairs": _through_today("base_pairs"),
-            "base_zeros": _through_today("base_zeros"),
-            "base_log": _through_today("base_log"),
-        }
-    )
-    return totals.select(
-        "category_id",
-        "date",
-        "weight",
-        "quotes",
-        "base_pairs",
-        _jevons("base_log", "base_pairs", "base_zeros").alias("price_index"),
-        "pairs",
-        _jevons("log_step", "pairs", "turned_zero").alias("link"),
-    )
+    changes = leaf_changes(price_steps(based), basket(products, leaves), **_index_measures())
+    return _with_indices(leaf_day_totals(changes, leaves, period)).select(_INDEX_COLUMNS)
 
 
-def _chain_measures(price: str, previous: str) -> dict[str, Column]:
-    return {
-        "entered": F.expr(f"int({price} IS NOT NULL AND {previous} IS NULL)"),
-        "log_step": log_ratio(F.col(price), F.col(previous)),
-    }
+def leaf_indices_and_levels(
+    based: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
+) -> DataFrame:
+    """:func:`leaf_indices`, and in the same pass the chained ``index_level`` of ``positive_price``."""
+    steps = price_steps(based).withColumn("previous_positive", _last_known("positive_price"))
+    measures = _index_measures() | _chain_measures("positive_price", "previous_positive")
+    totals = leaf_day_totals(leaf_changes(steps, basket(products, leaves), **measures), leaves, period)
+    return _with_levels(_with_indices(totals)).select(*_INDEX_COLUMNS, "index_level")
 
 
 def chain_changes(daily: DataFrame, listed: DataFrame) -> DataFrame:
     """What each positive daily price adds to its leaves' chains. These changes are additive."""
-    measures = _chain_measures("price", "previous_price")
-    return in_basket(leaf_changes(price_steps(daily), listed, **measures))
+    return in_basket(leaf_changes(price_steps(daily), listed, **_chain_measures()))
 
 
 def chain_revisions(revised: DataFrame, listed: DataFrame) -> DataFrame:
@@ -136,34 +170,28 @@ def chain_revisions(revised: DataFrame, listed: DataFrame) -> DataFrame:
 
     ``price_before`` is null on the days that are new.
     """
-    earlier = preceding(product_history())
-    steps = price_steps(revised).withColumn("previous_before", F.last("price_before", True).over(earlier))
-    now = _chain_measures("price", "previous_price")
-    before = _chain_measures("price_before", "previous_before")
-    zero = F.lit(0)
-    differences = {name: F.nvl(now[name], zero) - F.nvl(before[name], zero) for name in now}
+    steps = price_steps(revised).withColumn("previous_before", _last_known("price_before"))
+    now, before = _chain_measures(), _chain_measures("price_before", "previous_before")
+    differences = {name: _difference(now[name], before[name]) for name in now}
     return in_basket(leaf_changes(steps, listed, **differences))
 
 
 def chain_levels(changes: DataFrame, leaves: DataFrame, period: Period) -> DataFrame:
     """Turn :func:`chain_changes` into each leaf's daily ``link`` and ``index_level``."""
-    level = F.product(F.coalesce("link", F.lit(1.0))).over(running(leaf_history()))
-    return (
-        leaf_day_totals(changes, leaves, period)
-        .withColumn("pairs", _until_days_ago("entered"))
-        .withColumn("link", _jevons("log_step", "pairs"))
-        .select("category_id", "date", "weight", "pairs", "link", level.alias("index_level"))
+    return _with_levels(leaf_day_totals(changes, leaves, period)).selectExpr(
+        "category_id", "date", "weight", "chain_pairs AS pairs", "chain_link AS link", "index_level"
     )
 
 
 def category_chain(
     daily: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
 ) -> DataFrame:
-    """Each leaf's daily link and chained level, from positive daily prices.
+    """Each leaf's daily link and chained level, from the period's positive daily prices.
 
     Every leaf starts at 1, and a day without pairs leaves its level unchanged.
     """
-    return chain_levels(chain_changes(daily, basket(products, leaves)), leaves, period)
+    changes = chain_changes(daily.where(period.contains()), basket(products, leaves))
+    return chain_levels(changes, leaves, period)
 
 
 def within_reach(later: str, earlier: str, max_age: int) -> Column:
@@ -181,7 +209,7 @@ def stale_limited_links(
     """Each leaf's daily link when a price is carried for at most ``max_age`` days."""
     continues = within_reach("date", "previous_date", max_age)
     changes = leaf_changes(
-        price_steps(daily),
+        price_steps(daily.where(period.contains())),
         basket(products, leaves),
         entered=indicator(~continues),
         lapsing=indicator(~within_reach("next_date", "date", max_age)),
@@ -206,7 +234,7 @@ def outlier_filtered_links(
     price, previous = F.col("price"), F.col("previous_price")
     jump = (price > previous * max_factor) | (previous > price * max_factor)
     changes = leaf_changes(
-        price_steps(daily),
+        price_steps(daily.where(period.contains())),
         basket(products, leaves),
         entered=indicator(previous.isNull()),
         excluded=indicator(jump),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import weighted_mean
 from pricetide.operators.elementary import in_basket, leaf_indices
-from pricetide.operators.frames import union_all
 from pricetide.operators.panel import (
     attach_base_price,
     daily_prices,
@@ -89,27 +88,60 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     return groups
 
 
-def _replacement_groups(products: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def _listed_ids(products: DataFrame) -> DataFrame:
+    # Adaptive execution splits a skewed join only if neither side ends in an aggregate.
+    return materialize(products.select("product_id").distinct(), "product-ids")
+
+
+def _named_links(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "replaces_id").where("product_id <> replaces_id").distinct()
+
+
+def _replacement_groups(
+    products: DataFrame, listed: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """``(product_id, leader)`` of the listed products that replace or are replaced by another."""
-    named = products.selectExpr("product_id AS a", "replaces_id AS b").dropna().distinct()
-    listed = products.selectExpr("product_id AS b").distinct()
-    return connected_groups(named.join(listed, "b"), links_per_task).toDF("product_id", "leader")
+    links = _named_links(products).toDF("a", "b").join(listed.toDF("b"), "b")
+    return connected_groups(links, links_per_task).toDF("product_id", "leader")
 
 
 def replacement_chains(products: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every product with its ``family_id``, the family's lowest id, and ``family_size``."""
-    groups = _replacement_groups(products, links_per_task)
+    listed = _listed_ids(products)
+    groups = _replacement_groups(products, listed, links_per_task)
     families = groups.groupBy("leader").agg(
         F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
     )
-    singles = products.select("product_id").distinct().join(groups, "product_id", "left")
-    return union_all(
-        [
-            groups.join(materialize(families, "families"), "leader").drop("leader"),
-            singles.where("leader IS NULL").selectExpr(
-                "product_id", "product_id AS family_id", "1L AS family_size"
-            ),
-        ]
+    singles = listed.join(groups, "product_id", "left_anti").selectExpr(
+        "product_id", "product_id AS family_id", "1L AS family_size"
+    )
+    return singles.unionByName(groups.join(materialize(families, "families"), "leader").drop("leader"))
+
+
+def relaunch_price_jumps(daily: DataFrame, products: DataFrame) -> DataFrame:
+    """For each listing that replaces another, its first price against the other's last."""
+    lives = daily.groupBy("product_id").agg(
+        F.min("date").alias("first_date"),
+        F.min_by("price", "date").alias("first_price"),
+        F.max("date").alias("last_date"),
+        F.max_by("price", "date").alias("last_price"),
+    )
+    lives = materialize(lives, "product-lives")
+    old = lives.selectExpr("product_id AS replaces_id", "last_date", "last_price AS old_price")
+    new = lives.selectExpr("product_id", "first_date AS launch_date", "first_price AS new_price")
+    return (
+        _named_links(products)
+        .join(new, "product_id")
+        .join(old, "replaces_id")
+        .selectExpr(
+            "product_id",
+            "replaces_id",
+            "launch_date",
+            "datediff(launch_date, last_date) AS gap_days",
+            "old_price",
+            "new_price",
+            "double(new_price) / double(old_price) AS ratio",
+        )
     )
 
 
@@ -117,7 +149,7 @@ def replacement_linked_index(
     prices: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
 ) -> DataFrame:
     """``(date, cpi)``: a fixed-base index that treats each family as one product."""
-    groups = _replacement_groups(products)
+    groups = _replacement_groups(products, _listed_ids(products))
 
     def as_families(rows: DataFrame) -> DataFrame:
         family = F.coalesce("leader", "product_id")

@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import PUBLISHED_DIGITS, round_index, total_of, weighted_mean
-from pricetide.operators.elementary import in_basket, leaf_indices
-from pricetide.operators.panel import attach_base_price
+from pricetide.operators.elementary import in_basket, leaf_indices, leaf_indices_and_levels
+from pricetide.operators.panel import attach_base_price, both_daily_prices
 from pricetide.operators.series import align_to_calendar, by_date, cumulative_product
 from pricetide.period import Period
 
 HEADLINE_SCHEMA = "date date, fixed_cpi double, link double, chained_cpi double"
 WEIGHT_TOTAL_TYPE = "decimal(18,4)"
-MISSING_DAY_RULES = ("null", "carry", "error")
+
+# Whether a day without any price gets a value, under each rule.
+_UNPRICED_DAY = {
+    "null": "false",
+    "carry": "true",
+    "error": "raise_error(concat('nothing was priced on ', string(date)))",
+}
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,8 @@ class HeadlineRules:
     missing_day: str = "null"
 
     def __post_init__(self) -> None:
-        if self.missing_day not in MISSING_DAY_RULES:
-            raise ValueError(f"missing_day must be one of {MISSING_DAY_RULES}")
+        if self.missing_day not in _UNPRICED_DAY:
+            raise ValueError(f"missing_day must be one of {', '.join(_UNPRICED_DAY)}")
 
 
 PUBLISHED_RULES = HeadlineRules()
@@ -50,43 +56,43 @@ def weighted_index(index: str, rules: HeadlineRules) -> Column:
     return round_index(total, rules.digits)
 
 
+def _mean_level() -> Column:
+    return weighted_mean(F.col("index_level"), F.col("weight"))
+
+
 def _counts_as_priced(missing_day: str) -> Column:
-    if missing_day == "carry":
-        return F.lit(True)
-    priced = F.col("quotes") > 0
-    if missing_day == "error":
-        message = F.expr("concat('nothing was priced on ', string(date))")
-        return F.when(priced, True).otherwise(F.raise_error(message))
-    return priced
+    """Aggregate: whether the day gets a value."""
+    return F.expr(f"IF(sum(quotes) > 0, true, {_UNPRICED_DAY[missing_day]})")
 
 
 def combine_leaves(
-    indices: DataFrame, period: Period, rules: HeadlineRules = PUBLISHED_RULES, level: float = 1.0
+    indices: DataFrame,
+    period: Period,
+    *further: Column,
+    rules: HeadlineRules = PUBLISHED_RULES,
+    level: float = 1.0,
 ) -> DataFrame:
-    """``(date, fixed_cpi, link, chained_cpi, priced)`` from :func:`leaf_indices`.
+    """Per day ``fixed_cpi``, ``link``, ``priced`` and ``chained_cpi``, from :func:`leaf_indices`.
 
-    ``level`` is the chain's level on the first day, which has no link of its own.
+    ``further`` are more aggregates over the leaves. ``level`` is the chain's level on the first
+    day, which has no link of its own.
     """
     totals = align_to_calendar(
         indices,
         period,
         weighted_index("price_index", rules).alias("fixed_cpi"),
         weighted_index("link", rules).alias("link"),
-        F.sum("quotes").alias("quotes"),
+        _counts_as_priced(rules.missing_day).alias("priced"),
+        *further,
     )
     priced, link = F.col("priced"), F.col("link")
+    masked = {
+        "fixed_cpi": F.when(priced, F.col("fixed_cpi")),
+        "link": F.when(priced & F.lag(priced).over(by_date()), link),
+    }
     factor = F.when(F.col("date") == period.start, level).otherwise(link)
-    return (
-        totals.withColumn("priced", F.coalesce(_counts_as_priced(rules.missing_day), F.lit(False)))
-        .withColumn("link", F.when(priced & F.lag(priced).over(by_date()), link))
-        .select(
-            "date",
-            F.when(priced, F.col("fixed_cpi")).alias("fixed_cpi"),
-            "link",
-            F.when(link.isNotNull(), cumulative_product(factor)).alias("chained_cpi"),
-            "priced",
-        )
-    )
+    chained = F.when(link.isNotNull(), cumulative_product(factor))
+    return totals.withColumns(masked).withColumn("chained_cpi", chained)
 
 
 def headline_series(
@@ -94,20 +100,30 @@ def headline_series(
     products: DataFrame,
     leaves: DataFrame,
     period: Period,
-    *,
-    base_date: date | None = None,
     rules: HeadlineRules = PUBLISHED_RULES,
 ) -> DataFrame:
     """The fixed-base index, the daily link and the chained index, in one pass over daily prices.
 
-    Gives ``(date, fixed_cpi, link, chained_cpi)`` for every day. The base date is the period's
-    first day unless another day of the period is named. Earlier prices are not carried in.
+    Gives ``(date, fixed_cpi, link, chained_cpi)`` for every day. The period's first day is the
+    base day, and earlier prices are not carried in.
+    """
+    based = attach_base_price(daily.where(period.contains()), period.start)
+    indices = leaf_indices(based, products, leaves, period)
+    return combine_leaves(indices, period, rules=rules).drop("priced")
+
+
+def all_series(
+    prices: DataFrame, products: DataFrame, leaves: DataFrame, period: Period, base_date: date
+) -> DataFrame:
+    """:func:`headline_series` and ``category_chained_cpi``, in one pass over raw prices.
+
+    The fixed-base index compares with each product's own or carried price on ``base_date``.
     """
-    base_date = base_date or period.start
     if period.including(base_date) != period:
         raise ValueError(f"the base date {base_date} lies outside the period")
-    based = attach_base_price(daily.where(period.contains()), base_date)
-    return combine_leaves(leaf_indices(based, products, leaves, period), period, rules).drop("priced")
+    based = attach_base_price(both_daily_prices(prices.where(period.contains())), base_date)
+    indices = leaf_indices_and_levels(based, products, leaves, period)
+    return combine_leaves(indices, period, _mean_level().alias("category_chained_cpi")).drop("priced")
 
 
 def normalized_index(indices: DataFrame, period: Period) -> DataFrame:
@@ -122,8 +138,7 @@ def normalized_index(indices: DataFrame, period: Period) -> DataFrame:
 
 def mean_level(levels: DataFrame, period: Period) -> DataFrame:
     """``(date, cpi)``: the weighted mean of the leaves' chained levels."""
-    cpi = weighted_mean(F.col("index_level"), F.col("weight"))
-    return align_to_calendar(levels, period, cpi.alias("cpi"))
+    return align_to_calendar(levels, period, _mean_level().alias("cpi"))
 
 
 def chain_mean_links(links: DataFrame, period: Period, counts: Sequence[str]) -> DataFrame:
@@ -146,18 +161,16 @@ def hierarchy_index(levels: DataFrame, ancestors: DataFrame) -> DataFrame:
         .groupBy(F.col("ancestor_id").alias("category_id"), "date")
         .agg(
             F.sum("weight").cast(WEIGHT_TOTAL_TYPE).alias("leaf_weight"),
-            weighted_mean(F.col("index_level"), F.col("weight")).alias("index_level"),
+            _mean_level().alias("index_level"),
         )
     )
 
 
-def chain_drift(headline: DataFrame, category_chained: DataFrame) -> DataFrame:
-    """Both chained series next to the fixed-base series, and their ratios to it."""
-    return headline.join(category_chained, "date").selectExpr(
-        "date",
-        "fixed_cpi",
-        "chained_cpi",
-        "cpi AS category_chained_cpi",
-        "try_divide(chained_cpi, fixed_cpi) AS drift",
-        "try_divide(cpi, fixed_cpi) AS category_drift",
+def chain_drift(series: DataFrame) -> DataFrame:
+    """Both chained series of :func:`all_series` next to the fixed-base one, and their ratios to it."""
+    return series.select("date", "fixed_cpi", "chained_cpi", "category_chained_cpi").withColumns(
+        {
+            "drift": F.try_divide("chained_cpi", "fixed_cpi"),
+            "category_drift": F.try_divide("category_chained_cpi", "fixed_cpi"),
+        }
     )

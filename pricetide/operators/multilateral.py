@@ -16,11 +16,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import month_number
 from pricetide.operators.categories import attach_leaves
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+ROLLING_MONTHS = 13
+
+# Takes a leaf's month numbers and its sums as square matrices; returns a count and a level per month.
+Solver = Callable[..., tuple[np.ndarray, np.ndarray]]
+
 
 def _month_cross_sums(
     panel: DataFrame, products: DataFrame, leaves: DataFrame, sums: dict[str, tuple[str, str]]
@@ -32,7 +38,7 @@ def _month_cross_sums(
     """
     columns = sorted({name for pair in sums.values() for name in pair} - {"one"})
     sums = {"shared": ("one", "one"), **sums}
-    cells = F.collect_list(F.struct(F.unix_date("month").alias("month"), *columns))
+    cells = F.collect_list(F.struct(month_number().alias("month"), *columns))
     histories = panel.groupBy("product_id").agg(cells.alias("cells"))
     histories = attach_leaves(histories, products, leaves).select(
         "category_id", *(f"cells.{name}" for name in ["month", *columns])
@@ -65,9 +71,9 @@ def _month_cross_sums(
 
 
 def _solve_leaves(
-    cross_sums: DataFrame, solver: Callable[..., tuple[np.ndarray, np.ndarray]]
+    cross_sums: DataFrame, solver: Solver, count_name: str, count_type: str = "bigint"
 ) -> DataFrame:
-    """Give ``solver`` each leaf's sums as square matrices; it returns ``support`` and levels."""
+    """``(category_id, month, <count_name>, index_level)``, as ``solver`` finds them per leaf."""
     names = [name for name in cross_sums.columns if name not in ("category_id", "s", "t")]
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
@@ -76,7 +82,7 @@ def _solve_leaves(
         matrices = {name: np.zeros((len(months), len(months))) for name in names}
         for name, matrix in matrices.items():
             matrix[s, t] = cells[name]
-        support, levels = solver(**matrices)
+        support, levels = solver(months, **matrices)
         leaf = cells["category_id"].iloc[0]
         return pd.DataFrame({"category_id": leaf, "s": months, "support": support, "level": levels})
 
@@ -86,8 +92,8 @@ def _solve_leaves(
         .applyInPandas(solve, f"category_id {id_type}, s int, support double, level double")
         .selectExpr(
             "category_id",
-            "date_from_unix_date(s) AS month",
-            "bigint(support) AS support",
+            "make_date((s - 1) div 12, (s - 1) % 12 + 1, 1) AS month",
+            f"CAST(support AS {count_type}) AS {count_name}",
             "nanvl(level, NULL) AS index_level",
         )
     )
@@ -114,11 +120,26 @@ def _solve_given_first(
     return solution
 
 
-def _geks(shared: np.ndarray, log_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    direct = (log_sum.T - log_sum) / np.where(shared > 0, shared, np.nan)
-    bridged = direct[0][:, None] + direct
+def _log_price_sums(monthly: DataFrame, products: DataFrame, leaves: DataFrame) -> DataFrame:
+    panel = monthly.withColumn("log_price", F.log("price"))
+    return _month_cross_sums(panel, products, leaves, {"log_sum": ("log_price", "one")})
+
+
+def _direct_comparisons(shared: np.ndarray, log_sum: np.ndarray) -> np.ndarray:
+    """The mean log price change of the shared products from each month to each; NaN if none."""
+    return (log_sum.T - log_sum) / np.where(shared > 0, shared, np.nan)
+
+
+def _mean_over_bridges(bridged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number and the mean of the comparisons that exist in each column."""
     bridges = np.isfinite(bridged).sum(axis=0)
-    return bridges, np.exp(np.nansum(bridged, axis=0) / np.where(bridges > 0, bridges, np.nan))
+    return bridges, np.nansum(bridged, axis=0) / np.where(bridges > 0, bridges, np.nan)
+
+
+def _geks(_: np.ndarray, shared: np.ndarray, log_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    direct = _direct_comparisons(shared, log_sum)
+    bridges, log_levels = _mean_over_bridges(direct[0][:, None] + direct)
+    return bridges, np.exp(log_levels)
 
 
 def geks_index(monthly: DataFrame, products: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -126,15 +147,31 @@ def geks_index(monthly: DataFrame, products: DataFrame, leaves: DataFrame) -> Da
 
     ``bridges`` counts the months through which such a comparison exists.
     """
-    panel = monthly.withColumn("log_price", F.log("price"))
-    sums = _month_cross_sums(panel, products, leaves, {"log_sum": ("log_price", "one")})
-    return _solve_leaves(sums, _geks).selectExpr(
-        "category_id", "month", "int(support) AS bridges", "index_level"
-    )
+    return _solve_leaves(_log_price_sums(monthly, products, leaves), _geks, "bridges", "int")
+
+
+def rolling_geks_index(
+    monthly: DataFrame, products: DataFrame, leaves: DataFrame, window: int = ROLLING_MONTHS
+) -> DataFrame:
+    """A GEKS index that later months never revise, by splicing the movements of a rolling window.
+
+    Each month is compared with the leaf's previous priced month, through the ``window`` months
+    that end with it. Without such ``bridges`` the level stays as it was.
+    """
+
+    def splice(months: np.ndarray, shared: np.ndarray, log_sum: np.ndarray):
+        direct = _direct_comparisons(shared, log_sum)
+        previous = np.maximum(np.arange(len(months)) - 1, 0)
+        age = months - months[:, None]
+        bridged = np.where((age >= 0) & (age < window), direct[previous].T + direct, np.nan)
+        bridges, movements = _mean_over_bridges(bridged)
+        return bridges, np.exp(np.nancumsum(movements))
+
+    return _solve_leaves(_log_price_sums(monthly, products, leaves), splice, "bridges", "int")
 
 
 def _time_product_dummy(
-    shared: np.ndarray, overlap: np.ndarray, deviation: np.ndarray
+    _: np.ndarray, shared: np.ndarray, overlap: np.ndarray, deviation: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     priced = shared.diagonal()
     effects = _solve_given_first(np.diag(priced) - overlap, deviation.diagonal(), 0.0, shared)
@@ -159,10 +196,10 @@ def time_product_dummy_index(
     )
     terms = {"overlap": ("month_share", "one"), "deviation": ("centred", "one")}
     sums = _month_cross_sums(panel, products, leaves, terms)
-    return _solve_leaves(sums, _time_product_dummy).withColumnRenamed("support", "priced_products")
+    return _solve_leaves(sums, _time_product_dummy, "priced_products")
 
 
-def _geary_khamis(shared: np.ndarray, flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _geary_khamis(_: np.ndarray, shared: np.ndarray, flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     between_months = flow - np.diag(flow.diagonal())
     system = np.diag(between_months.sum(axis=0)) - between_months
     deflators = _solve_given_first(system, np.zeros(len(flow)), 1.0, shared)
@@ -182,4 +219,4 @@ def geary_khamis_index(sales: DataFrame, products: DataFrame, leaves: DataFrame)
         }
     )
     sums = _month_cross_sums(panel, products, leaves, {"flow": ("quantity_share", "spending")})
-    return _solve_leaves(sums, _geary_khamis).withColumnRenamed("support", "sold_products")
+    return _solve_leaves(sums, _geary_khamis, "sold_products")

@@ -64,6 +64,18 @@ def positive_daily_prices(prices: DataFrame, order: Sequence[str] = LOAD_ORDER)
     return daily_prices(positive_prices(prices), order)
 
 
+def both_daily_prices(prices: DataFrame) -> DataFrame:
+    """:func:`daily_prices` with the day's first ``positive_price`` too, from one aggregation."""
+    return (
+        known_prices(prices)
+        .groupBy("product_id", "date")
+        .agg(
+            F.expr("min_by(price, row_id) AS price"),
+            F.expr("min_by(price, IF(price > 0, row_id, NULL)) AS positive_price"),
+        )
+    )
+
+
 def price_steps(daily: DataFrame) -> DataFrame:
     """Add the product's ``previous_price``, ``previous_date`` and ``next_date``."""
     history = product_history()

@@ -40,6 +40,13 @@ def drop_null_index(series: DataFrame) -> DataFrame:
     return series.dropna(subset=["date", "cpi"])
 
 
+def rebase(levels: DataFrame, base: Period) -> DataFrame:
+    """Each category's ``index_level`` as ``points``: percent of its mean over the ``base`` days."""
+    level = F.col("index_level")
+    base_mean = F.avg(F.when(base.contains(), level)).over(Window.partitionBy("category_id"))
+    return levels.select("category_id", "date", F.try_divide(100 * level, base_mean).alias("points"))
+
+
 def chain_link_series(links: DataFrame) -> DataFrame:
     """Chain many series of saved links, adding a 30-day mean and the ratio to a year before.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import categories, families, similarity
+from pricetide.plans.inputs import positive_daily
 from pricetide.sources.tables import scan_categories, scan_products
 
 
@@ -18,6 +19,12 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.replacement_chains(scan_products(spark, data_dir))
 
 
+def relaunch_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the price step at each replacement, which an index of matched products never sees."""
+    daily, products = positive_daily(spark, data_dir), scan_products(spark, data_dir)
+    return families.relaunch_price_jumps(daily, products)
+
+
 def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listings in one category with nearly the same name: relaunches or double entries."""
     return similarity.similar_listings(scan_products(spark, data_dir))

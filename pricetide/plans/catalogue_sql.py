@@ -1,4 +1,6 @@
-"""Category ancestors and product families, stated as recursive DuckDB SQL."""
+"""Category ancestors and product replacements, stated as DuckDB SQL."""
+
+from pricetide.plans.shared_sql import POSITIVE_DAILY
 
 CATEGORY_ANCESTORS = """
 WITH RECURSIVE walk AS (
@@ -28,3 +30,15 @@ WITH RECURSIVE named AS (
 )
 SELECT product_id, min(relative) AS family_id, count(*) AS family_size FROM reach GROUP BY product_id
 """
+
+RELAUNCH_PRICE_JUMPS = f"""
+WITH daily AS ({POSITIVE_DAILY}),
+firsts AS (FROM daily QUALIFY date = min(date) OVER (PARTITION BY product_id)),
+lasts AS (FROM daily QUALIFY date = max(date) OVER (PARTITION BY product_id))
+SELECT DISTINCT p.product_id, p.replaces_id, n.date AS launch_date,
+       (n.date - o.date)::INTEGER AS gap_days, o.price AS old_price, n.price AS new_price,
+       n.price::DOUBLE / o.price::DOUBLE AS ratio
+FROM products p JOIN firsts n ON n.product_id = p.product_id
+JOIN lasts o ON o.product_id = p.replaces_id
+WHERE p.product_id <> p.replaces_id
+"""

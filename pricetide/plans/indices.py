@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -9,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators import elementary, families, headline, quality, two_period
+from pricetide.operators import contributors, elementary, families, headline, quality, two_period
 from pricetide.operators.categories import category_ancestors, leaves_by_level
 from pricetide.operators.frames import union_all
 from pricetide.operators.headline import PUBLISHED_RULES, HeadlineRules
-from pricetide.operators.panel import attach_base_price, daily_prices, positive_daily_prices
-from pricetide.operators.series import cumulative_product, drop_null_index, order_by_date
+from pricetide.operators.panel import attach_base_price, daily_prices
+from pricetide.operators.series import cumulative_product, drop_null_index, order_by_date, rebase
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import leaf_levels, positive_daily, products_and_leaves
 from pricetide.plans.outputs import log, output_folder, report, save_series, warn_about_weights
@@ -22,9 +23,12 @@ from pricetide.session import concurrently
 from pricetide.sources.series_files import load_index_series
 from pricetide.sources.storage import materialize
 from pricetide.sources.tables import scan_categories, scan_prices, scan_products
+from pricetide.sources.versions import Version
 
-ALGORITHMS = ("fixed", "chain", "category_chain")
+# Each algorithm, and the column of the combined series that holds its result.
+ALGORITHMS = {"fixed": "fixed_cpi", "chain": "chained_cpi", "category_chain": "category_chained_cpi"}
 DEFAULT_BASE_DATE = date(2026, 1, 1)
+BASE_YEAR = Period(date(2026, 1, 1), date(2026, 12, 31))
 
 
 def _headline(
@@ -121,30 +125,6 @@ def category_chained_index(
     return order_by_date(headline.mean_level(leaf_levels(spark, data_dir, period), period))
 
 
-def _series_of(
-    algorithms: Sequence[str],
-    prices: DataFrame,
-    products: DataFrame,
-    leaves: DataFrame,
-    period: Period,
-    base_date: date,
-) -> list[DataFrame]:
-    """Frames with a column per algorithm. Algorithms that read the same days share a frame."""
-    frames = []
-    spans = {"fixed": period.including(base_date), "chain": period}
-    for span in {spans[name] for name in algorithms if name in spans}:
-        base = base_date if span == spans["fixed"] else None
-        series = headline.headline_series(daily_prices(prices), products, leaves, span, base_date=base)
-        series = series.withColumnsRenamed({"fixed_cpi": "fixed", "chained_cpi": "chain"})
-        names = [name for name in algorithms if spans.get(name) == span]
-        frames.append(series.select("date", *names).where(period.contains()))
-    if "category_chain" in algorithms:
-        daily = positive_daily_prices(prices.where(period.contains()))
-        levels = elementary.category_chain(daily, products, leaves, period)
-        frames.append(headline.mean_level(levels, period).withColumnRenamed("cpi", "category_chain"))
-    return frames
-
-
 def _violations(prices: DataFrame, products: DataFrame, categories: DataFrame) -> dict[str, int]:
     """The broken rules with their counts, which are logged as warnings too."""
     weights = quality.level_weight_check(categories).selectExpr(
@@ -161,7 +141,7 @@ def price_index(
     spark: SparkSession,
     data_dir: str,
     *,
-    algorithm: str | Sequence[str] = ALGORITHMS,
+    algorithm: str | Sequence[str] = tuple(ALGORITHMS),
     period: Period = INDEX_PERIOD,
     base_date: date = DEFAULT_BASE_DATE,
     output: str | None = None,
@@ -179,22 +159,26 @@ def price_index(
     prices = scan_prices(spark, data_dir, check=True)
     products = scan_products(spark, data_dir, check=True)
     categories = scan_categories(spark, data_dir, check=True)
-    frames = _series_of(algorithms, prices, products, leaves_by_level(categories), period, base_date)
 
+    def save(version: Version, span: Period, names: list[str]) -> None:
+        columns = {name: ALGORITHMS[name] for name in names}
+        base = base_date if "fixed" in names else span.start
+        series = headline.all_series(prices, products, leaves_by_level(categories), span, base)
+        series = series.where(period.contains()).select("date", *columns.values())
+        save_series(materialize(series, "series"), version, **columns)
+
+    # Algorithms that read the same days share one pass over the prices.
+    passes = defaultdict(list)
+    for name in algorithms:
+        passes[period.including(base_date) if name == "fixed" else period].append(name)
     with output_folder(spark, output, "price_index").new_version() as version:
-
-        def save(series: DataFrame) -> None:
-            names = series.drop("date").columns
-            computed = materialize(series, "series") if len(names) > 1 else series
-            save_series(computed, version, **{name: name for name in names})
-
         concurrently(
             spark,
             lambda: report(version, violations=_violations(prices, products, categories)),
-            *(partial(save, series) for series in frames),
+            *(partial(save, version, span, names) for span, names in passes.items()),
         )
     return union_all(
-        load_index_series(spark, f"{version.path}/{name}").select(F.lit(name).alias("algorithm"), "*")
+        load_index_series(spark, f"{version.path}/{name}").selectExpr(f"'{name}' AS algorithm", "*")
         for name in algorithms
     )
 
@@ -236,10 +220,25 @@ def hierarchy_index(
     return headline.hierarchy_index(leaf_levels(spark, data_dir, period), ancestors)
 
 
+def rebased_index(
+    spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD, base: Period = BASE_YEAR
+) -> DataFrame:
+    """Publish every category's daily sub-index on the usual scale: its base-year mean is 100."""
+    return rebase(hierarchy_index(spark, data_dir, period=period), base)
+
+
+def link_contributors(
+    spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
+) -> DataFrame:
+    """Name the price changes that moved each day's index most, to explain a jump before release."""
+    daily = positive_daily(spark, data_dir, period)
+    return contributors.link_contributors(daily, *products_and_leaves(spark, data_dir), period)
+
+
 def chain_drift(spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD) -> DataFrame:
     """Measure day by day how far the two chained indices drift from the fixed-base index."""
-    category_chained = headline.mean_level(leaf_levels(spark, data_dir, period), period)
-    return headline.chain_drift(_headline(spark, data_dir, period), category_chained)
+    prices, (products, leaves) = scan_prices(spark, data_dir), products_and_leaves(spark, data_dir)
+    return headline.chain_drift(headline.all_series(prices, products, leaves, period, period.start))
 
 
 def stale_limited_index(

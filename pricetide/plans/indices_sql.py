@@ -1,7 +1,7 @@
 """The daily indices, stated as DuckDB SQL over a dense panel."""
 
 from pricetide.plans.catalogue_sql import CATEGORY_ANCESTORS, REPLACEMENT_CHAINS
-from pricetide.plans.indices import DEFAULT_BASE_DATE
+from pricetide.plans.indices import BASE_YEAR, DEFAULT_BASE_DATE
 from pricetide.plans.panel_sql import TWO_PERIOD_PRICES
 from pricetide.plans.shared_sql import (
     CALENDAR,
@@ -169,3 +169,28 @@ totals AS (
 )
 SELECT date, cpi FROM ({CALENDAR}) LEFT JOIN totals USING (date)
 """
+
+REBASED_INDEX = f"""
+WITH levels AS ({HIERARCHY_INDEX}),
+bases AS (
+    SELECT category_id, avg(index_level) AS base FROM levels
+    WHERE date BETWEEN '{BASE_YEAR.start}' AND '{BASE_YEAR.end}' GROUP BY category_id
+)
+SELECT category_id, date, 100 * index_level / base AS points FROM levels JOIN bases USING (category_id)
+"""
+
+LINK_CONTRIBUTORS = f"""
+WITH effects AS (
+    SELECT date, category_id, product_id, previous, price,
+           weight::DOUBLE * count(*) * ln(price::DOUBLE / previous::DOUBLE)
+               / sum(count(*)) OVER (PARTITION BY category_id, date) AS effect
+    FROM ({dense_panel(POSITIVE_DAILY)}) JOIN products USING (product_id)
+    JOIN ({LEVEL_LEAVES}) USING (category_id)
+    WHERE previous IS NOT NULL AND weight > 0
+    GROUP BY date, category_id, weight, product_id, previous, price
+)
+SELECT date, row_number() OVER (
+           PARTITION BY date ORDER BY round(abs(effect), 14) DESC, category_id, product_id
+       )::INTEGER AS place, category_id, product_id, previous AS previous_price, price, effect
+FROM effects WHERE price <> previous QUALIFY place <= 5
+"""

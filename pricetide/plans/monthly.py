@@ -67,6 +67,11 @@ def geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilateral.geks_index(*_price_panel(spark, data_dir))
 
 
+def rolling_geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute drift-resistant monthly leaf indices that can be published: they are never revised."""
+    return multilateral.rolling_geks_index(*_price_panel(spark, data_dir))
+
+
 def time_product_dummy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate monthly leaf indices by separating month effects from product effects."""
     return multilateral.time_product_dummy_index(*_price_panel(spark, data_dir))

@@ -116,12 +116,34 @@ SELECT category_id, month, count(*) AS matched, sum(p1 * q0) / sum(p0 * q0) AS l
 FROM shares GROUP BY category_id, month
 """
 
+_DIRECT_COMPARISONS = f"""
+WITH monthly AS ({MONTHLY_PRICES})
+SELECT category_id, a.month AS a, b.month AS b, exp(avg(ln(b.price / a.price))) AS j
+FROM monthly a JOIN monthly b USING (category_id, product_id) GROUP BY ALL
+"""
+
+ROLLING_GEKS_INDEX = f"""
+WITH direct AS ({_DIRECT_COMPARISONS}),
+steps AS (
+    SELECT category_id, a AS month, lag(a, 1, a) OVER (PARTITION BY category_id ORDER BY a) AS previous
+    FROM direct WHERE a = b
+), movements AS (
+    SELECT s.category_id, month, count(out.j)::INTEGER AS bridges,
+           coalesce(exp(avg(ln(out.j * back.j))), 1) AS movement
+    FROM steps s
+    JOIN direct back ON back.category_id = s.category_id AND back.b = month
+     AND back.a BETWEEN month - INTERVAL 12 MONTHS AND month
+    LEFT JOIN direct out ON out.category_id = s.category_id AND out.a = previous AND out.b = back.a
+    GROUP BY s.category_id, month
+)
+SELECT category_id, month, bridges,
+       product(movement) OVER (PARTITION BY category_id ORDER BY month) AS index_level
+FROM movements
+"""
+
 GEKS_INDEX = f"""
-WITH monthly AS ({MONTHLY_PRICES}),
-direct AS (
-    SELECT category_id, a.month AS a, b.month AS b, exp(avg(ln(b.price / a.price))) AS j
-    FROM monthly a JOIN monthly b USING (category_id, product_id) GROUP BY ALL
-), from_first AS (
+WITH direct AS ({_DIRECT_COMPARISONS}),
+from_first AS (
     SELECT * FROM direct QUALIFY a = min(a) OVER (PARTITION BY category_id)
 )
 SELECT onward.category_id, onward.b AS month, count(f.j)::INTEGER AS bridges,

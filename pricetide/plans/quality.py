@@ -8,7 +8,7 @@ from pricetide.operators import quality
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import positive_daily, products_and_leaves
 from pricetide.plans.outputs import log
-from pricetide.sources.tables import scan_categories, scan_prices, scan_products
+from pricetide.sources.tables import scan, scan_categories, scan_prices, scan_products
 
 
 def preview_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,12 @@ def preview_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview_categories(scan_categories(spark, data_dir))
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the input tables and the clean lines, as control totals for a load."""
+    tables = ("prices", "products", "categories", "price_drops")
+    return quality.table_counts(*(scan(spark, data_dir, table) for table in tables))
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each documented rule. A missing column is an error."""
     return quality.validate_inputs(

@@ -6,6 +6,7 @@ from pricetide.plans.shared_sql import (
     LEVEL_LEAVES,
     POSITIVE_DAILY,
     STRUCTURE_LEAVES,
+    VALID_LINES,
     dense_panel,
 )
 
@@ -15,6 +16,15 @@ SELECT category_id, parent, weight, hierarchy, count(*) OVER () AS all_nodes,
 FROM categories ORDER BY category_id LIMIT 5
 """
 
+TABLE_COUNTS = f"""
+SELECT 'all_nodes' AS measure, count(*) AS total FROM categories
+UNION ALL SELECT 'leaf_nodes', count(*) FROM ({LEVEL_LEAVES})
+UNION ALL SELECT 'product_rows', count(*) FROM products
+UNION ALL SELECT 'price_rows', count(*) FROM prices
+UNION ALL SELECT 'raw_lines', count(*) FROM price_drops
+UNION ALL SELECT 'clean_lines', count(*) FROM ({VALID_LINES})
+"""
+
 _KNOWN_CATEGORIES = "(SELECT category_id FROM categories)"
 _OFFENDING_ROWS = {
     "prices_duplicate_key": (

@@ -19,8 +19,6 @@ from tests.datasets import odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("session")
-    # Tests run many tiny queries, for which the JVM's quick compiler alone is faster.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
@@ -29,9 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                f"{java_options} -Dderby.stream.error.file={scratch / 'derby.log'}"
-            ),
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -50,6 +50,8 @@ SQL_OF_JOB = {
     indices.normalized_index: indices_sql.NORMALIZED_INDEX,
     indices.category_chain: indices_sql.CATEGORY_CHAIN,
     indices.hierarchy_index: indices_sql.HIERARCHY_INDEX,
+    indices.rebased_index: indices_sql.REBASED_INDEX,
+    indices.link_contributors: indices_sql.LINK_CONTRIBUTORS,
     indices.chain_drift: indices_sql.CHAIN_DRIFT,
     indices.stale_limited_index: indices_sql.STALE_LIMITED_INDEX,
     indices.outlier_filtered_index: indices_sql.OUTLIER_FILTERED_INDEX,
@@ -66,6 +68,7 @@ SQL_OF_JOB = {
     panel.two_period_prices: panel_sql.TWO_PERIOD_PRICES,
     panel.basket_products: panel_sql.BASKET_PRODUCTS,
     quality.preview_categories: quality_sql.PREVIEW_CATEGORIES,
+    quality.table_counts: quality_sql.TABLE_COUNTS,
     quality.validate_inputs: quality_sql.VALIDATE_INPUTS,
     quality.leaf_weight_check: quality_sql.LEAF_WEIGHT_CHECK,
     quality.level_weight_check: quality_sql.LEVEL_WEIGHT_CHECK,
@@ -80,12 +83,14 @@ SQL_OF_JOB = {
     monthly.volume_weighted_index: monthly_sql.VOLUME_WEIGHTED_INDEX,
     monthly.imputed_monthly_prices: monthly_sql.IMPUTED_MONTHLY_PRICES,
     monthly.geks_index: monthly_sql.GEKS_INDEX,
+    monthly.rolling_geks_index: monthly_sql.ROLLING_GEKS_INDEX,
     behaviour.top_price_movers: behaviour_sql.TOP_PRICE_MOVERS,
     behaviour.price_change_stats: behaviour_sql.PRICE_CHANGE_STATS,
     behaviour.temporary_discounts: behaviour_sql.TEMPORARY_DISCOUNTS,
     behaviour.product_churn: behaviour_sql.PRODUCT_CHURN,
     catalogue.category_ancestors: catalogue_sql.CATEGORY_ANCESTORS,
     catalogue.replacement_chains: catalogue_sql.REPLACEMENT_CHAINS,
+    catalogue.relaunch_price_jumps: catalogue_sql.RELAUNCH_PRICE_JUMPS,
     streams.stream_clean_prices: streams_sql.STREAM_CLEAN_PRICES,
     streams.stream_first_daily_price: streams_sql.STREAM_FIRST_DAILY_PRICE,
     streams.stream_latest_price: streams_sql.STREAM_LATEST_PRICE,
