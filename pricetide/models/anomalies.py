@@ -33,6 +33,7 @@ PRIOR_SCALE, PRIOR_SCALE_WEIGHT = 0.15, 10
 PRIOR_ERROR_SHARE, PRIOR_ERROR_WEIGHT = 0.001, 1000
 PRIOR_SEASON_WEIGHT = 50
 REVIEW_PROBABILITY = 0.01
+QUOTE_COLUMNS = ["row_id", "category_id", "product_id", "date", "price", "expected_price"]
 
 
 def quote_deviations(prices: DataFrame, products: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def quote_deviations(prices: DataFrame, products: DataFrame, leaves: DataFrame)
         first_daily_price(positive_prices(prices))
         .withColumns({"one": one, "other": other})
         .where("one IS NOT NULL")
-        .select(F.col("position").alias("row_id"), "product_id", "date", "price", median.alias("expected_price"))
+        .withColumn("expected_price", median)
+        .selectExpr("position AS row_id", "product_id", "date", "price", "expected_price")
         .withColumn("deviation", log_ratio(F.col("price"), F.col("expected_price")))
     )
     return attach_leaves(quotes, products, leaves)
@@ -125,13 +127,12 @@ def rank_quotes(
     deviations: DataFrame, model: DataFrame, min_probability: float = REVIEW_PROBABILITY
 ) -> DataFrame:
     """The quotes with at least this ``error_probability``, the most suspicious first."""
-    log_odds = F.expr(f"ln(error_share * {ERROR_DENSITY}D * scale / share) + abs(deviation) / scale")
+    log_odds = f"ln(error_share * {ERROR_DENSITY}D * scale / share) + abs(deviation) / scale"
     return (
         _with_situation(deviations.where("deviation <> 0"))
         .join(model, ["category_id", "season", "is_peak"])
-        .select(
-            "row_id", "category_id", "product_id", "date", "price", "expected_price", log_odds.alias("log_odds")
-        )
+        .withColumn("log_odds", F.expr(log_odds))
+        .select(*QUOTE_COLUMNS, "log_odds")
         .withColumn("error_probability", F.expr("1 / (1 + exp(-log_odds))"))
         .where(F.col("error_probability") >= min_probability)
         .orderBy(F.desc("log_odds"), "row_id", "category_id")

@@ -31,4 +31,4 @@ def fit_classifier(examples: DataFrame, buckets: int = TOKEN_BUCKETS) -> Pipelin
 def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_category_id`` to rows with ``tokens``; null if there is no model."""
     guessed = model.transform(rows) if model else rows.withColumn("leaf", F.lit(None))
-    return guessed.select(*rows.columns, F.col("leaf").cast("bigint").alias("predicted_category_id"))
+    return guessed.selectExpr(*rows.columns, "bigint(leaf) AS predicted_category_id")

@@ -38,13 +38,16 @@ def repricing_shares(daily: DataFrame, min_days: int = MIN_DAILY_PRICES) -> Data
     )
 
 
-def fit_centres(shares: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS) -> list[Centre]:
+def fit_centres(
+    shares: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS
+) -> list[Centre]:
     """The best k-means centres of several starts, from the stickiest to the most flexible.
 
     Shares are fractions with small denominators, so many products coincide. K-means runs on
     the distinct points, weighted by their products.
     """
-    points = shares.groupBy(SHARES).count().withColumn("features", array_to_vector(F.array(*SHARES)))
+    features = array_to_vector(F.array(*SHARES))
+    points = shares.groupBy(SHARES).count().withColumn("features", features)
     points.persist()
     try:
         if points.count() <= clusters:
@@ -62,9 +65,10 @@ def fit_centres(shares: DataFrame, clusters: int = CLUSTERS, restarts: int = RES
 
 def assign_clusters(shares: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add each product's nearest centre: its ``cluster`` number and its two coordinates."""
+    change_share, cut_share = map(F.col, SHARES)
     candidates = [
         F.struct(
-            F.hypot(F.col("change_share") - change, F.col("deep_cut_share") - cut).alias("distance"),
+            F.hypot(change_share - change, cut_share - cut).alias("distance"),
             F.lit(cluster).alias("cluster"),
             F.lit(change).alias("centre_change"),
             F.lit(cut).alias("centre_cut"),

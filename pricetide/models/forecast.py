@@ -29,7 +29,7 @@ def log_histories(levels: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _terms(origins: DataFrame, horizon: int) -> DataFrame:
-    """Both terms for each day ``ahead`` of ``origin``, a position in ``logs``, from no later day."""
+    """Both terms for each day ``ahead`` of position ``origin``, using no later ``logs``."""
     if not 1 <= horizon <= DAYS_PER_YEAR:
         raise ValueError(f"the horizon must be from 1 to {DAYS_PER_YEAR} days")
     then = f"origin - {DAYS_PER_YEAR} * back"

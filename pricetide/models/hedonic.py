@@ -30,7 +30,7 @@ def _with_traits(rows: DataFrame) -> DataFrame:
 
 
 def fit_price_model(examples: DataFrame) -> PipelineModel | None:
-    """Ridge regression of ``log_price`` on ``tokens`` and ``category_id``; ``None`` without rows."""
+    """Ridge regression of ``log_price`` on tokens and category, or ``None`` without examples."""
     count = examples.count()
     if not count:
         return None

@@ -40,14 +40,15 @@ def top_price_movers(
     )
     # With 26 decimal places, two ratios of prices tie only if they are exactly equal.
     exact = F.expr("CAST(new_price AS decimal(24,14)) / old_price")
-    steepest_first = Window.partitionBy("category_id", "month", "direction").orderBy(
+    ranking = ["category_id", "month", "direction"]
+    steepest_first = Window.partitionBy(ranking).orderBy(
         F.when(F.col("direction") == "up", -exact).otherwise(exact), "product_id"
     )
     return (
         attach_leaves(moves, products, leaves)
         .withColumn("place", F.row_number().over(steepest_first))
         .where(F.col("place") <= places)
-        .select("category_id", "month", "direction", "place", "product_id", "old_price", "new_price")
+        .select(*ranking, "place", "product_id", "old_price", "new_price")
         .withColumn("ratio", ratio(F.col("new_price"), F.col("old_price")))
     )
 

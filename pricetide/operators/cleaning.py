@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.fields import null_if_missing, to_day, to_id, to_number, to_price, to_whole_number
+from pricetide.functions.fields import (
+    null_if_missing,
+    to_day,
+    to_id,
+    to_number,
+    to_price,
+    to_whole_number,
+)
 from pricetide.operators.frames import with_costly_columns
 
 # Why a line is rejected, in the order in which the rules apply.
@@ -24,7 +31,7 @@ GAP_FILLER = -1
 EXACT_PRICE_TYPE = "decimal(35,18)"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed ``date`` and ``amount``, and the ``reason`` for rejection or null.
 
     ``lines`` has the text columns ``product_id``, ``category_id``, ``price`` and
@@ -43,19 +50,20 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce(*(F.when(broken[r], r) for r in REASONS)))
 
 
-def kept_lines(judged: DataFrame, name: str = "product_name") -> DataFrame:
-    """The judged lines that pass, with ``price`` as a double and ``exact_price`` as a decimal."""
+def kept_lines(checked: DataFrame, name: str = "product_name") -> DataFrame:
+    """The checked lines that pass, with ``price`` as a double and ``exact_price`` as a decimal."""
     typed = {
         "exact_price": F.col("price").try_cast(EXACT_PRICE_TYPE),
         "price": F.col("amount"),
         name: null_if_missing(F.col(name)),
     }
-    return judged.where("reason IS NULL").withColumns(typed).drop("amount", "reason", "change_date")
+    kept = checked.where("reason IS NULL")
+    return kept.withColumns(typed).drop("amount", "reason", "change_date")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The judged collector lines that fail, with their reason and their fields as typed."""
-    return judged.where("reason IS NOT NULL").select(
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked collector lines that fail, with their reason and their fields as typed."""
+    return checked.where("reason IS NOT NULL").select(
         "drop_id", "reason", "file_name", "product_id", "category_id", "price", "change_date"
     )
 
@@ -67,12 +75,12 @@ def project_prices(kept: DataFrame) -> DataFrame:
 
 def clean_prices(drops: DataFrame) -> DataFrame:
     """The valid collector lines as typed rows. Repeats stay, and ids stay text."""
-    return project_prices(kept_lines(judge_lines(drops)))
+    return project_prices(kept_lines(check_lines(drops)))
 
 
 def quarantine(drops: DataFrame) -> DataFrame:
     """Each collector line that :func:`clean_prices` drops, once however often it was delivered."""
-    return rejected_lines(judge_lines(drops)).distinct()
+    return rejected_lines(check_lines(drops)).distinct()
 
 
 def with_integer_ids(rows: DataFrame, *columns: str) -> DataFrame:

@@ -41,7 +41,8 @@ def link_contributors(
             "log_step": F.col("listings") * log_ratio(F.col("price"), F.col("previous_price")),
         }
     )
-    leaf_days = chain_levels(moves.select("category_id", "date", "entered", "log_step"), leaves, period)
+    changes = moves.select("category_id", "date", "entered", "log_step")
+    leaf_days = chain_levels(changes, leaves, period)
     leverage = leaf_days.where("weight > 0 AND pairs > 0").selectExpr(
         "category_id", "date", "double(weight) / pairs AS leverage"
     )

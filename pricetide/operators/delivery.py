@@ -20,15 +20,15 @@ DELIVERED_PRICES_SCHEMA = (
 COPY_PREFIX = "utf8_"
 
 
-def delivered_prices(judged: DataFrame) -> DataFrame:
+def delivered_prices(checked: DataFrame) -> DataFrame:
     """The valid lines of price files, with the file and position that they came from."""
-    return kept_lines(judged, "name").select(*PRICE_COLUMNS, *DELIVERY_ORDER)
+    return kept_lines(checked, "name").select(*PRICE_COLUMNS, *DELIVERY_ORDER)
 
 
-def load_ledger(judged: DataFrame) -> DataFrame:
+def load_ledger(checked: DataFrame) -> DataFrame:
     """Per file: its status, how many lines were read and kept, and the days the kept ones span."""
     kept_day = F.when(F.isnull("reason"), F.col("date"))
-    return judged.groupBy("file_path", "status").agg(
+    return checked.groupBy("file_path", "status").agg(
         F.count("record_no").alias("lines_read"),
         F.count(kept_day).alias("lines_kept"),
         F.min(kept_day).alias("first_date"),

@@ -88,7 +88,8 @@ def _index_measures() -> dict[str, Column]:
         return f"IF({condition}, 1, 0)"
 
     def base_change(test: str) -> str:
-        return f"IF(base_price > 0, {count(f'price {test}')} - {count(f'previous_price {test}')}, 0)"
+        now, before = count(f"price {test}"), count(f"previous_price {test}")
+        return f"IF(base_price > 0, {now} - {before}, 0)"
 
     counts = {
         "quotes": "1",
@@ -153,10 +154,11 @@ def leaf_indices(
 def leaf_indices_and_levels(
     based: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
 ) -> DataFrame:
-    """:func:`leaf_indices`, and in the same pass the chained ``index_level`` of ``positive_price``."""
+    """:func:`leaf_indices` plus the chained ``index_level`` of ``positive_price``, in one pass."""
     steps = price_steps(based).withColumn("previous_positive", _last_known("positive_price"))
     measures = _index_measures() | _chain_measures("positive_price", "previous_positive")
-    totals = leaf_day_totals(leaf_changes(steps, basket(products, leaves), **measures), leaves, period)
+    changes = leaf_changes(steps, basket(products, leaves), **measures)
+    totals = leaf_day_totals(changes, leaves, period)
     return _with_levels(_with_indices(totals)).select(*_INDEX_COLUMNS, "index_level")
 
 

@@ -94,7 +94,8 @@ def _listed_ids(products: DataFrame) -> DataFrame:
 
 
 def _named_links(products: DataFrame) -> DataFrame:
-    return products.select("product_id", "replaces_id").where("product_id <> replaces_id").distinct()
+    links = products.where("product_id <> replaces_id")
+    return links.select("product_id", "replaces_id").distinct()
 
 
 def _replacement_groups(
@@ -115,7 +116,8 @@ def replacement_chains(products: DataFrame, links_per_task: int = LINKS_PER_TASK
     singles = listed.join(groups, "product_id", "left_anti").selectExpr(
         "product_id", "product_id AS family_id", "1L AS family_size"
     )
-    return singles.unionByName(groups.join(materialize(families, "families"), "leader").drop("leader"))
+    members = groups.join(materialize(families, "families"), "leader").drop("leader")
+    return singles.unionByName(members)
 
 
 def relaunch_price_jumps(daily: DataFrame, products: DataFrame) -> DataFrame:
@@ -153,7 +155,8 @@ def replacement_linked_index(
 
     def as_families(rows: DataFrame) -> DataFrame:
         family = F.coalesce("leader", "product_id")
-        return rows.join(groups, "product_id", "left").withColumn("product_id", family).drop("leader")
+        labelled = rows.join(groups, "product_id", "left")
+        return labelled.withColumn("product_id", family).drop("leader")
 
     product_days = first_daily_price(positive_prices(prices.where(period.contains())))
     family_days = daily_prices(as_families(product_days), order=["position"])

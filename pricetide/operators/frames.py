@@ -53,7 +53,12 @@ def split_lines(texts: DataFrame, column: str, separator: str = "\n") -> DataFra
 
 
 def with_last_before(
-    rows: DataFrame, group: str, position: str, *, long_groups: DataFrame | None = None, **values: Column
+    rows: DataFrame,
+    group: str,
+    position: str,
+    *,
+    long_groups: DataFrame | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add, for each of ``values``, its last non-null value on an earlier row of the group.
 

@@ -123,7 +123,8 @@ def all_series(
         raise ValueError(f"the base date {base_date} lies outside the period")
     based = attach_base_price(both_daily_prices(prices.where(period.contains())), base_date)
     indices = leaf_indices_and_levels(based, products, leaves, period)
-    return combine_leaves(indices, period, _mean_level().alias("category_chained_cpi")).drop("priced")
+    category_chained = _mean_level().alias("category_chained_cpi")
+    return combine_leaves(indices, period, category_chained).drop("priced")
 
 
 def normalized_index(indices: DataFrame, period: Period) -> DataFrame:
@@ -167,7 +168,7 @@ def hierarchy_index(levels: DataFrame, ancestors: DataFrame) -> DataFrame:
 
 
 def chain_drift(series: DataFrame) -> DataFrame:
-    """Both chained series of :func:`all_series` next to the fixed-base one, and their ratios to it."""
+    """The three indices of :func:`all_series`, and the chained ones' ratios to the fixed one."""
     return series.select("date", "fixed_cpi", "chained_cpi", "category_chained_cpi").withColumns(
         {
             "drift": F.try_divide("chained_cpi", "fixed_cpi"),

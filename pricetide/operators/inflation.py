@@ -93,9 +93,9 @@ def core_inflation(levels: DataFrame, period: Period, trim: Decimal = TRIMMED_SH
             }
         )
     )
-    kept_weight = F.expr(
-        f"greatest(least(reached, {1 - trim} * total) - greatest(reached - weight, {trim} * total), 0)"
-    )
+    lower = F.expr(f"greatest(reached - weight, {trim} * total)")
+    upper = F.expr(f"least(reached, {1 - trim} * total)")
+    kept_weight = F.greatest(upper - lower, F.lit(0))
     measures = ranked.groupBy("month").agg(
         weighted_mean(change, F.col("weight")).alias("mean_ratio"),
         F.expr("min(change) FILTER (WHERE 2 * reached >= total) AS median_ratio"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cleaning import judge_lines, kept_lines, with_integer_ids
+from pricetide.operators.cleaning import check_lines, kept_lines, with_integer_ids
 from pricetide.operators.frames import first_per_key, running, union_all
 from pricetide.operators.panel import known_prices
 from pricetide.sources.storage import materialize
@@ -21,13 +21,14 @@ LOOKUP_SALTS = 64
 
 def keyed_prices(prices: DataFrame) -> DataFrame:
     """The price history under its key: the first priced row per product and day."""
-    return first_per_key(known_prices(prices), PRICE_KEY, "row_id").select(*PRICE_KEY, *PRICE_VALUES)
+    firsts = first_per_key(known_prices(prices), PRICE_KEY, "row_id")
+    return firsts.select(*PRICE_KEY, *PRICE_VALUES)
 
 
 def loadable_lines(drops: DataFrame) -> DataFrame:
     """The valid collector lines whose ids and price fit the stored table's types."""
-    judged = judge_lines(drops).withColumn("rounded", F.col("price").try_cast(STORED_PRICE_TYPE))
-    lines = with_integer_ids(kept_lines(judged), "product_id", "category_id")
+    checked = check_lines(drops).withColumn("rounded", F.col("price").try_cast(STORED_PRICE_TYPE))
+    lines = with_integer_ids(kept_lines(checked), "product_id", "category_id")
     lines = lines.withColumn("price", F.col("rounded")).select("drop_id", *PRICE_KEY, *PRICE_VALUES)
     return lines.dropna(subset=["product_id", "category_id", "price"])
 
@@ -79,7 +80,7 @@ def screen_lines(drops: DataFrame, daily: DataFrame, factor: int = SUSPECT_FACTO
     This is an as-of join. The days asked about are interleaved with the product's history,
     which the calendar bounds, and the answers are joined back to the lines on a salted key.
     """
-    lines = with_integer_ids(kept_lines(judge_lines(drops)), "product_id")
+    lines = with_integer_ids(kept_lines(check_lines(drops)), "product_id")
     lines = lines.select("drop_id", *PRICE_KEY, "price", "exact_price").dropna(subset="product_id")
     lines = materialize(lines.distinct(), "screened-lines")
     lines = lines.withColumn("salt", F.pmod(F.xxhash64("drop_id"), LOOKUP_SALTS))

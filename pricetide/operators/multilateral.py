@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 
 ROLLING_MONTHS = 13
 
-# Takes a leaf's month numbers and its sums as square matrices; returns a count and a level per month.
+# From a leaf's month numbers and its sums as square matrices, a count and a level per month.
 Solver = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
@@ -199,7 +199,9 @@ def time_product_dummy_index(
     return _solve_leaves(sums, _time_product_dummy, "priced_products")
 
 
-def _geary_khamis(_: np.ndarray, shared: np.ndarray, flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _geary_khamis(
+    _: np.ndarray, shared: np.ndarray, flow: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     between_months = flow - np.diag(flow.diagonal())
     system = np.diag(between_months.sum(axis=0)) - between_months
     deflators = _solve_given_first(system, np.zeros(len(flow)), 1.0, shared)

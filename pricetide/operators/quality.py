@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import LEAF_LEVEL, LEAF_RULES, NO_PARENT, basket
-from pricetide.operators.cleaning import judge_lines
+from pricetide.operators.cleaning import check_lines
 from pricetide.operators.elementary import MAX_PRICE_AGE_DAYS, within_reach
 from pricetide.operators.frames import preceding, running, union_all
 from pricetide.operators.headline import WEIGHT_TOTAL_TYPE
@@ -62,12 +62,13 @@ def node_counts(categories: DataFrame) -> DataFrame:
 def table_counts(
     prices: DataFrame, products: DataFrame, categories: DataFrame, drops: DataFrame
 ) -> DataFrame:
-    """``(measure, total)``: the rows of each table, the leaves, and the lines that cleaning keeps."""
+    """``(measure, total)``: each table's rows, the leaves, and the lines that cleaning keeps."""
+    lines = check_lines(drops)
     totals = [
         node_counts(categories),
         products.selectExpr("count(*) AS product_rows"),
         prices.selectExpr("count(*) AS price_rows"),
-        judge_lines(drops).selectExpr("count(*) AS raw_lines", "count_if(reason IS NULL) AS clean_lines"),
+        lines.selectExpr("count(*) AS raw_lines", "count_if(reason IS NULL) AS clean_lines"),
     ]
     return union_all(row.unpivot([], row.columns, "measure", "total") for row in totals)
 

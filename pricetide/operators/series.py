@@ -44,7 +44,8 @@ def rebase(levels: DataFrame, base: Period) -> DataFrame:
     """Each category's ``index_level`` as ``points``: percent of its mean over the ``base`` days."""
     level = F.col("index_level")
     base_mean = F.avg(F.when(base.contains(), level)).over(Window.partitionBy("category_id"))
-    return levels.select("category_id", "date", F.try_divide(100 * level, base_mean).alias("points"))
+    points = F.try_divide(100 * level, base_mean)
+    return levels.select("category_id", "date", points.alias("points"))
 
 
 def chain_link_series(links: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from pricetide.functions import taxonomy as line_parts
 from pricetide.functions.dates import month_of
 from pricetide.functions.taxonomy import DEEPEST_LEVEL, code_level
 from pricetide.operators.categories import LEAF_LEVEL, attach_leaves
-from pricetide.operators.frames import first_per_key, union_all, with_costly_columns, with_last_before
+from pricetide.operators.frames import (
+    first_per_key,
+    union_all,
+    with_costly_columns,
+    with_last_before,
+)
 from pricetide.operators.panel import positive_prices
 from pricetide.period import Period
 from pricetide.sources.storage import materialize
@@ -34,7 +39,8 @@ def _line_blocks(docs: DataFrame, block_size: int) -> DataFrame:
 def taxonomy_lines(docs: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
     """The lines that hold an entry, with their ``block``, ``line_no``, ``code`` and ``level``."""
     line = F.col("line")
-    lines = _line_blocks(docs, block_size).selectExpr("*", "posexplode_outer(lines) AS (place, line)")
+    blocks = _line_blocks(docs, block_size)
+    lines = blocks.selectExpr("*", "posexplode_outer(lines) AS (place, line)")
     return (
         lines.where(line_parts.is_entry(line))
         .withColumn("line_no", F.expr(f"block * {block_size} + place + 1"))
@@ -62,7 +68,8 @@ def resolve_parents(lines: DataFrame, long_lines: DataFrame | None = None) -> Da
     """
     level = F.col("level")
     nearest = {
-        f"nearest_{upper}": F.when(level <= upper, F.col("code")) for upper in range(1, DEEPEST_LEVEL)
+        f"nearest_{upper}": F.when(level <= upper, F.col("code"))
+        for upper in range(1, DEEPEST_LEVEL)
     }
     above = F.col("above")
     return (
@@ -109,12 +116,9 @@ def taxonomy_changes(docs: DataFrame) -> DataFrame:
     """The codes added, removed or changed from each edition of a scheme to the next."""
     entries = first_per_key(extract_taxonomy(docs), ["doc_id", "code"], "line_no")
     entries = materialize(entries, "taxonomy-entries")
-    editions = with_last_before(
-        entries.selectExpr("scheme_id", "doc_id", f"doc_id div {DOC_IDS_PER_BLOCK} AS block").distinct(),
-        "scheme_id",
-        "doc_id",
-        previous_doc_id=F.col("doc_id"),
-    )
+    block = f"doc_id div {DOC_IDS_PER_BLOCK} AS block"
+    editions = entries.selectExpr("scheme_id", "doc_id", block).distinct()
+    editions = with_last_before(editions, "scheme_id", "doc_id", previous_doc_id=F.col("doc_id"))
     editions = materialize(editions.dropna(), "editions")
 
     def entries_of(doc_column: str, alias: str) -> DataFrame:

@@ -28,7 +28,9 @@ def temporary_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.temporary_discounts(positive_daily(spark, data_dir))
 
 
-def product_churn(spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD) -> DataFrame:
+def product_churn(
+    spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
+) -> DataFrame:
     """Track products entering and leaving each leaf, to see how fast the base-day basket ages."""
     products, leaves = products_and_leaves(spark, data_dir)
     return behaviour.product_churn(scan_prices(spark, data_dir), products, leaves, period.start)

@@ -16,8 +16,10 @@ WITH closing AS (
     WHERE now.price <> old.price
 )
 SELECT category_id, month, direction,
-       row_number() OVER (PARTITION BY category_id, month, direction
-                          ORDER BY IF(direction = 'up', -ratio, ratio), product_id)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY category_id, month, direction
+           ORDER BY IF(direction = 'up', -ratio, ratio), product_id
+       )::INTEGER AS place,
        product_id, old_price, new_price, ratio
 FROM moves JOIN ({LEAF_PRODUCTS}) USING (product_id) QUALIFY place <= 5
 """

@@ -22,13 +22,15 @@ WITH RECURSIVE named AS (
     SELECT product_id, replaces_id FROM products
     WHERE replaces_id IN (SELECT product_id FROM products)
 ), neighbours AS (
-    SELECT product_id AS a, replaces_id AS b FROM named UNION SELECT replaces_id, product_id FROM named
+    SELECT product_id AS a, replaces_id AS b FROM named
+    UNION SELECT replaces_id, product_id FROM named
 ), reach AS (
     SELECT DISTINCT product_id, product_id AS relative FROM products
     UNION
     SELECT product_id, b FROM reach JOIN neighbours ON a = relative
 )
-SELECT product_id, min(relative) AS family_id, count(*) AS family_size FROM reach GROUP BY product_id
+SELECT product_id, min(relative) AS family_id, count(*) AS family_size
+FROM reach GROUP BY product_id
 """
 
 RELAUNCH_PRICE_JUMPS = f"""

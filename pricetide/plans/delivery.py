@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import delivery as delivered
-from pricetide.operators.cleaning import clean_categories, judge_lines
+from pricetide.operators.cleaning import clean_categories, check_lines
 from pricetide.operators.headline import HEADLINE_SCHEMA, headline_series
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import delivery_folder
@@ -44,7 +44,9 @@ from pricetide.streaming.ingest import FileIngest
 PUBLISHED_SCHEMAS = {
     "prices": delivered.DELIVERED_PRICES_SCHEMA,
     "products": "product_id string, category_id string, name string",
-    "categories": "category_id string, name string, weight decimal(8,4), hierarchy int, parent bigint",
+    "categories": (
+        "category_id string, name string, weight decimal(8,4), hierarchy int, parent bigint"
+    ),
 }
 INGEST_RUNS = 3
 
@@ -55,7 +57,7 @@ def clean_price_files(
     """Turn the raw GBK price files into one clean UTF-8 table, and list the rejected files."""
     folder = delivery_folder(spark, data_dir, delivery, PRICE_FILES.part)
     with many_small_files(spark):
-        lines = materialize(judge_lines(read_delivered(spark, folder, PRICE_FILES)), "price-lines")
+        lines = materialize(check_lines(read_delivered(spark, folder, PRICE_FILES)), "price-lines")
     prices = delivered.delivered_prices(lines).select(delivered.PRICE_COLUMNS)
     rejected = rejected_files(lines).drop("file_bytes")
     with output_folder(spark, output, "clean_price_files").new_version() as version:
@@ -89,10 +91,14 @@ def transcode_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Copy every valid GBK file to UTF-8, and return a manifest of sizes and checksums."""
-    files = read_files(spark, delivery) if delivery else scan_whole_files(spark, data_dir, "source_files")
+    if delivery:
+        files = read_files(spark, delivery)
+    else:
+        files = scan_whole_files(spark, data_dir, "source_files")
     copies = delivered.utf8_copies(decode_files(files))
     copy_path = F.regexp_replace("file_path", r"(?s)\A(.*/)?", f"$1{delivered.COPY_PREFIX}")
-    with many_small_files(spark), output_folder(spark, output, "utf8_files").new_version() as version:
+    folder = output_folder(spark, output, "utf8_files")
+    with many_small_files(spark), folder.new_version() as version:
         manifest = write_files(copies, f"{version.path}/files", copy_path, F.col("copy"))
         manifest.write.parquet(f"{version.path}/manifest")
     log.info("%s: saved files, manifest", version.path)
@@ -101,14 +107,14 @@ def transcode_files(
 
 def _write_tables(spark: SparkSession, folder: str, version: Version) -> None:
     """Clean a delivery and write its three tables as UTF-8 CSV."""
-    price_lines = judge_lines(read_delivered(spark, folder, PRICE_FILES))
+    price_lines = check_lines(read_delivered(spark, folder, PRICE_FILES))
     product_lines = data_lines(read_delivered(spark, folder, PRODUCT_FILES))
     tables = {
         "prices": delivered.delivered_prices(price_lines),
         "products": product_lines.select(PRODUCT_FILES.schema.names),
         "categories": _read_categories(spark, folder),
     }
-    writes = (partial(write_clean_csv, rows, f"{version.path}/{name}") for name, rows in tables.items())
+    writes = (partial(write_clean_csv, tables[name], f"{version.path}/{name}") for name in tables)
     with many_small_files(spark):
         report(version, **dict(zip(tables, concurrently(spark, *writes), strict=True)))
 

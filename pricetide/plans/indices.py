@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide.operators import contributors, elementary, families, headline, quality, two_period
 from pricetide.operators.categories import category_ancestors, leaves_by_level
@@ -26,7 +25,11 @@ from pricetide.sources.tables import scan_categories, scan_prices, scan_products
 from pricetide.sources.versions import Version
 
 # Each algorithm, and the column of the combined series that holds its result.
-ALGORITHMS = {"fixed": "fixed_cpi", "chain": "chained_cpi", "category_chain": "category_chained_cpi"}
+ALGORITHMS = {
+    "fixed": "fixed_cpi",
+    "chain": "chained_cpi",
+    "category_chain": "category_chained_cpi",
+}
 DEFAULT_BASE_DATE = date(2026, 1, 1)
 BASE_YEAR = Period(date(2026, 1, 1), date(2026, 12, 31))
 
@@ -44,7 +47,12 @@ def _headline(
 
 
 def _save_headline(
-    spark: SparkSession, data_dir: str, period: Period, rules: HeadlineRules, version: Version, **columns: str
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    rules: HeadlineRules,
+    version: Version,
+    **columns: str,
 ) -> None:
     """Save columns of the headline series, and check the leaf weights meanwhile."""
     concurrently(

@@ -158,7 +158,8 @@ SELECT family_id AS product_id, price_date AS date, arg_min(price, row_id) AS pr
 FROM prices JOIN families USING (product_id) WHERE price > 0 GROUP BY family_id, price_date
 """
 _FAMILY_LISTINGS = """
-(SELECT DISTINCT family_id AS product_id, category_id FROM products JOIN families USING (product_id))
+(SELECT DISTINCT family_id AS product_id, category_id
+ FROM products JOIN families USING (product_id))
 """
 REPLACEMENT_LINKED_INDEX = f"""
 WITH families AS ({REPLACEMENT_CHAINS}),
@@ -176,7 +177,8 @@ bases AS (
     SELECT category_id, avg(index_level) AS base FROM levels
     WHERE date BETWEEN '{BASE_YEAR.start}' AND '{BASE_YEAR.end}' GROUP BY category_id
 )
-SELECT category_id, date, 100 * index_level / base AS points FROM levels JOIN bases USING (category_id)
+SELECT category_id, date, 100 * index_level / base AS points
+FROM levels JOIN bases USING (category_id)
 """
 
 LINK_CONTRIBUTORS = f"""

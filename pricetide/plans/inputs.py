@@ -31,8 +31,10 @@ def leaf_levels(spark: SparkSession, data_dir: str, period: Period) -> DataFrame
     return elementary.category_chain(daily, *products_and_leaves(spark, data_dir), period)
 
 
-def delivery_folder(spark: SparkSession, data_dir: str, delivery: str | None, part: str = "") -> str:
-    """``delivery``, or else a new folder with the archived files whose paths start with ``part``."""
+def delivery_folder(
+    spark: SparkSession, data_dir: str, delivery: str | None, part: str = ""
+) -> str:
+    """``delivery``, or else a new folder with the archived files under ``part``."""
     if delivery:
         return delivery
     folder = scratch_folder(spark, "delivery")

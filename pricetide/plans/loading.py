@@ -41,7 +41,8 @@ def quarantine_price_drops(
 
 def screen_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag incoming prices that are over twice or under half the stored price as of their day."""
-    return merging.screen_lines(scan(spark, data_dir, "price_drops"), positive_daily(spark, data_dir))
+    drops = scan(spark, data_dir, "price_drops")
+    return merging.screen_lines(drops, positive_daily(spark, data_dir))
 
 
 def price_table(spark: SparkSession, root: str) -> DailyTable:

@@ -17,7 +17,8 @@ FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL
 
 UPSERT_PRICES = f"""
 WITH typed AS (
-    SELECT {integer_id("product_id")} AS product_id, date, {integer_id("category_id")} AS category_id,
+    SELECT {integer_id("product_id")} AS product_id, date,
+           {integer_id("category_id")} AS category_id,
            product_name, TRY_CAST(price_text AS DECIMAL(12,2)) AS price, drop_id
     FROM ({VALID_LINES})
 ), candidates AS (

@@ -32,7 +32,9 @@ def _save_fit(
     return saved
 
 
-def classify_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def classify_products(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Learn leaf categories from product names, so that unfiled products can enter the basket."""
     examples = materialize(product_examples(*products_and_leaves(spark, data_dir)), "examples")
     model = classifier.fit_classifier(examples.where("split = 'train'"))

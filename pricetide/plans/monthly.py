@@ -22,7 +22,7 @@ def _sales_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def monthly_inflation(
     spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
 ) -> DataFrame:
-    """Report the monthly index with month-on-month and year-on-year ratios, in total and by leaf."""
+    """Report the monthly index and its monthly and yearly change, in total and by leaf."""
     return inflation.monthly_inflation(leaf_levels(spark, data_dir, period), period)
 
 
@@ -68,7 +68,7 @@ def geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute drift-resistant monthly leaf indices that can be published: they are never revised."""
+    """Compute drift-resistant monthly leaf indices that later months never revise."""
     return multilateral.rolling_geks_index(*_price_panel(spark, data_dir))
 
 
@@ -78,5 +78,5 @@ def time_product_dummy_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geary_khamis_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute monthly leaf indices from prices and units sold, new and vanished products included."""
+    """Compute monthly leaf indices from all products' prices and units sold, matched or not."""
     return multilateral.geary_khamis_index(*_sales_panel(spark, data_dir))

@@ -37,7 +37,8 @@ SELECT category_id, month, opening_level, closing_level,
        weight * (closing_level - opening_level)
            / sum(weight * opening_level) OVER (PARTITION BY month) AS contribution
 FROM (
-    SELECT *, lag(closing_level, 1, 1) OVER (PARTITION BY category_id ORDER BY month) AS opening_level
+    SELECT *,
+           lag(closing_level, 1, 1) OVER (PARTITION BY category_id ORDER BY month) AS opening_level
     FROM ({_MONTHLY_LEVELS}) WHERE weight > 0
 )
 """
@@ -125,7 +126,8 @@ FROM monthly a JOIN monthly b USING (category_id, product_id) GROUP BY ALL
 ROLLING_GEKS_INDEX = f"""
 WITH direct AS ({_DIRECT_COMPARISONS}),
 steps AS (
-    SELECT category_id, a AS month, lag(a, 1, a) OVER (PARTITION BY category_id ORDER BY a) AS previous
+    SELECT category_id, a AS month,
+           lag(a, 1, a) OVER (PARTITION BY category_id ORDER BY a) AS previous
     FROM direct WHERE a = b
 ), movements AS (
     SELECT s.category_id, month, count(out.j)::INTEGER AS bridges,

@@ -25,7 +25,7 @@ def first_daily_price(
 
 
 def forward_fill(spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD) -> DataFrame:
-    """Build the dense panel: every product's last known price on every day, and the day before's."""
+    """Build the dense panel: each product's last known price on each day and the day before."""
     return panel.forward_fill(panel.daily_prices(scan_prices(spark, data_dir, period)), period.end)
 
 

@@ -55,7 +55,8 @@ class GrowingSeries:
         new_days = Period(through + timedelta(1), period.end) if through else period
 
         daily = materialize(daily_prices(prices.where(new_days.contains())), "daily-prices")
-        known = daily.withColumn("base_price", F.when(F.col("date") == period.start, F.col("price")))
+        on_base_date = F.col("date") == period.start
+        known = daily.withColumn("base_price", F.when(on_base_date, F.col("price")))
         if last:
             carried = read_parquet(self.spark, known.drop("date").schema, [f"{last.path}/state"])
             known = union_all([known, carried.withColumn("date", F.lit(through))])

@@ -20,7 +20,8 @@ CHAIN_SAVED_LINKS = f"""
 WITH levels AS (
     SELECT *, product(link) OVER (PARTITION BY series_id ORDER BY date) AS cpi
     FROM (
-        SELECT series_id, date, arg_max(cpi, line_no) AS link FROM ({READ_INDEX_SERIES}) GROUP BY ALL
+        SELECT series_id, date, arg_max(cpi, line_no) AS link
+        FROM ({READ_INDEX_SERIES}) GROUP BY ALL
     )
 )
 SELECT now.*,

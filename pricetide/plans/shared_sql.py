@@ -9,7 +9,8 @@ from pricetide.period import INDEX_PERIOD
 START = f"DATE '{INDEX_PERIOD.start}'"
 END = f"DATE '{INDEX_PERIOD.end}'"
 
-CALENDAR = f"SELECT CAST(unnest(generate_series({START}, {END}, INTERVAL 1 DAY)) AS DATE) AS date"
+EACH_DAY = f"CAST(unnest(generate_series({START}, {END}, INTERVAL 1 DAY)) AS DATE) AS date"
+CALENDAR = f"SELECT {EACH_DAY}"
 MONTH = "CAST(date_trunc('month', date) AS DATE)"
 MONTHS = f"SELECT DISTINCT {MONTH} AS month FROM ({CALENDAR})"
 
@@ -41,8 +42,7 @@ def dense_panel(daily: str) -> str:
     return f"""
     WITH observed AS (SELECT * FROM ({daily}) WHERE date BETWEEN {START} AND {END}),
     grid AS (
-        SELECT product_id, CAST(unnest(generate_series({START}, {END}, INTERVAL 1 DAY)) AS DATE) AS date
-        FROM (SELECT DISTINCT product_id FROM observed)
+        SELECT product_id, {EACH_DAY} FROM (SELECT DISTINCT product_id FROM observed)
     )
     SELECT grid.product_id, grid.date, observed.price, observed.date AS observed_date,
            lag(observed.price) OVER (PARTITION BY grid.product_id ORDER BY grid.date) AS previous
@@ -65,9 +65,7 @@ def leaf_levels(daily: str) -> str:
         FROM ({dense_panel(daily)}) JOIN products USING (product_id)
         WHERE previous IS NOT NULL GROUP BY ALL
     ), grid AS (
-        SELECT category_id, coalesce(weight, 0) AS weight,
-               CAST(unnest(generate_series({START}, {END}, INTERVAL 1 DAY)) AS DATE) AS date
-        FROM ({LEVEL_LEAVES})
+        SELECT category_id, coalesce(weight, 0) AS weight, {EACH_DAY} FROM ({LEVEL_LEAVES})
     )
     SELECT category_id, date, weight, coalesce(pairs, 0) AS pairs, link,
            product(coalesce(link, 1)) OVER (PARTITION BY category_id ORDER BY date) AS index_level

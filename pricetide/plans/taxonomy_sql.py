@@ -42,7 +42,8 @@ QUALIFY row_number() OVER (PARTITION BY doc_id, code ORDER BY line_no) = 1
 TAXONOMY_AUDIT = f"""
 SELECT doc_id, count(code) AS entries, count(code) - count(DISTINCT code) AS repeated_codes,
        count(*) FILTER (level > 1 AND parent_code IS NULL) AS orphans,
-       count(*) FILTER (left(code, 2 * level - 2) <> left(parent_code, 2 * level - 2)) AS wrong_parents,
+       count(*) FILTER (left(code, 2 * level - 2) <> left(parent_code, 2 * level - 2))
+           AS wrong_parents,
        coalesce(sum(required) FILTER (place = 1), 0)::BIGINT AS required_total
 FROM taxonomy_docs LEFT JOIN (
     SELECT *, row_number() OVER (PARTITION BY doc_id, code ORDER BY line_no) AS place

@@ -33,7 +33,9 @@ TAXONOMY_HEADER = {
     "level": "层级",
     "parent_code": "父级代码",
 }
-TAXONOMY_SCHEMA = "code string, name string, unit string, required bigint, level int, parent_code string"
+TAXONOMY_SCHEMA = (
+    "code string, name string, unit string, required bigint, level int, parent_code string"
+)
 
 
 def write_clean_csv(rows: DataFrame, path: str) -> int:
@@ -56,7 +58,7 @@ def write_taxonomy_csv(entries: DataFrame, path: str) -> None:
 def register_external_table(
     spark: SparkSession, name: str, schema: str, path: str, options: Mapping[str, str] = UTF8_CSV
 ) -> DataFrame:
-    """Make the CSV files at ``path`` the SQL table ``name``, in place of an earlier registration."""
+    """Make the CSV files at ``path`` the SQL table ``name``, replacing an earlier registration."""
     if spark.catalog.tableExists(name):
         # Dropping an external table leaves its files alone, but dropping any other would not.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -91,9 +91,9 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
         .when(F.array_min(places) == 0, BAD_HEADER)
         .otherwise(LOADED)
     )
-    judged = with_costly_columns(headed, status=status, places=places)
+    checked = with_costly_columns(headed, status=status, places=places)
     body = F.when(F.col("status") == LOADED, csv_text.later_records(text))
-    return judged.withColumn(
+    return checked.withColumn(
         "file_bytes", F.when(F.col("status").isin(*REJECTED), F.col("file_bytes"))
     ).select(
         "file_path",

@@ -66,7 +66,9 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def read_empty_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*") -> DataFrame:
+def read_empty_files(
+    spark: SparkSession, folder: str, part: str = "", glob: str = "*"
+) -> DataFrame:
     """The files of length 0, which Spark's file sources pass over. A task lists them."""
     root = storage.qualified(spark, folder)
 
@@ -75,7 +77,8 @@ def read_empty_files(spark: SparkSession, folder: str, part: str = "", glob: str
         found = [file_system.get_file_info(posixpath.join(base, part))]
         if found[0].type == fs.FileType.Directory:
             found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-        empty = (f.path[len(base) :] for f in found if f.size == 0 and fnmatchcase(f.base_name, glob))
+        matching = (file for file in found if fnmatchcase(file.base_name, glob))
+        empty = (file.path.removeprefix(base) for file in matching if file.size == 0)
         paths = [root + path for path in empty if not re.search(_HIDDEN, path)]
         yield pa.record_batch({"path": pa.array(paths, pa.string())})
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -28,7 +28,9 @@ def write_by_month(rows: DataFrame, path: str, spread_by: str) -> None:
     ranges.sortWithinPartitions("month", "date").write.partitionBy("month").parquet(path)
 
 
-def read_by_month(spark: SparkSession, path: str, schema: str, period: Period | None = None) -> DataFrame:
+def read_by_month(
+    spark: SparkSession, path: str, schema: str, period: Period | None = None
+) -> DataFrame:
     """Read what :func:`write_by_month` wrote, skipping the folders and files outside ``period``."""
     rows = read_parquet(spark, f"{schema}, month date", [path])
     if period:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.cleaning import judge_lines
+from pricetide.operators.cleaning import check_lines
 from pricetide.session import temporary_settings
 from pricetide.sources.storage import observed, read_parquet
 from pricetide.sources.tables import schema_of
@@ -94,7 +94,7 @@ class FeedJob(ABC):
 
 
 class LineLedger:
-    """Remembers the judged lines of every batch, to tell first deliveries from repeats."""
+    """Remembers the checked lines of every batch, to tell first deliveries from repeats."""
 
     SCHEMA = (
         f"{schema_of('price_drops')}, deliveries bigint, date date, amount double, reason string"
@@ -113,7 +113,7 @@ class LineLedger:
 
         def write(version: Version) -> None:
             lines = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
-            lines, seen = observed(judge_lines(lines), low=F.min("drop_id"), high=F.max("drop_id"))
+            lines, seen = observed(check_lines(lines), low=F.min("drop_id"), high=F.max("drop_id"))
             lines.write.parquet(version.path)
             version.notes.update(seen.get)
 

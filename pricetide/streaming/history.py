@@ -15,7 +15,7 @@ from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import basket
 from pricetide.operators.cleaning import (
     EXACT_PRICE_TYPE,
-    judge_lines,
+    check_lines,
     kept_lines,
     with_integer_ids,
 )
@@ -63,7 +63,9 @@ class PriceHistory(KeyedTable):
         )
 
 
-def price_alerts(daily: DataFrame, rise: Decimal = ALERT_RISE, cut: Decimal = ALERT_CUT) -> DataFrame:
+def price_alerts(
+    daily: DataFrame, rise: Decimal = ALERT_RISE, cut: Decimal = ALERT_CUT
+) -> DataFrame:
     """The days priced at least ``rise`` or at most ``cut`` times the product's previous price."""
 
     def moved(price: str, previous: str) -> str:
@@ -100,7 +102,7 @@ class PriceAlerts(FeedJob):
         self.alerts = KeyedTable(spark, f"{root}/alerts", self.SCHEMA, ["product_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.add(kept_lines(judge_lines(batch)), batch_id)
+        self.history.add(kept_lines(check_lines(batch)), batch_id)
         alerts = price_alerts(self.history.touched_histories(batch_id))
         self.alerts.upsert(alerts, batch_id, cleared=self.history.touched_products(batch_id))
 
@@ -133,7 +135,7 @@ class ChainedIndex(FeedJob):
         self.series = DailyTable(spark, f"{root}/series", "date date, cpi double")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        kept = with_integer_ids(kept_lines(judge_lines(batch)), "product_id")
+        kept = with_integer_ids(kept_lines(check_lines(batch)), "product_id")
         usable = kept.where(self.period.contains()).dropna(subset="product_id")
         self.history.add(usable, batch_id)
         totals = self.totals.write_once(self._revise, batch_id)

@@ -6,10 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators.cleaning import judge_lines
+from pricetide.operators.cleaning import check_lines
 from pricetide.operators.delivery import DELIVERED_PRICES_SCHEMA, delivered_prices, load_ledger
 from pricetide.operators.frames import union_all
-from pricetide.sources.delivery import PRICE_FILES, data_lines, parse_files, rejected_files, status_when_empty
+from pricetide.sources.delivery import (
+    PRICE_FILES,
+    data_lines,
+    parse_files,
+    rejected_files,
+    status_when_empty,
+)
 from pricetide.sources.files import many_small_files, read_empty_files, stream_files
 from pricetide.sources.stored_tables import AppendOnlyTables
 
@@ -42,7 +48,7 @@ class FileIngest:
         with many_small_files(self.spark):
             files = stream_files(self.spark, inbox, max_batch_bytes)
             query = (
-                judge_lines(parse_files(files, PRICE_FILES))
+                check_lines(parse_files(files, PRICE_FILES))
                 .writeStream.foreachBatch(partial(self._store, inbox))
                 .trigger(availableNow=True)
                 .start(checkpointLocation=f"{self.root}/checkpoint")

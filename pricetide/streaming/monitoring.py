@@ -30,7 +30,8 @@ class FeedMonitor(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrival_date = utc_day("arrived_at")
-        key = [F.substring_index("file_name", "_", 1).alias("collector"), arrival_date.alias("arrival_date")]
+        collector = F.substring_index("file_name", "_", 1)
+        key = [collector.alias("collector"), arrival_date.alias("arrival_date")]
         delay = F.when(F.isnull("reason"), F.datediff(arrival_date, "date"))
         first_deliveries = self.ledger.record(batch, batch_id).select(
             *key,

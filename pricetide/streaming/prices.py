@@ -113,14 +113,13 @@ class LatestPrices(FeedJob):
         return {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": cores}
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        newest_first = F.expr("struct(-unix_date(date), drop_id, date, category_id, price)")
+        newest_first = F.expr("struct(-unix_date(date) AS age, drop_id, date, category_id, price)")
         return (
             clean_prices(lines)
             .groupBy("product_id")
             .agg(F.min(newest_first).alias("line"), F.min("date").alias("first_date"))
-            .select(
-                "product_id", "line.date", "line.drop_id", "line.category_id", "line.price", "first_date"
-            )
+            .select("product_id", "line.*", "first_date")
+            .drop("age")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

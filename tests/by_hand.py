@@ -44,7 +44,8 @@ def integer_id(text: str | None) -> int | None:
 
 def day_of(text: str) -> date | None:
     time = r"(?: (\d\d?):(\d\d?)(?::(\d\d?))?)?"
-    for form in (r"(\d{4})(\d\d)(\d\d)", r"(\d{4})-(\d\d?)-(\d\d?)" + time, r"(\d{4})/(\d\d?)/(\d\d?)" + time):
+    separated = [rf"(\d{{4}}){mark}(\d\d?){mark}(\d\d?){time}" for mark in "-/"]
+    for form in (r"(\d{4})(\d\d)(\d\d)", *separated):
         if match := re.fullmatch(form, text.strip(" "), re.ASCII):
             try:
                 return datetime(*map(int, match.groups("0"))).date()
@@ -79,6 +80,7 @@ def _number(text: str, fits) -> Decimal:
 
 def categories(data_dir: str) -> list[tuple]:
     columns = ["category_id", "name", "weight", "hierarchy", "parent"]
+    lines = lines_of(data_dir, r"categories\.csv", columns)
     return [
         (
             present(category_id) or "-1",
@@ -86,7 +88,7 @@ def categories(data_dir: str) -> list[tuple]:
             _number(weight, lambda value: abs(value) < 10_000),
             *(int(_number(text, lambda value: value % 1 == 0)) for text in whole_numbers),
         )
-        for category_id, name, weight, *whole_numbers in lines_of(data_dir, r"categories\.csv", columns)
+        for category_id, name, weight, *whole_numbers in lines
     ]
 
 

@@ -82,6 +82,7 @@ _PRICE_TEXTS = [
     *["0.001", "0", "-3", "1.", ".5", "1e3", "1,299.00", "￥5", "１２", "\t5", "5\n", "NaN", " NA"],
     *["99999999999", "9999999999.995", "12.000000000000000001", "", None],
 ]
+_BAD_IDS = ["6.00E+11", " 7", "1" * 19, "N/A", None]
 _BAD_DAYS = [
     *["2026-02-30", "2026-13-01", "20260230", "0000-01-01", "2026-3/4", "2026-03-04 24:00"],
     *["2026-03-04 9", "2026-03-04T09:00", "20260304 9:05", "2026-03-04 9:60", "26-3-4"],
@@ -128,10 +129,11 @@ def _prices(rng: Random, days: list[date]) -> list[tuple]:
 
 def _raw_line(rng: Random, days: list[date]) -> list[str | None]:
     day = rng.choice([*days, *[START] * 20, *[ARRIVAL.date() + timedelta(n) for n in range(-4, 5)]])
-    forms = [f"{day}", f"{day:%Y%m%d}", f" {day.year}/{day.month}/{day.day} 9:5 ", f"{day} 23:59:59"]
+    padded = f" {day.year}/{day.month}/{day.day} 9:5 "
+    forms = [f"{day}", f"{day:%Y%m%d}", f"{day} 23:59:59", padded]
     product_id = rng.randrange(1, 30)
     return [
-        rng.choice([str(product_id)] * 20 + [f"00{product_id}", "6.00E+11", " 7", "1" * 19, "N/A", None]),
+        rng.choice([str(product_id)] * 20 + [f"00{product_id}", *_BAD_IDS]),
         rng.choice(["11010100"] * 20 + ["011010200", "x", "", "NULL"]),
         rng.choice(_NAMES),
         rng.choice(_PRICE_TEXTS),
@@ -141,10 +143,10 @@ def _raw_line(rng: Random, days: list[date]) -> list[str | None]:
 
 def _price_drops(rng: Random, days: list[date]) -> list[tuple]:
     files = ["north_20260301.csv", "south_east_20260302.csv", "plain.csv", "_20260303.csv"]
-    rows = [
-        (drop_id, rng.choice(files), ARRIVAL + timedelta(hours=rng.randrange(48)), *_raw_line(rng, days))
-        for drop_id in range(-5, 900)
-    ]
+    rows = []
+    for drop_id in range(-5, 900):
+        origin = rng.choice(files), ARRIVAL + timedelta(hours=rng.randrange(48))
+        rows.append((drop_id, *origin, *_raw_line(rng, days)))
     rows += rng.choices(rows, k=200)
     return rng.sample(rows, len(rows))
 
@@ -158,17 +160,22 @@ def gbk_csv(rows: list[list], line_end: str = "\r\n") -> bytes:
 def _source_files(rng: Random, days: list[date]) -> list[tuple]:
     def price_file(header: list[str], line_end: str = "\r\n") -> bytes:
         lines = [dict(zip(PRICE_HEADER, _raw_line(rng, days), strict=True)) for _ in range(120)]
-        return gbk_csv([header] + [[line.get(n, "复核, 无误") for n in header] for line in lines], line_end)
+        rows = [[line.get(name, "复核, 无误") for name in header] for line in lines]
+        return gbk_csv([header, *rows], line_end)
 
     header = ",".join(PRICE_HEADER)
     plain = price_file(PRICE_HEADER)
     categories = [[c[4] and f"{c[4]}.0", c[1], f"0{c[0]}", c[2], c[3]] for c in CATEGORIES]
     categories += [["x", "NA", "", "1e9", "2.5"], ["1"], [], categories[5]]
-    products = [[f"{n:03d}", rng.choice([*_FILED_UNDER, "NA"]), rng.choice(_NAMES)] for n in range(70)]
+    listed_under = [*_FILED_UNDER, "NA"]
+    products = [[f"{n:03d}", rng.choice(listed_under), rng.choice(_NAMES)] for n in range(70)]
+    odd_products = [["", "", ""], ["7"], ["x", "1", "y"]]
+    resent = [PRICE_HEADER[:3], *products[50:], [88, 1, "新"]]
+    category_header = ["parent", "name", "category_id", "weight", "hierarchy"]
     files = {
-        "categories.csv": gbk_csv([["parent", "name", "category_id", "weight", "hierarchy"], *categories]),
-        "products/a.csv": gbk_csv([PRICE_HEADER[:3], *products, ["", "", ""], ["7"], ["x", "1", "y"]]),
-        "products/B.csv": gbk_csv([PRICE_HEADER[2::-1], *(row[::-1] for row in products[50:]), ["新", 1, 88]]),
+        "categories.csv": gbk_csv([category_header, *categories]),
+        "products/a.csv": gbk_csv([PRICE_HEADER[:3], *products, *odd_products]),
+        "products/B.csv": gbk_csv([row[::-1] for row in resent]),
         "products/broken.csv": gbk_csv([PRICE_HEADER[:3], [1, 1, "x"]]) + b"\xff\xff",
         "products/narrow.csv": gbk_csv([PRICE_HEADER[:2], [2, 2]]),
         "daily_price/a.csv": plain,
@@ -177,7 +184,8 @@ def _source_files(rng: Random, days: list[date]) -> list[tuple]:
         "daily_price/_hidden 100%25: [价格]*.csv": price_file(PRICE_HEADER),
         "daily_price/.csv": price_file(PRICE_HEADER),
         "daily_price/ragged.csv": (
-            f'{header}\n\n1,2\n1,2,12" 乗亅⊕,3,20260101,extra\r\n\r\n1,2,"a"b,4,20260102\n1,2,x,5,20260103'
+            f'{header}\n\n1,2\n1,2,12" 乗亅⊕,3,20260101,extra\r\n\r\n'
+            '1,2,"a"b,4,20260102\n1,2,x,5,20260103'
         ).encode("gbk"),
         "daily_price/empty.csv": b"",
         "daily_price/header_only.csv": header.encode(),
@@ -193,7 +201,8 @@ def _source_files(rng: Random, days: list[date]) -> list[tuple]:
 
 def _taxonomy_docs(rng: Random) -> list[tuple]:
     codes = ["11000000", "12000000", "11010000", "1201000000", "11010100", "11010200", "12010100"]
-    codes += ["11010101", "11010102", "1101010101", "110102011", "120101010199", "１１０１０１００", "1234567"]
+    codes += ["11010101", "11010102", "1101010101"]
+    codes += ["110102011", "120101010199", "１１０１０１００", "1234567"]
     names = ["大米(3)", "面粉(２)(5) 特", " (12)鲜 果", "茶（2）", '糖,"白"', "奶😀€⊕(1)", "(4)", "a\rb(1)"]
 
     def document() -> str:
@@ -201,22 +210,27 @@ def _taxonomy_docs(rng: Random) -> list[tuple]:
         for _ in range(40):
             fields = [rng.choice(names), rng.choice(["千克", "千\u3000克"]), rng.choice(codes)]
             fields = rng.choice([fields] * 6 + [fields[::2], fields[::-1], fields[2:]])
-            lines.append(rng.choice(["", "\u3000"]) + rng.choice(["  ", "\u3000\u3000", "\t ", " "]).join(fields))
+            indent, gap = rng.choice(["", "\u3000"]), rng.choice(["  ", "\u3000\u3000", "\t ", " "])
+            lines.append(indent + gap.join(fields))
         return rng.choice(["\n", "\r\n"]).join(rng.sample(lines, len(lines)))
 
     doc_ids = [-70_000, 1, 2, 3, 4, 5, 70_000, 2**40]
     texts = [document(), document(), None, document(), "", document(), document(), "无代码"]
-    return [(doc_id, 2 if doc_id == 5 else 1, text) for doc_id, text in zip(doc_ids, texts, strict=True)]
+    scheme_ids = [2 if doc_id == 5 else 1 for doc_id in doc_ids]
+    return list(zip(doc_ids, scheme_ids, texts, strict=True))
 
 
 def _saved_links(rng: Random) -> list[tuple]:
     def saved(values: list[str], line_end: str) -> str:
-        lines = [f"{START + timedelta(rng.randrange(420))},{rng.choice(values)}" for _ in range(300)]
-        lines += ["", "date,cpi", "2025-06", "2025-6-1,1.5", "2025-02-30,1.5", " 2025-07-01 , 1.1 ,x"]
+        days = (START + timedelta(rng.randrange(420)) for _ in range(300))
+        lines = [f"{day},{rng.choice(values)}" for day in days]
+        lines += ["", "date,cpi", "2025-06"]
+        lines += ["2025-6-1,1.5", "2025-02-30,1.5", " 2025-07-01 , 1.1 ,x"]
         return line_end.join(["2025-05-01,9", *rng.sample(lines, len(lines))])
 
     usual = ["1.0001", "0.9987", "1.02", "1", "9.9e-1", "", "NaN", "inf", "1e999", "1d"]
-    return [(1, saved(usual, "\n")), (2, saved(usual * 20 + ["0", "-1"], "\r\n")), (3, ",0\n"), (4, "")]
+    with_zeros = usual * 20 + ["0", "-1"]
+    return [(1, saved(usual, "\n")), (2, saved(with_zeros, "\r\n")), (3, ",0\n"), (4, "")]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:

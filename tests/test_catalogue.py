@@ -70,7 +70,8 @@ def test_crowded_names_are_sharded_without_losing_a_pair(spark, tmp_path, thresh
         rng.choice(stems)[rng.randrange(3) :] + "".join(rng.choices("ab", k=rng.randrange(4)))
         for _ in range(600)
     ]
-    products = [(n, rng.choice([1, 1, 2]), name, None) for n, name in enumerate(names + ["同名商品"] * 40)]
+    names += ["同名商品"] * 40
+    products = [(n, rng.choice([1, 1, 2]), name, None) for n, name in enumerate(names)]
     data_dir = write_tables(tmp_path, products=products)
     pairs = similar_listings(scan_products(spark, data_dir), threshold, shard_size=7)
     assert_rows(pairs, similar_by_hand(data_dir, threshold))

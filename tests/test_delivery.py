@@ -53,18 +53,24 @@ def test_price_files_are_cleaned_saved_and_reported(spark, on_all_tables, tmp_pa
         root = output / "clean_price_files"
         saved = read_saved_csv(saved_files(spark, root, "prices/*.csv"))
         as_text = [["" if value is None else str(value) for value in row] for row in expected]
-        assert sorted([*{**row, "price": str(float(row["price"]))}.values()] for row in saved) == sorted(as_text)
+        for row in saved:
+            row["price"] = str(float(row["price"]))
+        assert sorted(list(row.values()) for row in saved) == sorted(as_text)
 
         rejected = {row[:2] for row in by_hand.ledger(data_dir) if row[1].startswith("bad")}
         listed = read_saved_csv(saved_files(spark, root, "rejected_files/*.csv"))
         assert {tuple(row.values()) for row in listed} == rejected
-        assert saved_version(spark, root).notes == {"rows": len(expected), "rejected_files": len(rejected)}
+        counts = {"rows": len(expected), "rejected_files": len(rejected)}
+        assert saved_version(spark, root).notes == counts
 
     on_all_tables(check)
 
 
 def test_category_gaps_become_minus_one(spark, on_all_tables):
-    on_all_tables(lambda d: assert_rows(delivery.clean_category_file(spark, d), by_hand.categories(d)))
+    def check(data_dir: str) -> None:
+        assert_rows(delivery.clean_category_file(spark, data_dir), by_hand.categories(data_dir))
+
+    on_all_tables(check)
 
 
 def test_large_files_are_spread_without_changing_their_lines(spark, tmp_path):
@@ -172,7 +178,7 @@ def test_files_give_the_same_series_as_stored_tables(spark, data_dir, tmp_path):
     assert_matches_sql(series, as_stored_tables(data_dir, tmp_path), APPEND_INDEX_DAYS)
 
 
-def test_the_flow_resumes_without_redoing_finished_stages(spark, small_dir, tmp_path, stop_before_commit):
+def test_the_flow_resumes_after_finished_stages(spark, small_dir, tmp_path, stop_before_commit):
     for stage in ("tables", "indices", "series"):
         stop_before_commit(f"/{stage}/_commits")
         with pytest.raises(InterruptedError):
@@ -191,7 +197,8 @@ def test_ingest_keeps_a_ledger_and_loads_every_clean_line(spark, on_all_tables,
         ledger = delivery.incremental_file_ingest(spark, data_dir, output=str(output))
         assert_rows(ledger, by_hand.ledger(data_dir))
 
-        ingest, files = FileIngest(spark, f"{output}/file_ingest"), by_hand.delivered_files(data_dir)
+        ingest = FileIngest(spark, f"{output}/file_ingest")
+        files = by_hand.delivered_files(data_dir)
         assert_rows(ingest.prices().select(PRICE_COLUMNS), by_hand.prices(data_dir))
         rejected = [row[:2] for row in by_hand.ledger(data_dir) if row[1].startswith("bad")]
         assert_rows(ingest.rejected(), [(path, status, files[path]) for path, status in rejected])
@@ -219,7 +226,10 @@ def merged_products_by_hand(data_dir: str) -> list[tuple]:
     for product_id, category_id, name, _ in read_rows(data_dir, "products"):
         candidates = [stored.get(product_id, (None, None)), (category_id, name)]
         stored[product_id] = min(candidates, key=lambda row: [(v is None, v) for v in row])
-    updates = {integer_id(p): (integer_id(c), name or None) for p, c, name in by_hand.products(data_dir)}
+    updates = {
+        integer_id(product_id): (integer_id(category_id), name or None)
+        for product_id, category_id, name in by_hand.products(data_dir)
+    }
     updates.pop(None, None)
 
     def action(key: int, values: tuple) -> str:
@@ -231,7 +241,10 @@ def merged_products_by_hand(data_dir: str) -> list[tuple]:
 
 
 def test_product_files_are_merged_last_line_first(spark, on_all_tables):
-    on_all_tables(lambda d: assert_rows(loading.upsert_products(spark, d), merged_products_by_hand(d)))
+    def check(data_dir: str) -> None:
+        assert_rows(loading.upsert_products(spark, data_dir), merged_products_by_hand(data_dir))
+
+    on_all_tables(check)
 
 
 def test_merging_products_again_changes_nothing(spark, odd_dir, tmp_path):

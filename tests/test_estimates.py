@@ -41,7 +41,10 @@ def keyed(table, *key: str) -> dict[tuple, dict]:
 
 def test_quantiles_are_prices_near_their_rank(spark, data_dir):
     key = ("category_id", "month")
-    exact = f"SELECT category_id, month, list(price ORDER BY price) AS prices FROM ({POSITIVE_ROWS}) GROUP BY ALL"
+    exact = f"""
+    SELECT category_id, month, list(price ORDER BY price) AS prices
+    FROM ({POSITIVE_ROWS}) GROUP BY ALL
+    """
     groups = keyed(run_sql(data_dir, exact), *key)
     found = keyed(estimates.approx_price_quantiles(spark, data_dir).toArrow(), *key)
     assert found.keys() == groups.keys()
@@ -82,7 +85,8 @@ def test_hot_products_are_found_and_cold_ones_are_not(spark, data_dir):
     FROM prices GROUP BY category_id, product_id
     """
     truth = keyed(run_sql(data_dir, exact), "category_id", "product_id")
-    found = keyed(estimates.approx_hot_products(spark, data_dir).toArrow(), "category_id", "product_id")
+    found = estimates.approx_hot_products(spark, data_dir).toArrow()
+    found = keyed(found, "category_id", "product_id")
     assert {key for key, row in truth.items() if row["quotes"] >= 0.01 * row["total"]} <= set(found)
     for key, row in found.items():
         quotes, total = truth[key]["quotes"], truth[key]["total"]

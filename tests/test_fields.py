@@ -79,19 +79,24 @@ def test_rounding_ignores_summation_noise(spark):
 
 def test_csv_splitting_agrees_with_the_csv_module(spark):
     rng = Random(1)
-    texts = ["".join(rng.choices(['"', '""', ",", "a", "价", "\n", "\r\n", "\\"], k=30)) for _ in range(500)]
+    pieces = ['"', '""', ",", "a", "价", "\n", "\r\n", "\\"]
+    texts = ["".join(rng.choices(pieces, k=30)) for _ in range(500)]
     texts = [f'header\n{text}"x"\n' for text in texts] + ["h\n" + 'a,"b""",' * 50_000]
-    split = apply(spark, lambda text: F.transform(csv_text.later_records(text), csv_text.fields), texts)
-    for text, records in zip(texts, split, strict=True):
+
+    def split(text):
+        return F.transform(csv_text.later_records(text), csv_text.fields)
+
+    for text, records in zip(texts, apply(spark, split, texts), strict=True):
         assert records == [row for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
 
 
 def test_gbk_decoding_agrees_with_python_on_every_code(spark):
-    codes = [bytes([a]) for a in range(256)] + [bytes([a, b]) for a in range(128, 256) for b in range(256)]
+    codes = [bytes([byte]) for byte in range(256)]
+    codes += [bytes([lead, trail]) for lead in range(128, 256) for trail in range(256)]
     decoded = decode_files(spark.createDataFrame(pa.table({"file_bytes": codes})))
     for row in decoded.toArrow().to_pylist():
         expected = row["file_bytes"].decode("gbk", errors="replace")
-        assert row["valid"] == ("�" not in expected)
+        assert row["valid"] == ("\ufffd" not in expected)
         assert not row["valid"] or row["text"] == expected
 
 

@@ -103,4 +103,4 @@ SQL_OF_JOB = {
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, on_all_tables, job):
-    on_all_tables(lambda data_dir: assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF_JOB[job]))
+    on_all_tables(lambda tables: assert_matches_sql(job(spark, tables), tables, SQL_OF_JOB[job]))

@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows, planted errors and degenerate inputs."""
+"""The models, scored on held-out rows, planted errors and degenerate inputs."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 
 from pricetide.models import clusters, forecast
 from pricetide.models.classifier import classify
+from pricetide.models.clusters import SHARES
 from pricetide.models.features import with_tokens
 from pricetide.plans import models
 from pricetide.plans.shared_sql import LEAF_LEVELS, LEAF_PRODUCTS, POSITIVE_DAILY
@@ -36,7 +37,9 @@ WHERE category_id IS NOT NULL GROUP BY ALL
 REPRICING_SHARES = f"""
 SELECT product_id, avg((price <> old)::INTEGER) AS change_share,
        avg((10 * price <= 9 * old)::INTEGER) AS deep_cut_share
-FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY date) AS old FROM ({POSITIVE_DAILY}))
+FROM (
+    SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY date) AS old FROM ({POSITIVE_DAILY})
+)
 GROUP BY product_id HAVING count(*) >= 10
 """
 LEAVES = [(1, "steady", Decimal("0.5"), 3, None), (2, "on sale", Decimal("0.5"), 3, None)]
@@ -104,7 +107,9 @@ def test_the_forecast_beats_repeating_the_last_level(spark, large_dir, tmp_path)
 
 
 def test_every_leaf_gets_a_positive_forecast_next_to_its_level(spark, on_all_tables):
-    actual = f"SELECT category_id, date, index_level AS actual FROM ({LEAF_LEVELS}) WHERE date > '2028-02-15'"
+    actual = f"""
+    SELECT category_id, date, index_level AS actual FROM ({LEAF_LEVELS}) WHERE date > '2028-02-15'
+    """
 
     def check(data_dir: str) -> None:
         result = models.forecast_category_index(spark, data_dir)
@@ -128,7 +133,8 @@ def test_trend_and_season_are_continued_without_looking_ahead(spark):
     levels = spark.createDataFrame(rows, "category_id bigint, date date, index_level double")
     histories = forecast.log_histories(levels, cutoff)
     result = forecast.forecast_levels(histories, cutoff, forecast.fit_weights(histories))
-    expected = [(leaf, day, level(leaf, (day - START).days)) for leaf, day, _ in rows if day > cutoff]
+    ahead = [(leaf, day) for leaf, day, _ in rows if day > cutoff]
+    expected = [(leaf, day, level(leaf, (day - START).days)) for leaf, day in ahead]
     assert_rows(result.drop("last_level"), expected)
 
 
@@ -147,22 +153,24 @@ def lowest_cost_of_many_starts(points: np.ndarray) -> float:
 def test_clusters_are_a_near_optimal_k_means_solution(spark, on_all_tables):
     def check(data_dir: str) -> None:
         result = models.pricing_behaviour_clusters(spark, data_dir)
-        assert_matches_sql(result.select("product_id", *clusters.SHARES), data_dir, REPRICING_SHARES)
+        assert_matches_sql(result.select("product_id", *SHARES), data_dir, REPRICING_SHARES)
         rows = result.toPandas()
         if rows.empty:
             return
-        points, own = rows[clusters.SHARES].to_numpy(), rows[["centre_change", "centre_cut"]].to_numpy()
+        points, own = rows[SHARES].to_numpy(), rows[["centre_change", "centre_cut"]].to_numpy()
         costs = ((points - own) ** 2).sum(axis=1)
         assert set(rows.cluster) == {0, 1, 2}
-        assert np.allclose(costs, ((points[:, None] - np.unique(own, axis=0)) ** 2).sum(axis=2).min(axis=1))
-        assert np.abs(rows.groupby("cluster")[clusters.SHARES].transform("mean") - own).max(axis=None) < 0.005
+        to_each_centre = ((points[:, None] - np.unique(own, axis=0)) ** 2).sum(axis=2)
+        assert np.allclose(costs, to_each_centre.min(axis=1))
+        member_means = rows.groupby("cluster")[SHARES].transform("mean").to_numpy()
+        assert np.abs(member_means - own).max() < 0.005
         assert costs.sum() <= 1.25 * lowest_cost_of_many_starts(points)
 
     on_all_tables(check)
 
 
 def test_two_distinct_points_give_two_centres(spark):
-    shares = spark.createDataFrame(pd.DataFrame([(0.5, 0.1), (0.0, 0.0)] * 3, columns=clusters.SHARES))
+    shares = spark.createDataFrame(pd.DataFrame([(0.5, 0.1), (0.0, 0.0)] * 3, columns=SHARES))
     assert clusters.fit_centres(shares) == [(0.0, 0.0), (0.5, 0.1)]
 
 
@@ -192,7 +200,8 @@ def test_errors_outrank_promotions_and_lasting_changes(spark, tmp_path):
         ],
     )
     ranked = models.price_anomaly_model(spark, data_dir).collect()
-    assert {(row.product_id, row.date) for row in ranked if row.error_probability > 0.5} == set(errors)
+    likely_errors = {(row.product_id, row.date) for row in ranked if row.error_probability > 0.5}
+    assert likely_errors == set(errors)
     assert ranked == sorted(ranked, key=lambda row: -row.log_odds)
 
 

@@ -46,7 +46,9 @@ def test_quotes_are_combined_before_their_first_shuffle(spark, small_dir):
 
 
 def test_the_headline_reads_the_prices_once(spark, small_dir):
-    assert plan_of(indices.fixed_base_index_structural(spark, small_dir)).count("/prices.parquet") == 1
+    plan = plan_of(indices.fixed_base_index_structural(spark, small_dir))
+    assert plan.count("/prices.parquet") == 1
+    assert plan_of(indices.chain_drift(spark, small_dir)).count("/prices.parquet") == 1
 
 
 def test_the_dense_panel_is_never_shuffled(spark, small_dir):
@@ -66,10 +68,12 @@ def test_cleaning_needs_no_shuffle_and_parses_each_field_once(spark, small_dir):
 
 
 def test_saved_links_are_chained_with_one_shuffle(spark, small_dir):
-    assert operators(plan_of(saved_series.chain_saved_links(spark, small_dir))).count("Exchange") == 1
+    steps = operators(plan_of(saved_series.chain_saved_links(spark, small_dir)))
+    assert steps.count("Exchange") == 1
 
 
 def test_lines_are_only_ever_sorted_within_a_block_of_their_document(spark, small_dir):
-    sorts = re.findall(r"Arguments: \[(doc_id.*line_no.*FIRST)\], false", plan_of(taxonomy.extract_taxonomy(spark, small_dir)))
+    plan = plan_of(taxonomy.extract_taxonomy(spark, small_dir))
+    sorts = re.findall(r"Arguments: \[(doc_id.*line_no.*FIRST)\], false", plan)
     assert sorts
     assert all("block" in keys for keys in sorts)

@@ -39,7 +39,8 @@ def test_each_run_needs_only_its_own_days(spark, odd_dir, tmp_path, stop_before_
 def with_one_correction(folder, day: date) -> str:
     tables = odd_tables(seed=7)
     drops = [(n, "a_1.csv", ARRIVAL, str(n), "1", None, "123.455", str(day)) for n in range(1, 40)]
-    return write_tables(folder, **{**tables, "price_drops": [*drops, (99, *drops[0][1:6], "free", "")]})
+    invalid = (99, "a_1.csv", ARRIVAL, "1", "1", None, "free", "")
+    return write_tables(folder, **{**tables, "price_drops": [*drops, invalid]})
 
 
 def test_restating_keeps_the_first_version_and_happens_once(spark, tmp_path):

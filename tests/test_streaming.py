@@ -64,7 +64,7 @@ def test_a_stop_within_a_batch_loses_and_repeats_nothing(
     assert_matches_sql(catch_up(), odd_dir, sql)
 
 
-def test_a_replay_takes_several_batches_and_quarantines_each_bad_line_once(spark, odd_dir, tmp_path):
+def test_a_replay_has_several_batches_and_quarantines_a_line_once(spark, odd_dir, tmp_path):
     streams.stream_clean_prices(spark, odd_dir, output=str(tmp_path))
     job = CleanLines(spark, f"{tmp_path}/stream_clean_prices")
     assert job.tables.folder.numbers() == list(range(streams.REPLAY_BATCHES))
@@ -118,7 +118,7 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path):
     assert_rows(job.result(), [("7", date(2026, 1, 1), date(2026, 2, 1), 3)])
 
 
-def test_the_index_is_rewritten_from_the_earliest_touched_day_across_snapshots(spark, odd_dir, tmp_path):
+def test_the_index_is_rewritten_from_the_earliest_touched_day(spark, odd_dir, tmp_path):
     job = ChainedIndex(spark, f"{tmp_path}/job", *products_and_leaves(spark, odd_dir))
     job.history.snapshot_every = 1
     lines = read_rows(odd_dir, "price_drops")

@@ -15,7 +15,7 @@ DOCUMENT = """总指数  1100000000
 续表  11019900
 
 粮食  1101010000
-大米(3)　　千克　　11010101
+大米(3)\u3000\u3000千克\u3000\u300011010101
 注：无代码
 衣着  11020000
 衬衫(٢)  件  11020101

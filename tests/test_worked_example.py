@@ -55,7 +55,8 @@ def tables(tmp_path):
             for row_id, (product_id, number, price) in enumerate(quotes)
         ]
         products = [(*listing, None, None) for listing in listings]
-        return write_tables(tmp_path / "in", prices=prices, products=products, categories=categories)
+        rows = {"prices": prices, "products": products, "categories": categories}
+        return write_tables(tmp_path / "in", **rows)
 
     return write
 
@@ -75,7 +76,8 @@ def test_a_day_without_prices_has_no_value_and_breaks_two_links(spark, tables):
     result = series(spark, tables())
     assert result["fixed_cpi"] == FIXED
     assert result["link"] == [None, 0.8544, 0.9943, None, None, 1.03]
-    assert result["chained_cpi"] == pytest.approx([None, 0.8544, 0.84952992, None, None, 0.87501582])
+    chained = [None, 0.8544, 0.84952992, None, None, 0.87501582]
+    assert result["chained_cpi"] == pytest.approx(chained)
 
 
 def test_prices_can_be_carried_over_such_a_day(spark, tables):
@@ -124,7 +126,8 @@ def test_text_ids_double_prices_and_no_load_order_work_too(spark, tables):
     data_dir = tables()
     prices = scan_prices(spark, data_dir).selectExpr("string(product_id)", "date", "double(price)")
     prices = prices.union(prices.withColumns({"date": F.lit(day(4)), "price": F.lit(float("nan"))}))
-    products = scan_products(spark, data_dir).selectExpr("string(product_id)", "string(category_id)")
+    products = scan_products(spark, data_dir)
+    products = products.selectExpr("string(product_id)", "string(category_id)")
     leaves = leaves_by_level(scan_categories(spark, data_dir))
     leaves = leaves.selectExpr("string(category_id)", "double(weight)")
     result = headline_series(daily_prices(prices, order=["price"]), products, leaves, PERIOD)
@@ -144,7 +147,8 @@ def test_two_periods_use_the_highest_price_and_carry_nothing(spark, tables, end,
 
 def test_links_are_multiplied_in_date_order(spark):
     links = [None, 1.0001, 1.0001, 1.0, 1.0001, 1.0002, 0.9999]
-    rows = spark.createDataFrame([(day(n + 1), link) for n, link in enumerate(links)][::-1], "date date, cpi double")
+    backwards = [(day(n + 1), link) for n, link in enumerate(links)][::-1]
+    rows = spark.createDataFrame(backwards, "date date, cpi double")
     levels = column(drop_null_index(rows).withColumn("level", cumulative_product("cpi")), "level")
     assert levels[-1] == 1.0001 * 1.0001 * 1.0 * 1.0001 * 1.0002 * 0.9999
 
