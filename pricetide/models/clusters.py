@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.panel import price_steps
 from pricetide.session import concurrently
+from pricetide.sources.storage import materialize
 
 SHARES = ["change_share", "deep_cut_share"]
 MIN_DAILY_PRICES = 10
@@ -46,19 +47,15 @@ def fit_centres(
     Shares are fractions with small denominators, so many products coincide. K-means runs on
     the distinct points, weighted by their products.
     """
-    features = array_to_vector(F.array(*SHARES))
-    points = shares.groupBy(SHARES).count().withColumn("features", features)
-    points.persist()
-    try:
-        if points.count() <= clusters:
-            return sorted(map(tuple, points.select(SHARES).collect()))
-        starts = (
-            KMeans(k=clusters, seed=seed, weightCol="count", tol=CENTRE_TOLERANCE, maxIter=100)
-            for seed in range(restarts)
-        )
-        fits = concurrently(shares.sparkSession, *(partial(start.fit, points) for start in starts))
-    finally:
-        points.unpersist()
+    points = materialize(shares.groupBy(SHARES).count(), "points")
+    if points.count() <= clusters:
+        return sorted(map(tuple, points.select(SHARES).collect()))
+    points = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+    starts = (
+        KMeans(k=clusters, seed=seed, weightCol="count", tol=CENTRE_TOLERANCE, maxIter=100)
+        for seed in range(restarts)
+    )
+    fits = concurrently(shares.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
 

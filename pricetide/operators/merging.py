@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import check_lines, kept_lines, with_integer_ids
 from pricetide.operators.frames import first_per_key, running, union_all
-from pricetide.operators.panel import known_prices
+from pricetide.operators.panel import in_day_ranges, known_prices
 from pricetide.sources.storage import materialize
 
 PRICE_KEY = ["product_id", "date"]
@@ -19,10 +19,15 @@ SUSPECT_FACTOR = 2
 LOOKUP_SALTS = 64
 
 
+def never_updated(prices: DataFrame) -> DataFrame:
+    """Prices that no collector line has changed yet, and so have no ``drop_id``."""
+    return prices.withColumn("drop_id", F.lit(None).cast("bigint"))
+
+
 def keyed_prices(prices: DataFrame) -> DataFrame:
     """The price history under its key: the first priced row per product and day."""
     firsts = first_per_key(known_prices(prices), PRICE_KEY, "row_id")
-    return firsts.select(*PRICE_KEY, *PRICE_VALUES)
+    return never_updated(firsts.select(*PRICE_KEY, *PRICE_VALUES))
 
 
 def loadable_lines(drops: DataFrame) -> DataFrame:
@@ -35,23 +40,37 @@ def loadable_lines(drops: DataFrame) -> DataFrame:
 
 def price_updates(lines: DataFrame) -> DataFrame:
     """Of the loadable lines, the last written per product and day."""
-    return first_per_key(lines, PRICE_KEY, F.desc("drop_id")).drop("drop_id")
+    return first_per_key(lines, PRICE_KEY, F.desc("drop_id"))
 
 
-def _merge(stored: DataFrame, updates: DataFrame, key: list[str], action: str) -> DataFrame:
-    """Join two tables that are unique by ``key``; an update replaces the whole stored row."""
-    values = stored.drop(*key).columns
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = updates.select(*key, F.struct(*values).alias("new"))
-    return old.join(new, key, "full").selectExpr(
-        *key, *(f"coalesce(new, old).{name} AS {name}" for name in values), f"{action} AS action"
+def _stacked(stored: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of two tables, each unique by ``key``, with their values in ``old`` or ``new``."""
+    values = F.struct(*updates.drop(*key).columns)
+    return union_all(
+        [stored.select(*key, values.alias("old")), updates.select(*key, values.alias("new"))]
     )
 
 
-def merge_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored prices with the updates applied, and the ``action`` taken on each row."""
+def _apply_updates(
+    rows: DataFrame, key: list[str], action: str, outdated: str = "false"
+) -> DataFrame:
+    """Let each update replace the whole stored row of its key, unless it is ``outdated``."""
+    paired = rows.groupBy(key).agg(*(F.first(side, True).alias(side) for side in ("old", "new")))
+    paired = paired.withColumn("new", F.expr(f"IF({outdated}, NULL, new)"))
+    merged = paired.selectExpr(*key, "coalesce(new, old) AS merged", f"{action} AS action")
+    return merged.select(*key, "merged.*", "action")
+
+
+def merge_prices(stored: DataFrame, updates: DataFrame, *, by_day: bool = False) -> DataFrame:
+    """The stored prices with the updates applied, and the ``action`` taken on each row.
+
+    A line never undoes one that was written after it, even if it comes with a later merge. With
+    ``by_day`` the merge's one shuffle also lays the result out for writing.
+    """
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
-    return _merge(stored.drop("action"), updates, PRICE_KEY, action)
+    rows = _stacked(stored, updates, PRICE_KEY)
+    rows = in_day_ranges(rows) if by_day else rows
+    return _apply_updates(rows, PRICE_KEY, action, outdated="new.drop_id < old.drop_id")
 
 
 def keyed_products(products: DataFrame) -> DataFrame:
@@ -71,7 +90,7 @@ def merge_products(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored products with the updates applied, and the ``action`` taken on each row."""
     action = """CASE WHEN old IS NULL THEN 'inserted'
                      WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"""
-    return _merge(stored, updates, ["product_id"], action)
+    return _apply_updates(_stacked(stored, updates, ["product_id"]), ["product_id"], action)
 
 
 def screen_lines(drops: DataFrame, daily: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:

@@ -76,6 +76,11 @@ def both_daily_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def in_day_ranges(daily: DataFrame) -> DataFrame:
+    """Partition product-days into even ranges of days, splitting a large day by product."""
+    return daily.repartitionByRange("date", "product_id")
+
+
 def price_steps(daily: DataFrame) -> DataFrame:
     """Add the product's ``previous_price``, ``previous_date`` and ``next_date``."""
     history = product_history()

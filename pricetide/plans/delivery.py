@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import delivery as delivered
-from pricetide.operators.cleaning import clean_categories, check_lines
+from pricetide.operators.cleaning import check_lines, clean_categories
 from pricetide.operators.headline import HEADLINE_SCHEMA, headline_series
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import delivery_folder
@@ -30,13 +30,14 @@ from pricetide.sources.delivery import (
     CATEGORY_FILE,
     PRICE_FILES,
     PRODUCT_FILES,
+    REJECTED,
     data_lines,
     decode_files,
     read_delivered,
     rejected_files,
 )
 from pricetide.sources.files import many_small_files, read_files, unpack_files, write_files
-from pricetide.sources.storage import materialize, read_parquet
+from pricetide.sources.storage import materialize, observed, read_parquet
 from pricetide.sources.tables import scan_whole_files
 from pricetide.sources.versions import Version, VersionedFolder
 from pricetide.streaming.ingest import FileIngest
@@ -51,6 +52,12 @@ PUBLISHED_SCHEMAS = {
 INGEST_RUNS = 3
 
 
+def _report_rejected(version: Version, files: int) -> None:
+    version.notes["rejected_files"] = files
+    if files:
+        log.warning("%s: left out %d files with a bad encoding or header", version.path, files)
+
+
 def clean_price_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -66,9 +73,8 @@ def clean_price_files(
             partial(write_clean_csv, prices, f"{version.path}/prices"),
             partial(write_clean_csv, rejected, f"{version.path}/rejected_files"),
         )
-        report(version, rows=rows, rejected_files=rejects)
-    if rejects:
-        log.warning("%d price files were rejected; see %s/rejected_files", rejects, version.path)
+        report(version, rows=rows)
+        _report_rejected(version, rejects)
     return prices
 
 
@@ -107,16 +113,19 @@ def transcode_files(
 
 def _write_tables(spark: SparkSession, folder: str, version: Version) -> None:
     """Clean a delivery and write its three tables as UTF-8 CSV."""
-    price_lines = check_lines(read_delivered(spark, folder, PRICE_FILES))
-    product_lines = data_lines(read_delivered(spark, folder, PRODUCT_FILES))
+    rejects = F.count_if(F.col("status").isin(*REJECTED))
+    price_lines, in_prices = observed(read_delivered(spark, folder, PRICE_FILES), files=rejects)
+    listings, in_products = observed(read_delivered(spark, folder, PRODUCT_FILES), files=rejects)
     tables = {
-        "prices": delivered.delivered_prices(price_lines),
-        "products": product_lines.select(PRODUCT_FILES.schema.names),
+        "prices": delivered.delivered_prices(check_lines(price_lines)),
+        "products": data_lines(listings).select(PRODUCT_FILES.schema.names),
         "categories": _read_categories(spark, folder),
     }
     writes = (partial(write_clean_csv, tables[name], f"{version.path}/{name}") for name in tables)
     with many_small_files(spark):
-        report(version, **dict(zip(tables, concurrently(spark, *writes), strict=True)))
+        rows = dict(zip(tables, concurrently(spark, *writes), strict=True))
+    report(version, **rows)
+    _report_rejected(version, in_prices.get["files"] + in_products.get["files"])
 
 
 def _register_tables(spark: SparkSession, version: Version, prefix: str) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, merging
+from pricetide.operators.panel import in_day_ranges
 from pricetide.plans.inputs import delivery_folder, positive_daily
 from pricetide.plans.outputs import log, output_folder, output_path, save_table
 from pricetide.session import concurrently
@@ -16,7 +17,7 @@ from pricetide.sources.tables import scan, scan_prices, scan_products
 
 PRICE_TABLE_SCHEMA = (
     "product_id bigint, date date, category_id bigint, product_name string, "
-    "price decimal(12,2), action string"
+    "price decimal(12,2), drop_id bigint, action string"
 )
 
 
@@ -47,7 +48,7 @@ def screen_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_table(spark: SparkSession, root: str) -> DailyTable:
     """The stored prices, one per product and day. ``action`` is that of the day's last merge."""
-    return DailyTable(spark, root, PRICE_TABLE_SCHEMA, spread_by="product_id")
+    return DailyTable(spark, root, PRICE_TABLE_SCHEMA, by_month=True)
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, *, output: str | None = No
     def build_table() -> None:
         if not table.folder.has(0):
             history = merging.keyed_prices(scan_prices(spark, data_dir))
-            table.replace_days(history.withColumn("action", F.lit("kept")))
+            table.replace_days(in_day_ranges(history).withColumn("action", F.lit("kept")))
 
     def stage_lines() -> tuple[DataFrame, int]:
         drops = scan(spark, data_dir, "price_drops")
@@ -69,14 +70,14 @@ def upsert_prices(spark: SparkSession, data_dir: str, *, output: str | None = No
 
     _, (lines, rejected) = concurrently(spark, build_table, stage_lines)
     touched = distinct_days(lines)
-    merged = merging.merge_prices(table.read(touched), merging.price_updates(lines))
+    merged = merging.merge_prices(table.read(touched), merging.price_updates(lines), by_day=True)
     version = table.replace_days(merged, touched)
 
     rewritten = table.read(touched)
     inserted, updated = rewritten.agg(*_counts_by("action", "inserted", "updated").values()).first()
     log.info("%s: inserted=%d, updated=%d, rejected=%d", version.path, inserted, updated, rejected)
     untouched = table.read(table.days().difference(touched)).withColumn("action", F.lit("kept"))
-    return rewritten.unionByName(untouched)
+    return rewritten.unionByName(untouched).drop("drop_id")
 
 
 def upsert_products(

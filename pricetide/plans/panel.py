@@ -19,7 +19,7 @@ def first_daily_price(
     rows = panel.first_daily_price(scan_prices(spark, data_dir))
     rows = rows.withColumnRenamed("position", "row_id")
     with output_folder(spark, output, "first_daily_price").new_version() as version:
-        write_by_month(rows, version.path, spread_by="product_id")
+        write_by_month(panel.in_day_ranges(rows), version.path)
     log.info("%s: saved", version.path)
     return read_by_month(spark, version.path, rows.schema.toNullable().toDDL())
 

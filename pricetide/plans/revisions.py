@@ -151,7 +151,7 @@ def restate_index(
     """Restate the chained index after late and corrected prices, and show which days changed."""
     table = published_chain(spark, output_path(spark, output, "published_chain"))
     products, leaves = products_and_leaves(spark, data_dir)
-    stored = daily_prices(scan_prices(spark, data_dir, period))
+    stored = merging.never_updated(daily_prices(scan_prices(spark, data_dir, period)))
     lines = merging.loadable_lines(scan(spark, data_dir, "price_drops")).where(period.contains())
     merged = merging.merge_prices(stored, merging.price_updates(lines).select(stored.columns))
 

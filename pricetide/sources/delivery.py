@@ -36,11 +36,15 @@ def _text_schema(*names: str) -> StructType:
 
 @dataclass(frozen=True)
 class FileKind:
-    """Where in a delivery one kind of file lies, and the columns that its header must name."""
+    """Where in a delivery one kind of file lies, and its columns.
+
+    A file whose header lacks one is rejected, unless ``partial_header`` lets it count as empty.
+    """
 
     part: str
     path_pattern: str
     schema: StructType
+    partial_header: bool = False
 
     def owns(self, path: Column) -> Column:
         return path.rlike(rf"\A{self.path_pattern}\z")
@@ -58,6 +62,7 @@ CATEGORY_FILE = FileKind(
     "categories.csv",
     r"categories\.csv",
     _text_schema("category_id", "name", "weight", "hierarchy", "parent"),
+    partial_header=True,
 )
 
 
@@ -85,10 +90,11 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
         decode_files(files), header=csv_text.fields(csv_text.first_record(text))
     )
     places = F.array(*(F.array_position("header", name).cast("int") for name in kind.schema.names))
+    deciding_place = F.array_max(places) if kind.partial_header else F.array_min(places)
     status = (
         F.when(~kind.owns(F.col("file_path")), IGNORED)
         .when(~F.col("valid"), BAD_ENCODING)
-        .when(F.array_min(places) == 0, BAD_HEADER)
+        .when(deciding_place == 0, BAD_HEADER)
         .otherwise(LOADED)
     )
     checked = with_costly_columns(headed, status=status, places=places)
@@ -97,6 +103,7 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
         "file_bytes", F.when(F.col("status").isin(*REJECTED), F.col("file_bytes"))
     ).select(
         "file_path",
+        "length",
         "file_bytes",
         "status",
         "places",
@@ -125,8 +132,10 @@ def parse_files(
     """
     is_large = F.col("length") > large_file_bytes
     run = F.expr(f"record_no div {RECORDS_PER_RUN}")
-    spread = _split_records(files.where(is_large), kind).repartition("file_path", run)
-    return _pick_columns(_split_records(files.where(~is_large), kind).union(spread), kind)
+    # Both filters reach the scan, so each file is read by one branch only.
+    records = _split_records(files, kind)
+    spread = records.where(is_large).repartition("file_path", run)
+    return _pick_columns(records.where(~is_large).union(spread).drop("length"), kind)
 
 
 def read_delivered(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:

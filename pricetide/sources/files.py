@@ -66,21 +66,25 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _empty_paths(root: str, part: str, glob: str) -> list[str]:
+    file_system, base = _open_folder(root)
+    found = [file_system.get_file_info(posixpath.join(base, part))]
+    if found[0].type == fs.FileType.Directory:
+        found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+    matching = (file for file in found if fnmatchcase(file.base_name, glob))
+    empty = (file.path.removeprefix(base) for file in matching if file.size == 0)
+    return [root + path for path in empty if not re.search(_HIDDEN, path)]
+
+
 def read_empty_files(
     spark: SparkSession, folder: str, part: str = "", glob: str = "*"
 ) -> DataFrame:
     """The files of length 0, which Spark's file sources pass over. A task lists them."""
     root = storage.qualified(spark, folder)
 
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_folder(root)
-        found = [file_system.get_file_info(posixpath.join(base, part))]
-        if found[0].type == fs.FileType.Directory:
-            found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-        matching = (file for file in found if fnmatchcase(file.base_name, glob))
-        empty = (file.path.removeprefix(base) for file in matching if file.size == 0)
-        paths = [root + path for path in empty if not re.search(_HIDDEN, path)]
-        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"path": pa.array(_empty_paths(root, part, glob), pa.string())})
 
     files = spark.range(0, 1, 1, 1).mapInArrow(find, "path string")
     return _relative_to(files.selectExpr("path", "0L AS length", "X'' AS content"), root)
@@ -125,7 +129,7 @@ def write_files(files: DataFrame, folder: str, path: Column, content: Column) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open_folder(root)
         for batch in batches:
-            for name, data in zip(batch["_path"].to_pylist(), batch["_content"]):
+            for name, data in zip(batch["_path"].to_pylist(), batch["_content"], strict=True):
                 if data.is_valid:
                     parent = posixpath.dirname(f"{base}/{name}")
                     file_system.create_dir(parent)

@@ -30,7 +30,7 @@ def parse_index_series(files: DataFrame) -> DataFrame:
 
     The first line is skipped, and so is any other without both a real day and a finite number.
     """
-    lines = split_lines(files, "csv_text", separator=r"\r?\n").where("line_no > 1")
+    lines = split_lines(files, "csv_text", separator=r"\r?\n|\r\z").where("line_no > 1")
     lines = lines.withColumn("fields", F.split("line", ","))
     typed = {
         field.name: _PARSERS[field.dataType](F.get("fields", place))

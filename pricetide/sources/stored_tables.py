@@ -19,13 +19,13 @@ from pricetide.sources.versions import Version, VersionedFolder
 VERSIONS_PER_SNAPSHOT = 20
 
 
-def write_by_month(rows: DataFrame, path: str, spread_by: str) -> None:
+def write_by_month(rows: DataFrame, path: str) -> None:
     """Write rows in month folders and in ``date`` order, so that days can be read on their own.
 
-    A day too large for one task is split by ``spread_by``.
+    The rows should come partitioned by ranges of days, or each task writes a file to every month.
     """
-    ranges = rows.repartitionByRange("date", spread_by).select("*", month_of())
-    ranges.sortWithinPartitions("month", "date").write.partitionBy("month").parquet(path)
+    in_order = rows.select("*", month_of()).sortWithinPartitions("month", "date")
+    in_order.write.partitionBy("month").parquet(path)
 
 
 def read_by_month(
@@ -72,11 +72,11 @@ class DailyTable:
     """A table with a ``date`` column whose days can be read and replaced one by one.
 
     A version holds only the days it replaces. A day is read from the last version that wrote it.
-    Name ``spread_by`` for a table with many rows per day.
+    A table with many rows per day should be stored ``by_month``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, spread_by: str | None = None):
-        self.spark, self.schema, self.spread_by = spark, schema, spread_by
+    def __init__(self, spark: SparkSession, root: str, schema: str, *, by_month: bool = False):
+        self.spark, self.schema, self.by_month = spark, schema, by_month
         self.folder = VersionedFolder(spark, root)
 
     def days(self) -> set[date]:
@@ -100,8 +100,8 @@ class DailyTable:
     ) -> Version:
         """Make ``rows`` the whole content of ``days``, by default of the days they hold."""
         with self.folder.new_version(number) as version:
-            if self.spread_by:
-                write_by_month(rows, version.path, self.spread_by)
+            if self.by_month:
+                write_by_month(rows, version.path)
             else:
                 rows.write.parquet(version.path)
             if days is None:
@@ -114,7 +114,7 @@ class DailyTable:
         return set(map(date.fromisoformat, version.notes["days"]))
 
     def _read_version(self, version: Version, period: Period | None = None) -> DataFrame:
-        if self.spread_by:
+        if self.by_month:
             return read_by_month(self.spark, version.path, self.schema, period)
         return read_parquet(self.spark, self.schema, [version.path])
 

@@ -21,7 +21,7 @@ from pricetide.sources.files import read_files
 from pricetide.streaming.ingest import FileIngest
 from tests import by_hand
 from tests.by_hand import integer_id
-from tests.comparing import assert_matches_sql, assert_rows, saved_files, saved_version
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, saved_files, saved_version
 from tests.datasets import PRICE_HEADER, gbk_csv, read_rows, write_tables
 
 
@@ -73,12 +73,23 @@ def test_category_gaps_become_minus_one(spark, on_all_tables):
     on_all_tables(check)
 
 
+def test_a_column_that_the_category_file_lacks_is_all_gaps(spark, tmp_path):
+    (tmp_path / "categories.csv").write_bytes(gbk_csv([["parent", "category_id"], ["11.0", "007"]]))
+    output = tmp_path / "out"
+    cleaned = delivery.clean_category_file(spark, "", delivery=str(tmp_path), output=str(output))
+    assert_rows(cleaned, [("007", "-1", -1, -1, 11)])
+    (saved,) = read_saved_csv(saved_files(spark, output / "clean_categories", "*.csv"))
+    assert list(saved.values()) == ["007", "-1", "-1.0000", "-1", "11"]
+
+
 def test_large_files_are_spread_without_changing_their_lines(spark, tmp_path):
     land(tmp_path, "large.csv", *range(10_000))
     land(tmp_path, "small.csv", 0)
     lines = parse_files(read_files(spark, str(tmp_path)), PRICE_FILES, large_file_bytes=1000)
     expected = [(n, str(n)) for n in [0, *range(10_000)]]
     assert_rows(lines.select("record_no", "product_id"), expected)
+    assert "GreaterThan(length,1000)" in plan_of(lines)
+    assert "LessThanOrEqual(length,1000)" in plan_of(lines)
 
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):

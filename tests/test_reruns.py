@@ -68,6 +68,16 @@ def test_a_merge_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path,
     assert "inserted=0, updated=39, rejected=1" in caplog.text
 
 
+def test_an_older_line_in_a_later_merge_does_not_win(spark, tmp_path):
+    def merge(drop_id: int, price: str):
+        line = (drop_id, "a_1.csv", ARRIVAL, "7", "1", None, price, str(START))
+        data_dir = write_tables(tmp_path / str(drop_id), price_drops=[line])
+        return loading.upsert_prices(spark, data_dir, output=str(tmp_path))
+
+    assert_rows(merge(2, "20").select("price", "action"), [(20, "inserted")])
+    assert_rows(merge(1, "10").select("price", "action"), [(20, "kept")])
+
+
 def test_the_quarantine_reports_its_counts_by_reason(spark, odd_dir, tmp_path):
     loading.quarantine_price_drops(spark, odd_dir, output=str(tmp_path))
     reasons = run_sql(odd_dir, loading_sql.QUARANTINE_PRICE_DROPS)["reason"].to_pylist()

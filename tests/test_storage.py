@@ -38,10 +38,10 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert folder.latest().notes == {"won": True}
 
 
-@pytest.mark.parametrize("spread_by", [None, "value"])
-def test_days_are_replaced_one_by_one(spark, tmp_path, spread_by):
+@pytest.mark.parametrize("by_month", [False, True])
+def test_days_are_replaced_one_by_one(spark, tmp_path, by_month):
     schema = "date date, value int"
-    table = DailyTable(spark, str(tmp_path), schema, spread_by)
+    table = DailyTable(spark, str(tmp_path), schema, by_month=by_month)
     first = [(JANUARY_1, 1), (JANUARY_1, 2), (JANUARY_2, 3), (MARCH_1, 4)]
     assert_rows(table.read(), [])
     table.replace_days(spark.createDataFrame(first, schema))
