@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -33,15 +34,15 @@ class Period:
 
     def whole_months(self) -> Period:
         """The period widened to the first and last day of the months it touches."""
-        next_month = (self.end.replace(day=1) + timedelta(31)).replace(day=1)
-        return Period(self.start.replace(day=1), next_month - timedelta(1))
+        _, last_day = monthrange(self.end.year, self.end.month)
+        return Period(self.start.replace(day=1), self.end.replace(day=last_day))
 
     def contains(self, column: str = "date") -> Column:
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE'{self.start}' AND {column} <= DATE'{self.end}'")
 
     def each_day(self) -> Column:
         """A generator column ``date`` that repeats its row for every day."""
-        return F.explode(F.sequence(F.lit(self.start), F.lit(self.end))).alias("date")
+        return F.expr(f"explode(sequence(DATE'{self.start}', DATE'{self.end}')) AS date")
 
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per day."""

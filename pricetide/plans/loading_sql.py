@@ -22,7 +22,7 @@ WITH typed AS (
            product_name, TRY_CAST(price_text AS DECIMAL(12,2)) AS price, drop_id
     FROM ({VALID_LINES})
 ), candidates AS (
-    SELECT * EXCLUDE (drop_id), true AS is_update, -drop_id AS place FROM typed
+    SELECT * EXCLUDE (drop_id), true AS is_update, ~drop_id AS place FROM typed
     WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND price IS NOT NULL
     UNION ALL
     SELECT product_id, price_date, category_id, product_name, price, false, row_id FROM prices

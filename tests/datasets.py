@@ -147,6 +147,8 @@ def _price_drops(rng: Random, days: list[date]) -> list[tuple]:
     for drop_id in range(-5, 900):
         origin = rng.choice(files), ARRIVAL + timedelta(hours=rng.randrange(48))
         rows.append((drop_id, *origin, *_raw_line(rng, days)))
+    for drop_id, day in enumerate(["0001-01-01", "1582-10-10", "9999-12-31"], start=2**62):
+        rows.append((drop_id, files[0], ARRIVAL, "3", "11010100", None, "5", day))
     rows += rng.choices(rows, k=200)
     return rng.sample(rows, len(rows))
 
