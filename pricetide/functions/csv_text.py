@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _NON_BLANK_LINE_START = r"(?<![^\r\n])(?=[ \t]*+[^\r\n])"
-_RECORD = rf"{_NON_BLANK_LINE_START}{_FIELD}(?:,{_FIELD})*+"
 _LONGEST_ARRAY = 2**31 - 16
 
+RECORD = rf"{_NON_BLANK_LINE_START}{_FIELD}(?:,{_FIELD})*+"
+# Text that does not end inside a quoted field. A quote opens one only at the start of a field.
+ALL_QUOTES_CLOSED = rf'(?:[^"]++|(?<=[^,\r\n])"|"{_QUOTED_TEXT}")*+'
+
 
 def first_record(text: Column) -> Column:
     """The first non-blank record, or an empty string."""
-    return F.regexp_extract(text, _RECORD, 0)
+    return F.regexp_extract(text, RECORD, 0)
 
 
 def later_records(text: Column) -> Column:
     """All non-blank records after the first."""
-    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, _LONGEST_ARRAY)
+    return F.slice(F.regexp_extract_all(text, F.lit(RECORD), 0), 2, _LONGEST_ARRAY)
 
 
 def _unquote(field: Column) -> Column:
@@ -33,5 +36,5 @@ def _unquote(field: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The values of a record's fields."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"))
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))

@@ -15,7 +15,7 @@ PRICE_COLUMNS = ["product_id", "category_id", "name", "price", "date"]
 DELIVERY_ORDER = ["file_path", "record_no"]
 DELIVERED_PRICES_SCHEMA = (
     "product_id string, category_id string, name string, price double, date date, "
-    "file_path string, record_no int"
+    "file_path string, record_no bigint"
 )
 COPY_PREFIX = "utf8_"
 

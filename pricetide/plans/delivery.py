@@ -36,7 +36,14 @@ from pricetide.sources.delivery import (
     read_delivered,
     rejected_files,
 )
-from pricetide.sources.files import many_small_files, read_files, unpack_files, write_files
+from pricetide.sources.files import (
+    empty_files,
+    list_files,
+    many_small_files,
+    read_files,
+    unpack_files,
+    write_files,
+)
 from pricetide.sources.storage import materialize, observed, read_parquet
 from pricetide.sources.tables import scan_whole_files
 from pricetide.sources.versions import Version, VersionedFolder
@@ -98,7 +105,7 @@ def transcode_files(
 ) -> DataFrame:
     """Copy every valid GBK file to UTF-8, and return a manifest of sizes and checksums."""
     if delivery:
-        files = read_files(spark, delivery)
+        files = read_files(spark, delivery).union(empty_files(list_files(spark, delivery)))
     else:
         files = scan_whole_files(spark, data_dir, "source_files")
     copies = delivered.utf8_copies(decode_files(files))

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricetide.functions import csv_text, gbk
-from pricetide.operators.frames import with_costly_columns
+from pricetide.operators.frames import union_all, with_costly_columns
 from pricetide.session import temporary_settings
-from pricetide.sources.files import read_files
+from pricetide.sources.files import empty_files, list_files, read_files
+from pricetide.sources.large_csv import read_in_pieces
 
 LOADED, IGNORED, BAD_ENCODING, BAD_HEADER = "loaded", "ignored", "bad_encoding", "bad_header"
 REJECTED = (BAD_ENCODING, BAD_HEADER)
 
-# The records of a file beyond this size are spread over the cluster, in runs of this length.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-RECORDS_PER_RUN = 4096
+# A file beyond this size is read in pieces of about this size.
+PIECE_BYTES = 4 * 1024 * 1024
 
 # A decoder takes its behaviour from a session setting, which threads must not switch mid-way.
 _DECODER_SETUP = Lock()
@@ -66,11 +66,6 @@ CATEGORY_FILE = FileKind(
 )
 
 
-def status_when_empty(kind: FileKind) -> Column:
-    """The status of a file without content, which its path alone decides."""
-    return F.when(kind.owns(F.col("file_path")), BAD_HEADER).otherwise(IGNORED)
-
-
 def decode_files(files: DataFrame) -> DataFrame:
     """Add each file's GBK ``text``, and whether its bytes were ``valid``."""
     gbk.allow_in(files.sparkSession)
@@ -83,7 +78,7 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per data ``record`` of each file, or a single row without one.
 
     Rows carry the file's ``status`` and the ``places`` of the kind's columns in its header.
-    Only rejected files keep their ``file_bytes``.
+    Only rejected files that were read whole keep their ``file_bytes``.
     """
     text = F.col("text")
     headed = with_costly_columns(
@@ -99,15 +94,15 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     )
     checked = with_costly_columns(headed, status=status, places=places)
     body = F.when(F.col("status") == LOADED, csv_text.later_records(text))
-    return checked.withColumn(
-        "file_bytes", F.when(F.col("status").isin(*REJECTED), F.col("file_bytes"))
-    ).select(
+    records = checked.select("*", F.posexplode_outer(body).alias("place", "record"))
+    # Of a file's pieces, only the first speaks for the file.
+    return records.where("place IS NOT NULL OR coalesce(offset, 0) = 0").selectExpr(
         "file_path",
-        "length",
-        "file_bytes",
+        f"IF(status IN {REJECTED} AND offset IS NULL, file_bytes, NULL) AS file_bytes",
         "status",
         "places",
-        F.posexplode_outer(body).alias("record_no", "record"),
+        "coalesce(offset, 0) + place AS record_no",
+        "record",
     )
 
 
@@ -122,26 +117,35 @@ def _pick_columns(records: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def parse_files(
-    files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame, listing: DataFrame, kind: FileKind, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The lines of a batch or stream of files, matched to columns by each file's own header.
+    """The lines of the files in ``listing``, matched to columns by each file's own header.
 
-    A file that is of another kind, is rejected or has no data appears as one row with its
-    ``status`` and a null ``record_no``. Files of ordinary size are parsed where they are read,
-    without a shuffle.
+    ``files`` supplies the content of those of ordinary size; larger ones are read in pieces.
+    Either way a line is parsed where it is read, without a shuffle. ``record_no`` orders the
+    lines of a file. A file that is of another kind, is rejected or has no data appears as one
+    row with its ``status`` and a null ``record_no``.
     """
-    is_large = F.col("length") > large_file_bytes
-    run = F.expr(f"record_no div {RECORDS_PER_RUN}")
-    # Both filters reach the scan, so each file is read by one branch only.
-    records = _split_records(files, kind)
-    spread = records.where(is_large).repartition("file_path", run)
-    return _pick_columns(records.where(~is_large).union(spread).drop("length"), kind)
-
-
-def read_delivered(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    is_large, is_owned = F.col("length") > piece_bytes, kind.owns(F.col("file_path"))
+    # What a large file of another kind holds is of no interest, so it is taken as empty.
+    length = F.when(is_large & ~is_owned, 0).otherwise(F.col("length"))
+    listing = listing.withColumn("length", length)
+    contents = [
+        files.where(~is_large),
+        empty_files(listing),
+        read_in_pieces(listing.where(is_large), piece_bytes),
+    ]
+    return _pick_columns(_split_records(union_all(contents), kind), kind)
+
+
+def read_delivered(
+    spark: SparkSession, folder: str, kind: FileKind, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """:func:`parse_files` over all files of one kind in a delivery folder."""
-    files = read_files(spark, folder, kind.part, "*csv")
-    return parse_files(files.where(kind.owns(F.col("file_path"))), kind)
+    is_owned = kind.owns(F.col("file_path"))
+    files = read_files(spark, folder, kind.part, "*csv").where(is_owned)
+    listing = list_files(spark, folder, kind.part).where(is_owned)
+    return parse_files(files, listing, kind, piece_bytes)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from fnmatch import fnmatchcase
 from uuid import uuid4
 
 import pyarrow as pa
@@ -44,9 +43,12 @@ def _unescape(path: Column) -> Column:
     return path
 
 
+def _path_below(root: str) -> Column:
+    return _unescape(F.substr("path", F.lit(len(root) + 2))).alias("file_path")
+
+
 def _relative_to(files: DataFrame, root: str) -> DataFrame:
-    path = _unescape(F.substr("path", F.lit(len(root) + 2)))
-    return files.select(path.alias("file_path"), "length", F.col("content").alias("file_bytes"))
+    return files.select(_path_below(root), "length", F.col("content").alias("file_bytes"))
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -59,39 +61,43 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, settings)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """A Hadoop path as tasks reach it from Python."""
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """A qualified Hadoop path as tasks reach it from Python."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _empty_paths(root: str, part: str, glob: str) -> list[str]:
-    file_system, base = _open_folder(root)
-    found = [file_system.get_file_info(posixpath.join(base, part))]
-    if found[0].type == fs.FileType.Directory:
-        found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-    matching = (file for file in found if fnmatchcase(file.base_name, glob))
-    empty = (file.path.removeprefix(base) for file in matching if file.size == 0)
-    return [root + path for path in empty if not re.search(_HIDDEN, path)]
+def list_files(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
+    """``(file_path, length, location)`` of the files at or below ``folder/part``.
 
-
-def read_empty_files(
-    spark: SparkSession, folder: str, part: str = "", glob: str = "*"
-) -> DataFrame:
-    """The files of length 0, which Spark's file sources pass over. A task lists them."""
+    Unlike Spark's file sources, this does not pass over empty files. A task does the listing.
+    """
     root = storage.qualified(spark, folder)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(root)
         for _ in batches:
-            yield pa.record_batch({"path": pa.array(_empty_paths(root, part, glob), pa.string())})
+            found = [file_system.get_file_info(posixpath.join(base, part))]
+            if found[0].type == fs.FileType.Directory:
+                found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+            sizes = {file.path.removeprefix(base): file.size for file in found if file.is_file}
+            shown = [path for path in sizes if not re.search(_HIDDEN, path)]
+            paths = pa.array([root + path for path in shown], pa.string())
+            lengths = pa.array([sizes[path] for path in shown], pa.int64())
+            yield pa.record_batch({"path": paths, "length": lengths})
 
-    files = spark.range(0, 1, 1, 1).mapInArrow(find, "path string")
-    return _relative_to(files.selectExpr("path", "0L AS length", "X'' AS content"), root)
+    files = spark.range(0, 1, 1, 1).mapInArrow(find, "path string, length bigint")
+    return files.select(_path_below(root), "length", F.col("path").alias("location"))
+
+
+def empty_files(listing: DataFrame) -> DataFrame:
+    """The listed files of length 0, in the form of :func:`read_files`."""
+    return listing.where("length = 0").selectExpr("file_path", "length", "X'' AS file_bytes")
 
 
 def read_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*") -> DataFrame:
-    """The files at or below ``folder/part`` whose names match ``glob``; none if it is missing.
+    """The non-empty files at or below ``folder/part`` whose names match ``glob``.
 
     ``file_path`` is relative to ``folder``. A filter on ``length`` is applied before reading.
     Names that start with ``.`` or ``_`` mark files in transit, which are left out.
@@ -103,7 +109,7 @@ def read_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*"
         return _relative_to(storage.no_rows(spark, BINARY_FILE_SCHEMA), root)
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.load(f"{root}/{part}", recursiveFileLookup=True, pathGlobFilter=glob)
-    return _relative_to(files, root).union(read_empty_files(spark, root, part, glob))
+    return _relative_to(files, root)
 
 
 def stream_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
@@ -127,7 +133,7 @@ def write_files(files: DataFrame, folder: str, path: Column, content: Column) ->
     passed = files.select([name for name, data_type in files.dtypes if data_type != "binary"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_folder(root)
+        file_system, base = locate(root)
         for batch in batches:
             for name, data in zip(batch["_path"].to_pylist(), batch["_content"], strict=True):
                 if data.is_valid:

@@ -8,15 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.cleaning import check_lines
 from pricetide.operators.delivery import DELIVERED_PRICES_SCHEMA, delivered_prices, load_ledger
-from pricetide.operators.frames import union_all
-from pricetide.sources.delivery import (
-    PRICE_FILES,
-    data_lines,
-    parse_files,
-    rejected_files,
-    status_when_empty,
-)
-from pricetide.sources.files import many_small_files, read_empty_files, stream_files
+from pricetide.sources.delivery import PIECE_BYTES, PRICE_FILES, parse_files, rejected_files
+from pricetide.sources.files import list_files, many_small_files, stream_files
 from pricetide.sources.stored_tables import AppendOnlyTables
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -39,8 +32,8 @@ class FileIngest:
         "rejected": "file_path string, status string, file_bytes binary",
     }
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
+        self.spark, self.root, self.piece_bytes = spark, root, piece_bytes
         self.tables = AppendOnlyTables(spark, f"{root}/batches", self.SCHEMAS)
 
     def run(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
@@ -48,7 +41,7 @@ class FileIngest:
         with many_small_files(self.spark):
             files = stream_files(self.spark, inbox, max_batch_bytes)
             query = (
-                check_lines(parse_files(files, PRICE_FILES))
+                files.where(f"length <= {self.piece_bytes}")
                 .writeStream.foreachBatch(partial(self._store, inbox))
                 .trigger(availableNow=True)
                 .start(checkpointLocation=f"{self.root}/checkpoint")
@@ -62,18 +55,19 @@ class FileIngest:
         return self.tables.read("ledger")
 
     def rejected(self) -> DataFrame:
-        """The files that were set aside, byte for byte."""
+        """The files that were set aside, with their bytes unless they are large."""
         return self.tables.read("rejected")
 
-    def _store(self, inbox: str, lines: DataFrame, batch_id: int) -> None:
-        # Empty files start a batch but give it no rows, so the ledger tells which of them are new.
-        empty = read_empty_files(self.spark, inbox).join(self.ledger(), "file_path", "left_anti")
-        lines = union_all([lines, empty.withColumn("status", status_when_empty(PRICE_FILES))])
+    def _store(self, inbox: str, files: DataFrame, batch_id: int) -> None:
+        # Empty and large files start a batch but give it no rows. The ledger tells which are new.
+        listing = list_files(self.spark, inbox).where(f"length = 0 OR length > {self.piece_bytes}")
+        listing = listing.join(self.ledger(), "file_path", "left_anti")
+        lines = check_lines(parse_files(files, listing, PRICE_FILES, self.piece_bytes))
         lines.persist()
         try:
             self.tables.append(
                 batch_id,
-                prices=delivered_prices(data_lines(lines)),
+                prices=delivered_prices(lines),
                 ledger=load_ledger(lines),
                 rejected=rejected_files(lines),
             )

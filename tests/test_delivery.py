@@ -6,6 +6,7 @@ import codecs
 import csv
 from hashlib import sha256
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,8 +17,9 @@ from pricetide.operators.delivery import PRICE_COLUMNS
 from pricetide.plans import delivery, loading
 from pricetide.plans.revisions_sql import APPEND_INDEX_DAYS
 from pricetide.sources.csv_tables import register_external_table
-from pricetide.sources.delivery import PRICE_FILES, parse_files
-from pricetide.sources.files import read_files
+from pricetide.sources.delivery import PRODUCT_FILES, data_lines, read_delivered
+from pricetide.sources.files import unpack_files
+from pricetide.sources.tables import scan
 from pricetide.streaming.ingest import FileIngest
 from tests import by_hand
 from tests.by_hand import integer_id
@@ -82,14 +84,32 @@ def test_a_column_that_the_category_file_lacks_is_all_gaps(spark, tmp_path):
     assert list(saved.values()) == ["007", "-1", "-1.0000", "-1", "11"]
 
 
-def test_large_files_are_spread_without_changing_their_lines(spark, tmp_path):
-    land(tmp_path, "large.csv", *range(10_000))
-    land(tmp_path, "small.csv", 0)
-    lines = parse_files(read_files(spark, str(tmp_path)), PRICE_FILES, large_file_bytes=1000)
-    expected = [(n, str(n)) for n in [0, *range(10_000)]]
-    assert_rows(lines.select("record_no", "product_id"), expected)
-    assert "GreaterThan(length,1000)" in plan_of(lines)
-    assert "LessThanOrEqual(length,1000)" in plan_of(lines)
+@pytest.mark.parametrize("piece_bytes", [7, 100])
+def test_pieces_are_never_cut_inside_a_quoted_field(spark, tmp_path, piece_bytes):
+    rng, columns = Random(4), PRODUCT_FILES.schema.names
+    (tmp_path / "products").mkdir()
+    expected = []
+    for number in range(10):
+        noise = rng.choices(['"', '"', ",", ",", "a", "乗", "\n", "\r\n", "\r"], k=40 * number**2)
+        content = "".join([f'"two\nlines",{",".join(columns)}\n', *noise]).encode("gbk")
+        (tmp_path / f"products/{number}.csv").write_bytes(content)
+        expected += by_hand.read_file(content, columns)[1]
+
+    lines = data_lines(read_delivered(spark, str(tmp_path), PRODUCT_FILES, piece_bytes))
+    in_order = sorted(lines.fillna("").collect(), key=lambda row: (row.file_path, row.record_no))
+    assert [[row[name] for name in columns] for row in in_order] == expected
+    assert f"LessThanOrEqual(length,{piece_bytes})" in plan_of(lines)
+
+
+def test_files_read_in_pieces_are_loaded_or_rejected_as_a_whole(spark, odd_dir, tmp_path):
+    inbox, ingest = tmp_path / "inbox", FileIngest(spark, str(tmp_path / "out"), piece_bytes=500)
+    unpack_files(scan(spark, odd_dir, "source_files"), str(inbox))
+    ingest.run(str(inbox), max_batch_bytes=50_000)
+    assert len(ingest.tables.folder.numbers()) > 1
+    assert_rows(ingest.ledger(), by_hand.ledger(odd_dir))
+    assert_rows(ingest.prices().select(PRICE_COLUMNS), by_hand.prices(odd_dir))
+    rejected = [row[:2] for row in by_hand.ledger(odd_dir) if row[1].startswith("bad")]
+    assert_rows(ingest.rejected().drop("file_bytes"), rejected)
 
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):
@@ -116,10 +136,12 @@ def test_transcoding_keeps_every_character(spark, on_all_tables):
 def test_transcoding_a_folder_writes_prefixed_copies_and_leaves_it_alone(spark, tmp_path):
     land(tmp_path / "in", "a.csv", 1)
     (tmp_path / "in" / "broken.txt").write_bytes(b"\xff")
+    (tmp_path / "in" / "empty.txt").touch()
     original = (tmp_path / "in/daily_price/a.csv").read_bytes()
     delivery.transcode_files(spark, "", delivery=str(tmp_path / "in"), output=str(tmp_path))
 
-    (copy,) = saved_files(spark, tmp_path / "utf8_files", "files/**/*.*")
+    copy, empty = saved_files(spark, tmp_path / "utf8_files", "files/**/*.*")
+    assert (empty.name, empty.read_bytes()) == ("utf8_empty.txt", codecs.BOM_UTF8)
     assert copy.match("files/daily_price/utf8_a.csv")
     assert copy.read_bytes().decode("utf-8-sig").encode("gbk") == original
     assert (tmp_path / "in/daily_price/a.csv").read_bytes() == original

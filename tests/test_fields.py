@@ -81,7 +81,7 @@ def test_csv_splitting_agrees_with_the_csv_module(spark):
     rng = Random(1)
     pieces = ['"', '""', ",", "a", "价", "\n", "\r\n", "\\"]
     texts = ["".join(rng.choices(pieces, k=30)) for _ in range(500)]
-    texts = [f'header\n{text}"x"\n' for text in texts] + ["h\n" + 'a,"b""",' * 50_000]
+    texts = [f"header\n{text}" for text in texts] + ["h\n" + 'a,"b""",' * 50_000]
 
     def split(text):
         return F.transform(csv_text.later_records(text), csv_text.fields)
