@@ -17,6 +17,7 @@ from pyspark.sql.window import WindowSpec
 from pricetide.functions.arithmetic import ratio
 from pricetide.functions.dates import month_of
 from pricetide.operators.frames import entire
+from pricetide.period import Period
 
 LOAD_ORDER = ("row_id",)
 _DAYS_OF_MONTH = range(1, 32)
@@ -100,26 +101,36 @@ def attach_base_price(daily: DataFrame, base_date: date) -> DataFrame:
     return daily.withColumn("base_price", latest.over(entire(product_history())))
 
 
-def forward_fill(daily: DataFrame, end: date) -> DataFrame:
-    """Each product's last known price on every day through ``end``, next to the day before's.
+def carry_forward(steps: DataFrame, end: date) -> DataFrame:
+    """Repeat each of :func:`price_steps` on every ``date`` it covers, through ``end``.
 
-    Every observation expands into the days it covers after the last shuffle, so the dense
-    panel is streamed out and never shuffled.
+    ``observed_date`` keeps the day of the observation, and ``previous_price`` becomes the price
+    of the calendar day before. Do this last, so that the dense rows are never shuffled.
     """
-    last_day = F.coalesce(F.date_sub("next_date", 1), F.lit(end))
-    days = price_steps(daily.where(F.col("date") <= end)).select(
-        "product_id",
-        F.col("date").alias("observed_date"),
-        "price",
-        "previous_price",
-        F.explode(F.sequence("date", last_day)).alias("day"),
+    days = F.sequence("observed_date", F.coalesce(F.date_sub("next_date", 1), F.lit(end)))
+    return (
+        steps.withColumnRenamed("date", "observed_date")
+        .withColumn("date", F.explode(days))
+        .withColumn("previous_price", F.expr("IF(date = observed_date, previous_price, price)"))
     )
-    return days.selectExpr(
-        "product_id",
-        "day AS date",
-        "price",
-        "observed_date",
-        "IF(day = observed_date, previous_price, price) AS previous_price",
+
+
+def forward_fill(daily: DataFrame, period: Period) -> DataFrame:
+    """Each product's last known price on every day from its first, next to the day before's."""
+    days = carry_forward(price_steps(daily.where(period.contains())), period.end)
+    return days.select("product_id", "date", "price", "observed_date", "previous_price")
+
+
+def consecutive_day_pairs(daily: DataFrame, listed: DataFrame, period: Period) -> DataFrame:
+    """The pairs behind the daily links: a basket product's price on a day and on the day before.
+
+    A pair counts if the earlier price is positive and the later is not negative.
+    """
+    steps = price_steps(daily.where(period.contains())).join(listed, "product_id")
+    return (
+        carry_forward(steps, period.end)
+        .where("previous_price > 0 AND price >= 0")
+        .select("category_id", "product_id", "date", "listings", "previous_price", "price")
     )
 
 

@@ -52,23 +52,28 @@ def _rarest_grams(texts: DataFrame, threshold: Fraction, shard_size: int) -> Dat
     """
     grams = texts.select("category_id", "text", F.explode(_grams("text")).alias("gram"))
     counts = materialize(grams.groupBy("category_id", "gram").count().where("count > 1"), "grams")
+    # One integer per gram, its count above its hash, sorts and joins faster than the text.
+    # Grams that collide only bring more candidates.
+    key = "shiftleft(least(coalesce(count, 1), 2147483647), 32) + (hash(gram) & 4294967295)"
     ordered = (
         grams.join(counts, ["category_id", "gram"], "left")
+        .selectExpr("category_id", "text", f"{key} AS gram")
         .groupBy("category_id", "text")
         .agg(
-            F.expr("sort_array(collect_list(struct(count, gram))) AS grams"),
-            F.expr("bit_xor(shiftleft(1L, int(pmod(xxhash64(gram), 64)))) AS bits"),
+            F.expr("sort_array(collect_list(gram)) AS grams"),
+            F.expr("bit_xor(shiftleft(1L, int(gram % 64))) AS bits"),
             F.count("*").alias("size"),
         )
     )
     needed = f"int(size - {_share_of(threshold, 'size')} + 1)"
     return (
-        ordered.selectExpr("*", f"posexplode(slice(grams, 1, {needed})) AS (place, entry)")
-        .where("entry.count > 1")
+        ordered.selectExpr("*", f"posexplode(slice(grams, 1, {needed})) AS (place, gram)")
+        .withColumn("count", F.shiftright("gram", 32))
+        .where("count > 1")
         .selectExpr(
             "category_id",
-            "entry.gram",
-            f"ceil(entry.count / {shard_size}) AS shards",
+            "gram",
+            f"ceil(count / {shard_size}) AS shards",
             "text",
             "size",
             "size - place AS rest",

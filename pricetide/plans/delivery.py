@@ -31,6 +31,7 @@ from pricetide.sources.delivery import (
     PRICE_FILES,
     PRODUCT_FILES,
     REJECTED,
+    FileKind,
     data_lines,
     decode_files,
     read_delivered,
@@ -118,14 +119,16 @@ def transcode_files(
     return read_parquet(spark, manifest.schema, [f"{version.path}/manifest"])
 
 
-def _write_tables(spark: SparkSession, folder: str, version: Version) -> None:
+def _write_tables(
+    spark: SparkSession, folder: str, product_files: FileKind, version: Version
+) -> None:
     """Clean a delivery and write its three tables as UTF-8 CSV."""
     rejects = F.count_if(F.col("status").isin(*REJECTED))
     price_lines, in_prices = observed(read_delivered(spark, folder, PRICE_FILES), files=rejects)
-    listings, in_products = observed(read_delivered(spark, folder, PRODUCT_FILES), files=rejects)
+    listings, in_products = observed(read_delivered(spark, folder, product_files), files=rejects)
     tables = {
         "prices": delivered.delivered_prices(check_lines(price_lines)),
-        "products": data_lines(listings).select(PRODUCT_FILES.schema.names),
+        "products": data_lines(listings).select(product_files.schema.names),
         "categories": _read_categories(spark, folder),
     }
     writes = (partial(write_clean_csv, tables[name], f"{version.path}/{name}") for name in tables)
@@ -147,6 +150,7 @@ def publish_tables(
     data_dir: str,
     *,
     delivery: str | None = None,
+    product_files: FileKind = PRODUCT_FILES,
     table_prefix: str = "published_",
     output: str | None = None,
 ) -> DataFrame:
@@ -155,7 +159,7 @@ def publish_tables(
     The tables switch to a new publication only after all three have been written.
     """
     with output_folder(spark, output, "published_tables").new_version() as version:
-        _write_tables(spark, delivery_folder(spark, data_dir, delivery), version)
+        _write_tables(spark, delivery_folder(spark, data_dir, delivery), product_files, version)
     return delivered.reconcile(**_register_tables(spark, version, table_prefix))
 
 
@@ -164,6 +168,7 @@ def files_to_index(
     data_dir: str,
     *,
     delivery: str | None = None,
+    product_files: FileKind = PRODUCT_FILES,
     period: Period = INDEX_PERIOD,
     table_prefix: str = "delivery_",
     output: str | None = None,
@@ -174,9 +179,11 @@ def files_to_index(
     last finished stage.
     """
     root = output_path(spark, output, "files_to_index")
-    publication = VersionedFolder(spark, f"{root}/tables").write_once(
-        lambda version: _write_tables(spark, delivery_folder(spark, data_dir, delivery), version)
-    )
+
+    def publish(version: Version) -> None:
+        _write_tables(spark, delivery_folder(spark, data_dir, delivery), product_files, version)
+
+    publication = VersionedFolder(spark, f"{root}/tables").write_once(publish)
     tables = _register_tables(spark, publication, table_prefix)
 
     def compute(version: Version) -> None:

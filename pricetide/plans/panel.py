@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import categories, panel, two_period
 from pricetide.period import INDEX_PERIOD, Period
-from pricetide.plans.inputs import positive_daily
+from pricetide.plans.inputs import positive_daily, products_and_leaves
 from pricetide.plans.outputs import log, output_folder
 from pricetide.sources.stored_tables import read_by_month, write_by_month
 from pricetide.sources.tables import scan_categories, scan_prices, scan_products
@@ -26,7 +26,16 @@ def first_daily_price(
 
 def forward_fill(spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD) -> DataFrame:
     """Build the dense panel: each product's last known price on each day and the day before."""
-    return panel.forward_fill(panel.daily_prices(scan_prices(spark, data_dir, period)), period.end)
+    return panel.forward_fill(panel.daily_prices(scan_prices(spark, data_dir)), period)
+
+
+def consecutive_day_pairs(
+    spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
+) -> DataFrame:
+    """List every pair of prices behind the daily links, so that an auditor can recompute them."""
+    listed = categories.basket(*products_and_leaves(spark, data_dir))
+    daily = panel.daily_prices(scan_prices(spark, data_dir))
+    return panel.consecutive_day_pairs(daily, listed, period)
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,13 @@ SELECT product_id, date, price, observed_date, previous AS previous_price
 FROM ({dense_panel(KNOWN_DAILY)})
 """
 
+CONSECUTIVE_DAY_PAIRS = f"""
+SELECT category_id, product_id, date, count(*) AS listings, previous AS previous_price, price
+FROM ({dense_panel(KNOWN_DAILY)}) JOIN products USING (product_id)
+JOIN ({LEVEL_LEAVES}) USING (category_id)
+WHERE previous > 0 AND price >= 0 GROUP BY ALL
+"""
+
 _CELLS = ", ".join(f"max(price) FILTER (day(date) = {day}) AS d{day:02d}" for day in range(1, 32))
 PRICE_MATRIX = f"SELECT product_id, {MONTH} AS month, {_CELLS} FROM ({KNOWN_DAILY}) GROUP BY ALL"
 

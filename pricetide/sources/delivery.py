@@ -38,7 +38,7 @@ def _text_schema(*names: str) -> StructType:
 class FileKind:
     """Where in a delivery one kind of file lies, and its columns.
 
-    A file whose header lacks one is rejected, unless ``partial_header`` lets it count as empty.
+    A file whose header lacks one is rejected, unless ``partial_header`` lets that column be null.
     """
 
     part: str
@@ -58,6 +58,9 @@ PRICE_FILES = FileKind(
 PRODUCT_FILES = FileKind(
     "products", r"products/[^/]*\.csv", _text_schema("product_id", "category_id", "name")
 )
+SINGLE_PRODUCT_FILE = FileKind(
+    "products.csv", r"products\.csv", PRODUCT_FILES.schema, partial_header=True
+)
 CATEGORY_FILE = FileKind(
     "categories.csv",
     r"categories\.csv",

@@ -17,7 +17,12 @@ from pricetide.operators.delivery import PRICE_COLUMNS
 from pricetide.plans import delivery, loading
 from pricetide.plans.revisions_sql import APPEND_INDEX_DAYS
 from pricetide.sources.csv_tables import register_external_table
-from pricetide.sources.delivery import PRODUCT_FILES, data_lines, read_delivered
+from pricetide.sources.delivery import (
+    PRODUCT_FILES,
+    SINGLE_PRODUCT_FILE,
+    data_lines,
+    read_delivered,
+)
 from pricetide.sources.files import unpack_files
 from pricetide.sources.tables import scan
 from pricetide.streaming.ingest import FileIngest
@@ -179,6 +184,12 @@ def test_publishing_replaces_the_tables_only_when_complete(spark, tmp_path, stop
     assert_rows(spark.sql("SELECT product_id FROM published_prices"), [("1",), ("2",)])
 
 
+def test_the_products_may_come_as_a_single_file(spark, tmp_path):
+    (tmp_path / "products.csv").write_bytes(gbk_csv([["category_id", "product_id"], [1, "007"]]))
+    delivery.publish_tables(spark, "", delivery=str(tmp_path), product_files=SINGLE_PRODUCT_FILE)
+    assert_rows(spark.table("published_products"), [("007", "1", None)])
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):

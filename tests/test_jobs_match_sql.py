@@ -62,6 +62,7 @@ SQL_OF_JOB = {
     saved_series.chain_saved_links: saved_series_sql.CHAIN_SAVED_LINKS,
     panel.first_daily_price: panel_sql.FIRST_DAILY_PRICE,
     panel.forward_fill: panel_sql.FORWARD_FILL,
+    panel.consecutive_day_pairs: panel_sql.CONSECUTIVE_DAY_PAIRS,
     panel.price_matrix: panel_sql.PRICE_MATRIX,
     panel.price_spells: panel_sql.PRICE_SPELLS,
     panel.product_category_history: panel_sql.PRODUCT_CATEGORY_HISTORY,
