@@ -80,27 +80,25 @@ def _jevons(log_sum: str, pairs: str, zeros: str = "0") -> Column:
     )
 
 
+def _count_change(test: str, among: str = "true") -> Column:
+    """+1 if the price passes ``test`` now and did not before, -1 for the reverse, else 0."""
+    now, before = (f"IF({among} AND {price} {test}, 1, 0)" for price in ("price", "previous_price"))
+    return F.expr(f"{now} - {before}")
+
+
 def _index_measures() -> dict[str, Column]:
     """What a step from ``previous_price`` to ``price`` changes, for prices of any sign."""
     price, previous, base = F.col("price"), F.col("previous_price"), F.col("base_price")
-
-    def count(condition: str) -> str:
-        return f"IF({condition}, 1, 0)"
-
-    def base_change(test: str) -> str:
-        now, before = count(f"price {test}"), count(f"previous_price {test}")
-        return f"IF(base_price > 0, {now} - {before}, 0)"
-
-    counts = {
-        "quotes": "1",
-        "positive": f"{count('price > 0')} - {count('previous_price > 0')}",
-        "turned_negative": count("previous_price > 0 AND price < 0"),
-        "turned_zero": count("previous_price > 0 AND price = 0"),
-        "base_pairs": base_change(">= 0"),
-        "base_zeros": base_change("= 0"),
-    }
-    return {name: F.expr(sql) for name, sql in counts.items()} | {
+    return {
+        "quotes": F.lit(1),
+        # A day's link has a pair for each price that was positive and has not turned negative.
+        "positive": _count_change("> 0"),
+        "turned_negative": F.expr("int(previous_price > 0 AND price < 0)"),
+        "turned_zero": F.expr("int(previous_price > 0 AND price = 0)"),
         "link_log": log_ratio(price, previous),
+        # Against the base day, the new price takes the place of the old one in three totals.
+        "base_pairs": _count_change(">= 0", among="base_price > 0"),
+        "base_zeros": _count_change("= 0", among="base_price > 0"),
         "base_log": _difference(log_ratio(price, base), log_ratio(previous, base)),
     }
 

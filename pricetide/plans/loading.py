@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, merging
 from pricetide.operators.panel import in_day_ranges
 from pricetide.plans.inputs import delivery_folder, positive_daily
-from pricetide.plans.outputs import log, output_folder, output_path, save_table
+from pricetide.plans.outputs import log_facts, output_folder, output_path, save_table
 from pricetide.session import concurrently
 from pricetide.sources.delivery import PRODUCT_FILES, data_lines, read_delivered
 from pricetide.sources.storage import materialize, observed, read_parquet
@@ -21,7 +21,7 @@ PRICE_TABLE_SCHEMA = (
 )
 
 
-def _counts_by(column: str, *values: str) -> dict:
+def _counts_by(column: str, *values: str) -> dict[str, Column]:
     return {value: F.count_if(F.col(column) == value) for value in values}
 
 
@@ -71,13 +71,12 @@ def upsert_prices(spark: SparkSession, data_dir: str, *, output: str | None = No
     _, (lines, rejected) = concurrently(spark, build_table, stage_lines)
     touched = distinct_days(lines)
     merged = merging.merge_prices(table.read(touched), merging.price_updates(lines), by_day=True)
+    merged, seen = observed(merged, **_counts_by("action", "inserted", "updated"))
     version = table.replace_days(merged, touched)
+    log_facts(version, **seen.get, rejected=rejected)
 
-    rewritten = table.read(touched)
-    inserted, updated = rewritten.agg(*_counts_by("action", "inserted", "updated").values()).first()
-    log.info("%s: inserted=%d, updated=%d, rejected=%d", version.path, inserted, updated, rejected)
     untouched = table.read(table.days().difference(touched)).withColumn("action", F.lit("kept"))
-    return rewritten.unionByName(untouched).drop("drop_id")
+    return table.read(touched).unionByName(untouched).drop("drop_id")
 
 
 def upsert_products(

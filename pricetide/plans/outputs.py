@@ -26,10 +26,14 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> Version
     return VersionedFolder(spark, output_path(spark, output, name))
 
 
+def log_facts(version: Version, **facts: object) -> None:
+    log.info("%s: %s", version.path, ", ".join(f"{name}={fact}" for name, fact in facts.items()))
+
+
 def report(version: Version, **facts: object) -> None:
     """Log facts about a version that is being written, and keep them in its commit record."""
     version.notes.update(facts)
-    log.info("%s: %s", version.path, ", ".join(f"{name}={fact}" for name, fact in facts.items()))
+    log_facts(version, **facts)
 
 
 def write_reported(rows: DataFrame, version: Version, part: str = "", **facts: Column) -> DataFrame:

@@ -122,7 +122,7 @@ class DailyTable:
 class KeyedTable:
     """A table in which the rows of a key are replaced together.
 
-    A version holds only the keys that changed, so an update costs what it touches. Reading
+    A version holds only the keys that changed, so an update writes what it touches. Reading
     keeps each key's newest rows, or those with the lowest ``precedence`` column if one is named.
     Every so often a version also holds a snapshot, which bounds how many a read must open.
     """
