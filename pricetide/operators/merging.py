@@ -15,8 +15,6 @@ PRICE_VALUES = ["category_id", "product_name", "price"]
 PRODUCT_VALUES = ["category_id", "product_name"]
 STORED_PRICE_TYPE = "decimal(12,2)"
 SUSPECT_FACTOR = 2
-# The lines of one product and day are spread over this many join keys.
-LOOKUP_SALTS = 64
 
 
 def never_updated(prices: DataFrame) -> DataFrame:
@@ -97,24 +95,23 @@ def screen_lines(drops: DataFrame, daily: DataFrame, factor: int = SUSPECT_FACTO
     """Compare each valid line with its product's latest ``daily`` price on or before its day.
 
     This is an as-of join. The days asked about are interleaved with the product's history,
-    which the calendar bounds, and the answers are joined back to the lines on a salted key.
+    which the calendar bounds, and the answers are joined back to the lines. Adaptive execution
+    splits that join if one product and day has very many lines.
     """
     lines = with_integer_ids(kept_lines(check_lines(drops)), "product_id")
     lines = lines.select("drop_id", *PRICE_KEY, "price", "exact_price").dropna(subset="product_id")
     lines = materialize(lines.distinct(), "screened-lines")
-    lines = lines.withColumn("salt", F.pmod(F.xxhash64("drop_id"), LOOKUP_SALTS))
 
-    lookup_key = [*PRICE_KEY, "salt"]
     history = daily.selectExpr(*PRICE_KEY, "date AS stored_date", "price AS stored_price")
-    # History rows have no salt, so they sort before the same day's questions.
-    so_far = running(Window.partitionBy("product_id").orderBy("date", F.asc_nulls_first("salt")))
-    answers = (
-        union_all([history, lines.select(lookup_key).distinct()])
-        .withColumns({c: F.last(c, True).over(so_far) for c in ("stored_date", "stored_price")})
-        .where("salt IS NOT NULL")
-    )
+    questions = lines.select(PRICE_KEY).distinct().withColumn("asked", F.lit(True))
+    history_first = Window.partitionBy("product_id").orderBy("date", F.asc_nulls_first("asked"))
+    latest = {
+        name: F.last(name, True).over(running(history_first))
+        for name in ("stored_date", "stored_price")
+    }
+    answers = union_all([history, questions]).withColumns(latest).where("asked")
     plausible = f"exact_price <= {factor} * stored_price AND {factor} * exact_price >= stored_price"
-    return lines.join(answers, lookup_key).selectExpr(
+    return lines.join(answers, PRICE_KEY).selectExpr(
         "drop_id",
         *PRICE_KEY,
         "price",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.window import WindowSpec
 
 from pricetide.functions.csv_text import ALL_QUOTES_CLOSED, RECORD
 from pricetide.functions.gbk import ENCODING
@@ -53,6 +54,7 @@ def _probe(file: pa.NativeFile, stretch: dict) -> dict:
     closed = re.compile(ALL_QUOTES_CLOSED.encode()).fullmatch
     return {
         "start": start,
+        "end": end,
         "valid": "\ufffd" not in data.decode(ENCODING, "replace"),
         "opens": not closed(data),
         "stays_open": not closed(b'"' + data),
@@ -82,46 +84,59 @@ def _with_read_columns(
     return rows.repartition(cores).mapInArrow(read_all, schema)
 
 
+def _stretches(files: DataFrame, size: int) -> DataFrame:
+    """Each file's body as probed stretches of whole lines, from ``start`` to ``end``."""
+    starts = f"sequence(length(header), greatest(length - 1, length(header)), {size})"
+    bounds = f"transform({starts}, at -> array(at, least(at + {size}, length)))"
+    headed = _with_read_columns(files, _header, "header binary")
+    return _with_read_columns(
+        headed.selectExpr("*", f"explode({bounds}) AS bounds"),
+        _probe,
+        "start bigint, end bigint, valid boolean, opens boolean, stays_open boolean",
+    )
+
+
+def _in_file_order() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("bounds")
+
+
+def _with_begins_open(stretches: DataFrame) -> DataFrame:
+    """Add whether a stretch begins inside a quoted field.
+
+    A stretch either keeps the quoting state, flips it, or sets it whatever it was before. So the
+    state after it is the one last set, flipped as often as it has been since.
+    """
+    so_far = running(_in_file_order())
+    flips = F.count_if(F.expr("opens AND NOT stays_open"))
+    last_set = F.last(F.expr("IF(opens = stays_open, struct(opens, flips), NULL)"), True)
+    ends_open = F.expr("coalesce(int(last_set.opens) + flips - last_set.flips, flips) % 2 = 1")
+    return (
+        stretches.withColumn("flips", flips.over(so_far))
+        .withColumn("last_set", last_set.over(so_far))
+        .withColumn("begins_open", F.lag(ends_open, 1, False).over(_in_file_order()))
+    )
+
+
 def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """``(file_path, offset, file_bytes)`` for each piece of the listed, non-empty ``files``.
 
     A piece is the file's header followed by whole records. ``offset`` counts the bytes of the
     records before them. A file that is not valid GBK yields just one piece, an invalid one.
     """
-    starts = f"sequence(length(header), greatest(length - 1, length(header)), {piece_bytes})"
-    bounds = f"transform({starts}, at -> array(at, least(at + {piece_bytes}, length)))"
-    headed = _with_read_columns(files, _header, "header binary")
-    stretches = _with_read_columns(
-        headed.selectExpr("*", f"explode({bounds}) AS bounds"),
-        _probe,
-        "start bigint, valid boolean, opens boolean, stays_open boolean",
-    )
-
-    # A stretch either keeps the quoting state, flips it, or sets it whatever it was before.
-    in_order = Window.partitionBy("file_path").orderBy("bounds")
-    flips = F.count_if(F.expr("opens AND NOT stays_open")).over(running(in_order))
-    last_set = F.last(F.expr("IF(opens = stays_open, flips + int(opens), NULL)"), True)
-    ends_open = F.expr("(flips + coalesce(last_set, 0)) % 2 = 1")
-    first_invalid = F.expr("min(IF(valid, NULL, bounds))")
-    stretches = (
-        stretches.withColumn("flips", flips)
-        .withColumn("last_set", last_set.over(running(in_order)))
-        .withColumns(
-            {
-                "begins_open": F.lag(ends_open, 1, False).over(in_order),
-                "first_invalid": first_invalid.over(entire(in_order)),
-                "own_end": F.lead("start").over(in_order),
-            }
+    first_invalid = F.expr("min(IF(valid, NULL, bounds))").over(entire(_in_file_order()))
+    pieces = (
+        _with_begins_open(_stretches(files, piece_bytes))
+        .withColumn("first_invalid", first_invalid)
+        .where("coalesce(bounds = first_invalid, NOT begins_open)")
+        .withColumn("next_start", F.lead("start").over(_in_file_order()))
+        .selectExpr(
+            "file_path",
+            "location",
+            "header",
+            "start",
+            "IF(valid, coalesce(next_start, length), end) AS end",
+            "IF(valid, start - length(header), 0) AS offset",
         )
     )
-    next_cut = F.when(F.col("valid"), F.lead("start").over(in_order)).otherwise(F.col("own_end"))
-    pieces = stretches.where("coalesce(bounds = first_invalid, NOT begins_open)").select(
-        "file_path",
-        "location",
-        "header",
-        "start",
-        F.coalesce(next_cut, "length").alias("end"),
-        F.expr("IF(valid, start - length(header), 0) AS offset"),
-    )
     pieces = _with_read_columns(pieces, _piece, "file_bytes binary")
     return pieces.select("file_path", "offset", "file_bytes")

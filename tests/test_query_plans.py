@@ -7,11 +7,21 @@ import re
 import pytest
 
 from pricetide.operators.cleaning import clean_prices
-from pricetide.plans import behaviour, indices, monthly, panel, quality, saved_series, taxonomy
+from pricetide.plans import (
+    behaviour,
+    indices,
+    loading,
+    loading_sql,
+    monthly,
+    panel,
+    quality,
+    saved_series,
+    taxonomy,
+)
 from pricetide.session import temporary_settings
 from pricetide.sources.tables import scan
-from tests.comparing import plan_of
-from tests.datasets import END, START
+from tests.comparing import assert_matches_sql, plan_of
+from tests.datasets import ARRIVAL, END, START, odd_tables, write_tables
 
 PERIOD_JOBS = [
     indices.fixed_base_index_structural,
@@ -67,6 +77,22 @@ def test_cleaning_needs_no_shuffle_and_parses_each_field_once(spark, small_dir):
     assert plan.count("RLIKE(price") == 1
 
 
+def test_a_flooded_product_day_is_split_when_screening(spark, tmp_path):
+    flood = [(n, "a", ARRIVAL, "7", "1", None, "5", str(START)) for n in range(1000, 21_000)]
+    tables = odd_tables(seed=7)
+    data_dir = write_tables(tmp_path, **{**tables, "price_drops": tables["price_drops"] + flood})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with temporary_settings(spark, as_if_large):
+        screened = loading.screen_price_drops(spark, data_dir)
+        assert_matches_sql(screened, data_dir, loading_sql.SCREEN_PRICE_DROPS)
+    assert "SortMergeJoin(skew=true)" in plan_of(screened)
+
+
 def test_saved_links_are_chained_with_one_shuffle(spark, small_dir):
     steps = operators(plan_of(saved_series.chain_saved_links(spark, small_dir)))
     assert steps.count("Exchange") == 1
