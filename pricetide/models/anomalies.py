@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import log_ratio
 from pricetide.operators.categories import attach_leaves
+from pricetide.operators.frames import across_cores
 from pricetide.operators.panel import first_daily_price, positive_prices, product_history
 from pricetide.session import ship_with_tasks
 
@@ -114,10 +115,9 @@ def fit_repricing(deviations: DataFrame) -> DataFrame:
     size = F.ceil(F.abs("deviation") / SIZE_STEP) * SIZE_STEP
     id_type = dict(deviations.dtypes)["category_id"]
     parameters = "season int, is_peak boolean, share double, scale double, error_share double"
+    cell = ["category_id", "season", "is_peak", size.alias("size")]
     return (
-        _with_situation(deviations)
-        .groupBy("category_id", "season", "is_peak", size.alias("size"))
-        .count()
+        across_cores(_with_situation(deviations).groupBy(cell).count(), "category_id")
         .groupBy("category_id")
         .applyInPandas(_fit_leaf, f"category_id {id_type}, {parameters}")
     )

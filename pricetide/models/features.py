@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import character_grams, fold_name, words
+from pricetide.operators.frames import across_cores
 from pricetide.operators.similarity import product_names
 
 # Products whose id is divisible by this are held out to test a model.
@@ -19,12 +20,12 @@ def name_tokens(name: Column) -> Column:
 
 def with_tokens(named: DataFrame) -> DataFrame:
     """Replace ``name`` by its ``tokens``, which ignore case and character width."""
-    folded = named.withColumn("name", fold_name(F.col("name")))
+    folded = across_cores(named).withColumn("name", fold_name(F.col("name")))
     return folded.withColumn("tokens", name_tokens(F.col("name"))).drop("name")
 
 
 def product_examples(products: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Every named product with its lowest leaf, if any, its ``tokens`` and its ``split``."""
+    """Every named product with its lowest leaf, if any, its ``name`` and its ``split``."""
     filed = (
         products.join(leaves, "category_id", "left_semi")
         .groupBy("product_id")
@@ -35,5 +36,4 @@ def product_examples(products: DataFrame, leaves: DataFrame) -> DataFrame:
         .when(F.col("product_id") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    named = product_names(products).join(filed, "product_id", "left")
-    return with_tokens(named).withColumn("split", split)
+    return product_names(products).join(filed, "product_id", "left").withColumn("split", split)

@@ -16,7 +16,7 @@ from pyspark.sql.window import WindowSpec
 
 from pricetide.functions.arithmetic import indicator, log_ratio, total_of
 from pricetide.operators.categories import basket
-from pricetide.operators.frames import preceding, running, union_all
+from pricetide.operators.frames import across_cores, preceding, running, union_all
 from pricetide.operators.panel import price_steps, product_history
 from pricetide.period import Period
 
@@ -47,13 +47,9 @@ def leaf_day_totals(changes: DataFrame, leaves: DataFrame, period: Period) -> Da
     """Sum the changes per leaf and day. Every leaf gets its ``weight`` and a row for every day."""
     measures = [name for name in changes.columns if name not in ("category_id", "date")]
     every_day = leaves.select("category_id", "weight", period.each_day())
-    return (
-        union_all([changes, every_day])
-        .groupBy("category_id", "date")
-        .agg(*map(total_of, ["weight", *measures]))
-        # These rows compress so well that adaptive execution would leave their windows one task.
-        .repartition(changes.sparkSession.sparkContext.defaultParallelism, "category_id")
-    )
+    sums = map(total_of, ["weight", *measures])
+    totals = union_all([changes, every_day]).groupBy("category_id", "date").agg(*sums)
+    return across_cores(totals, "category_id")
 
 
 def in_basket(leaf_rows: DataFrame) -> DataFrame:

@@ -30,6 +30,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def across_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all cores, for steps whose work is out of proportion to their bytes.
+
+    Spark sizes tasks by bytes alone, and would leave such a step to one or a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row per key. Each task drops its other rows before the shuffle, so none is hot."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import month_number
 from pricetide.operators.categories import attach_leaves
+from pricetide.operators.frames import across_cores
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -88,7 +89,8 @@ def _solve_leaves(
 
     id_type = dict(cross_sums.dtypes)["category_id"]
     return (
-        cross_sums.groupBy("category_id")
+        across_cores(cross_sums, "category_id")
+        .groupBy("category_id")
         .applyInPandas(solve, f"category_id {id_type}, s int, support double, level double")
         .selectExpr(
             "category_id",

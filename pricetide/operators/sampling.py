@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import geometric_mean, weighted_mean
+from pricetide.operators.frames import across_cores
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,7 +77,8 @@ def bootstrap_interval(
 
     id_type = dict(blocks.dtypes)["category_id"]
     indices = (
-        blocks.groupBy("category_id", "weight", "block_seed")
+        across_cores(blocks, "block_seed")
+        .groupBy("category_id", "weight", "block_seed")
         .applyInPandas(resample, f"category_id {id_type}, weight double, parts array<double>")
         .selectExpr("category_id", "weight", "posexplode(parts) AS (resample, part)")
         .groupBy("resample", "category_id", "weight")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import character_grams, fold_name, without_spaces
-from pricetide.operators.frames import with_costly_columns
+from pricetide.operators.frames import across_cores, with_costly_columns
 from pricetide.sources.storage import materialize
 
 GRAM_LENGTH = 3
@@ -103,7 +103,7 @@ def _similar_texts(texts: DataFrame, threshold: Fraction, shard_size: int) -> Da
     )
     shared = F.size(F.array_intersect(_grams("text_a"), _grams("text_b")))
     return (
-        with_costly_columns(candidates.distinct(), shared=shared)
+        with_costly_columns(across_cores(candidates.distinct()), shared=shared)
         .where(f"shared >= {_share_of(overlap_share, 'sizes')}")
         .selectExpr("category_id", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.models import anomalies, classifier, clusters, forecast, hedonic
-from pricetide.models.features import product_examples
+from pricetide.models.features import product_examples, with_tokens
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import leaf_levels, positive_daily, products_and_leaves
 from pricetide.plans.outputs import output_folder, report, save_table, write_reported
@@ -36,7 +36,8 @@ def classify_products(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Learn leaf categories from product names, so that unfiled products can enter the basket."""
-    examples = materialize(product_examples(*products_and_leaves(spark, data_dir)), "examples")
+    named = product_examples(*products_and_leaves(spark, data_dir))
+    examples = materialize(with_tokens(named), "examples")
     model = classifier.fit_classifier(examples.where("split = 'train'"))
     predictions = classifier.classify(model, examples).select(
         "product_id", "split", "category_id", "predicted_category_id"
@@ -52,7 +53,7 @@ def hedonic_price_model(
     """Learn what price a name and category imply, to compare replacements of different quality."""
     filed = product_examples(*products_and_leaves(spark, data_dir)).dropna(subset="category_id")
     log_prices = hedonic.mean_log_prices(positive_daily(spark, data_dir))
-    examples = materialize(filed.join(log_prices, "product_id"), "examples")
+    examples = materialize(with_tokens(filed.join(log_prices, "product_id")), "examples")
     model = hedonic.fit_price_model(examples.where("split = 'train'"))
     predictions = hedonic.predict_log_price(model, examples).select(
         "product_id", "split", "category_id", "log_price", "predicted_log_price"

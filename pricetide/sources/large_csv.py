@@ -21,7 +21,7 @@ from pyspark.sql.window import WindowSpec
 
 from pricetide.functions.csv_text import ALL_QUOTES_CLOSED, RECORD
 from pricetide.functions.gbk import ENCODING
-from pricetide.operators.frames import entire, running
+from pricetide.operators.frames import across_cores, entire, running
 from pricetide.session import ship_with_tasks
 from pricetide.sources.files import locate
 
@@ -79,9 +79,7 @@ def _with_read_columns(
             with file_system.open_input_file(path) as file:
                 yield pa.RecordBatch.from_pylist([row | read(file, row)], arrow_schema)
 
-    # The rows are tiny but stand for much work, so their size must not decide the task count.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores).mapInArrow(read_all, schema)
+    return across_cores(rows).mapInArrow(read_all, schema)
 
 
 def _stretches(files: DataFrame, size: int) -> DataFrame:

@@ -43,8 +43,10 @@ def distinct_days(rows: DataFrame) -> list[date]:
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
-def _on_days(days: Collection[date]) -> Column:
-    return F.expr("date IN (" + ", ".join(f"DATE'{day}'" for day in sorted(days)) + ")")
+def on_days(days: Collection[date]) -> Column:
+    """A filter on ``date`` that reaches the Parquet scan."""
+    listed = ", ".join(f"DATE'{day}'" for day in sorted(days))
+    return F.expr(f"date IN ({listed})" if days else "false")
 
 
 class AppendOnlyTables:
@@ -92,7 +94,7 @@ class DailyTable:
             newer |= written
             if wanted:
                 rows = self._read_version(version, Period(min(wanted), max(wanted)))
-                parts.append(rows if wanted == written else rows.where(_on_days(wanted)))
+                parts.append(rows if wanted == written else rows.where(on_days(wanted)))
         return union_all(parts) if parts else no_rows(self.spark, self.schema)
 
     def replace_days(

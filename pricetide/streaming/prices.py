@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import clean_prices, kept_lines, project_prices, rejected_lines
 from pricetide.session import is_local
-from pricetide.sources.stored_tables import AppendOnlyTables, KeyedTable
+from pricetide.sources.stored_tables import AppendOnlyTables, KeyedTable, distinct_days, on_days
 from pricetide.streaming.feed import FeedJob, LineLedger
 
 ROCKSDB_STATE = {
@@ -62,7 +62,8 @@ class FirstDailyPrices(FeedJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ledger = LineLedger(spark, f"{root}/lines")
-        self.table = KeyedTable(spark, f"{root}/daily", self.SCHEMA, ["product_id", "date"])
+        # Snapshots are sorted by key, so with the day first a lookup skips the other days.
+        self.table = KeyedTable(spark, f"{root}/daily", self.SCHEMA, ["date", "product_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = self.table.key
@@ -71,6 +72,7 @@ class FirstDailyPrices(FeedJob):
         )
         arrived = kept_lines(self.ledger.arrivals(batch_id)).select(key)
         stored = self.table.read(as_of=batch_id - 1, matching=arrived)
+        stored = stored.where(on_days(distinct_days(arrived)))
         summaries = (
             lines.unionByName(stored)
             .groupBy(key)

@@ -1,4 +1,7 @@
-"""The jobs over delivered GBK files, against plain Python readings of the same files."""
+"""The jobs over delivered GBK files, against plain Python readings of the same files.
+
+Files written here are made up for the tests, and some are corrupted on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Field parsers, index arithmetic and text helpers."""
+"""Field parsers, index arithmetic and text helpers. The malformed texts are made up."""
 
 from __future__ import annotations
 

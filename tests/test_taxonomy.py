@@ -10,6 +10,7 @@ from pricetide.plans.taxonomy_sql import EXTRACT_TAXONOMY
 from pricetide.sources.tables import scan
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, saved_files
 
+# Made up for the test; it is no real classification.
 DOCUMENT = """总指数  1100000000
 食品  11010000
 续表  11019900
