@@ -60,6 +60,25 @@ def split_lines(texts: DataFrame, column: str, separator: str = "\n") -> DataFra
     return lines.withColumn("line_no", F.col("line_no") + 1).drop(column)
 
 
+def split_lines_in_blocks(
+    texts: DataFrame, key: str, column: str, block_size: int, separator: str = "\n"
+) -> DataFrame:
+    """:func:`split_lines` for texts so long that tasks should share them.
+
+    The texts are shuffled as a few large rows, one per ``block`` of lines, and only then exploded.
+    """
+    others = texts.drop(column).columns
+    starts = f"sequence(1, size(lines), {block_size})"
+    blocks = f"posexplode(transform({starts}, start -> slice(lines, start, {block_size})))"
+    return (
+        with_costly_columns(texts.dropna(subset=column), lines=F.split(column, separator))
+        .selectExpr(*others, f"{blocks} AS (block, lines)")
+        .repartition(key, "block")
+        .selectExpr(*others, "block", "posexplode_outer(lines) AS (place, line)")
+        .selectExpr(*others, "block", f"block * {block_size} + place + 1 AS line_no", "line")
+    )
+
+
 def with_last_before(
     rows: DataFrame,
     group: str,

@@ -11,8 +11,8 @@ from pricetide.functions.taxonomy import DEEPEST_LEVEL, code_level
 from pricetide.operators.categories import LEAF_LEVEL, attach_leaves
 from pricetide.operators.frames import (
     first_per_key,
+    split_lines_in_blocks,
     union_all,
-    with_costly_columns,
     with_last_before,
 )
 from pricetide.operators.panel import positive_prices
@@ -25,28 +25,14 @@ LINES_PER_BLOCK = 8192
 DOC_IDS_PER_BLOCK = 65_536
 
 
-def _line_blocks(docs: DataFrame, block_size: int) -> DataFrame:
-    """Cut each ``doc_text`` into blocks of ``lines``, so that tasks can share a long document."""
-    starts = f"sequence(1, size(all_lines), {block_size})"
-    blocks = f"posexplode(transform({starts}, start -> slice(all_lines, start, {block_size})))"
-    return (
-        with_costly_columns(docs.dropna(subset="doc_text"), all_lines=F.split("doc_text", "\n"))
-        .selectExpr(*docs.drop("doc_text").columns, f"{blocks} AS (block, lines)")
-        .repartition("doc_id", "block")
-    )
-
-
 def taxonomy_lines(docs: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
     """The lines that hold an entry, with their ``block``, ``line_no``, ``code`` and ``level``."""
     line = F.col("line")
-    blocks = _line_blocks(docs, block_size)
-    lines = blocks.selectExpr("*", "posexplode_outer(lines) AS (place, line)")
     return (
-        lines.where(line_parts.is_entry(line))
-        .withColumn("line_no", F.expr(f"block * {block_size} + place + 1"))
+        split_lines_in_blocks(docs, "doc_id", "doc_text", block_size)
+        .where(line_parts.is_entry(line))
         .withColumn("code", line_parts.extract_code(line))
         .withColumn("level", code_level(F.col("code")))
-        .drop("lines", "place")
     )
 
 

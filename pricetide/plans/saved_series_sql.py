@@ -3,7 +3,7 @@
 READ_INDEX_SERIES = r"""
 WITH lines AS (
     SELECT series_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS line_no
-    FROM (SELECT series_id, string_split_regex(csv_text, '\r?\n') AS parts FROM saved_links)
+    FROM (SELECT series_id, string_split_regex(csv_text, '\r?\n|\r$') AS parts FROM saved_links)
 ), fields AS (
     SELECT series_id, line_no, trim(split_part(line, ',', 1), ' ') AS day_text,
            trim(split_part(line, ',', 2), ' ') AS value_text

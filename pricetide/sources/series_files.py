@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from pricetide.functions.fields import DAY_FORMAT, to_iso_day, to_number
-from pricetide.operators.frames import split_lines, with_costly_columns
+from pricetide.operators.frames import split_lines, split_lines_in_blocks, with_costly_columns
 from pricetide.operators.series import drop_null_index, order_by_date
 
 SERIES_SCHEMA = StructType([StructField("date", DateType()), StructField("cpi", DoubleType())])
+LONG_FILE_BYTES = 1024 * 1024
+LINES_PER_BLOCK = 8192
+
+_LINE_END = r"\r?\n|\r\z"
 _PARSERS = {DateType(): to_iso_day, DoubleType(): to_number}
 
 
@@ -25,15 +29,28 @@ def load_index_series(spark: SparkSession, path: str) -> DataFrame:
     return order_by_date(spark.read.csv(path, SERIES_SCHEMA, header=True, dateFormat=DAY_FORMAT))
 
 
-def parse_index_series(files: DataFrame) -> DataFrame:
-    """The typed rows of many saved files, given as ``csv_text``, with their ``line_no``.
-
-    The first line is skipped, and so is any other without both a real day and a finite number.
-    """
-    lines = split_lines(files, "csv_text", separator=r"\r?\n|\r\z").where("line_no > 1")
-    lines = lines.withColumn("fields", F.split("line", ","))
+def _typed_rows(lines: DataFrame) -> DataFrame:
+    fields = lines.where("line_no > 1").withColumn("fields", F.split("line", ","))
     typed = {
         field.name: _PARSERS[field.dataType](F.get("fields", place))
         for place, field in enumerate(SERIES_SCHEMA)
     }
-    return drop_null_index(with_costly_columns(lines, **typed).drop("line", "fields"))
+    rows = with_costly_columns(fields, **typed).select("series_id", "line_no", *typed)
+    return drop_null_index(rows)
+
+
+def parse_index_series(
+    files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of many saved files ``(series_id, csv_text)``: of ordinary and of long ones.
+
+    The first line is skipped, and so is any other without both a real day and a finite number.
+    Ordinary files are parsed where they lie and keep their partitioning. Long ones are shared
+    among tasks.
+    """
+    is_long = F.octet_length("csv_text") > long_file_bytes
+    ordinary = split_lines(files.where(~is_long), "csv_text", _LINE_END)
+    shared = split_lines_in_blocks(
+        files.where(is_long), "series_id", "csv_text", LINES_PER_BLOCK, _LINE_END
+    )
+    return _typed_rows(ordinary), _typed_rows(shared)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from pricetide.operators.cleaning import clean_prices
+from pricetide.operators.series import chain_link_series
 from pricetide.plans import (
     behaviour,
     indices,
@@ -15,10 +16,10 @@ from pricetide.plans import (
     monthly,
     panel,
     quality,
-    saved_series,
     taxonomy,
 )
 from pricetide.session import temporary_settings
+from pricetide.sources.series_files import parse_index_series
 from pricetide.sources.tables import scan
 from tests.comparing import assert_matches_sql, plan_of
 from tests.datasets import ARRIVAL, END, START, odd_tables, write_tables
@@ -93,8 +94,9 @@ def test_a_flooded_product_day_is_split_when_screening(spark, tmp_path):
     assert "SortMergeJoin(skew=true)" in plan_of(screened)
 
 
-def test_saved_links_are_chained_with_one_shuffle(spark, small_dir):
-    steps = operators(plan_of(saved_series.chain_saved_links(spark, small_dir)))
+def test_ordinary_saved_links_are_chained_with_one_shuffle(spark, small_dir):
+    ordinary, _ = parse_index_series(scan(spark, small_dir, "saved_links").repartition("series_id"))
+    steps = operators(plan_of(chain_link_series(ordinary)))
     assert steps.count("Exchange") == 1
 
 
