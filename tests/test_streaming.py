@@ -102,6 +102,20 @@ def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path):
     assert_rows(job.result().select("product_id"), [("7",), ("8",)])
 
 
+def test_a_job_with_an_interval_keeps_following_the_inbox(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", PriceAlerts(spark, f"{tmp_path}/job")
+    land(inbox, [(1, "a_1.csv", ARRIVAL, "7", "1", None, "10", "20260101")])
+    query = job.start(read_feed(spark, str(inbox)), interval="1 second")
+    try:
+        query.processAllAvailable()
+        later = land(tmp_path / "new", [(2, "a_2.csv", ARRIVAL, "7", "1", None, "5", "20260102")])
+        later.rename(inbox / "later.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("ratio"), [(0.5,)])
+
+
 def test_a_late_line_withdraws_an_alert(spark, tmp_path):
     job = PriceAlerts(spark, f"{tmp_path}/job")
     feed(job, (1, "2026-01-01", "0.35"), (2, "2026-01-09", "0.42"))
