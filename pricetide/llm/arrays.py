@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,28 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct values of each sequence, and their bounds. Sorts ``values`` in place."""
+    for start, stop in pairwise(bounds.tolist()):
+        values[start:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return values.take(kept), np.searchsorted(kept, bounds)
+
+
+def add_counts(
+    values: np.ndarray, counts: np.ndarray, more: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending distinct values and their counts, after counting the ascending ``more`` too."""
+    runs = run_bounds(more)
+    values, counts = np.append(values, more[runs[:-1]]), np.append(counts, np.diff(runs))
+    order = np.argsort(values, kind="stable")
+    runs = run_bounds(values := values[order])
+    return values[runs[:-1]], sums(counts[order], runs)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and their bounds. Null counts as empty."""
     values = values.cast(pa.large_binary())

@@ -65,12 +65,16 @@ def join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, [column == keys[name] for column, name in zip(key_columns(docs), KEY)], how)
 
 
-def one_row_per_key(docs: DataFrame, *more: Column) -> DataFrame:
-    """One of the rows that agree in id, text and ``more``; the same one in every run."""
+def key_struct(docs: DataFrame, *more: str) -> Column:
+    """The key and further columns as one value, in which nulls equal one another."""
+    return F.struct(*(column.alias(name) for column, name in zip(key_columns(docs), KEY)), *more)
+
+
+def rows_by_key(docs: DataFrame, *more: str) -> DataFrame:
+    """Each :func:`key_struct` as ``key``, with one whole ``row``: the same one in every run."""
     row = F.struct("*")
-    chosen = F.min_by(row, F.xxhash64(F.to_json(row)))
-    key = F.struct(*key_columns(docs), *more).alias("key")
-    return docs.groupBy(key).agg(chosen.alias("row")).select("row.*")
+    chosen = F.min_by(row, F.xxhash64(F.to_json(row.dropFields("text"))))
+    return docs.groupBy(key_struct(docs, *more).alias("key")).agg(chosen.alias("row"))
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -78,8 +82,9 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def share_count(rows: DataFrame, total: int, per_share: int) -> int:
-    """Into how many shares to cut ``total`` units of work: bounded ones, and one per core at least."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / per_share))
+    """Into how many shares to cut some work: bounded ones, and one per shuffle partition at least."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, ceil(total / per_share))
 
 
 def with_totals_before(

@@ -43,7 +43,7 @@ from pricetide.llm.frames import (
     broadcast_if_small,
     join_keys,
     keyed,
-    one_row_per_key,
+    rows_by_key,
     share_count,
     store,
     text_bytes,
@@ -354,5 +354,5 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75)
     stays = F.expr("first.place = place AND first.version = version").alias("stays")
     surplus = grouped.groupBy(*KEY, stays).count().where("NOT stays OR count > 1")
     surplus = store(surplus, "surplus-rows")
-    repeated = one_row_per_key(join_keys(docs, surplus.where("stays"), "semi"))
+    repeated = rows_by_key(join_keys(docs, surplus.where("stays"), "semi")).select("row.*")
     return join_keys(docs, surplus, "anti").union(repeated)

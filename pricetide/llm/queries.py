@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.llm.decontamination import contamination_report
 from pricetide.llm.exact_dedup import exact_duplicates
-from pricetide.llm.frames import read_table
+from pricetide.llm.frames import broadcast_if_small, read_table
+from pricetide.llm.identifiers import KINDS
+from pricetide.llm.importance import fit_importance, resample
 from pricetide.llm.jaccard_join import near_duplicate_groups
+from pricetide.llm.language_id import fit_languages
+from pricetide.llm.mixing import mix_sources
+from pricetide.llm.sanitization import sanitize
 from pricetide.llm.substring_dedup import remove_repeats
+from pricetide.llm.token_shards import read_token_shards, write_token_shards
+from pricetide.llm.tokenizing import Vocabulary
+from pricetide.sources.storage import new_folder
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +27,30 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, for every document, which items of ``benchmark`` it contains."""
+    docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return contamination_report(docs, items)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by the weights 5, 2 and 1 in turn, and count each document's words taken."""
+    return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw documents like those that ``labels`` calls good, as large a share as it calls so.
+
+    A document is good if all its non-null quality labels are 1. Without labels, all are drawn.
+    """
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    judged = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
+    share = judged.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    good = broadcast_if_small(judged.where("quality = 1").select("doc_id"))
+    model = fit_importance(docs.join(good, "doc_id", "semi"), docs)
+    return resample(docs, model, round(share * docs.count()))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75% alike."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -26,3 +61,48 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def token_output(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as range-coded token shards, and describe each as it reads back."""
+    folder = output or new_folder(spark, "token-shards")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_shards(docs, folder, Vocabulary.from_file(tokenizer))
+    return read_token_shards(spark, folder, with_ids=False)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from all but a held-out quarter.
+
+    A row without an id is neither learned from nor held out.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    found = fit_languages(docs.where(fold != 2)).predict()
+    return docs.select("doc_id", fold.eqNullSafe(2).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def _listed(spans: Column) -> Column:
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, written), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list every document's identifiers, and the terms that would reveal them."""
+    found = sanitize(read_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pricetide.llm.arrays import bounds_of, mix, ranges, raw_bytes, sums
+from pricetide.llm.arrays import bounds_of, distinct_within, mix, ranges, raw_bytes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -93,10 +91,4 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`shingles`, but distinct and ascending within each text."""
-    hashes, bounds = shingles(texts, width)
-    for start, stop in pairwise(bounds.tolist()):
-        hashes[start:stop].sort()
-    is_new = np.ones(len(hashes) + 1, bool)
-    is_new[1:-1] = hashes[1:] != hashes[:-1]
-    is_new[bounds] = True
-    return hashes[is_new[:-1]], bounds_of(sums(is_new[:-1], bounds))
+    return distinct_within(*shingles(texts, width))
