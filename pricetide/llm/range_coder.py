@@ -8,7 +8,7 @@ two. Each order is mixed with the one below it,
 so a context gains weight as it is seen more often and with fewer ``kinds`` of successors. An id
 that is new to its context is coded as an escape, which has the mixture's remaining probability,
 and then in the shorter context. Every block starts from nothing. The models take in what has been
-coded each time that has tripled, and the decoder does the same, so none is stored.
+coded each time that has grown fourfold, and the decoder does the same, so none is stored.
 
 A block is cut into lanes that have a range coder each and share the models. All lanes advance one
 id per step, which lets NumPy do the work. No result depends on the order of a floating-point sum,
@@ -31,13 +31,15 @@ MAX_LANES = 8192
 
 # Id count, lanes, CRC-32 of the ids, and the size of the tables that follow.
 _HEADER = "<QIII"
-_GROWTH = 3
+_GROWTH = 4
 # A pair becomes a context once it was seen this many times per kind of successor.
-_TRUST = 8
+_TRUST = 4
 _SPARE_BITS = 4
 _COUNT_BITS = 23
 _WORD = 1 << 32
-_ESCAPE = -1
+# Fields that are looked up together share one word, since each lookup is likely a cache miss.
+_POINT_BITS, _SHIFT_BITS, _SYMBOL_BITS = 26, 6, 21
+_POINT, _SHIFT, _SYMBOL = ((1 << bits) - 1 for bits in (_POINT_BITS, _SHIFT_BITS, _SYMBOL_BITS))
 
 
 def _mixed(context: np.ndarray, counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
@@ -65,8 +67,8 @@ class _Model:
     """The mixed predictions, as a table with a row of intervals for each context.
 
     Row 0 is the empty context. Then come a row per symbol, and one per trusted pair. A
-    row has an entry for each known successor and lastly one for the escape, and each entry names
-    the row to go on with.
+    row shares ``2 ** bits`` points among its entries: one for each known successor, and lastly the
+    escape, as the symbol after the last. Each entry names the row to go on with.
     """
 
     def __init__(self, symbols: int, triples: np.ndarray, counts: np.ndarray):
@@ -98,15 +100,16 @@ class _Model:
         is_successor[self.escapes] = False
 
         def entries(successors: list[np.ndarray], escapes: np.ndarray | int) -> np.ndarray:
-            values = np.empty(len(self.row), np.int32)
+            values = np.empty(len(self.row), np.int64)
             values[is_successor], values[self.escapes] = np.concatenate(successors), escapes
             return values
 
-        self.symbol = entries([alphabet, second, last], _ESCAPE)
+        self.bits, self.first_point = bits, bounds_of(1 << bits)
+        self.symbol = entries([alphabet, second, last], symbols)
         self.next_row = entries([1 + alphabet, after_pair, after_pair[pair]], shorter)
-        self.size = entries([sizes], (1 << bits) - sums(sizes, bounds)).view(np.uint32)
-        self.bits, self.first_point = bits.astype(np.uint64), bounds_of(1 << bits)
-        self.start = (bounds_of(self.size)[:-1] - self.first_point[self.row]).astype(np.uint32)
+        self.size = entries([sizes], (1 << bits) - sums(sizes, bounds))
+        start = bounds_of(self.size)[:-1] - self.first_point[self.row]
+        self.interval = (start << _POINT_BITS | self.size) << _SHIFT_BITS | bits[self.row]
 
     def rows_after(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The row of the longest known context that two symbols give."""
@@ -120,7 +123,7 @@ def _stages(steps: np.ndarray, symbols: int) -> Iterator[tuple[_Model, np.ndarra
     ``steps`` begins with two rows of zeros. A decoder fills in each stage before taking the next.
     """
     triples, counts = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    start, stop = 2, 3
+    start, stop = 2, 4
     while True:
         model = _Model(symbols, triples, counts)
         yield model, model.rows_after(*steps[start - 2 : start].astype(np.int64)), steps[start:stop]
@@ -149,7 +152,8 @@ class _Encoder:
     def use(self, model: _Model) -> None:
         """A hash table finds entries at once. Only where several share a slot are they searched for."""
         self.model, self.stride = model, (model.symbols + 162_012) | 1
-        self.keys = model.row * self.stride + model.symbol % (model.symbols + 1)
+        self.keys = model.row * self.stride + model.symbol
+        self.entries = np.column_stack([self.keys, model.interval, model.next_row, model.symbol])
         self.shortcuts = np.zeros(2 << len(self.keys).bit_length(), np.int32)
         slots, entries = self.keys & len(self.shortcuts) - 1, np.arange(len(self.keys))
         self.shortcuts[slots] = entries
@@ -160,25 +164,25 @@ class _Encoder:
 
     def code(self, lanes: np.ndarray | slice, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Write a symbol in each of some lanes, and return the rows that they go on with."""
-        model, wanted = self.model, rows * np.int64(self.stride) + symbols
+        wanted = rows * self.stride + symbols
         slots = wanted & len(self.shortcuts) - 1
-        entry = self.shortcuts.take(slots).astype(np.intp)
-        missed = np.flatnonzero(self.keys.take(entry) != wanted)
-        unsure = missed[self.is_shared[slots[missed]]]
-        entry[missed] = -1
-        entry[unsure] = _find(self.keys, wanted[unsure])
-        escaped = missed[entry[missed] < 0]
-        entry[escaped] = model.escapes[rows[escaped]]
-
-        unit = self.width[lanes] >> model.bits.take(rows)
-        self.low[lanes] += unit * model.start.take(entry)
-        self.width[lanes] = width = unit * model.size.take(entry)
-        narrow = self.lanes[lanes].take(np.flatnonzero(width < _WORD))
+        entries = self.entries.take(self.shortcuts.take(slots), axis=0)
+        missed = (entries[:, 0] != wanted).nonzero()[0]
+        found, unsure = np.full(len(missed), -1), self.is_shared[slots[missed]].nonzero()[0]
+        found[unsure] = _find(self.keys, wanted[missed[unsure]])
+        escaped = missed[is_new := found < 0]
+        found[is_new] = self.model.escapes[rows[escaped]]
+        entries[missed] = self.entries.take(found, axis=0)
+
+        interval, rows = entries[:, 1].astype(np.uint64), entries[:, 2].copy()
+        unit = self.width[lanes] >> (interval & _SHIFT)
+        interval >>= _SHIFT_BITS
+        self.low[lanes] += unit * (interval >> _POINT_BITS)
+        self.width[lanes] = width = unit * (interval & _POINT)
+        narrow = self.lanes[lanes][(width < _WORD).nonzero()[0]]
         self.added.append((slot := self.slot[narrow], self.low[narrow]))
         self.slot[narrow], self.low[narrow] = slot + len(self.lanes), 0
         self.width[narrow] <<= 32
-
-        rows = model.next_row.take(entry)
         if len(escaped):
             rows[escaped] = self.code(self.lanes[lanes][escaped], rows[escaped], symbols[escaped])
         return rows
@@ -205,24 +209,28 @@ class _Decoder:
         self.width = np.full(len(counts), 2**64 - 1, np.uint64)
 
     def use(self, model: _Model) -> None:
-        self.model = model
+        """Here a row goes by its ``name``: its first point among those of all rows, and its bits."""
+        self.name = model.first_point[:-1] << _SHIFT_BITS | model.bits
+        outcome = self.name[model.next_row] << _SYMBOL_BITS | model.symbol
+        self.entries = np.column_stack([model.interval, outcome])
         self.entry_at = np.repeat(np.arange(len(model.size), dtype=np.int32), model.size)
+        self.escape = model.symbols
 
     def code(self, lanes: np.ndarray | slice, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read a symbol in each of some lanes, and the rows that they go on with."""
-        model = self.model
-        unit = self.width[lanes] >> model.bits.take(rows)
-        point = (self.value[lanes] // unit).view(np.int64) + model.first_point.take(rows)
-        entry = self.entry_at.take(point).astype(np.intp)
-        self.value[lanes] -= unit * model.start.take(entry)
-        self.width[lanes] = width = unit * model.size.take(entry)
-        narrow = self.lanes[lanes].take(np.flatnonzero(width < _WORD))
+        """Read a symbol in each of some lanes, and the names of the rows that they go on with."""
+        unit = self.width[lanes] >> (rows & _SHIFT).view(np.uint64)
+        point = (self.value[lanes] // unit).view(np.int64) + (rows >> _SHIFT_BITS)
+        entries = self.entries.take(self.entry_at.take(point), axis=0)
+        interval = (entries[:, 0] >> _SHIFT_BITS).view(np.uint64)
+        self.value[lanes] -= unit * (interval >> _POINT_BITS)
+        self.width[lanes] = width = unit * (interval & _POINT)
+        narrow = self.lanes[lanes][(width < _WORD).nonzero()[0]]
         self.position[narrow] = position = self.position[narrow] + 1
         self.value[narrow] = self.value[narrow] << 32 | self.words[position]
         self.width[narrow] <<= 32
 
-        symbols, rows = model.symbol.take(entry), model.next_row.take(entry)
-        if len(escaped := np.flatnonzero(symbols == _ESCAPE)):
+        symbols, rows = entries[:, 1] & _SYMBOL, entries[:, 1] >> _SYMBOL_BITS
+        if len(escaped := (symbols == self.escape).nonzero()[0]):
             symbols[escaped], rows[escaped] = self.code(self.lanes[lanes][escaped], rows[escaped])
         return symbols, rows
 
@@ -241,7 +249,7 @@ def encode(ids: np.ndarray) -> bytes:
     if not len(ids) or ids.min() < 0 or ids.max() > MAX_ID:
         raise ValueError(f"a block holds at least one id, and only ids from 0 to {MAX_ID}")
     occurs = np.bincount(ids) > 0
-    lanes = min(max(len(ids) // LANE_IDS, 1), MAX_LANES)
+    lanes = min((len(ids) + LANE_IDS - 1) // LANE_IDS, MAX_LANES)
     symbols = np.pad((np.cumsum(occurs, dtype=np.int32) - 1).take(ids), (0, -len(ids) % lanes))
     steps = np.zeros((2 + len(symbols) // lanes, lanes), np.int32)
     steps[2:] = symbols.reshape(lanes, -1).T
@@ -267,6 +275,7 @@ def decode(code: bytes) -> np.ndarray:
     steps = np.zeros((2 + (count + lanes - 1) // lanes, lanes), np.int32)
     for model, rows, stage in _stages(steps, len(alphabet)):
         decoder.use(model)
+        rows = decoder.name[rows]
         for step in stage:
             step[:], rows = decoder.code(slice(None), rows)
     ids = alphabet[steps[2:].T.ravel()[:count]]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pricetide.llm.arrays import add_counts, bounds_of, chunks, distinct_within, lists
 from pricetide.llm.frames import KEY, broadcast_if_small, keyed, store
 from pricetide.llm.identifiers import Span, find_identifiers
-from pricetide.llm.words import ALPHANUMERIC, Words
+from pricetide.llm.words import ALPHANUMERIC, Words, range_hashes
 
 STEM_LETTERS = 3
 _COUNTING_BYTES = 4 << 20
@@ -45,7 +45,7 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     data, stem_ends = np.frombuffer(words.data, np.uint8), words.starts
     for _ in range(STEM_LETTERS):
         stem_ends = stem_ends + _CHARACTER_BYTES.take(data.take(stem_ends, mode="clip"))
-    stems = words.hashes(ends=np.minimum(stem_ends, words.ends))
+    stems = range_hashes(words.data, words.starts, np.minimum(stem_ends, words.ends))
     return words, np.column_stack([words.hashes(), stems]).view(np.int64)
 
 

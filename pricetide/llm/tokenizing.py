@@ -12,15 +12,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pricetide.llm.arrays import bounds_of, lists, pack, raw_bytes, unlist
+from pricetide.llm.arrays import bounds_of, chunks, lists, pack, ranges, raw_bytes, unlist
+from pricetide.llm.words import range_hashes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 2_000_000
 _PIECES_PER_CALL = 256
-_CALLS_AT_ONCE = 64
+_CHUNK_BYTES = 1 << 19
+_SPACE, _LETTER, _STARTS_WORD, _ENDS_WORD = 1, 2, 4, 8
 # Bytes that are white space, or begin a character that may be: U+0085, U+1680, U+2003, U+3000...
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORD_ENDINGS = b".,\n"
+_WORD_ENDINGS = b"\n!\"#$%&()*,.:;?"
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the others in turn from U+0100 on.
+_IS_VISIBLE = np.array([byte > 32 and chr(byte).isprintable() for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 @dataclass(frozen=True)
@@ -60,13 +65,52 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and all(
             added.content.isascii()
-            and not (added.lstrip or added.rstrip or added.single_word)
+            and not (added.content.isalpha() or added.lstrip or added.rstrip or added.single_word)
             and not set(added.content.encode()) & {*_WORD_ENDINGS, *b" "}
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
+class _KnownPieces:
+    """The ids of up to ``capacity`` pieces, by their 64-bit hashes, in a table with linear probing.
+
+    Pieces are numbered from 1 as they are added, and 0 marks a free slot.
+    """
+
+    def __init__(self, capacity: int):
+        self.room, self.count = capacity, 1
+        self.table = np.zeros(2 << capacity.bit_length(), np.int32)
+        self.hashes = np.zeros(capacity + 1, np.uint64)
+        self.bounds, self.ids = np.zeros(capacity + 2, np.int64), np.zeros(0, np.int32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's number and slot. An unknown one has 0, and the slot that is free for it."""
+        slots = hashes.view(np.int64) & len(self.table) - 1
+        numbers = self.table.take(slots).astype(np.intp)
+        looking = np.flatnonzero(self.hashes.take(numbers) != hashes)
+        while len(looking := looking[numbers[looking] > 0]):
+            slots[looking] = slots[looking] + 1 & len(self.table) - 1
+            numbers[looking] = self.table[slots[looking]]
+            looking = looking[self.hashes[numbers[looking]] != hashes[looking]]
+        return numbers, slots
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Remember distinct, unknown pieces, and return their numbers."""
+        waiting = numbers = self.count + np.arange(len(hashes))
+        used = self.bounds[self.count]
+        if used + len(ids) > len(self.ids):
+            self.ids = np.pad(self.ids, (0, used + len(ids)))
+        self.ids[used : used + len(ids)] = ids
+        self.hashes[numbers], self.bounds[numbers + 1] = hashes, used + bounds[1:]
+        self.count, self.room = self.count + len(hashes), self.room - len(hashes)
+        while len(waiting):
+            _, slots = self.find(self.hashes[waiting])
+            self.table[slots] = waiting
+            waiting = waiting[self.table[slots] != waiting]
+        return numbers
+
+
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
@@ -80,67 +124,78 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = vocabulary.tokenizer()
         self.by_pieces = _works_word_by_word(self.tokenizer)
+        self.bare_model = Tokenizer(self.tokenizer.model)
         tokens = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
         added = self.tokenizer.get_added_tokens_decoder().values()
         unsure = {*_MAYBE_SPACE, *(token.content.encode()[0] for token in added)}
-        self.starts_word = bytes(byte not in unsure for byte in range(256))
-        self.is_letter = bytes(bytes([byte]).isalpha() for byte in range(256))
-        self.ends_word = bytes(byte in _WORD_ENDINGS for byte in range(256))
-        self.known = pa.array([], pa.binary())
-        self.known_ids = pa.array([], pa.list_(pa.int32()))
+        self.byte_kinds = bytes(
+            _SPACE * (byte == ord(" "))
+            + _LETTER * bytes([byte]).isalpha()
+            + _STARTS_WORD * (byte not in unsure)
+            + _ENDS_WORD * (byte in _WORD_ENDINGS)
+            for byte in range(256)
+        )
+        self.known = _KnownPieces(REMEMBERED_PIECES)
 
-    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         """Cut before the space that leads a word, and between a letter and a word ending."""
-        data, bounds = raw_bytes(texts)
-        raw = data.tobytes()
-        starts_word, is_letter, ends_word = (
-            np.frombuffer(raw.translate(table), bool)
-            for table in (self.starts_word, self.is_letter, self.ends_word)
-        )
+        kinds = np.frombuffer(data.translate(self.byte_kinds), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
-        is_cut[1:-1] |= is_letter[:-1] & ends_word[1:]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return pack(data, cuts), np.searchsorted(cuts, bounds)
+        is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] & _STARTS_WORD > 0)
+        is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _ENDS_WORD > 0)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+    def _ids(self, tokenizer: Tokenizer, strings: list[str], pieces: pa.Array) -> pa.Array:
         """The ids of each piece. Every token stands for known bytes, which shows where one ends."""
-        strings = pieces.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [strings[at : at + _PIECES_PER_CALL] for at in range(0, len(strings), _PIECES_PER_CALL)]
-        encoded = self.tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        starts = range(0, len(strings), _PIECES_PER_CALL)
+        calls = [strings[start : start + _PIECES_PER_CALL] for start in starts]
+        encoded = tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), np.int32)
         return lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), raw_bytes(pieces)[1]))
 
-    def _places(self, distinct: pa.Array) -> np.ndarray:
-        """Where each piece is among the known ones, after learning those that are new."""
-        if len(self.known) > REMEMBERED_PIECES:
-            # Frequent pieces were met early, so the later half is the one to forget.
-            kept = REMEMBERED_PIECES // 2
-            self.known, self.known_ids = self.known[:kept], self.known_ids[:kept]
-        wanted_as = pc.index_in(self.known, distinct).fill_null(len(distinct)).to_numpy()
-        places = np.full(len(distinct) + 1, -1)
-        places[wanted_as] = np.arange(len(self.known))
-        missing = np.flatnonzero(places[:-1] < 0)
-        places[missing] = len(self.known) + np.arange(len(missing))
-        new, step = distinct.take(missing), _PIECES_PER_CALL * _CALLS_AT_ONCE
-        new_ids = (self._tokenize(new[at : at + step]) for at in range(0, len(new), step))
-        self.known = pa.concat_arrays([self.known, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *new_ids])
-        return places
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """A plain word needs no splitting, so it goes straight to the model, in its byte alphabet."""
+        strings = pieces.view(pa.string())
+        is_word = pc.match_substring_regex(strings, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+        words, others = strings.filter(is_word), strings.filter(~is_word)
+        data, bounds = raw_bytes(words)
+        spelled = np.insert(_BYTE_ALPHABET[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le")
+        ids = [
+            self._ids(self.tokenizer, others.to_pylist(), others),
+            self._ids(self.bare_model, spelled.split(), words),
+        ]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = raw_bytes(texts)
+        cuts = self._cuts(raw := data.tobytes(), text_bounds)
+        hashes = range_hashes(raw, cuts[:-1], cuts[1:])
+        if self.known.room < len(hashes):
+            self.known = _KnownPieces(max(REMEMBERED_PIECES, len(hashes)))
+        numbers, _ = self.known.find(hashes)
+        unknown = np.flatnonzero(numbers == 0)
+        new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new_ids = self._tokenize(pack(data, cuts).take(unknown[first]))
+        numbers[unknown] = self.known.add(new, *unlist(new_ids))[which]
+        starts = self.known.bounds.take(numbers)
+        sizes = self.known.bounds.take(numbers + 1) - starts
+        bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        return self.known.ids.take(ranges(starts, sizes)), bounds
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.fill_null("").to_pylist()
+        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return unlist(pa.array([part.ids for part in encoded], pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and their bounds. Null is empty."""
-        if self.by_pieces:
-            pieces, first_piece = self._pieces(texts)
-            pieces = pieces.dictionary_encode()
-            places = self._places(pieces.dictionary)[:-1]
-            ids, piece_bounds = unlist(self.known_ids.take(places).take(pieces.indices))
-            bounds = piece_bounds[first_piece]
-        else:
-            strings = texts.fill_null("").to_pylist()
-            encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids, bounds = unlist(pa.array([part.ids for part in encoded], pa.list_(pa.int32())))
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        """The ids of one or more texts, each followed by ``end_id``, and their bounds. Null is empty."""
+        encode = self._encode_pieces if self.by_pieces else self._encode_whole
+        parts, sizes = [], []
+        for chunk in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
+            ids, bounds = encode(chunk["text"])
+            parts.append(np.insert(ids, bounds[1:], end_id))
+            sizes.append(np.diff(bounds) + 1)
+        return np.concatenate(parts), bounds_of(np.concatenate(sizes))

@@ -21,6 +21,23 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
 
+def range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of all bytes of each ``data[start:end]``, taken eight at a time."""
+    sizes = ends - starts
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    hashes = (sizes.astype(np.uint64) + (seed << 32)) * _MULTIPLIER
+    hashes = mix(hashes + (eight_bytes[starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
+    rest = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = sizes[rest] - done
+        more = eight_bytes[starts[rest] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[rest] = mix(hashes[rest] + more)
+        rest = rest[left > 8]
+    for word in rest:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]], seed)
+    return hashes
+
+
 class Words:
     """The words of some texts. A null text has none.
 
@@ -41,22 +58,8 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
-    def hashes(self, seed: int = 0, ends: np.ndarray | None = None) -> np.ndarray:
-        """A hash of all bytes of each word, or of its bytes up to ``ends``."""
-        starts, ends = self.starts, self.ends if ends is None else ends
-        sizes = ends - starts
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
-        hashes = (sizes.astype(np.uint64) + (seed << 32)) * _MULTIPLIER
-        hashes = mix(hashes + (eight_bytes[starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
-        rest = np.flatnonzero(sizes > 8)
-        for done in range(8, _LONG_WORD, 8):
-            left = sizes[rest] - done
-            more = eight_bytes[starts[rest] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[rest] = mix(hashes[rest] + more)
-            rest = rest[left > 8]
-        for word in rest:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]], seed)
-        return hashes
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        return range_hashes(self.data, self.starts, self.ends, seed)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of ``width`` words within one text, and each text's count."""
