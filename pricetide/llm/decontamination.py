@@ -69,8 +69,8 @@ class ItemIndex:
 
         hashes, bounds = shingle_sets(self.texts, width)
         worded = np.flatnonzero(np.diff(bounds))
-        sizes, short = np.diff(bounds)[worded], hashes.astype(np.uint32)
-        minima = np.stack([np.minimum.reduceat(short * a, bounds[worded]) for a in self.multipliers])
+        starts, sizes, short = bounds[worded], np.diff(bounds)[worded], hashes.astype(np.uint32)
+        minima = np.stack([np.minimum.reduceat(short * a, starts) for a in self.multipliers])
         segments = 1 << np.frexp(sizes - 1)[1].astype(np.int64)
         self.partitions = []
         for segment in np.unique(segments):
@@ -89,7 +89,8 @@ class ItemIndex:
         counts = -(-sizes // part.segment) * (100 * sizes >= self.percent * part.smallest)
         text = np.repeat(np.arange(len(sizes)), counts)
         starts = bounds[text] + part.segment * ranges(np.zeros_like(counts), counts)
-        segments = short[np.minimum(starts + np.arange(part.segment)[:, None], bounds[text + 1] - 1)]
+        positions = starts + np.arange(part.segment)[:, None]
+        segments = short[np.minimum(positions, bounds[text + 1] - 1)]
         minima = np.stack([(segments * a).min(axis=0) for a in self.multipliers])
         function, segment = np.nonzero(part.seen.take(minima & len(part.seen) - 1))
         keys = _signature_keys(minima[function, segment], function)

@@ -62,7 +62,8 @@ def broadcast_if_small(stored: DataFrame, extra_bytes: Column | int = 0) -> Data
 def join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The ``semi`` or ``anti`` join of documents, whatever their other columns, to stored keys."""
     keys = broadcast_if_small(keys.select(*KEY))
-    return docs.join(keys, [column == keys[name] for column, name in zip(key_columns(docs), KEY)], how)
+    same_key = [column == keys[name] for column, name in zip(key_columns(docs), KEY)]
+    return docs.join(keys, same_key, how)
 
 
 def key_struct(docs: DataFrame, *more: str) -> Column:
@@ -82,7 +83,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def share_count(rows: DataFrame, total: int, per_share: int) -> int:
-    """Into how many shares to cut some work: bounded ones, and one per shuffle partition at least."""
+    """Into how many bounded shares to cut some work: at least one per shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, ceil(total / per_share))
 

@@ -49,7 +49,7 @@ def _mixed(context: np.ndarray, counts: np.ndarray, lower: np.ndarray | float) -
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending distinct 40-bit keys and their summed counts, from one sort of both together."""
+    """The ascending distinct 40-bit keys and their summed counts, from one sort of both."""
     packed = np.sort(keys << _COUNT_BITS | np.minimum(counts, (1 << _COUNT_BITS) - 1))
     firsts = run_bounds(keys := packed >> _COUNT_BITS)[:-1]
     return keys[firsts], np.add.reduceat(packed & (1 << _COUNT_BITS) - 1, firsts)
@@ -150,7 +150,7 @@ class _Encoder:
         self.lanes, self.slot, self.added = np.arange(lanes), np.arange(lanes), []
 
     def use(self, model: _Model) -> None:
-        """A hash table finds entries at once. Only where several share a slot are they searched for."""
+        """Entries are found by hash, and searched for only where several share a slot."""
         self.model, self.stride = model, (model.symbols + 162_012) | 1
         self.keys = model.row * self.stride + model.symbol
         self.entries = np.column_stack([self.keys, model.interval, model.next_row, model.symbol])
@@ -209,7 +209,7 @@ class _Decoder:
         self.width = np.full(len(counts), 2**64 - 1, np.uint64)
 
     def use(self, model: _Model) -> None:
-        """Here a row goes by its ``name``: its first point among those of all rows, and its bits."""
+        """Here a row goes by its ``name``: its first point among all rows', and its bits."""
         self.name = model.first_point[:-1] << _SHIFT_BITS | model.bits
         outcome = self.name[model.next_row] << _SYMBOL_BITS | model.symbol
         self.entries = np.column_stack([model.interval, outcome])

@@ -160,7 +160,8 @@ def rewrite(text: str, spans: list[Span]) -> str:
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= position:
             stem = text[start : start + STEM_LETTERS]
-            parts += text[position:start], f"{stem}*" if kind == "generalised" else f"[{kind.upper()}]"
+            stand_in = f"{stem}*" if kind == "generalised" else f"[{kind.upper()}]"
+            parts += text[position:start], stand_in
         position = max(position, end)
     return "".join(parts) + text[position:]
 

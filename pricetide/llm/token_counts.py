@@ -94,6 +94,8 @@ def count_tokens(
         .selectExpr("doc_no", "start", "end - start AS n_tokens", "true AS terminated")
     )
     rest = placed.selectExpr(
-        "sum(n_ends) AS doc_no", "coalesce(max(base + last_end + 1), 0) AS start", "sum(size) AS end"
+        "sum(n_ends) AS doc_no",
+        "coalesce(max(base + last_end + 1), 0) AS start",
+        "sum(size) AS end",
     ).selectExpr("doc_no", "start", "end - start AS n_tokens", "false AS terminated")
     return terminated.unionByName(rest.where("n_tokens > 0"))

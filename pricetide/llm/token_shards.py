@@ -80,8 +80,8 @@ def _write_shard(
         for chunk in chain([first], blocks):
             ids, bounds = encoder.encode(chunk["text"], end_id)
             block = pack_block(chunk["doc_id"], ids, bounds)
-            place = {"shard": shard, "file": name, "offset": file.tell()}
-            entries.append({**place, "size": len(block), "n_docs": len(chunk), "n_tokens": len(ids)})
+            place = {"shard": shard, "file": name, "offset": file.tell(), "size": len(block)}
+            entries.append({**place, "n_docs": len(chunk), "n_tokens": len(ids)})
             file.write(block)
     yield pa.RecordBatch.from_pylist(entries)
 

@@ -157,15 +157,15 @@ class TextEncoder:
         return lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), raw_bytes(pieces)[1]))
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        """A plain word needs no splitting, so it goes straight to the model, in its byte alphabet."""
+        """A plain word needs no splitting, so it goes straight to the model, spelled for it."""
         strings = pieces.view(pa.string())
         is_word = pc.match_substring_regex(strings, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
         words, others = strings.filter(is_word), strings.filter(~is_word)
         data, bounds = raw_bytes(words)
-        spelled = np.insert(_BYTE_ALPHABET[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le")
+        spelled = np.insert(_BYTE_ALPHABET[data], bounds[1:], ord(" "))
         ids = [
             self._ids(self.tokenizer, others.to_pylist(), others),
-            self._ids(self.bare_model, spelled.split(), words),
+            self._ids(self.bare_model, spelled.tobytes().decode("utf-16-le").split(), words),
         ]
         return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
 
@@ -191,7 +191,7 @@ class TextEncoder:
         return unlist(pa.array([part.ids for part in encoded], pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of one or more texts, each followed by ``end_id``, and their bounds. Null is empty."""
+        """The ids of the texts, each followed by ``end_id``, and their bounds. Null is empty."""
         encode = self._encode_pieces if self.by_pieces else self._encode_whole
         parts, sizes = [], []
         for chunk in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):

@@ -20,8 +20,9 @@ def test_every_token_and_pair_is_counted(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    weight = F.when(F.col("id") % 2 == 0, log(4)).otherwise(0).alias("log_weight")
-    rows = spark.range(100_000).select(F.col("id").alias("place"), F.lit(0).alias("version"), weight)
+    weight = F.when(F.col("id") % 2 == 0, log(4)).otherwise(0)
+    rows = spark.range(100_000).selectExpr("id", "id AS place", "0 AS version")
+    rows = rows.withColumn("log_weight", weight)
     drawn = [row.place for row in gumbel_top_k(rows, 2000).where("selected").collect()]
     assert len(drawn) == 2000
     assert sum(place % 2 == 0 for place in drawn) / 2000 == pytest.approx(0.8, abs=0.03)

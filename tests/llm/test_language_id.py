@@ -63,7 +63,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_labels_nothing_is_determined(spark, rows):
     docs = documents(spark, rows)
     model = fit_languages(docs)
-    assert [tuple(row[0]) for row in docs.select(model.predict()).collect()] == [("und", 0)] * len(rows)
+    found = [tuple(row[0]) for row in docs.select(model.predict()).collect()]
+    assert found == [("und", 0)] * len(rows)
     assert keep_languages(docs, model).count() == 0
 
 
@@ -76,7 +77,7 @@ def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark):
     assert {row.doc_id for row in keep_languages(docs, model, ["ru"]).collect()} == {103}
 
 
-def test_the_job_is_accurate_on_held_out_documents_whatever_their_labels(spark, medium_dir, tmp_path):
+def test_the_job_is_accurate_on_held_out_rows_whatever_their_labels(spark, medium_dir, tmp_path):
     found = queries.language_id(spark, medium_dir).collect()
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(medium_dir)}
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)

@@ -95,7 +95,8 @@ def test_named_weights_leave_other_sources_out(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), odd_rows()[:3], []], ids=["odd", "wordless", "empty"])
 def test_odd_rows_and_no_rows(spark, rows):
-    rows = [(doc_id, text, None, {1: "none", 3: "", 5: None}.get(doc_id, "s")) for doc_id, text in rows]
+    sources = {1: "wordless", 3: "", 5: None}
+    rows = [(doc_id, text, None, sources.get(doc_id, "s")) for doc_id, text in rows]
     docs = documents(spark, rows)
     mix = mix_sources(docs, [5, 2, 1])
     assert_meets_targets(mix.report(), rows)

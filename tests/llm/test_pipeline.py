@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows_go_all_the_way(spark, tmp_path, rows):
-    labelled = [(doc_id, text, "en") for doc_id, text in rows]
+    labelled = [(doc_id, text, f"language {doc_id}") for doc_id, text in rows]
     documents(spark, labelled).write.parquet(str(tmp_path / "documents.parquet"))
     items = spark.createDataFrame([], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))

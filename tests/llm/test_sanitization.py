@@ -53,7 +53,8 @@ def revealing_by_counting(texts: list[str], threshold: float) -> list[set[str]]:
 
     def reveals(term: str, entity: str) -> bool:
         both, share = holders[term] & holders[entity], len(holders[entity]) / len(texts)
-        return len(both) >= 3 and log(len(both) / len(holders[term]) / share) >= -threshold * log(share)
+        lift = len(both) / len(holders[term]) / share
+        return len(both) >= 3 and log(lift) >= -threshold * log(share)
 
     return [
         {t for t in words if "@" not in t and any("@" in c and reveals(t, c) for c in words)}

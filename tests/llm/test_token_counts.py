@@ -38,7 +38,8 @@ def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype,
 def test_streams_without_ids_separators_or_a_rest(spark, tmp_path, ids):
     if ids is not None:
         np.array(ids, "<u2").tofile(tmp_path / "tokens.bin")
-    assert bag(count_tokens(spark, str(tmp_path), END, block_tokens=2)) == bag(by_walking(ids or []))
+    counted = count_tokens(spark, str(tmp_path), END, block_tokens=2)
+    assert bag(counted) == bag(by_walking(ids or []))
 
 
 def test_a_file_that_ends_inside_an_id_is_an_error(spark, tmp_path):

@@ -32,7 +32,8 @@ def vocabulary(tokenizer_dir) -> Vocabulary:
 )
 def encoder(request, tokenizer_dir) -> TextEncoder:
     name, as_text = request.param
-    return TextEncoder(Vocabulary.from_file(f"{tokenizer_dir}/{name}.json", special_as_text=as_text))
+    path = f"{tokenizer_dir}/{name}.json"
+    return TextEncoder(Vocabulary.from_file(path, special_as_text=as_text))
 
 
 def plain_ids(tokenizer, text: str | None) -> list[int]:
@@ -82,7 +83,8 @@ def test_odd_rows_and_no_rows_read_back_in_order(spark, tmp_path, vocabulary, ro
     expected = ((doc_id, tuple(plain_ids(tokenizer, text))) for doc_id, text in rows)
     assert bag((row.doc_id, tuple(row.ids)) for row in found) == bag(expected)
     assert found == sorted(found, key=lambda row: (row.doc_id is None, row.doc_id or 0))
-    assert [row.start for row in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    starts = np.cumsum([0, *(row.n_tokens for row in found)])
+    assert [row.start for row in found] == starts[:-1].tolist()
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, rows), folder, vocabulary)
 
