@@ -54,7 +54,7 @@ def golomb_decode(code: bytes) -> np.ndarray:
     return np.cumsum((quotients << width) + remainders)
 
 
-def _send_fingerprints(owners: int, span: int, chunk: pa.RecordBatch) -> tuple[Note, Messages]:
+def _send_fingerprints(span: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note, Messages]:
     """Each owner is sent the chunk's distinct fingerprints within its ``span`` of values."""
     leading = unpack(chunk["digest"], np.uint64)[0][::4]
     fingerprints = (leading % (owners * span)).astype(np.int64)
@@ -99,10 +99,9 @@ def exact_duplicates(
     digests = store(rows.select(*KEY, "doc_id", F.unhex(digest).alias("digest")), "digests")
     count = digests.count()
     owners = share_count(docs, count, docs_per_owner)
-    send = partial(_send_fingerprints, owners, (count // owners + 1) << spare_bits)
-    suspected = exchange(
-        digests, send, _duplicate_bitmaps, _suspect_keys, "place long, version long", "digest"
-    )
+    send = partial(_send_fingerprints, (count // owners + 1) << spare_bits)
+    keys = "place long, version long"
+    suspected = exchange(digests, owners, send, _duplicate_bitmaps, _suspect_keys, keys, "digest")
     suspected = broadcast_if_small(store(suspected.distinct(), "suspect-keys"))
 
     unique = digests.join(suspected, KEY, "anti").selectExpr(

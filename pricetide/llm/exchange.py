@@ -12,6 +12,7 @@ from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ from pricetide.llm.arrays import chunks, pack, run_bounds
 from pricetide.llm.frames import KEY
 
 SENDER_BYTES = 8 << 20
-MAIL = "sender long, owner long, body binary"
+MAIL = "sender long, owner int, is_note boolean, body binary"
 
 Note = Mapping[str, np.ndarray]
 Messages = tuple[np.ndarray, pa.Array]
@@ -42,7 +43,8 @@ def key_note(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 def exchange(
     rows: DataFrame,
-    ask: Callable[[pa.RecordBatch], tuple[Note, Messages]],
+    owners: int,
+    ask: Callable[[pa.RecordBatch, int], tuple[Note, Messages]],
     answer: Callable[[pa.Array], pa.Array],
     conclude: Callable[[Note, pa.Array], pa.Table],
     schema: str,
@@ -50,36 +52,40 @@ def exchange(
 ) -> DataFrame:
     """Run one round of questions and replies over keyed rows.
 
-    ``ask`` turns a bounded chunk of rows into a note to itself and its messages. ``answer`` turns
-    all messages to one owner into as many replies. ``conclude`` turns a note and its replies, in
-    the order of their owners, into result rows. A chunk should ask about each hash only once, so
-    that no owner is flooded by a common one.
+    ``ask`` turns a bounded chunk of rows into a note to itself and its messages to the ``owners``,
+    who have a task each. ``answer`` turns all messages to one owner into as many replies.
+    ``conclude`` turns a note and its replies, in the order of their owners, into result rows. A
+    chunk should ask about each hash only once, so that no owner is flooded by a common one.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sender = TaskContext.get().partitionId() << 32
         for sender, chunk in enumerate(chunks(batches, SENDER_BYTES, sized_by), first_sender):
-            note, (owners, bodies) = ask(chunk)
+            note, (asked, bodies) = ask(chunk, owners)
             np.savez(packed := BytesIO(), **note)
-            # The note travels under a negative owner of its own, so it also sorts first.
             yield pa.record_batch(
                 {
-                    "sender": np.full(len(owners) + 1, sender),
-                    "owner": np.concatenate([[-1 - sender], owners]),
+                    "sender": np.full(len(asked) + 1, sender),
+                    # The note is handed on unread by an owner that the sender's number picks.
+                    "owner": np.append(hash((sender,)) % owners, asked).astype(np.int32),
+                    "is_note": np.arange(len(asked) + 1) == 0,
                     "body": pa.concat_arrays([pa.array([packed.getvalue()]), bodies]),
                 }
             )
 
     def reply(mail: pa.Table) -> pa.Table:
-        if mail["owner"][0].as_py() < 0:
-            return mail
-        return mail.set_column(2, "body", answer(mail["body"].combine_chunks()))
+        notes, questions = mail.filter(pc.field("is_note")), mail.filter(~pc.field("is_note"))
+        if not len(questions):
+            return notes
+        answers = answer(questions["body"].combine_chunks())
+        return pa.concat_tables([notes, questions.set_column(3, "body", answers)])
 
     def receive(mail: pa.Table) -> pa.Table:
-        bodies = mail.sort_by("owner")["body"].combine_chunks()
+        in_order = mail.sort_by([("is_note", "descending"), ("owner", "ascending")])
+        bodies = in_order["body"].combine_chunks()
         return conclude(dict(np.load(BytesIO(bodies[0].as_py()))), bodies[1:])
 
     # Sorting makes a task that is run again cut the same chunks.
     mail = rows.sortWithinPartitions(*KEY).mapInArrow(send, MAIL)
-    replies = mail.groupBy("owner").applyInArrow(reply, MAIL)
+    replies = mail.repartitionById(owners, "owner").groupBy("owner").applyInArrow(reply, MAIL)
     return replies.groupBy("sender").applyInArrow(receive, schema)

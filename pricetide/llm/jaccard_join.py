@@ -65,7 +65,7 @@ _COUNT = np.dtype([("key", "<u4"), ("at", "<u4"), ("count", "u1")])
 _COMMONNESS = np.dtype([("at", "<u4"), ("level", "u1")])
 
 
-def _send_shingles(width: int, owners: int, chunk: pa.RecordBatch) -> tuple[Note, Messages]:
+def _send_shingles(width: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note, Messages]:
     hashes, bounds = shingle_sets(chunk["text"], width)
     note = {
         **key_note(chunk),
@@ -300,9 +300,9 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
-    rows = keyed(docs)
-    send = partial(_send_shingles, width, share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER))
-    profiles = exchange(rows, send, _rate_shingles, partial(_profiles, percent), _PROFILES)
+    rows, owners = keyed(docs), share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER)
+    send = partial(_send_shingles, width)
+    profiles = exchange(rows, owners, send, _rate_shingles, partial(_profiles, percent), _PROFILES)
     profiles = store(profiles, "shingle-profiles")
 
     first = F.min(F.struct(*KEY, "doc_id", "n_shingles", "n_shared", "commonness")).alias("first")

@@ -68,7 +68,7 @@ def _reply_with(at: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Ar
     return pack(at[chosen], bounds_of(sums(chosen, bounds)))
 
 
-def _send_probes(block: int, owners: int, chunk: pa.RecordBatch) -> tuple[Note, Messages]:
+def _send_probes(block: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note, Messages]:
     """Words that repeat inside the chunk are hits without asking, and are sent only once."""
     words = Words(chunk["text"])
     at, counts = words.windows(block)
@@ -96,7 +96,7 @@ def _probe_anchors(messages: pa.Array) -> pa.Array:
     return _reply_with(probes["at"] >> 1, is_hit, bounds)
 
 
-def _send_extensions(window: int, owners: int, chunk: pa.RecordBatch) -> tuple[Note, Messages]:
+def _send_extensions(window: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note, Messages]:
     """Rows come in document order, so a window seen before in the chunk is a repeat already.
 
     One hash picks the owner and a second is compared there. The chance of mistaking a window
@@ -158,17 +158,18 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     rows, block = keyed(docs).drop("doc_id"), (window + 1) // 2
 
     owners = share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER)
-    window_starts = partial(_found_spans, before=block - 1, after=1, margin=window - 1)
-    hits = exchange(rows, partial(_send_probes, block, owners), _probe_anchors, window_starts, SPANS)
+    around = partial(_found_spans, before=block - 1, after=1, margin=window - 1)
+    hits = exchange(rows, owners, partial(_send_probes, block), _probe_anchors, around, SPANS)
     # Copies of one row may differ in their false hits, but each has all the true ones.
     hits = store(hits.dropDuplicates(KEY), "anchor-hits")
 
     extensions = "aggregate(zip_with(ends, starts, (a, b) -> a - b), 0L, (a, b) -> a + b)"
-    owners = share_count(docs, hits.agg(F.sum(F.expr(extensions))).first()[0] or 0, WINDOWS_PER_OWNER)
+    windows = hits.agg(F.sum(F.expr(extensions))).first()[0] or 0
     hit_rows = rows.join(broadcast_if_small(hits.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
     repeats = exchange(
         hit_rows.join(hits, KEY),
-        partial(_send_extensions, window, owners),
+        share_count(docs, windows, WINDOWS_PER_OWNER),
+        partial(_send_extensions, window),
         _later_occurrences,
         partial(_found_spans, before=0, after=window, margin=0),
         SPANS,
