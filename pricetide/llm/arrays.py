@@ -25,12 +25,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def range_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` equal ranges each 64-bit hash falls in, by its upper 32 bits alone."""
+    return ((hashes >> 32) * count >> 32).view(np.int64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several sequences begins when they lie end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def owners_of(bounds: np.ndarray) -> np.ndarray:
+def sequence_numbers(bounds: np.ndarray) -> np.ndarray:
     """For each element of sequences that lie end to end, the number of its sequence."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
@@ -54,8 +59,17 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 32-bit keys, and the bounds of the equal ones in it.
+
+    Sorting each key together with its position is several times faster than an indirect sort.
+    """
+    ranked = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    return ranked.astype(np.uint32), run_bounds(ranked >> 32)
+
+
 def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending distinct values of each sequence, and their bounds. Sorts ``values`` in place."""
+    """Each sequence's ascending distinct values, and their bounds. Sorts ``values`` in place."""
     for start, stop in pairwise(bounds.tolist()):
         values[start:stop].sort()
     is_new = np.ones(len(values) + 1, bool)

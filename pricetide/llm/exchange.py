@@ -26,11 +26,6 @@ Note = Mapping[str, np.ndarray]
 Messages = tuple[np.ndarray, pa.Array]
 
 
-def owner_of(hashes: np.ndarray, owners: int) -> np.ndarray:
-    """Whose range each 64-bit hash falls in. This uses up only its upper 32 bits."""
-    return ((hashes >> 32) * owners >> 32).astype(np.int64)
-
-
 def address(records: np.ndarray, owner: np.ndarray) -> Messages:
     """Pack records that are sorted by ``owner`` into one message for each."""
     bounds = run_bounds(owner)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import chunks, mix, over_texts, sums
+from pricetide.llm.arrays import chunks, mix, over_texts, range_of, sums
 from pricetide.llm.frames import KEY, in_stretches, keyed, store, with_totals_before
 from pricetide.llm.words import WORDS_AND_MARKS, Words
 
@@ -37,8 +37,7 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np
     before = np.roll(single, 1)
     before[words.bounds[:-1][words.counts > 0]] = 0
     paired = mix(before * 3 + single)
-    single, paired = (((hashes >> 32) * buckets >> 32).view(np.int64) for hashes in (single, paired))
-    return single, paired, words.bounds
+    return range_of(single, buckets), range_of(paired, buckets), words.bounds
 
 
 def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:

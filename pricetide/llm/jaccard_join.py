@@ -23,21 +23,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import (
     bounds_of,
     chunks,
+    equal_keys,
     lists,
     mix,
-    owners_of,
     pack,
+    range_of,
     run_bounds,
+    sequence_numbers,
     sums,
     unpack,
 )
-from pricetide.llm.exchange import Messages, Note, address, exchange, key_note, owner_of
+from pricetide.llm.exchange import Messages, Note, address, exchange, key_note
 from pricetide.llm.frames import (
     KEY,
     broadcast_if_small,
@@ -62,6 +64,7 @@ _PROFILES = (
     " set_high long, set_low long, commonness binary"
 )
 _COUNT = np.dtype([("key", "<u4"), ("at", "<u4"), ("count", "u1")])
+_LINK = np.dtype([("a", "<i8"), ("b", "<i8"), ("similarity", "<f8")])
 _COMMONNESS = np.dtype([("at", "<u4"), ("level", "u1")])
 
 
@@ -81,14 +84,13 @@ def _send_shingles(width: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note
     counts = np.empty(len(firsts), _COUNT)
     counts["key"], counts["at"], counts["count"] = hashes[firsts], at[firsts], sizes.clip(max=255)
     note |= {"unsent": np.delete(at, firsts), "sent_as": np.repeat(at[firsts], sizes - 1)}
-    return note, address(counts, owner_of(hashes[firsts], owners))
+    return note, address(counts, range_of(hashes[firsts], owners))
 
 
 def _rate_shingles(messages: pa.Array) -> pa.Array:
     """Tell how common each shared shingle is, on a logarithmic scale where unique ones are 0."""
     counts, bounds = unpack(messages, _COUNT)
-    ranked = np.sort(counts["key"].astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
-    order, runs = ranked.astype(np.uint32), run_bounds(ranked >> 32)
+    order, runs = equal_keys(counts["key"])
     totals = sums(counts["count"][order], runs).astype(np.float32)
     levels = np.empty(len(counts), np.uint8)
     levels[order] = np.repeat((8 * np.log2(totals)).clip(max=255).astype(np.uint8), np.diff(runs))
@@ -144,12 +146,14 @@ def folded_sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The parity sketch of each set, folded to four bits per shingle of the largest."""
     words = int(np.diff(bounds).max()) // 16 + 1
     sketches = np.zeros((len(bounds) - 1) * words, np.uint64)
-    word = owners_of(bounds) * words + ((hashes >> 6) % words).astype(np.int64)
+    word = sequence_numbers(bounds) * words + ((hashes >> 6) % words).astype(np.int64)
     np.bitwise_xor.at(sketches, word, np.uint64(1) << (hashes & 63))
     return sketches.reshape(-1, words)
 
 
-def _sketch(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    width: int, percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         hashes, bounds = shingle_sets(chunk["text"], width)
         levels = unpack(chunk["commonness"], np.uint8)[0]
@@ -164,9 +168,11 @@ def _sketch(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _is_link(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+def _similarity(first: np.ndarray, second: np.ndarray, percent: int) -> float | None:
+    """The Jaccard similarity of two sets, if it reaches ``percent``."""
     common = len(np.intersect1d(first, second, assume_unique=True))
-    return 100 * common >= percent * (len(first) + len(second) - common)
+    union = len(first) + len(second) - common
+    return common / union if 100 * common >= percent * union else None
 
 
 def _as_sets(shingles: pa.Array) -> list[np.ndarray]:
@@ -188,22 +194,28 @@ def _circles(sets: DataFrame) -> DataFrame:
 
 
 def _compare_with_pivots(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def is_link(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Add each member's ``similarity`` to its pivot, or null if they do not link."""
+
+    @F.arrow_udf("double")
+    def compare(first: pa.Array, second: pa.Array) -> pa.Array:
         pairs = zip(_as_sets(first), _as_sets(second))
-        return pa.array([_is_link(a, b, percent) for a, b in pairs], pa.bool_())
+        return pa.array([_similarity(a, b, percent) for a, b in pairs], pa.float64())
 
     pivots = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
     pairs = circles.join(sets, "node").join(pivots, "pivot")
-    linked = is_link("shingles", "pivot_shingles").alias("linked")
-    return store(pairs.select("pivot", "node", "n_shingles", "n_shared", linked), "circles")
+    similarity = compare("shingles", "pivot_shingles").alias("similarity")
+    return store(pairs.select("pivot", "node", "n_shingles", "n_shared", similarity), "circles")
+
 
+def _link_tile(percent: int, every_link: bool, tile: pa.Table) -> pa.Table:
+    """A tile's links between different groups.
 
-def _link_tile(percent: int, tile: pa.Table) -> pa.Table:
-    """Links that connect whatever a tile's pairs connect: fewer than it has members."""
-    hashes, bounds = unpack(tile["shingles"].combine_chunks(), np.uint64)
-    sketches, sizes = folded_sketches(hashes, bounds), np.diff(bounds)
-    nodes, group = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
+    Unless ``every_link`` is wanted, each one merges two groups, so there are fewer than members.
+    """
+    shingles = tile["shingles"].combine_chunks()
+    hashes, bounds = unpack(shingles, np.uint64)
+    sets, sketches, sizes = _as_sets(shingles), folded_sketches(hashes, bounds), np.diff(bounds)
+    nodes, group = tile["node"].to_pylist(), tile["group"].to_numpy().copy()
     block, links = tile["block"].to_numpy(), []
     is_open = block == tile["right"].to_numpy()
     for one in np.flatnonzero(block == tile["left"].to_numpy()):
@@ -211,13 +223,14 @@ def _link_tile(percent: int, tile: pa.Table) -> pa.Table:
         others = np.flatnonzero(is_open & (group != group[one]))
         distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         allowed = (100 - percent) * (sizes[others] + sizes[one]) // (100 + percent)
-        own = hashes[bounds[one] : bounds[one + 1]]
         for other in others[distance <= allowed]:
             is_apart = group[other] != group[one]
-            if is_apart and _is_link(own, hashes[bounds[other] : bounds[other + 1]], percent):
-                group[group == group[other]] = group[one]
-                links.append((nodes[one], nodes[other]))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+            if is_apart and (similarity := _similarity(sets[one], sets[other], percent)):
+                links.append((nodes[one], nodes[other], similarity))
+                if not every_link:
+                    group[group == group[other]] = group[one]
+    found = np.array(links, _LINK)
+    return pa.table({name: found[name] for name in _LINK.names})
 
 
 def _open_members(circles: DataFrame, percent: int) -> DataFrame:
@@ -226,7 +239,7 @@ def _open_members(circles: DataFrame, percent: int) -> DataFrame:
     Members of one ``group`` are known to be connected, through the best-linked pivot that each
     reaches. ``inner`` marks a circle's largest group.
     """
-    stars = circles.where("linked")
+    stars = circles.dropna(subset="similarity")
     degrees = store(stars.groupBy("pivot").count(), "pivot-degrees")
     reached = stars.join(degrees, "pivot").select("node", "count", "pivot")
     groups = (
@@ -254,15 +267,12 @@ def _open_members(circles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _remaining_links(
-    circles: DataFrame, sets: DataFrame, percent: int, block_shingles: int
-) -> DataFrame:
-    """The links within circles that the pivots did not make unnecessary.
+def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedData:
+    """The members of circles with their shingles, in bounded groups that hold each open pair.
 
     A circle is cut into outer blocks, followed by inner ones. A tile pairs an outer block with
     itself or a later block, so that the largest group is never compared with itself.
     """
-    members = store(_open_members(circles, percent), "open-members")
     weight = (F.col("n_shingles") + _DOC_WEIGHT) / block_shingles
     layout = members.groupBy("pivot").agg(
         F.ceil(F.sum(F.when(~F.col("inner"), weight).otherwise(0))).alias("outers"),
@@ -286,18 +296,27 @@ def _remaining_links(
             "shingles",
         )
     )
+    return tiles.groupBy("pivot", "left", "right")
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(percent, tile)
 
-    return tiles.groupBy("pivot", "left", "right").applyInArrow(link, "a long, b long")
+def _links(sets: DataFrame, percent: int, block_shingles: int, *, every_link: bool) -> DataFrame:
+    """``(a, b, similarity)`` of all linked sets, or of just enough of them to connect the same."""
 
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(percent, every_link, tile)
 
-def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
-    """Each row's profile, and in ``first`` the key and id of its group's first row.
+    circles = _compare_with_pivots(_circles(sets), sets, percent)
+    if every_link:
+        members = circles.withColumns({"group": F.col("node"), "inner": F.lit(False)})
+    else:
+        members = store(_open_members(circles, percent), "open-members")
+    tiles = _tiles(members, sets, block_shingles)
+    stars = circles.dropna(subset="similarity").selectExpr("pivot AS a", "node AS b", "similarity")
+    return stars.union(tiles.applyInArrow(link, stars.schema))
 
-    ``first`` is null where a row shares too few shingles to have a link.
-    """
+
+def _sketched(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's profile; a ``node`` for each distinct set that may link; and their sketches."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     rows, owners = keyed(docs), share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER)
@@ -315,11 +334,16 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int
         "node long, n_shingles long, n_shared long, typicality double, parts array<long>,"
         " shingles binary",
     )
-    sets = store(sets, "sketches")
+    return profiles, classes, store(sets, "sketches")
 
-    circles = _compare_with_pivots(_circles(sets), sets, percent)
-    links = circles.where("linked").selectExpr("pivot AS a", "node AS b")
-    links = links.unionByName(_remaining_links(circles, sets, percent, block_shingles))
+
+def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
+    """Each row's profile, and in ``first`` the key and id of its group's first row.
+
+    ``first`` is null where a row shares too few shingles to have a link.
+    """
+    profiles, classes, sets = _sketched(docs, width, percent)
+    links = _links(sets, percent, block_shingles, every_link=False)
     members = classes.join(connected_groups(links), "node", "left").select(
         *SET_ID, F.coalesce("leader", "node").alias("leader"), F.struct(*KEY, "doc_id").alias("row")
     )
@@ -345,6 +369,31 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, *, width: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: ``(class_a, class_b, similarity)`` of every link, and ``(doc_id, class_id)``.
+
+    Rows with equal shingle sets form a class, named by their smallest id, so copies are not
+    expanded into pairs. Each link between two classes comes once, with the smaller name first and
+    null last. Rows are treated as in :func:`near_duplicate_groups`, which is far cheaper where
+    many different texts all link with one another.
+    """
+    profiles, classes, sets = _sketched(docs, width, percent)
+    links = _links(sets, percent, block_shingles, every_link=True)
+    links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
+    for end in "ab":
+        names = classes.select("node", F.struct("place", "doc_id")).toDF(end, f"name_{end}")
+        links = links.join(names, end)
+    pairs = links.selectExpr(
+        "least(name_a, name_b).doc_id AS class_a",
+        "greatest(name_a, name_b).doc_id AS class_b",
+        "similarity",
+    )
+    members = profiles.join(classes.selectExpr(*SET_ID, "doc_id AS class_id"), SET_ID, "left")
+    return pairs, members.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id")
+
+
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns.
 

@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 from pricetide.llm.arrays import (
     bounds_of,
     chunks,
+    equal_keys,
     lists,
-    owners_of,
     pack,
+    range_of,
     ranges,
     run_bounds,
+    sequence_numbers,
     sums,
     unlist,
     unpack,
 )
-from pricetide.llm.exchange import Messages, Note, address, exchange, key_note, owner_of
+from pricetide.llm.exchange import Messages, Note, address, exchange, key_note
 from pricetide.llm.frames import KEY, broadcast_if_small, keyed, share_count, store, text_bytes
 from pricetide.llm.words import Words, rolling_hashes
 
@@ -82,14 +84,13 @@ def _send_probes(block: int, chunk: pa.RecordBatch, owners: int) -> tuple[Note,
     probes["key"] = hashes[firsts]
     probes["at"] = at[firsts] << 1 | (sums(is_anchor[order], runs) > 0)
     note = {**key_note(chunk), "bounds": words.bounds, "found": at[np.repeat(sizes > 1, sizes)]}
-    return note, address(probes, owner_of(hashes[firsts], owners))
+    return note, address(probes, range_of(hashes[firsts], owners))
 
 
 def _probe_anchors(messages: pa.Array) -> pa.Array:
     """Name the probes that meet an anchor, and the anchors that are met."""
     probes, bounds = unpack(messages, _PROBE)
-    ranked = np.sort(probes["key"].astype(np.uint64) << 32 | np.arange(len(probes), dtype=np.uint64))
-    order, runs = ranked.astype(np.uint32), run_bounds(ranked >> 32)
+    order, runs = equal_keys(probes["key"])
     sizes, anchors = np.diff(runs), sums((probes["at"] & 1).astype(bool)[order], runs)
     is_hit = np.zeros(len(probes), bool)
     is_hit[order[np.repeat((sizes > 1) & (anchors > 0), sizes)]] = True
@@ -104,9 +105,9 @@ def _send_extensions(window: int, chunk: pa.RecordBatch, owners: int) -> tuple[N
     """
     words = Words(chunk["text"])
     (starts, bounds), (ends, _) = unlist(chunk["starts"]), unlist(chunk["ends"])
-    at = ranges(starts + words.bounds[owners_of(bounds)], ends - starts)
+    at = ranges(starts + words.bounds[sequence_numbers(bounds)], ends - starts)
     hashes, firsts = np.unique(rolling_hashes(words.hashes(), window)[at], return_index=True)
-    owner = owner_of(rolling_hashes(words.hashes(seed=1), window)[at[firsts]], owners)
+    owner = range_of(rolling_hashes(words.hashes(seed=1), window)[at[firsts]], owners)
     note = {**key_note(chunk), "bounds": words.bounds}
     doc = np.searchsorted(words.bounds, at[firsts], "right") - 1
     windows = np.empty(len(firsts), _WINDOW)
@@ -134,7 +135,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         (starts, bounds), (ends, _) = unlist(chunk["starts"]), unlist(chunk["ends"])
-        removed = ranges(starts + words.bounds[owners_of(bounds)], ends - starts)
+        removed = ranges(starts + words.bounds[sequence_numbers(bounds)], ends - starts)
         n_removed = sums(ends - starts, bounds)
         edges = np.concatenate([[0], np.column_stack([words.starts, words.ends]).ravel()])
         gaps_and_words = pack(np.frombuffer(words.data, np.uint8), edges).view(pa.string())

@@ -21,6 +21,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def shingles(text: str | None) -> frozenset[tuple[bytes, ...]]:
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+
+
 def prose(rng: Random, count: int, vocabulary: int = 100_000) -> str:
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(count))
 

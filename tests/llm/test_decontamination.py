@@ -8,16 +8,12 @@ import pytest
 
 from pricetide.llm import queries
 from pricetide.llm.decontamination import contamination_report, drop_contaminated
-from tests.llm.corpora import bag, documents, odd_rows, prose, stored_rows
+from tests.llm.corpora import bag, documents, odd_rows, prose, shingles, stored_rows
 
 ITEMS = "item_id long, text string"
 
 
 def by_all_pairs(rows, items):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-
     wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
     for doc_id, text in rows:
         held = shingles(text)

@@ -15,19 +15,16 @@ from pricetide.llm.jaccard_join import (
     drop_near_duplicates,
     folded_sketches,
     near_duplicate_groups,
+    similar_pairs,
     sketch_parts,
 )
-from tests.llm.corpora import bag, documents, edited, odd_rows, prose, sql_rows
+from tests.llm.corpora import bag, documents, edited, odd_rows, prose, shingles, sql_rows
 
 # Small values crowd into one part of a sketch, which real hashes hardly ever do.
 HASHES = st.lists(st.integers(0, 2**64 - 1), min_size=8, max_size=90, unique=True)
 
 
 def by_all_pairs(rows, percent=75):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-
     sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -80,6 +77,21 @@ def test_odd_rows_and_no_rows(spark, rows):
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag(by_all_pairs(rows))
 
 
+@pytest.mark.parametrize("rows", [families() + odd_rows(), []], ids=["odd", "empty"])
+def test_the_join_lists_every_link_between_classes_once(spark, rows):
+    names = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        names.setdefault(shingles(text), doc_id)
+    links = [
+        (names[a], names[b], len(a & b) / len(a | b))
+        for a, b in combinations(names, 2)
+        if a & b and 4 * len(a & b) >= 3 * len(a | b)
+    ]
+    pairs, members = similar_pairs(documents(spark, rows), block_shingles=10_000)
+    assert bag(pairs) == bag(links)
+    assert bag(members) == bag((n, names[shingles(t)] if shingles(t) else n) for n, t in rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
