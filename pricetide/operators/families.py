@@ -59,14 +59,14 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     Each pass ranks the nodes at random, lets every task merge what its own share of the links
     connects, and replaces each node by the lowest-ranked node any task connected it to. A
     constant share of the nodes disappears per pass, so even one long chain takes a logarithmic
-    number of passes. Links are spread by their own hash, so a node with many causes no skew.
+    number of passes. Links are dealt out in equal shares, so a node with many causes no skew.
     """
     links, remaining = _stored_links(links)
     passes = []
     while remaining:
         salt = F.lit(len(passes))
         leaders = (
-            links.repartition(ceil(remaining / links_per_task), "a", "b")
+            links.repartition(ceil(remaining / links_per_task))
             .withColumns({"rank_a": F.xxhash64(salt, "a"), "rank_b": F.xxhash64(salt, "b")})
             .mapInPandas(_local_leaders, "node bigint, leader bigint, rank bigint")
             .groupBy("node")
@@ -106,6 +106,11 @@ def _replacement_groups(
     return connected_groups(links, links_per_task).toDF("product_id", "leader")
 
 
+def family_leaders(products: DataFrame) -> DataFrame:
+    """``(product_id, leader)`` of the products that have relatives. A family shares one leader."""
+    return _replacement_groups(products, _listed_ids(products))
+
+
 def replacement_chains(products: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every product with its ``family_id``, the family's lowest id, and ``family_size``."""
     listed = _listed_ids(products)
@@ -151,7 +156,7 @@ def replacement_linked_index(
     prices: DataFrame, products: DataFrame, leaves: DataFrame, period: Period
 ) -> DataFrame:
     """``(date, cpi)``: a fixed-base index that treats each family as one product."""
-    groups = _replacement_groups(products, _listed_ids(products))
+    groups = family_leaders(products)
 
     def as_families(rows: DataFrame) -> DataFrame:
         family = F.coalesce("leader", "product_id")
