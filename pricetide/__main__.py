@@ -26,6 +26,7 @@ from pricetide.plans import (
     saved_series,
     streams,
     taxonomy,
+    weights,
 )
 from pricetide.plans.outputs import output_folder, save_table
 from pricetide.session import build_session
@@ -34,6 +35,7 @@ JOB_MODULES = (
     delivery,
     loading,
     taxonomy,
+    weights,
     indices,
     revisions,
     saved_series,
@@ -57,13 +59,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation == "DataFrame"
     }
 
 
+def _year(text: str) -> Period:
+    return Period(date(int(text), 1, 1), date(int(text), 12, 31))
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     takes = inspect.signature(job).parameters
-    parser.add_argument("data_dir", help="folder that holds the Parquet input tables")
+    if "data_dir" in takes:
+        parser.add_argument("data_dir", help="folder that holds the Parquet input tables")
+    if "database" in takes:
+        for table in ("prices", "products", "categories"):
+            parser.add_argument(f"--{table}", metavar="TABLE", help=f"the SQL table of {table}")
+        parser.add_argument("--database", type=Database, metavar="JDBC_URL")
     parser.add_argument("--output", help="folder to save results in")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     if "period" in takes:
@@ -73,6 +84,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         parser.add_argument("--algorithm", nargs="+", choices=indices.ALGORITHMS)
     if "base_date" in takes:
         parser.add_argument("--base-date", type=date.fromisoformat)
+    if "base" in takes:
+        parser.add_argument("--base-year", dest="base", type=_year, metavar="YEAR")
+    if "buckets" in takes:
+        parser.add_argument("--buckets", type=int, help="how many features names are hashed into")
+    if "min_probability" in takes:
+        parser.add_argument("--min-probability", type=float, help="leave out less likely errors")
     if "delivery" in takes:
         parser.add_argument("--delivery", help="folder of delivered GBK files")
     if "inbox" in takes:

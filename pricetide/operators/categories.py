@@ -43,6 +43,12 @@ def attach_leaves(rows: DataFrame, products: DataFrame, leaves: DataFrame) -> Da
     return rows.join(basket(products, leaves).drop("listings"), "product_id")
 
 
+def lowest_leaves(products: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``(product_id, category_id)``: for jobs that count a product once, its lowest leaf."""
+    listed = products.join(leaves, "category_id", "left_semi")
+    return listed.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
+
+
 def attach_weights(leaf_rows: DataFrame, leaves: DataFrame) -> DataFrame:
     """Add each leaf's ``weight``, with a missing one as 0."""
     return leaf_rows.join(leaves.fillna(0, ["weight"]), "category_id")

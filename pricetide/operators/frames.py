@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -33,11 +34,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def across_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all cores, for steps whose work is out of proportion to their bytes.
 
-    Spark sizes tasks by bytes alone, and would leave such a step to one or a few.
+    Spark sizes tasks by bytes alone, and would leave such a step to one or a few. This is for rows
+    that the tree and the calendar bound; those that grow with the data need :func:`task_count`.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks keep every core busy and give none more than ``per_task`` of the work."""
+    return max(spark.sparkContext.defaultParallelism, ceil(work / per_task))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row per key. Each task drops its other rows before the shuffle, so none is hot."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
@@ -54,18 +61,13 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def split_lines(texts: DataFrame, column: str, separator: str = "\n") -> DataFrame:
-    """Replace a text column by one row per ``line``, with ``line_no`` counted from 1."""
-    lines = texts.select("*", F.posexplode(F.split(column, separator)).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1).drop(column)
-
-
 def split_lines_in_blocks(
     texts: DataFrame, key: str, column: str, block_size: int, separator: str = "\n"
 ) -> DataFrame:
-    """:func:`split_lines` for texts so long that tasks should share them.
+    """Replace a text column by one row per ``line``, with ``line_no`` counted from 1.
 
-    The texts are shuffled as a few large rows, one per ``block`` of lines, and only then exploded.
+    So that tasks can share a long text, it is shuffled as a few large rows, one per ``block`` of
+    lines, and only then exploded. Only a ``continued`` block can have another after it.
     """
     others = texts.drop(column).columns
     starts = f"sequence(1, size(lines), {block_size})"
@@ -74,28 +76,21 @@ def split_lines_in_blocks(
         with_costly_columns(texts.dropna(subset=column), lines=F.split(column, separator))
         .selectExpr(*others, f"{blocks} AS (block, lines)")
         .repartition(key, "block")
-        .selectExpr(*others, "block", "posexplode_outer(lines) AS (place, line)")
-        .selectExpr(*others, "block", f"block * {block_size} + place + 1 AS line_no", "line")
+        .transform(with_costly_columns, continued=F.size("lines") == block_size)
+        .selectExpr(*others, "block", "continued", "posexplode_outer(lines) AS (place, line)")
+        .withColumn("line_no", F.expr(f"block * {block_size} + place + 1"))
+        .drop("place")
     )
 
 
-def with_last_before(
-    rows: DataFrame,
-    group: str,
-    position: str,
-    *,
-    long_groups: DataFrame | None = None,
-    **values: Column,
-) -> DataFrame:
+def with_last_before(rows: DataFrame, group: str, position: str, **values: Column) -> DataFrame:
     """Add, for each of ``values``, its last non-null value on an earlier row of the group.
 
     This is a running window for groups of any size. The rows come cut into bounded stretches,
     numbered in a column ``block``. Each block is scanned on its own, and only one summary row
-    per block is carried forward. Only groups of several blocks need summaries, so a caller
-    that can tell them cheaply passes their rows as ``long_groups``.
+    per ``continued`` block is carried forward.
     """
-    summarized = rows if long_groups is None else long_groups
-    block_ends = summarized.groupBy(group, "block").agg(
+    block_ends = rows.where("continued").groupBy(group, "block").agg(
         *(
             F.max_by(value, F.when(value.isNotNull(), F.col(position))).alias(name)
             for name, value in values.items()
@@ -112,4 +107,5 @@ def with_last_before(
         name: F.coalesce(F.last(value, True).over(earlier_rows), name)
         for name, value in values.items()
     }
-    return rows.join(carried, [group, "block"], "left").withColumns(filled).drop("block")
+    joined = rows.join(carried, [group, "block"], "left")
+    return joined.withColumns(filled).drop("block", "continued")

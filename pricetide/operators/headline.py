@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import PUBLISHED_DIGITS, round_index, total_of, weighted_mean
 from pricetide.operators.elementary import in_basket, leaf_indices, leaf_indices_and_levels
-from pricetide.operators.panel import attach_base_price, both_daily_prices
+from pricetide.operators.panel import attach_base_price, known_prices
 from pricetide.operators.series import align_to_calendar, by_date, cumulative_product
 from pricetide.period import Period
 
@@ -113,15 +113,15 @@ def headline_series(
 
 
 def all_series(
-    prices: DataFrame, products: DataFrame, leaves: DataFrame, period: Period, base_date: date
+    days: DataFrame, products: DataFrame, leaves: DataFrame, period: Period, base_date: date
 ) -> DataFrame:
-    """:func:`headline_series` and ``category_chained_cpi``, in one pass over raw prices.
+    """:func:`headline_series` and ``category_chained_cpi``, in one pass over product-days.
 
     The fixed-base index compares with each product's own or carried price on ``base_date``.
     """
     if period.including(base_date) != period:
         raise ValueError(f"the base date {base_date} lies outside the period")
-    based = attach_base_price(both_daily_prices(prices.where(period.contains())), base_date)
+    based = attach_base_price(known_prices(days.where(period.contains())), base_date)
     indices = leaf_indices_and_levels(based, products, leaves, period)
     category_chained = _mean_level().alias("category_chained_cpi")
     return combine_leaves(indices, period, category_chained).drop("priced")

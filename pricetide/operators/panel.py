@@ -27,10 +27,14 @@ def product_history(time: str = "date") -> WindowSpec:
     return Window.partitionBy("product_id").orderBy(time)
 
 
+def _is_known(prices: DataFrame) -> str:
+    floating = dict(prices.dtypes)["price"] in ("float", "double")
+    return "price IS NOT NULL" + (" AND NOT isnan(price)" if floating else "")
+
+
 def known_prices(prices: DataFrame) -> DataFrame:
     """The rows whose price is neither null nor NaN."""
-    floating = dict(prices.dtypes)["price"] in ("float", "double")
-    return prices.where("price IS NOT NULL" + (" AND NOT isnan(price)" if floating else ""))
+    return prices.where(_is_known(prices))
 
 
 def positive_prices(prices: DataFrame) -> DataFrame:
@@ -65,15 +69,18 @@ def positive_daily_prices(prices: DataFrame, order: Sequence[str] = LOAD_ORDER)
     return daily_prices(positive_prices(prices), order)
 
 
-def both_daily_prices(prices: DataFrame) -> DataFrame:
-    """:func:`daily_prices` with the day's first ``positive_price`` too, from one aggregation."""
-    return (
-        known_prices(prices)
-        .groupBy("product_id", "date")
-        .agg(
-            F.expr("min_by(price, row_id) AS price"),
-            F.expr("min_by(price, IF(price > 0, row_id, NULL)) AS positive_price"),
-        )
+def product_days(prices: DataFrame) -> DataFrame:
+    """Per product and day, what the indices and the key check need, from one aggregation.
+
+    That is the first known ``price`` and the first ``positive_price``, each null if there is none,
+    and the number of ``quotes`` and of ``incomplete`` ones.
+    """
+    known = _is_known(prices)
+    return prices.groupBy("product_id", "date").agg(
+        F.expr(f"min_by(price, IF({known}, row_id, NULL)) AS price"),
+        F.expr(f"min_by(price, IF({known} AND price > 0, row_id, NULL)) AS positive_price"),
+        F.count("*").alias("quotes"),
+        F.expr("count_if(product_id IS NULL OR date IS NULL OR category_id IS NULL) AS incomplete"),
     )
 
 

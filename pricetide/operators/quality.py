@@ -13,7 +13,7 @@ from pricetide.operators.cleaning import check_lines
 from pricetide.operators.elementary import MAX_PRICE_AGE_DAYS, within_reach
 from pricetide.operators.frames import preceding, running, union_all
 from pricetide.operators.headline import WEIGHT_TOTAL_TYPE
-from pricetide.operators.panel import positive_daily_prices, price_steps
+from pricetide.operators.panel import positive_daily_prices, price_steps, product_days
 from pricetide.operators.series import align_to_calendar, by_date
 from pricetide.period import Period
 
@@ -86,20 +86,20 @@ def _violations(rows: DataFrame, **counts: str) -> DataFrame:
     return totals.unpivot([], list(counts), "rule", "violations")
 
 
-def validate_inputs(prices: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def validate_inputs(
+    prices: DataFrame, products: DataFrame, categories: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """``(rule, violations)``: how many rows break each documented key, foreign key and limit.
 
     Rows are counted per key before any join, so frequent keys cause no skew. The two passes
-    over the prices read different columns.
+    over the prices read different columns, and one is spared if their product-``days`` are given.
     """
     levels = categories.groupBy("category_id").agg(
         F.expr(f"bool_or(hierarchy <=> {LEAF_LEVEL}) AS is_leaf")
     )
     listings = products.groupBy("product_id").agg(F.count("*").alias("listings"))
-    by_product = prices.groupBy("product_id").agg(
-        F.count("*").alias("quotes"),
-        F.expr("count(DISTINCT date) + int(bool_or(date IS NULL)) AS days"),
-        F.expr("count_if(product_id IS NULL OR date IS NULL OR category_id IS NULL) AS incomplete"),
+    by_product = (product_days(prices) if days is None else days).groupBy("product_id").agg(
+        F.count("*").alias("days"), total_of("quotes"), total_of("incomplete")
     )
     by_category = prices.groupBy("category_id").agg(
         F.count("*").alias("quotes"),

@@ -47,11 +47,8 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def resolve_parents(lines: DataFrame, long_lines: DataFrame | None = None) -> DataFrame:
-    """Add ``parent_code``: the nearest earlier entry of a smaller level, if just one level up.
-
-    ``long_lines`` may narrow ``lines`` down to the documents that span several blocks.
-    """
+def resolve_parents(lines: DataFrame) -> DataFrame:
+    """Add ``parent_code``: the nearest earlier entry of a smaller level, if just one level up."""
     level = F.col("level")
     nearest = {
         f"nearest_{upper}": F.when(level <= upper, F.col("code"))
@@ -59,7 +56,7 @@ def resolve_parents(lines: DataFrame, long_lines: DataFrame | None = None) -> Da
     }
     above = F.col("above")
     return (
-        with_last_before(lines, "doc_id", "line_no", long_groups=long_lines, **nearest)
+        with_last_before(lines, "doc_id", "line_no", **nearest)
         .withColumn("above", F.get(F.array(*nearest), level - 2))
         .withColumn("parent_code", F.when(code_level(above) == level - 1, above))
         .drop("above", *nearest)
@@ -68,9 +65,9 @@ def resolve_parents(lines: DataFrame, long_lines: DataFrame | None = None) -> Da
 
 def extract_taxonomy(docs: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
     """One row per coded line of each ``(doc_id, doc_text)``. Other columns are passed along."""
-    line_feeds = F.expr("octet_length(doc_text) - octet_length(replace(doc_text, chr(10)))")
-    long_lines = taxonomy_lines(docs.where(line_feeds >= block_size), block_size)
-    entries = parse_fields(resolve_parents(taxonomy_lines(docs, block_size), long_lines))
+    # Saying here what the join of blocks implies lets both of its sides share one scan and shuffle.
+    lines = taxonomy_lines(docs.where("doc_id IS NOT NULL"), block_size)
+    entries = parse_fields(resolve_parents(lines))
     return entries.select(*docs.drop("doc_text").columns, "line_no", *ENTRY_COLUMNS)
 
 
@@ -104,6 +101,7 @@ def taxonomy_changes(docs: DataFrame) -> DataFrame:
     entries = materialize(entries, "taxonomy-entries")
     block = f"doc_id div {DOC_IDS_PER_BLOCK} AS block"
     editions = entries.selectExpr("scheme_id", "doc_id", block).distinct()
+    editions = editions.withColumn("continued", F.lit(True))
     editions = with_last_before(editions, "scheme_id", "doc_id", previous_doc_id=F.col("doc_id"))
     editions = materialize(editions.dropna(), "editions")
 

@@ -9,19 +9,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import contributors, elementary, families, headline, quality, two_period
+from pricetide.operators import (
+    contributors,
+    elementary,
+    families,
+    headline,
+    quality,
+    two_period,
+    unit_prices,
+)
 from pricetide.operators.categories import category_ancestors, leaves_by_level
 from pricetide.operators.frames import union_all
 from pricetide.operators.headline import PUBLISHED_RULES, HeadlineRules
-from pricetide.operators.panel import attach_base_price, daily_prices
+from pricetide.operators.panel import attach_base_price, daily_prices, product_days
 from pricetide.operators.series import cumulative_product, drop_null_index, order_by_date, rebase
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import leaf_levels, positive_daily, products_and_leaves
 from pricetide.plans.outputs import log, output_folder, report, save_series, warn_about_weights
 from pricetide.session import concurrently
+from pricetide.sources.database import Database, read_database_days, read_database_table
 from pricetide.sources.series_files import load_index_series
 from pricetide.sources.storage import materialize
-from pricetide.sources.tables import scan_categories, scan_prices, scan_products
+from pricetide.sources.tables import (
+    require_columns,
+    scan,
+    scan_categories,
+    scan_prices,
+    scan_products,
+)
 from pricetide.sources.versions import Version
 
 # Each algorithm, and the column of the combined series that holds its result.
@@ -118,6 +133,49 @@ def chained_index(
     return load_index_series(spark, f"{version.path}/chained")
 
 
+def catalog_to_index(
+    spark: SparkSession,
+    *,
+    prices: str = "prices",
+    products: str = "products",
+    categories: str = "categories",
+    database: Database | None = None,
+    period: Period = INDEX_PERIOD,
+    rules: HeadlineRules = PUBLISHED_RULES,
+    output: str | None = None,
+) -> DataFrame:
+    """Compute and save the fixed-base, link and chained series straight from three SQL tables.
+
+    The tables are in Spark's catalog, or in ``database``. They need only the columns ``date``,
+    ``product_id`` and ``price``; ``product_id`` and ``category_id``; and ``category_id``,
+    ``weight`` and ``hierarchy``. Prices have no load order here, so a day's lowest counts.
+    """
+
+    def read(table: str, *columns: str) -> DataFrame:
+        if database and "date" in columns:
+            rows = read_database_days(spark, database, "date", period, table=table)
+        elif database:
+            rows = read_database_table(spark, database, table=table)
+        elif spark.catalog.tableExists(table):
+            rows = spark.table(table)
+        else:
+            raise ValueError(f"the catalog has no table {table}")
+        return require_columns(rows, table, columns)
+
+    quotes = read(prices, "date", "product_id", "price")
+    listed = read(products, "product_id", "category_id")
+    leaves = leaves_by_level(read(categories, "category_id", "weight", "hierarchy"))
+
+    daily = daily_prices(quotes.withColumn("date", quotes["date"].cast("date")), order=["price"])
+    series = headline.headline_series(daily, listed, leaves, period, rules)
+    series, _ = concurrently(
+        spark, partial(materialize, series, "series"), partial(warn_about_weights, leaves)
+    )
+    with output_folder(spark, output, "catalog_to_index").new_version() as version:
+        save_series(series, version, fixed="fixed_cpi", links="link", chained="chained_cpi")
+    return order_by_date(series)
+
+
 def two_period_index(
     spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
 ) -> DataFrame:
@@ -133,12 +191,14 @@ def category_chained_index(
     return order_by_date(headline.mean_level(leaf_levels(spark, data_dir, period), period))
 
 
-def _violations(prices: DataFrame, products: DataFrame, categories: DataFrame) -> dict[str, int]:
+def _violations(
+    prices: DataFrame, products: DataFrame, categories: DataFrame, days: DataFrame
+) -> dict[str, int]:
     """The broken rules with their counts, which are logged as warnings too."""
     weights = quality.level_weight_check(categories).selectExpr(
         "'levels_not_summing_to_one' AS rule", "count_if(NOT ok) AS violations"
     )
-    rules = quality.validate_inputs(prices, products, categories).union(weights)
+    rules = quality.validate_inputs(prices, products, categories, days).union(weights)
     broken = dict(rules.where("violations > 0").collect())
     for rule, count in sorted(broken.items()):
         log.warning("%s: %d", rule, count)
@@ -167,22 +227,24 @@ def price_index(
     prices = scan_prices(spark, data_dir, check=True)
     products = scan_products(spark, data_dir, check=True)
     categories = scan_categories(spark, data_dir, check=True)
+    # The key check and all series start from this one aggregate of the quotes.
+    days = materialize(product_days(prices), "product-days")
 
     def save(version: Version, span: Period, names: list[str]) -> None:
         columns = {name: ALGORITHMS[name] for name in names}
         base = base_date if "fixed" in names else span.start
-        series = headline.all_series(prices, products, leaves_by_level(categories), span, base)
+        series = headline.all_series(days, products, leaves_by_level(categories), span, base)
         series = series.where(period.contains()).select("date", *columns.values())
         save_series(materialize(series, "series"), version, **columns)
 
-    # Algorithms that read the same days share one pass over the prices.
+    # Algorithms that read the same days share one pass.
     passes = defaultdict(list)
     for name in algorithms:
         passes[period.including(base_date) if name == "fixed" else period].append(name)
     with output_folder(spark, output, "price_index").new_version() as version:
         concurrently(
             spark,
-            lambda: report(version, violations=_violations(prices, products, categories)),
+            lambda: report(version, violations=_violations(prices, products, categories, days)),
             *(partial(save, version, span, names) for span, names in passes.items()),
         )
     return union_all(
@@ -231,7 +293,12 @@ def hierarchy_index(
 def rebased_index(
     spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD, base: Period = BASE_YEAR
 ) -> DataFrame:
-    """Publish every category's daily sub-index on the usual scale: its base-year mean is 100."""
+    """Publish every category's daily sub-index on the usual scale: its base-year mean is 100.
+
+    The period must cover all of the base days.
+    """
+    if base.start < period.start or base.end > period.end:
+        raise ValueError(f"the period does not cover the base days, {base.start} to {base.end}")
     return rebase(hierarchy_index(spark, data_dir, period=period), base)
 
 
@@ -245,8 +312,9 @@ def link_contributors(
 
 def chain_drift(spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD) -> DataFrame:
     """Measure day by day how far the two chained indices drift from the fixed-base index."""
-    prices, (products, leaves) = scan_prices(spark, data_dir), products_and_leaves(spark, data_dir)
-    return headline.chain_drift(headline.all_series(prices, products, leaves, period, period.start))
+    days = product_days(scan_prices(spark, data_dir, period))
+    products, leaves = products_and_leaves(spark, data_dir)
+    return headline.chain_drift(headline.all_series(days, products, leaves, period, period.start))
 
 
 def stale_limited_index(
@@ -283,3 +351,12 @@ def replacement_linked_index(
     """Follow products through their replacements, to catch price rises hidden in relaunches."""
     products, leaves = products_and_leaves(spark, data_dir)
     return families.replacement_linked_index(scan_prices(spark, data_dir), products, leaves, period)
+
+
+def unit_price_index(
+    spark: SparkSession, data_dir: str, *, period: Period = INDEX_PERIOD
+) -> DataFrame:
+    """Index prices per gram, litre or piece, so that a smaller pack at the same price is a rise."""
+    prices, packs = scan_prices(spark, data_dir), scan(spark, data_dir, "product_packs")
+    products, leaves = products_and_leaves(spark, data_dir)
+    return order_by_date(unit_prices.unit_price_index(prices, products, leaves, packs, period))

@@ -5,6 +5,7 @@ from pricetide.plans.indices import BASE_YEAR, DEFAULT_BASE_DATE
 from pricetide.plans.panel_sql import TWO_PERIOD_PRICES
 from pricetide.plans.shared_sql import (
     CALENDAR,
+    EACH_DAY,
     KNOWN_DAILY,
     LEAF_LEVELS,
     LEVEL_LEAVES,
@@ -47,9 +48,9 @@ def _weighted_sum(indices: str, leaves: str, daily: str, condition: str) -> str:
     """
 
 
-def _fixed_base(leaves: str, base_date: str = START) -> str:
-    indices = _against_base(KNOWN_DAILY, base_date)
-    return _weighted_sum(indices, leaves, KNOWN_DAILY, "date IN (FROM priced)")
+def _fixed_base(leaves: str, base_date: str = START, daily: str = KNOWN_DAILY) -> str:
+    indices = _against_base(daily, base_date)
+    return _weighted_sum(indices, leaves, daily, "date IN (FROM priced)")
 
 
 def links_and_chain(daily: str) -> str:
@@ -64,6 +65,17 @@ def links_and_chain(daily: str) -> str:
 
 FIXED_BASE_INDEX = _fixed_base(LEVEL_LEAVES)
 
+_LOWEST_DAILY = """
+SELECT product_id, price_date AS date, min(price) AS price FROM prices
+WHERE price IS NOT NULL GROUP BY ALL
+"""
+
+SERIES_OF_LOWEST_PRICES = f"""
+SELECT date, cpi AS fixed_cpi, link, chained_cpi
+FROM ({_fixed_base(LEVEL_LEAVES, daily=_LOWEST_DAILY)})
+JOIN ({links_and_chain(_LOWEST_DAILY)}) USING (date)
+"""
+
 FIXED_BASE_INDEX_STRUCTURAL = _fixed_base(STRUCTURE_LEAVES)
 
 LINK_INDEX = f"SELECT date, link AS cpi FROM ({links_and_chain(KNOWN_DAILY)}) ORDER BY date"
@@ -196,3 +208,42 @@ SELECT date, row_number() OVER (
        )::INTEGER AS place, category_id, product_id, previous AS previous_price, price, effect
 FROM effects WHERE price <> previous QUALIFY place <= 5
 """
+
+
+def _item_series(value: str) -> str:
+    """The mean chained level of the items' ``value``, over the leaves of positive weight."""
+    return f"""
+    WITH links AS (
+        SELECT category_id, date, exp(avg(ln(price / previous))) AS link
+        FROM ({dense_panel(f"SELECT item AS product_id, date, {value} AS price FROM item_days")})
+        JOIN item_listings USING (product_id) WHERE previous IS NOT NULL GROUP BY ALL
+    ), levels AS (
+        SELECT date, weight, product(coalesce(link, 1))
+                   OVER (PARTITION BY category_id ORDER BY date) AS index_level
+        FROM (SELECT category_id, weight, {EACH_DAY} FROM ({LEVEL_LEAVES}) WHERE weight > 0)
+        LEFT JOIN links USING (category_id, date)
+    )
+    {mean_level("FROM levels")}
+    """
+
+
+UNIT_PRICE_INDEX = f"""
+WITH sized AS (
+    SELECT product_id, family_id || measure AS item, pack_size * factor AS size
+    FROM product_packs
+    JOIN (VALUES ('g', 'mass', 1), ('kg', 'mass', 1000), ('ml', 'volume', 1), ('l', 'volume', 1000),
+                 ('piece', 'pieces', 1)) units (name, measure, factor)
+      ON name = lower(trim(unit, ' ')) AND strlen(unit) = length(unit)
+    JOIN ({REPLACEMENT_CHAINS}) USING (product_id)
+    WHERE pack_size > 0
+    QUALIFY pack_id = max(pack_id) OVER (PARTITION BY product_id)
+), item_days AS (
+    SELECT item, price_date AS date, price::DOUBLE AS price, size::DOUBLE AS size
+    FROM prices JOIN sized USING (product_id) WHERE price > 0
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY item, price_date)
+), item_listings AS (
+    SELECT DISTINCT item AS product_id, category_id FROM products JOIN sized USING (product_id)
+)
+SELECT date, units.cpi, packs.cpi AS pack_cpi
+FROM ({_item_series("price / size")}) units JOIN ({_item_series("price")}) packs USING (date)
+"""

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators.frames import union_all
 from pricetide.operators.series import chain_link_series
 from pricetide.sources.series_files import parse_index_series
-from pricetide.sources.tables import scan, scan_whole_files
+from pricetide.sources.tables import scan
 
 
 def read_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved series as typed rows without their empty days, for charts and reports."""
-    return union_all(parse_index_series(scan_whole_files(spark, data_dir, "saved_links")))
+    return parse_index_series(scan(spark, data_dir, "saved_links"))
 
 
 def chain_saved_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain every saved link series into levels, with smoothed and year-on-year values."""
-    # For files of ordinary size, this is the only shuffle that the grouping and windows need.
-    files = scan(spark, data_dir, "saved_links").repartition("series_id")
-    return union_all(map(chain_link_series, parse_index_series(files)))
+    return chain_link_series(read_index_series(spark, data_dir))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from pricetide.functions.fields import DAY_FORMAT, to_iso_day, to_number
-from pricetide.operators.frames import split_lines, split_lines_in_blocks, with_costly_columns
+from pricetide.operators.frames import split_lines_in_blocks, with_costly_columns
 from pricetide.operators.series import drop_null_index, order_by_date
 
 SERIES_SCHEMA = StructType([StructField("date", DateType()), StructField("cpi", DoubleType())])
-LONG_FILE_BYTES = 1024 * 1024
 LINES_PER_BLOCK = 8192
 
 _LINE_END = r"\r?\n|\r\z"
@@ -39,18 +38,9 @@ def _typed_rows(lines: DataFrame) -> DataFrame:
     return drop_null_index(rows)
 
 
-def parse_index_series(
-    files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of many saved files ``(series_id, csv_text)``: of ordinary and of long ones.
+def parse_index_series(files: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
+    """The typed rows of many saved files ``(series_id, csv_text)``, long ones shared among tasks.
 
     The first line is skipped, and so is any other without both a real day and a finite number.
-    Ordinary files are parsed where they lie and keep their partitioning. Long ones are shared
-    among tasks.
     """
-    is_long = F.octet_length("csv_text") > long_file_bytes
-    ordinary = split_lines(files.where(~is_long), "csv_text", _LINE_END)
-    shared = split_lines_in_blocks(
-        files.where(is_long), "series_id", "csv_text", LINES_PER_BLOCK, _LINE_END
-    )
-    return _typed_rows(ordinary), _typed_rows(shared)
+    return _typed_rows(split_lines_in_blocks(files, "series_id", "csv_text", block_size, _LINE_END))

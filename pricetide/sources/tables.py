@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.period import Period
@@ -32,6 +34,18 @@ COLUMNS = {
         "hierarchy": "int",
         "parent": "bigint",
     },
+    "category_weights": {
+        "entry_id": "bigint",
+        "category_id": "bigint",
+        "valid_from": "date",
+        "weight": "decimal(8,4)",
+    },
+    "product_packs": {
+        "pack_id": "bigint",
+        "product_id": "bigint",
+        "pack_size": "decimal(12,3)",
+        "unit": "string",
+    },
     "price_drops": {
         "drop_id": "bigint",
         "file_name": "string",
@@ -46,6 +60,8 @@ COLUMNS = {
     "taxonomy_docs": {"doc_id": "bigint", "scheme_id": "bigint", "doc_text": "string"},
     "saved_links": {"series_id": "bigint", "csv_text": "string"},
 }
+# Columns that only a few jobs use. A table may lack them; they then read as null.
+OPTIONAL_COLUMNS = ("sales_volume", "replaces_id")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -56,22 +72,23 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
 
 
-def require_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Return ``rows``, or raise ``ValueError`` if they lack a documented column of ``table``."""
-    missing = [name for name in COLUMNS[table] if name not in rows.columns]
-    if missing:
+def require_columns(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Select ``columns``, or raise a ``ValueError`` that names those which ``table`` lacks."""
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in columns if name not in present]:
         raise ValueError(f"table {table} lacks the column(s) {', '.join(missing)}")
-    return rows
+    return rows.select(*columns).toDF(*columns)
 
 
 def scan(spark: SparkSession, data_dir: str, table: str, *, check: bool = False) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with its declared schema.
 
-    With ``check`` the stored schema is read instead, and a missing column is an error.
+    With ``check``, a missing column is an error unless it is optional.
     """
     path = table_path(data_dir, table)
     if check:
-        return require_columns(spark.read.parquet(path), table)
+        needed = [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS]
+        return require_columns(spark.read.parquet(path), table, needed)
     return spark.read.schema(schema_of(table)).parquet(path)
 
 

@@ -37,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +60,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(data_root: str) -> str:
+    """The sample tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := f"{data_root}/odd"):
+        pytest.skip("the sample data have no folder odd")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

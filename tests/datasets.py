@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ltz": pa.timestamp("us", "UTC"),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(12,3)": pa.decimal128(12, 3),
     "decimal(8,4)": pa.decimal128(8, 4),
 }
 
@@ -197,6 +198,7 @@ def _source_files(rng: Random, days: list[date]) -> list[tuple]:
         "daily_price/upper.CSV": plain,
         "daily_price/a.csv.gz": b"\xff",
         "daily_price/day=1/old.csv": plain,
+        "../outside//%../.": plain,
     }
     return [(path, ARRIVAL + timedelta(rng.randrange(9)), data) for path, data in files.items()]
 
@@ -235,6 +237,20 @@ def _saved_links(rng: Random) -> list[tuple]:
     return [(1, saved(usual, "\n")), (2, saved(with_zeros, "\r\n")), (3, ",0\n"), (4, "")]
 
 
+def _category_weights(rng: Random) -> list[tuple]:
+    days = [date(2024, 1, 1), *(date(year, 1, 1) for year in range(2025, 2030))]
+    days += [START, START + timedelta(1), date(2026, 1, 2), END]
+    weights = [*map(Decimal, ["0.1", "0.25", "0.3333", "0", "-1"]), None]
+    rows = [(rng.choice(_FILED_UNDER), rng.choice(days), rng.choice(weights)) for _ in range(90)]
+    return [(entry_id, *row) for entry_id, row in enumerate(rows, start=-3)]
+
+
+def _product_packs(rng: Random) -> list[tuple]:
+    sizes = [*map(Decimal, ["0.5", "0.45", "500", "12", "0", "-1"]), None]
+    units = ["g", "kg", " KG ", "ml", "L", "piece", "\tg", "\u212ag", "箱", "", None]
+    return [(n, rng.randrange(68), rng.choice(sizes), rng.choice(units)) for n in range(250)]
+
+
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every table, full of nulls, repeats, cycles and values on the rules' boundaries."""
     rng = Random(seed)
@@ -247,4 +263,6 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "source_files": _source_files(rng, days),
         "taxonomy_docs": _taxonomy_docs(rng),
         "saved_links": _saved_links(rng),
+        "category_weights": _category_weights(rng),
+        "product_packs": _product_packs(rng),
     }

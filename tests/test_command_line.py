@@ -38,3 +38,11 @@ def test_a_reversed_range_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         command_line.main(["link_index", "anywhere", "--start", "2030-01-01"])
     assert "reversed range" in capsys.readouterr().err
+
+
+def test_the_base_year_can_be_chosen_and_must_be_covered(small_dir, capsys):
+    arguments = ["rebased_index", small_dir, "--start", "2027-01-01", "--end", "2027-12-31"]
+    with pytest.raises(ValueError, match="does not cover the base"):
+        command_line.main(arguments)
+    command_line.main([*arguments, "--base-year", "2027"])
+    assert "NULL" not in capsys.readouterr().out

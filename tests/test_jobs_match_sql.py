@@ -27,6 +27,8 @@ from pricetide.plans import (
     streams_sql,
     taxonomy,
     taxonomy_sql,
+    weights,
+    weights_sql,
 )
 from tests.comparing import assert_matches_sql
 
@@ -56,6 +58,9 @@ SQL_OF_JOB = {
     indices.stale_limited_index: indices_sql.STALE_LIMITED_INDEX,
     indices.outlier_filtered_index: indices_sql.OUTLIER_FILTERED_INDEX,
     indices.replacement_linked_index: indices_sql.REPLACEMENT_LINKED_INDEX,
+    indices.unit_price_index: indices_sql.UNIT_PRICE_INDEX,
+    weights.reweighted_index: weights_sql.REWEIGHTED_INDEX,
+    weights.expenditure_weights: weights_sql.EXPENDITURE_WEIGHTS,
     revisions.append_index_days: revisions_sql.APPEND_INDEX_DAYS,
     revisions.restate_index: revisions_sql.RESTATE_INDEX,
     saved_series.read_index_series: saved_series_sql.READ_INDEX_SERIES,
@@ -105,3 +110,21 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, on_all_tables, job):
     on_all_tables(lambda tables: assert_matches_sql(job(spark, tables), tables, SQL_OF_JOB[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.screen_price_drops,
+        taxonomy.extract_taxonomy,
+        indices.price_index,
+        indices.unit_price_index,
+        weights.reweighted_index,
+        weights.expenditure_weights,
+        quality.validate_inputs,
+        streams.stream_price_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_on_the_dirty_samples(spark, dirty_dir, job):
+    assert_matches_sql(job(spark, dirty_dir), dirty_dir, SQL_OF_JOB[job])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from pricetide.operators import headline
+from pricetide.operators import quality as checks
 from pricetide.operators.cleaning import clean_prices
-from pricetide.operators.series import chain_link_series
 from pricetide.plans import (
     behaviour,
     indices,
@@ -16,10 +18,10 @@ from pricetide.plans import (
     monthly,
     panel,
     quality,
+    saved_series,
     taxonomy,
 )
 from pricetide.session import temporary_settings
-from pricetide.sources.series_files import parse_index_series
 from pricetide.sources.tables import scan
 from tests.comparing import assert_matches_sql, plan_of
 from tests.datasets import ARRIVAL, END, START, odd_tables, write_tables
@@ -41,6 +43,11 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def scans_that_ran(result: DataFrame) -> int:
+    """The file scans in the final plan of an evaluated frame. A reused shuffle has none."""
+    return plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet")
+
+
 @pytest.mark.parametrize("job", PERIOD_JOBS, ids=lambda job: job.__name__)
 def test_index_plans_prune_and_stay_in_the_jvm(spark, small_dir, job):
     # As on a cluster, where no table is small enough to be broadcast by its size.
@@ -94,10 +101,30 @@ def test_a_flooded_product_day_is_split_when_screening(spark, tmp_path):
     assert "SortMergeJoin(skew=true)" in plan_of(screened)
 
 
-def test_ordinary_saved_links_are_chained_with_one_shuffle(spark, small_dir):
-    ordinary, _ = parse_index_series(scan(spark, small_dir, "saved_links").repartition("series_id"))
-    steps = operators(plan_of(chain_link_series(ordinary)))
-    assert steps.count("Exchange") == 1
+@pytest.mark.parametrize("job", [taxonomy.extract_taxonomy, saved_series.chain_saved_links])
+def test_texts_are_scanned_once(spark, tmp_path, job):
+    long_texts = {
+        "taxonomy_docs": [(1, 1, "食品  11000000\n" * 10_000)],
+        "saved_links": [(1, "2026-01-01,1\n" * 10_000)],
+    }
+    result = job(spark, write_tables(tmp_path, **long_texts))
+    result.collect()
+    assert scans_that_ran(result) == 1
+
+
+def test_the_key_check_and_the_series_share_one_aggregate(spark, small_dir, monkeypatch):
+    plans = []
+    for module, name in [(headline, "all_series"), (checks, "validate_inputs")]:
+
+        def spy(*arguments, operator=getattr(module, name)):
+            plans.append(plan_of(result := operator(*arguments)))
+            return result
+
+        monkeypatch.setattr(module, name, spy)
+    indices.price_index(spark, small_dir)
+    assert all("/product-days-" in plan for plan in plans)
+    # Only the check of names and categories, which are other columns, reads the quotes again.
+    assert sorted(plan.count("/prices.parquet") for plan in plans) == [0, 1]
 
 
 def test_lines_are_only_ever_sorted_within_a_block_of_their_document(spark, small_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pricetide.plans import saved_series, saved_series_sql
-from pricetide.sources.series_files import LONG_FILE_BYTES
+from pricetide.sources.series_files import LINES_PER_BLOCK
 from tests.comparing import assert_matches_sql
 from tests.datasets import START, write_tables
 
@@ -13,7 +13,7 @@ from tests.datasets import START, write_tables
 def test_a_long_file_keeps_its_line_numbers_and_last_values(spark, tmp_path):
     lines = (f"{START + timedelta(n % 500)},{1 + n % 7 / 1000:.4f}" for n in range(60_000))
     long_text = "\r\n".join([",0", *lines])
-    assert len(long_text) > LONG_FILE_BYTES
+    assert long_text.count("\n") > 5 * LINES_PER_BLOCK
     data_dir = write_tables(tmp_path, saved_links=[(1, long_text), (2, long_text[:1000])])
 
     rows = saved_series.read_index_series(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
-from math import sqrt
+from math import log, sqrt
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,9 +15,9 @@ from pricetide.operators.categories import leaves_by_level
 from pricetide.operators.headline import HeadlineRules, headline_series
 from pricetide.operators.panel import daily_prices
 from pricetide.operators.series import cumulative_product, drop_null_index
-from pricetide.plans import indices
+from pricetide.plans import indices, panel, quality, weights
 from pricetide.sources.tables import scan_categories, scan_prices, scan_products
-from tests.comparing import column, saved_files, saved_version
+from tests.comparing import assert_rows, column, saved_files, saved_version
 from tests.datasets import write_tables
 
 
@@ -49,14 +49,14 @@ FIXED_WHEN_CARRIED = [0.8, 0.8544, 0.8275, 0.8275, 0.9368, 0.9728]
 
 @pytest.fixture
 def tables(tmp_path):
-    def write(quotes=QUOTES, listings=LISTINGS, categories=CATEGORIES) -> str:
+    def write(quotes=QUOTES, listings=LISTINGS, categories=CATEGORIES, **others) -> str:
         prices = [
             (row_id, day(number), product_id, 0, None, Decimal(price), 1)
             for row_id, (product_id, number, price) in enumerate(quotes)
         ]
         products = [(*listing, None, None) for listing in listings]
         rows = {"prices": prices, "products": products, "categories": categories}
-        return write_tables(tmp_path / "in", **rows)
+        return write_tables(tmp_path / "in", **rows, **others)
 
     return write
 
@@ -193,3 +193,96 @@ def test_bad_requests_are_refused_before_computing(spark, tables, tmp_path):
     narrow.write.parquet(str(tmp_path / "prices.parquet"))
     with pytest.raises(ValueError, match=r"prices lacks the column\(s\) price"):
         indices.price_index(spark, str(tmp_path))
+
+
+def test_columns_that_no_index_uses_may_be_missing(spark, tables, tmp_path):
+    data_dir = tables()
+    for table in ("prices", "products", "categories"):
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").drop("sales_volume", "replaces_id")
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    options = {"algorithm": "fixed", "period": PERIOD, "base_date": day(1)}
+    assert column(indices.price_index(spark, str(tmp_path), **options), "cpi") == FIXED
+
+
+def test_catalog_tables_give_the_same_series(spark, tables, tmp_path):
+    data_dir = tables()
+    quotes = scan_prices(spark, data_dir).select("price", "date", "product_id")
+    quotes.union(quotes).write.saveAsTable("shop_prices", "orc")
+    scan_products(spark, data_dir).write.saveAsTable("shop_products")
+    scan_categories(spark, data_dir).drop("category_name").write.saveAsTable("shop_tree")
+    names = {"prices": "shop_prices", "products": "shop_products", "categories": "shop_tree"}
+
+    result = indices.catalog_to_index(spark, **names, period=PERIOD, output=str(tmp_path))
+    assert column(result, "fixed_cpi") == FIXED
+    assert column(result, "link") == [None, 0.8544, 0.9943, None, None, 1.03]
+    assert len(saved_files(spark, tmp_path / "catalog_to_index", "*/*.csv")) == 3
+    with pytest.raises(ValueError, match="no table absent"):
+        indices.catalog_to_index(spark, **names | {"products": "absent"})
+    with pytest.raises(ValueError, match=r"shop_tree lacks the column\(s\) product_id"):
+        indices.catalog_to_index(spark, **names | {"products": "shop_tree"})
+
+
+def test_a_childless_group_is_a_leaf_of_a_ragged_tree(spark, tables, caplog):
+    bread = (12, "Bread", Decimal("0.1"), 2, 1)
+    quotes = [*QUOTES, (5, 1, "1"), (5, 2, "2")]
+    data_dir = tables(quotes, [*LISTINGS, (5, 12)], [*CATEGORIES, bread])
+    result = indices.fixed_base_index_structural(spark, data_dir, period=PERIOD)
+    assert column(result, "cpi") == [0.9, 1.0544, 1.0275, None, 1.1368, 1.1728]
+    quality.leaf_weight_check(spark, data_dir)
+    assert caplog.messages == ["leaf weights by structure sum to 1.1000, not 1"]
+
+
+def test_coverage_counts_quoted_and_carried_products(spark, tables):
+    month = Period(day(1), date(2025, 2, 6))
+    rows = sorted(quality.daily_coverage(spark, tables(), period=month).collect())
+    assert [(*row[1:5], float(row.quoted_weight)) for row in rows[:6]] == [
+        (3, 3, 0, 0, 0.8),
+        (4, 3, 1, 0, 1.0),
+        (2, 2, 2, 0, 0.7),
+        (0, 0, 4, 0, 0.0),
+        (4, 4, 0, 0, 1.0),
+        (1, 1, 3, 0, 0.3),
+    ]
+    # The quotes of 5 January are 31 days old on 5 February.
+    assert [row.stale_products for row in rows[-3:]] == [0, 3, 4]
+
+
+def test_an_expired_price_forms_no_pair(spark, tables):
+    result = indices.stale_limited_index(spark, tables(), period=PERIOD, max_age=1)
+    assert column(result, "pairs") == [0, 3, 4, 2, 2, 4]
+    second, third = (0.5 * sqrt(1.1) + 0.33) / 0.8, 0.5 * sqrt(0.9) + 0.3 + 0.22
+    fifth = (0.5 * 22 / 18 + 0.18) / 0.7
+    assert column(result, "link") == pytest.approx([None, second, third, 1, fifth, 1.03])
+    assert column(result, "cpi")[-1] == pytest.approx(second * third * fifth * 1.03)
+
+
+def test_the_pairs_and_contributors_of_the_second_day(spark, tables):
+    data_dir, two_days = tables(), Period(day(1), day(2))
+    pairs = panel.consecutive_day_pairs(spark, data_dir, period=two_days).drop("date", "listings")
+    assert_rows(pairs, [(111, 1, 10, 11), (111, 2, 20, 20), (112, 3, 5, Decimal("5.5"))])
+    effects = indices.link_contributors(spark, data_dir, period=two_days)
+    expected = [(1, 3, 0.3 * log(1.1)), (2, 1, 0.5 * log(1.1) / 2)]
+    assert_rows(effects.select("place", "product_id", "effect"), expected)
+
+
+def test_the_base_days_average_one_hundred_points(spark, tables):
+    result = indices.rebased_index(spark, tables(), period=PERIOD, base=Period(day(1), day(2)))
+    pears = [100 * price / 5.25 for price in (5, 5.5, 5.5, 5.5, 6, 6.6)]
+    assert column(result.where("category_id = 112"), "points") == pytest.approx(pears)
+    with pytest.raises(ValueError, match="does not cover the base"):
+        indices.rebased_index(spark, tables(), period=PERIOD, base=Period(day(6), day(7)))
+
+
+def test_the_tables_are_counted(spark, tables):
+    counts = {"all_nodes": 7, "leaf_nodes": 3, "product_rows": 4, "price_rows": 14}
+    expected = counts | {"raw_lines": 0, "clean_lines": 0}
+    assert dict(quality.table_counts(spark, tables()).collect()) == expected
+
+
+def test_new_weights_take_over_without_a_jump(spark, tables):
+    # Only pears count at first. From day 5 shirts count as much, by a corrected entry.
+    history = [(1, 112, date(2024, 1, 1), 1), (2, 211, day(5), 9), (3, 211, day(5), 1)]
+    result = weights.reweighted_index(spark, tables(category_weights=history), period=PERIOD)
+    assert column(result, "link_date") == [day(1)] * 4 + [day(4)] * 2
+    assert column(result, "total_weight") == [1, 1, 1, 1, 2, 2]
+    assert column(result, "cpi") == pytest.approx([1, 1.1, 1.1, 1.1, 1.095, 1.155])
