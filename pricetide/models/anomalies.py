@@ -1,6 +1,6 @@
 """Telling wrong quotes from real price changes.
 
-A lasting change agrees with the price after it, while an error stands out from the prices on
+A lasting change agrees with the prices after it, while an error stands out from the prices on
 both sides. But so does a short promotion, and how deep and common those are depends on the
 category and the time of year. So each leaf gets a mixture model of how far quotes stand out:
 ordinary dips and peaks, whose sizes fall off exponentially with a scale per month of the year,
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import log_ratio
-from pricetide.operators.categories import attach_leaves
+from pricetide.operators.categories import lowest_leaves
 from pricetide.operators.frames import across_cores
 from pricetide.operators.panel import first_daily_price, positive_prices, product_history
 from pricetide.session import ship_with_tasks
+from pricetide.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -33,30 +34,48 @@ ERROR_DENSITY = 1 / (2 * log(1000))
 PRIOR_SCALE, PRIOR_SCALE_WEIGHT = 0.15, 10
 PRIOR_ERROR_SHARE, PRIOR_ERROR_WEIGHT = 0.001, 1000
 PRIOR_SEASON_WEIGHT = 50
-REVIEW_PROBABILITY = 0.01
+# A quote is compared with this many of its product's priced days on either side.
+NEIGHBOURS = 3
+# Products outside the basket share one model, under this category.
+NO_LEAF = -1
 QUOTE_COLUMNS = ["row_id", "category_id", "product_id", "date", "price", "expected_price"]
 
 
-def quote_deviations(prices: DataFrame, products: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Each basket product's daily quotes, with the log ``deviation`` from ``expected_price``.
+def _usual_prices(daily: DataFrame) -> DataFrame:
+    """For each product-day, the two middle prices of the days around it: ``low`` and ``high``.
 
-    The expected price is the median of the quote and the product's two neighbouring quotes.
-    A product with a single quote has nothing to be compared with, and is left out.
+    The day itself is left out, so a slip cannot vouch for itself, nor can two in a row for each
+    other. At a lasting change the two lie on either side of it. A product with a single day has
+    only that day's first price to go by, and only if more quotes follow.
     """
     history = product_history()
-    before, after = F.lag("price").over(history), F.lead("price").over(history)
-    one = F.coalesce(before, F.lead("price", 2).over(history), after)
-    other = F.coalesce(after, F.lag("price", 2).over(history), before)
-    median = F.greatest(F.least("one", "other"), F.least(F.greatest("one", "other"), "price"))
-    quotes = (
-        first_daily_price(positive_prices(prices))
-        .withColumns({"one": one, "other": other})
-        .where("one IS NOT NULL")
-        .withColumn("expected_price", median)
-        .selectExpr("position AS row_id", "product_id", "date", "price", "expected_price")
+    around = (F.lag("price", n).over(history) for n in range(-NEIGHBOURS, NEIGHBOURS + 1) if n)
+    alone = "IF(quotes > 1, price, NULL)"
+    return daily.withColumn("around", F.array_sort(F.array_compact(F.array(*around)))).selectExpr(
+        "product_id",
+        "date",
+        f"coalesce(get(around, int((size(around) - 1) / 2)), {alone}) AS low",
+        f"coalesce(get(around, int(size(around) / 2)), {alone}) AS high",
+    )
+
+
+def quote_deviations(prices: DataFrame, products: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Every positive quote, with its log ``deviation`` from the nearest usual ``expected_price``.
+
+    Both are null for a product's only quote. A product counts under its lowest leaf.
+    """
+    quotes = positive_prices(prices).select("row_id", "product_id", "date", "price")
+    usual = _usual_prices(first_daily_price(quotes))
+    usual = usual.join(lowest_leaves(products, leaves), "product_id", "left")
+    # Stored, so that adaptive execution can split a product-day with a flood of quotes.
+    usual = materialize(usual.fillna(NO_LEAF, ["category_id"]), "usual-prices")
+    nearest = F.expr("IF(low IS NULL, NULL, greatest(low, least(high, price)))")
+    return (
+        quotes.join(usual, ["product_id", "date"])
+        .withColumn("expected_price", nearest)
+        .select(QUOTE_COLUMNS)
         .withColumn("deviation", log_ratio(F.col("price"), F.col("expected_price")))
     )
-    return attach_leaves(quotes, products, leaves)
 
 
 def _with_situation(deviations: DataFrame) -> DataFrame:
@@ -116,24 +135,29 @@ def fit_repricing(deviations: DataFrame) -> DataFrame:
     id_type = dict(deviations.dtypes)["category_id"]
     parameters = "season int, is_peak boolean, share double, scale double, error_share double"
     cell = ["category_id", "season", "is_peak", size.alias("size")]
+    compared = _with_situation(deviations.dropna(subset="deviation"))
     return (
-        across_cores(_with_situation(deviations).groupBy(cell).count(), "category_id")
+        across_cores(compared.groupBy(cell).count(), "category_id")
         .groupBy("category_id")
         .applyInPandas(_fit_leaf, f"category_id {id_type}, {parameters}")
     )
 
 
-def rank_quotes(
-    deviations: DataFrame, model: DataFrame, min_probability: float = REVIEW_PROBABILITY
-) -> DataFrame:
-    """The quotes with at least this ``error_probability``, the most suspicious first."""
-    log_odds = f"ln(error_share * {ERROR_DENSITY}D * scale / share) + abs(deviation) / scale"
+def rank_quotes(deviations: DataFrame, model: DataFrame, min_probability: float = 0) -> DataFrame:
+    """All quotes by their ``error_probability``, the most suspicious first.
+
+    A quote with nothing to be compared with has the prior probability. ``min_probability`` cuts the
+    ranking short on request.
+    """
+    log_odds = f"""CASE
+        WHEN deviation IS NULL THEN {log(PRIOR_ERROR_SHARE / (1 - PRIOR_ERROR_SHARE))}D
+        WHEN deviation = 0 THEN ln(error_share * {ERROR_DENSITY * SIZE_STEP}D)
+        ELSE ln(error_share * {ERROR_DENSITY}D * scale / share) + abs(deviation) / scale END"""
     return (
-        _with_situation(deviations.where("deviation <> 0"))
-        .join(model, ["category_id", "season", "is_peak"])
-        .withColumn("log_odds", F.expr(log_odds))
-        .select(*QUOTE_COLUMNS, "log_odds")
+        _with_situation(deviations)
+        .join(model, ["category_id", "season", "is_peak"], "left")
+        .select(*QUOTE_COLUMNS, F.expr(log_odds).alias("log_odds"))
         .withColumn("error_probability", F.expr("1 / (1 + exp(-log_odds))"))
         .where(F.col("error_probability") >= min_probability)
-        .orderBy(F.desc("log_odds"), "row_id", "category_id")
+        .orderBy(F.desc("log_odds"), "row_id")
     )

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import character_grams, fold_name, words
-from pricetide.operators.frames import across_cores
+from pricetide.operators.categories import lowest_leaves
+from pricetide.operators.frames import task_count
 from pricetide.operators.similarity import product_names
 
 # Products whose id is divisible by this are held out to test a model.
 HOLD_OUT_EVERY = 5
+NAMES_PER_TASK = 200_000
 
 
 def name_tokens(name: Column) -> Column:
@@ -20,17 +22,14 @@ def name_tokens(name: Column) -> Column:
 
 def with_tokens(named: DataFrame) -> DataFrame:
     """Replace ``name`` by its ``tokens``, which ignore case and character width."""
-    folded = across_cores(named).withColumn("name", fold_name(F.col("name")))
+    tasks = task_count(named.sparkSession, named.count(), NAMES_PER_TASK)
+    folded = named.repartition(tasks).withColumn("name", fold_name(F.col("name")))
     return folded.withColumn("tokens", name_tokens(F.col("name"))).drop("name")
 
 
 def product_examples(products: DataFrame, leaves: DataFrame) -> DataFrame:
     """Every named product with its lowest leaf, if any, its ``name`` and its ``split``."""
-    filed = (
-        products.join(leaves, "category_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.min("category_id").alias("category_id"))
-    )
+    filed = lowest_leaves(products, leaves)
     split = (
         F.when(F.isnull("category_id"), "unlabelled")
         .when(F.col("product_id") % HOLD_OUT_EVERY == 0, "test")

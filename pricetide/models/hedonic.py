@@ -2,57 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+import logging
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-MAX_TRAITS = 2**16
-# A trait gets an effect if this many products have it, or one in this many if that is fewer.
-MIN_PRODUCTS_PER_TRAIT = 10
-RAREST_TRAIT_ONE_IN = 500
+TOKEN_BUCKETS = 2**17
 # Each effect is pulled towards 0 as if this many more products showed none.
 SHRINKAGE_PRODUCTS = 3.0
-# Each iteration is a pass over the products; more improve the held-out error by about 1%.
-MAX_ITERATIONS = 15
+# The fit ends when its gradient or its progress has shrunk to this share.
+TOLERANCE = 1e-3
+# A fit that has not got there after this many passes is reported.
+MAX_ITERATIONS = 1000
 
 
 def mean_log_prices(daily: DataFrame) -> DataFrame:
     return daily.groupBy("product_id").agg(F.avg(F.log("price")).alias("log_price"))
 
 
-def _with_traits(rows: DataFrame) -> DataFrame:
-    # The last two traits hold a space, so no token can equal them. "any product" keeps the
-    # vocabulary from being empty.
-    extra = F.array(F.concat_ws(" ", F.lit("category"), "category_id"), F.lit("any product"))
-    return rows.withColumn("traits", F.concat("tokens", extra))
+def _with_features(rows: DataFrame, leaves: StringIndexerModel, buckets: int) -> DataFrame:
+    """A sparse vector of the token buckets, then one place per leaf and one for unseen leaves.
+
+    ``VectorAssembler`` would name every bucket in the schema, and send those names with each task.
+    """
+    tokens = f"array_sort(array_distinct(transform(tokens, token -> pmod(hash(token), {buckets}))))"
+    vector = f"""to_json(named_struct('vector', named_struct(
+        'type', 0, 'size', {buckets + len(leaves.labels) + 1},
+        'indices', places, 'values', array_repeat(1D, size(places)))))"""
+    features = F.from_json(F.expr(vector), StructType().add("vector", VectorUDT()))["vector"]
+    places = F.expr(f"array_append({tokens}, {buckets} + int(leaf))")
+    return leaves.transform(rows).withColumn("places", places).withColumn("features", features)
+
 
+def fit_price_model(examples: DataFrame, buckets: int = TOKEN_BUCKETS) -> PipelineModel | None:
+    """Ridge regression of ``log_price`` on all tokens and the category; ``None`` without examples.
 
-def fit_price_model(examples: DataFrame) -> PipelineModel | None:
-    """Ridge regression of ``log_price`` on tokens and category, or ``None`` without examples."""
+    Tokens are hashed, so the model's size does not grow with the number of products. Categories
+    have features of their own, which no token shares. Apply it with :func:`predict_log_price`.
+    """
     count = examples.count()
     if not count:
         return None
-    traits = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        vocabSize=MAX_TRAITS,
-        minDF=min(MIN_PRODUCTS_PER_TRAIT, 1 + count // RAREST_TRAIT_ONE_IN),
-    )
+    indexer = StringIndexer(inputCol="category_id", outputCol="leaf", handleInvalid="keep")
+    leaves = indexer.fit(examples)
     ridge = LinearRegression(
         labelCol="log_price",
         regParam=SHRINKAGE_PRODUCTS / count,
         standardization=False,
         solver="l-bfgs",
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
-    )
-    return Pipeline(stages=[traits, ridge]).fit(_with_traits(examples))
+    ).fit(_with_features(examples, leaves, buckets))
+    if ridge.summary.totalIterations >= MAX_ITERATIONS:
+        logging.getLogger("pricetide").warning("the price model has not converged")
+    return PipelineModel([leaves, ridge])
 
 
 def predict_log_price(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_log_price``; null if there is no model. Unseen traits have no effect."""
+    """Add ``predicted_log_price``; null if there is no model. An unseen leaf has no effect."""
     if model is None:
         return rows.withColumn("predicted_log_price", F.lit(None).cast("double"))
-    predicted = model.transform(_with_traits(rows))
+    leaves, ridge = model.stages
+    buckets = ridge.numFeatures - len(leaves.labels) - 1
+    predicted = ridge.transform(_with_features(rows, leaves, buckets))
     return predicted.select(*rows.columns, F.col("prediction").alias("predicted_log_price"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import geometric_mean, weighted_mean
-from pricetide.operators.frames import across_cores
+from pricetide.operators.frames import running, task_count
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,6 +21,7 @@ SEED = 20250517
 SAMPLE_SIZE = 50
 RESAMPLES = 2000
 PRODUCTS_PER_BLOCK = 2000
+BLOCKS_PER_TASK = 100
 INTERVAL = (0.025, 0.975)
 
 
@@ -45,6 +46,26 @@ def sample_estimates(ratios: DataFrame, sample: DataFrame) -> DataFrame:
     return _leaf_sizes(ratios).join(estimates, "category_id")
 
 
+def draws_below(position: int, size: int, resamples: int, seed: int) -> np.ndarray:
+    """In each resample of ``size`` draws from as many products, how many fall before ``position``.
+
+    The draws are split between the halves of the range, then of the half that holds ``position``,
+    and so on. Each split has its own seed, so all blocks of a leaf find the same splits without
+    meeting, and their counts are one multinomial draw.
+    """
+    low, high = 0, size
+    below, inside = np.zeros(resamples, np.int64), np.full(resamples, size)
+    while low < position < high:
+        middle = (low + high) // 2
+        split = np.random.default_rng([seed, low, high])
+        lower = split.binomial(inside, (middle - low) / (high - low))
+        if position < middle:
+            high, inside = middle, lower
+        else:
+            low, below, inside = middle, below + lower, inside - lower
+    return below + inside * (position == high)
+
+
 def bootstrap_interval(
     ratios: DataFrame,
     leaves: DataFrame,
@@ -54,31 +75,41 @@ def bootstrap_interval(
 ) -> DataFrame:
     """One row: the weighted mean of the leaf indices, its standard error and a 95% interval.
 
-    Products are resampled with replacement within their leaf. A leaf larger than ``block_size``
-    is first split at random into blocks that are resampled separately, which keeps every task
-    small and changes the variance by about one part in ``block_size``.
+    Products are resampled with replacement within their leaf. So that every task is small, a leaf
+    is cut into blocks of about ``block_size``, and each resample's draws are dealt to the blocks
+    by :func:`draws_below`. That is the same distribution for any block size.
     """
     sizes = _leaf_sizes(ratios).join(leaves.where("weight > 0"), "category_id")
     block = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("matched") / block_size))
-    blocks = ratios.join(sizes, "category_id").select(
+    in_leaf = running(Window.partitionBy("category_id").orderBy("block"))
+    terms = ratios.join(sizes, "category_id").select(
         "category_id",
         F.col("weight").cast("double").alias("weight"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "category_id", block), 1).alias("block_seed"),
+        "matched",
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "category_id"), 1).alias("leaf_seed"),
+        block.alias("block"),
         (F.log("ratio") / F.col("matched")).alias("term"),
     )
+    ends = terms.groupBy("category_id", "block").count()
+    ends = ends.withColumn("end", F.sum("count").over(in_leaf))
 
     def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """The block's part of its leaf's log index: as observed first, then in each resample."""
-        category_id, weight, block_seed = key
-        terms = np.sort(rows["term"].to_numpy())
-        draws = np.random.default_rng(block_seed).integers(len(terms), size=(resamples, len(terms)))
-        parts = np.concatenate([[terms.sum()], terms[draws].sum(axis=1)])
+        category_id, end, weight, matched, leaf_seed = key
+        own = np.sort(rows["term"].to_numpy())
+        before = draws_below(end - len(own), matched, resamples, leaf_seed)
+        through = draws_below(end, matched, resamples, leaf_seed)
+        resample_of_draw = np.repeat(np.arange(resamples), through - before)
+        drawn = np.random.default_rng([leaf_seed, end, end]).choice(own, len(resample_of_draw))
+        parts = np.concatenate([[own.sum()], np.bincount(resample_of_draw, drawn, resamples)])
         return pd.DataFrame({"category_id": [category_id], "weight": [weight], "parts": [parts]})
 
-    id_type = dict(blocks.dtypes)["category_id"]
+    id_type = dict(terms.dtypes)["category_id"]
+    tasks = task_count(ratios.sparkSession, ratios.count(), block_size * BLOCKS_PER_TASK)
     indices = (
-        across_cores(blocks, "block_seed")
-        .groupBy("category_id", "weight", "block_seed")
+        terms.join(ends, ["category_id", "block"])
+        .repartition(tasks, "category_id", "end")
+        .groupBy("category_id", "end", "weight", "matched", "leaf_seed")
         .applyInPandas(resample, f"category_id {id_type}, weight double, parts array<double>")
         .selectExpr("category_id", "weight", "posexplode(parts) AS (resample, part)")
         .groupBy("resample", "category_id", "weight")

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import character_grams, fold_name, without_spaces
-from pricetide.operators.frames import across_cores, with_costly_columns
+from pricetide.operators.frames import task_count, with_costly_columns
 from pricetide.sources.storage import materialize
 
 GRAM_LENGTH = 3
 MIN_SIMILARITY = Fraction(4, 5)
 # A join key shared by more rows than this is split, so that no task gets all of its matches.
 ROWS_PER_SHARD = 2000
+PAIRS_PER_TASK = 200_000
 
 
 def product_names(products: DataFrame) -> DataFrame:
@@ -101,9 +102,11 @@ def _similar_texts(texts: DataFrame, threshold: Fraction, shard_size: int) -> Da
     candidates = longer.join(shorter, possible).selectExpr(
         "a.category_id", "a.text AS text_a", "b.text AS text_b", "a.size + b.size AS sizes"
     )
+    candidates = materialize(candidates.distinct(), "candidate-pairs")
+    tasks = task_count(texts.sparkSession, candidates.count(), PAIRS_PER_TASK)
     shared = F.size(F.array_intersect(_grams("text_a"), _grams("text_b")))
     return (
-        with_costly_columns(across_cores(candidates.distinct()), shared=shared)
+        with_costly_columns(candidates.repartition(tasks), shared=shared)
         .where(f"shared >= {_share_of(overlap_share, 'sizes')}")
         .selectExpr("category_id", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
     )

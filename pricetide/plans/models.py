@@ -33,12 +33,19 @@ def _save_fit(
 
 
 def classify_products(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int = classifier.TOKEN_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Learn leaf categories from product names, so that unfiled products can enter the basket."""
+    """Learn leaf categories from product names, so that unfiled products can enter the basket.
+
+    All tokens are hashed into ``buckets``. The model holds that many numbers per leaf.
+    """
     named = product_examples(*products_and_leaves(spark, data_dir))
     examples = materialize(with_tokens(named), "examples")
-    model = classifier.fit_classifier(examples.where("split = 'train'"))
+    model = classifier.fit_classifier(examples.where("split = 'train'"), buckets)
     predictions = classifier.classify(model, examples).select(
         "product_id", "split", "category_id", "predicted_category_id"
     )
@@ -48,13 +55,20 @@ def classify_products(
 
 
 def hedonic_price_model(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int = hedonic.TOKEN_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Learn what price a name and category imply, to compare replacements of different quality."""
+    """Learn what price a name and category imply, to compare replacements of different quality.
+
+    All tokens are hashed into ``buckets``. The model holds one effect for each, and one per leaf.
+    """
     filed = product_examples(*products_and_leaves(spark, data_dir)).dropna(subset="category_id")
     log_prices = hedonic.mean_log_prices(positive_daily(spark, data_dir))
     examples = materialize(with_tokens(filed.join(log_prices, "product_id")), "examples")
-    model = hedonic.fit_price_model(examples.where("split = 'train'"))
+    model = hedonic.fit_price_model(examples.where("split = 'train'"), buckets)
     predictions = hedonic.predict_log_price(model, examples).select(
         "product_id", "split", "category_id", "log_price", "predicted_log_price"
     )
@@ -107,10 +121,13 @@ def price_anomaly_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    min_probability: float = anomalies.REVIEW_PROBABILITY,
+    min_probability: float = 0,
     output: str | None = None,
 ) -> DataFrame:
-    """Learn normal repricing per leaf and season, and rank quotes by how likely they are errors."""
+    """Learn normal repricing per leaf and season, and rank quotes by how likely they are errors.
+
+    Every positive quote is scored. The ranking is cut only if ``min_probability`` asks for it.
+    """
     products, leaves = products_and_leaves(spark, data_dir)
     deviations = anomalies.quote_deviations(scan_prices(spark, data_dir), products, leaves)
     deviations = materialize(deviations, "deviations")

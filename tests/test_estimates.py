@@ -145,5 +145,30 @@ def test_resampling_a_large_leaf_in_blocks_gives_the_same_spread(spark):
     assert_agrees_with_plain_bootstrap(row, ratios.assign(weight=1.0, log_ratio=logs))
 
 
+def test_blocks_of_single_products_still_vary_as_a_plain_bootstrap_does(spark):
+    logs = np.random.default_rng(2).normal(0.1, 0.3, 40)
+    ratios = pd.DataFrame({"category_id": 1, "product_id": range(len(logs)), "ratio": np.exp(logs)})
+    leaves = spark.createDataFrame([(1, Decimal(1))], "category_id bigint, weight decimal(8,4)")
+    row = sampling.bootstrap_interval(spark.createDataFrame(ratios), leaves, block_size=1).first()
+    assert_agrees_with_plain_bootstrap(row, ratios.assign(weight=1.0, log_ratio=logs))
+
+
+def test_draws_are_dealt_to_blocks_as_one_multinomial():
+    ends = np.array([0, 1, 4, 5, 13])
+    counts = np.diff([sampling.draws_below(end, 13, 100_000, seed=3) for end in ends], axis=0)
+    shares = np.diff(ends) / 13
+    assert (counts.sum(axis=0) == 13).all()
+    assert np.allclose(counts.mean(axis=1), 13 * shares, atol=0.03)
+    assert np.allclose(np.cov(counts), 13 * (np.diag(shares) - np.outer(shares, shares)), atol=0.06)
+
+
+def test_the_stored_sketches_answer_for_any_longer_period(spark, small_dir, tmp_path):
+    estimates.approx_priced_products(spark, small_dir, output=str(tmp_path))
+    stored = spark.read.parquet(saved_version(spark, tmp_path / "sketches").path)
+    estimate = stored.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").first()[0]
+    exact = run_sql(small_dir, "SELECT DISTINCT product_id FROM prices WHERE price > 0").num_rows
+    assert estimate == pytest.approx(exact, rel=0.02)
+
+
 def test_without_ratios_the_interval_is_null(spark, empty_dir):
     assert_rows(estimates.bootstrap_index_interval(spark, empty_dir), [(None,) * 4])

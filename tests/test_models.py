@@ -15,8 +15,10 @@ from pyspark.ml import PipelineModel
 from pricetide.models import clusters, forecast
 from pricetide.models.classifier import classify
 from pricetide.models.clusters import SHARES
-from pricetide.models.features import with_tokens
+from pricetide.models.features import product_examples, with_tokens
+from pricetide.models.hedonic import fit_price_model, predict_log_price
 from pricetide.plans import models
+from pricetide.plans.inputs import products_and_leaves
 from pricetide.plans.shared_sql import LEAF_LEVELS, LEAF_PRODUCTS, POSITIVE_DAILY
 from tests.comparing import assert_matches_sql, assert_rows, saved_version
 from tests.datasets import START, write_tables
@@ -68,12 +70,28 @@ def test_the_classifier_labels_every_named_product(spark, on_all_tables):
     on_all_tables(check)
 
 
-def test_names_explain_prices_better_than_categories_alone(spark, large_dir):
-    rows = models.hedonic_price_model(spark, large_dir).toPandas()
+def test_names_explain_prices_better_than_categories_alone(spark, large_dir, tmp_path):
+    rows = models.hedonic_price_model(spark, large_dir, output=str(tmp_path)).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     category_means = test.category_id.map(train.groupby("category_id").log_price.mean())
     baseline = np.linalg.norm(test.log_price - category_means.fillna(train.log_price.mean()))
-    assert np.linalg.norm(test.log_price - test.predicted_log_price) < 0.65 * baseline
+    error = np.linalg.norm(test.log_price - test.predicted_log_price)
+    assert error < 0.65 * baseline
+
+    saved = saved_version(spark, tmp_path / "hedonic_model")
+    assert saved.notes["test_rmse"] == pytest.approx(error / len(test) ** 0.5)
+    named = product_examples(*products_and_leaves(spark, large_dir))
+    one = with_tokens(named.where(f"product_id = {test.product_id.iloc[0]}"))
+    again = predict_log_price(PipelineModel.load(f"{saved.path}/model"), one)
+    assert_rows(again.select("predicted_log_price"), [(test.predicted_log_price.iloc[0],)])
+
+
+def test_even_a_word_of_one_name_has_an_effect(spark):
+    rows = [(["plain"], 1, 0.0)] * 2000 + [(["plain", "golden"], 1, 5.0)]
+    examples = spark.createDataFrame(rows, ["tokens", "category_id", "log_price"])
+    predicted = predict_log_price(fit_price_model(examples), examples.distinct())
+    plain, golden = sorted(row.predicted_log_price for row in predicted.collect())
+    assert golden - plain > 0.02
 
 
 def test_the_price_model_predicts_every_priced_product(spark, on_all_tables):
@@ -187,28 +205,33 @@ def test_errors_outrank_promotions_and_lasting_changes(spark, tmp_path):
 
     november = next(day for day in weeks if day >= date(2026, 11, 10))
     errors = {(0, november): 0.5, (2, weeks[0]): 10, (3, weeks[60]): 0.1, (5, weeks[-1]): 10}
+    errors |= {(6, weeks[30]): 10, (6, weeks[31]): 10}
     lasting_rise = {(4, day): 3 for day in weeks[70:]}
     for key, factor in (errors | lasting_rise).items():
         quotes[key] *= factor
+    second_quote = (8, weeks[40]), 100 * quotes[8, weeks[40]]
     data_dir = write_tables(
         tmp_path,
         categories=LEAVES,
         products=[(product_id, 1 + product_id % 2, None, None) for product_id in range(120)],
         prices=[
             (row_id, day, product_id, 0, None, Decimal(f"{price:.2f}"), 1)
-            for row_id, ((product_id, day), price) in enumerate(quotes.items())
+            for row_id, ((product_id, day), price) in enumerate([*quotes.items(), second_quote])
         ],
     )
     ranked = models.price_anomaly_model(spark, data_dir).collect()
-    likely_errors = {(row.product_id, row.date) for row in ranked if row.error_probability > 0.5}
-    assert likely_errors == set(errors)
+    assert sorted(row.row_id for row in ranked) == list(range(len(quotes) + 1))
+    likely_errors = [(row.product_id, row.date) for row in ranked if row.error_probability > 0.5]
+    assert sorted(likely_errors) == sorted([*errors, second_quote[0]])
+    assert ranked[0].row_id == len(quotes)
     assert ranked == sorted(ranked, key=lambda row: -row.log_odds)
 
 
-def test_error_probabilities_are_defined_for_any_prices(spark, on_all_tables):
+def test_error_probabilities_are_defined_for_every_positive_quote(spark, on_all_tables):
     def check(data_dir: str) -> None:
-        rows = models.price_anomaly_model(spark, data_dir, min_probability=0).toPandas()
-        assert rows.error_probability.between(0, 1).all()
-        assert not rows.duplicated(["row_id", "category_id"]).any()
+        ranked = models.price_anomaly_model(spark, data_dir)
+        assert ranked.toPandas().error_probability.between(0, 1).all()
+        positive = "SELECT row_id FROM prices WHERE price > 0"
+        assert_matches_sql(ranked.select("row_id"), data_dir, positive)
 
     on_all_tables(check)
