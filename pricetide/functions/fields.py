@@ -52,6 +52,29 @@ def to_price(text: Column) -> Column:
     return F.when(_has_form(text, _PRICE), text.try_cast("double"))
 
 
+def to_comparable_price(text: Column) -> Column:
+    """A decimal that compares with any number of up to 17 decimals exactly as the price text does.
+
+    Further digits can only tip a tie, so they are kept as a 1 in the 18th place unless all are 0.
+    The result is null from 10 ** 17 on.
+    """
+    shortened = F.regexp_replace(text, r"(\.[0-9]{17})0*+[1-9][0-9]*+", r"$1\1")
+    return shortened.try_cast("decimal(35,18)")
+
+
+def plain_decimal(value: Column) -> Column:
+    """The shortest text of a double without an exponent, so that :func:`to_price` reads it back."""
+    text = value.cast("string")
+    sign, first, rest, exponent = (
+        F.regexp_extract(text, r"(-?)(\d)\.(\d*?)0*E(-?\d+)", group) for group in (1, 2, 3, 4)
+    )
+    power = exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    decimals = F.coalesce(F.nullif(F.substr(rest, power + 1), F.lit("")), F.lit("0"))
+    large = F.concat(sign, first, F.rpad(rest, power, "0"), F.lit("."), decimals)
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
+
+
 def to_number(text: Column, data_type: str = "double") -> Column:
     """The value of a finite decimal number, with or without an exponent."""
     value = text.try_cast(data_type)

@@ -27,8 +27,6 @@ REASONS = (
     "missing_category",
 )
 GAP_FILLER = -1
-# Holds a price exactly for comparisons, and leaves room to multiply it by a small factor.
-EXACT_PRICE_TYPE = "decimal(35,18)"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -51,12 +49,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def kept_lines(checked: DataFrame, name: str = "product_name") -> DataFrame:
-    """The checked lines that pass, with ``price`` as a double and ``exact_price`` as a decimal."""
-    typed = {
-        "exact_price": F.col("price").try_cast(EXACT_PRICE_TYPE),
-        "price": F.col("amount"),
-        name: null_if_missing(F.col(name)),
-    }
+    """The checked lines that pass, with ``price`` as a double."""
+    typed = {"price": F.col("amount"), name: null_if_missing(F.col(name))}
     kept = checked.where("reason IS NULL")
     return kept.withColumns(typed).drop("amount", "reason", "change_date")
 

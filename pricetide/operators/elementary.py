@@ -161,17 +161,6 @@ def chain_changes(daily: DataFrame, listed: DataFrame) -> DataFrame:
     return in_basket(leaf_changes(price_steps(daily), listed, **_chain_measures()))
 
 
-def chain_revisions(revised: DataFrame, listed: DataFrame) -> DataFrame:
-    """What to add to :func:`chain_changes` when whole histories turn from ``price_before``.
-
-    ``price_before`` is null on the days that are new.
-    """
-    steps = price_steps(revised).withColumn("previous_before", _last_known("price_before"))
-    now, before = _chain_measures(), _chain_measures("price_before", "previous_before")
-    differences = {name: _difference(now[name], before[name]) for name in now}
-    return in_basket(leaf_changes(steps, listed, **differences))
-
-
 def chain_levels(changes: DataFrame, leaves: DataFrame, period: Period) -> DataFrame:
     """Turn :func:`chain_changes` into each leaf's daily ``link`` and ``index_level``."""
     return _with_levels(leaf_day_totals(changes, leaves, period)).selectExpr(

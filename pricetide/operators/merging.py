@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.fields import to_comparable_price
 from pricetide.operators.cleaning import check_lines, kept_lines, with_integer_ids
 from pricetide.operators.frames import first_per_key, running, union_all
 from pricetide.operators.panel import in_day_ranges, known_prices
@@ -98,7 +99,8 @@ def screen_lines(drops: DataFrame, daily: DataFrame, factor: int = SUSPECT_FACTO
     which the calendar bounds, and the answers are joined back to the lines. Adaptive execution
     splits that join if one product and day has very many lines.
     """
-    lines = with_integer_ids(kept_lines(check_lines(drops)), "product_id")
+    checked = check_lines(drops).withColumn("exact_price", to_comparable_price(F.col("price")))
+    lines = with_integer_ids(kept_lines(checked), "product_id")
     lines = lines.select("drop_id", *PRICE_KEY, "price", "exact_price").dropna(subset="product_id")
     lines = materialize(lines.distinct(), "screened-lines")
 

@@ -39,7 +39,7 @@ class GrowingSeries:
         self.runs = VersionedFolder(spark, root)
 
     def read(self) -> DataFrame:
-        paths = (f"{run.path}/days" for run in self.runs.newest_first())
+        paths = (f"{self.runs.get(number).path}/days" for number in self.runs.numbers())
         return order_by_date(read_parquet(self.spark, HEADLINE_SCHEMA, paths))
 
     def extend(

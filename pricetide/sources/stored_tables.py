@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import month_of
-from pricetide.operators.frames import union_all
+from pricetide.operators.frames import first_per_key, union_all
 from pricetide.period import Period
 from pricetide.session import concurrently
 from pricetide.sources.storage import no_rows, read_parquet
 from pricetide.sources.versions import Version, VersionedFolder
 
-VERSIONS_PER_SNAPSHOT = 20
+VERSIONS_PER_MERGE = 20
 
 
 def write_by_month(rows: DataFrame, path: str) -> None:
@@ -49,25 +49,60 @@ def on_days(days: Collection[date]) -> Column:
     return F.expr(f"date IN ({listed})" if days else "false")
 
 
+def _span(number: int, factor: int) -> int:
+    """How many versions one stands for: every 20th for 20, every 400th for 400, and so on."""
+    span = 1
+    while (number + 1) % (span * factor) == 0:
+        span *= factor
+    return span
+
+
+def _covering(folder: VersionedFolder, factor: int, first: int, last: int) -> Iterator[Version]:
+    """The few versions that together stand for all from ``first`` through ``last``."""
+    while last >= first:
+        yield folder.get(last)
+        last -= _span(last, factor)
+
+
+def _absorbed(folder: VersionedFolder, factor: int, number: int) -> list[Version]:
+    """The earlier versions that version ``number`` takes the place of."""
+    return list(_covering(folder, factor, number + 1 - _span(number, factor), number - 1))
+
+
 class AppendOnlyTables:
-    """Tables that grow together: a version adds rows to all of them, or to none."""
+    """Tables that grow together: a version adds rows to all of them, or to none.
+
+    Versions are numbered from 0 without gaps. Some commit records also name the folders of earlier
+    versions, so a reader opens a logarithmic number of them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
-        self.spark, self.schemas = spark, schemas
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        merge_every: int = VERSIONS_PER_MERGE,
+    ):
+        self.spark, self.schemas, self.merge_every = spark, schemas, merge_every
         self.folder = VersionedFolder(spark, root)
 
     def read(self, table: str) -> DataFrame:
-        paths = (f"{version.path}/{table}" for version in self.folder.newest_first())
+        versions = _covering(self.folder, self.merge_every, 0, self.folder.count() - 1)
+        names = (name for version in versions for name in version.notes["folders"])
+        paths = (f"{self.folder.root}/{name}/{table}" for name in names)
         return read_parquet(self.spark, self.schemas[table], paths)
 
-    def append(self, number: int, **rows: DataFrame) -> None:
-        """Store each table's new ``rows`` as version ``number``, unless that exists already."""
+    def append(self, number: int | None = None, **rows: DataFrame) -> None:
+        """Store each table's ``rows`` as the next version, or as ``number`` unless that exists."""
 
         def write(version: Version) -> None:
             writes = (partial(rows[t].write.parquet, f"{version.path}/{t}") for t in self.schemas)
             concurrently(self.spark, *writes)
+            absorbed = _absorbed(self.folder, self.merge_every, version.number)
+            earlier = [name for other in absorbed for name in other.notes["folders"]]
+            version.notes["folders"] = [version.path.rpartition("/")[2], *earlier]
 
-        self.folder.write_once(write, number)
+        self.folder.write_once(write, self.folder.count() if number is None else number)
 
 
 class DailyTable:
@@ -83,18 +118,17 @@ class DailyTable:
 
     def days(self) -> set[date]:
         """The days that any version has written."""
-        return set().union(*map(self._days_of, self.folder.newest_first()))
+        return set().union(*self._holders().values())
 
     def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of ``days`` or of all days, now or as version ``as_of`` left them."""
-        parts, newer = [], set()
-        for version in self.folder.newest_first(as_of):
-            written = self._days_of(version)
-            wanted = (written if days is None else written.intersection(days)) - newer
-            newer |= written
-            if wanted:
+        parts = []
+        for number, held in self._holders(as_of).items():
+            if wanted := held if days is None else held.intersection(days):
+                version = self.folder.get(number)
                 rows = self._read_version(version, Period(min(wanted), max(wanted)))
-                parts.append(rows if wanted == written else rows.where(on_days(wanted)))
+                is_whole = len(wanted) == len(version.notes["days"])
+                parts.append(rows if is_whole else rows.where(on_days(wanted)))
         return union_all(parts) if parts else no_rows(self.spark, self.schema)
 
     def replace_days(
@@ -106,14 +140,18 @@ class DailyTable:
                 write_by_month(rows, version.path)
             else:
                 rows.write.parquet(version.path)
-            if days is None:
-                days = distinct_days(self._read_version(version))
+            days = set(distinct_days(self._read_version(version)) if days is None else days)
+            left = {earlier: sorted(held - days) for earlier, held in self._holders().items()}
             version.notes["days"] = sorted(days)
+            version.notes["earlier"] = {earlier: held for earlier, held in left.items() if held}
         return version
 
-    @staticmethod
-    def _days_of(version: Version) -> set[date]:
-        return set(map(date.fromisoformat, version.notes["days"]))
+    def _holders(self, as_of: int | None = None) -> dict[int, set[date]]:
+        """The days that each version still holds. The last commit record alone tells."""
+        if not (last := self.folder.latest(as_of)):
+            return {}
+        held = {**last.notes["earlier"], last.number: last.notes["days"]}
+        return {int(number): set(map(date.fromisoformat, days)) for number, days in held.items()}
 
     def _read_version(self, version: Version, period: Period | None = None) -> DataFrame:
         if self.by_month:
@@ -122,11 +160,11 @@ class DailyTable:
 
 
 class KeyedTable:
-    """A table in which the rows of a key are replaced together.
+    """An output table in which a newer row replaces the one of its key.
 
-    A version holds only the keys that changed, so an update writes what it touches. Reading
-    keeps each key's newest rows, or those with the lowest ``precedence`` column if one is named.
-    Every so often a version also holds a snapshot, which bounds how many a read must open.
+    Versions are numbered from 0 without gaps, and hold only the keys that changed. Some also hold
+    a merge of the versions before them. So a reader opens a logarithmic number of versions, and a
+    row is rewritten as rarely.
     """
 
     def __init__(
@@ -135,60 +173,30 @@ class KeyedTable:
         root: str,
         schema: str,
         key: Sequence[str],
-        *,
-        precedence: str | None = None,
-        snapshot_every: int = VERSIONS_PER_SNAPSHOT,
+        merge_every: int = VERSIONS_PER_MERGE,
     ):
-        self.spark, self.key, self.snapshot_every = spark, list(key), snapshot_every
-        self.precedence = [precedence] if precedence else []
-        self.stored_schema = f"{schema}, _version bigint, _cleared boolean"
+        self.spark, self.key, self.merge_every = spark, key, merge_every
+        self.stored_schema = f"{schema}, _version bigint"
         self.folder = VersionedFolder(spark, root)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns agree with a row of ``matching``."""
-        return self.current(self.log(as_of, matching))
-
-    def log(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the rows that were superseded since the last snapshot."""
-        log = read_parquet(self.spark, self.stored_schema, self._paths(as_of))
-        if matching is None:
-            return log
-        return log.join(matching.distinct(), matching.columns, "left_semi")
-
-    def current(self, log: DataFrame) -> DataFrame:
-        """The rows of a log that are in force."""
-        best_first = Window.partitionBy(*self.key).orderBy(*self.precedence, F.desc("_version"))
-        best = log.withColumn("_rank", F.rank().over(best_first)).where("_rank = 1")
-        return best.where("NOT _cleared").drop("_rank", "_version", "_cleared")
-
-    def changes(self, number: int) -> DataFrame:
-        """The part of the log that version ``number`` wrote."""
-        path = f"{self.folder.get(number).path}/changes"
-        return read_parquet(self.spark, self.stored_schema, [path])
-
-    def upsert(self, rows: DataFrame, number: int, cleared: DataFrame | None = None) -> None:
-        """Store ``rows`` as version ``number``, unless that exists already.
-
-        The keys in ``cleared`` lose their old rows even if they get no new ones.
-        """
+    def read(self) -> DataFrame:
+        versions = _covering(self.folder, self.merge_every, 0, self.folder.count() - 1)
+        return self._newest_rows(versions).drop("_version")
 
-        def stamped(frame: DataFrame, is_cleared: bool = False) -> DataFrame:
-            return frame.selectExpr("*", f"{number}L AS _version", f"{is_cleared} AS _cleared")
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Store ``rows``, one per key, as version ``number``, unless that exists already."""
 
         def write(version: Version) -> None:
-            parts = [stamped(rows)] if cleared is None else [stamped(rows), stamped(cleared, True)]
-            union_all(parts).write.parquet(f"{version.path}/changes")
-            if (number + 1) % self.snapshot_every == 0:
-                paths = [f"{version.path}/changes", *self._paths(number - 1)]
-                everything = self.current(read_parquet(self.spark, self.stored_schema, paths))
-                stamped(everything).write.parquet(f"{version.path}/snapshot")
-                version.notes["snapshot"] = True
+            stamped = rows.withColumn("_version", F.expr(f"{number}L"))
+            stamped.write.parquet(f"{version.path}/changes")
+            version.notes["part"] = "changes"
+            if absorbed := _absorbed(self.folder, self.merge_every, number):
+                self._newest_rows([version, *absorbed]).write.parquet(f"{version.path}/merged")
+                version.notes["part"] = "merged"
 
         self.folder.write_once(write, number)
 
-    def _paths(self, as_of: int | None) -> Iterator[str]:
-        for version in self.folder.newest_first(as_of):
-            if version.notes.get("snapshot"):
-                yield f"{version.path}/snapshot"
-                return
-            yield f"{version.path}/changes"
+    def _newest_rows(self, versions: Iterable[Version]) -> DataFrame:
+        paths = (f"{version.path}/{version.notes['part']}" for version in versions)
+        rows = read_parquet(self.spark, self.stored_schema, paths)
+        return first_per_key(rows, self.key, F.desc("_version"))

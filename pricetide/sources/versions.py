@@ -8,6 +8,7 @@ and every earlier version stays readable.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -40,6 +41,13 @@ class VersionedFolder:
         names = storage.list_names(self.spark, f"{self.root}/_commits")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
+    def count(self) -> int:
+        """How many versions there are, if numbered from 0 without gaps. This lists nothing."""
+        limit = 1
+        while self.has(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda number: not self.has(number))
+
     def get(self, number: int) -> Version:
         if number not in self._read:
             record = json.loads(storage.read_text(self.spark, self._record_path(number)))
@@ -49,14 +57,10 @@ class VersionedFolder:
     def has(self, number: int) -> bool:
         return storage.exists(self.spark, self._record_path(number))
 
-    def newest_first(self, as_of: int | None = None) -> Iterator[Version]:
-        """The committed versions, optionally only those up to number ``as_of``."""
-        for number in reversed(self.numbers()):
-            if as_of is None or number <= as_of:
-                yield self.get(number)
-
     def latest(self, as_of: int | None = None) -> Version | None:
-        return next(self.newest_first(as_of), None)
+        """The last committed version, optionally among those up to number ``as_of``."""
+        numbers = [number for number in self.numbers() if as_of is None or number <= as_of]
+        return self.get(numbers[-1]) if numbers else None
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:

@@ -1,80 +1,90 @@
 """The feed of collector lines, and what all jobs on it have in common.
 
-Lines arrive up to a year late and are delivered again weeks later, and none may be dropped,
-so the jobs set no watermark. They keep their memory in stored tables whose version number is
-the batch number. A batch reads the versions before its own and skips any version that is
-already committed, which makes replaying it after a stop harmless.
+Lines arrive up to a year late and are delivered again weeks later, and none may be dropped, so the
+jobs set no watermark. They keep their memory in Spark's RocksDB state store, where a batch costs
+only as much as the keys it touches. Stored tables are written under the batch's number and never
+read back by key, which makes replaying a batch after a stop harmless.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.cleaning import check_lines
 from pricetide.session import temporary_settings
-from pricetide.sources.storage import observed, read_parquet
+from pricetide.sources.storage import read_parquet, total_bytes
+from pricetide.sources.stored_tables import KeyedTable
 from pricetide.sources.tables import schema_of
 from pricetide.sources.versions import Version, VersionedFolder
 
+MAX_BATCH_BYTES = 4 * 1024**3
 LINES_PER_REPLAY_FILE = 50_000
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The collector lines in the Parquet files that land in ``inbox``, as a stream."""
+def read_feed(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The lines in the Parquet files that land in ``inbox``, as a stream of bounded batches."""
+    reader = spark.readStream.schema(schema_of("price_drops"))
     # By default the source skips files that are dated a week before the newest it has seen.
-    reader = spark.readStream.schema(schema_of("price_drops")).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes).parquet(inbox)
 
 
-def _data_files(spark: SparkSession, path: str) -> int:
-    return len(read_parquet(spark, schema_of("price_drops"), [path]).inputFiles())
-
-
-def replay_feed(spark: SparkSession, archive: str, root: str, batches: int) -> DataFrame:
-    """The archived lines at ``archive`` as a stream of about ``batches`` batches, for a backfill.
+def replay_feed(
+    spark: SparkSession,
+    archive: str,
+    root: str,
+    batches: int,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The archived lines as a stream for a backfill: ``batches`` batches, or more if it is large.
 
     A stream advances by whole files, so an archive with too few is first split under ``root``.
     """
+    drops = read_parquet(spark, schema_of("price_drops"), [archive])
 
     def split(version: Version) -> None:
-        drops = read_parquet(spark, schema_of("price_drops"), [archive])
         per_batch = max(1, ceil(drops.count() / batches))
         per_file = ceil(per_batch / ceil(per_batch / LINES_PER_REPLAY_FILE))
         drops.write.option("maxRecordsPerFile", per_file).parquet(version.path)
 
     inbox = archive
-    if _data_files(spark, archive) < batches:
+    if len(drops.inputFiles()) < batches:
         inbox = VersionedFolder(spark, root).write_once(split).path
-    return read_feed(spark, inbox, ceil(_data_files(spark, inbox) / batches))
+    return read_feed(spark, inbox, min(max_batch_bytes, total_bytes(spark, inbox) // batches + 1))
+
+
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each line once, however much later it comes again. The state holds only the ids."""
+    return lines.dropDuplicates(["drop_id"])
 
 
 class FeedJob(ABC):
-    """A job that keeps stored tables under ``root`` current as batches of lines arrive."""
+    """A job that keeps stored tables under ``root`` current as batches of lines arrive.
 
-    output_mode = "append"
+    Its state has as many partitions as ``spark.sql.shuffle.partitions`` says at the first start.
+    """
+
+    # The folder whose version of a batch is written from that batch's rows.
+    sink: VersionedFolder
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def settings(self) -> Mapping[str, str]:
-        """SQL settings that the stream is started with."""
-        return {}
-
+    @abstractmethod
     def prepare(self, lines: DataFrame) -> DataFrame:
-        """The streaming transformation that comes before :meth:`apply`."""
-        return lines
+        """The streaming transformation from lines to the changes they cause."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch of changes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -83,55 +93,36 @@ class FeedJob(ABC):
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It stops once it has caught up, unless given an interval."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with temporary_settings(self.spark, self.settings()):
+        with temporary_settings(self.spark, ROCKSDB_STATE):
             return (
                 self.prepare(lines)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.apply)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._take)
                 .trigger(**trigger)
                 .start(checkpointLocation=f"{self.root}/checkpoint")
             )
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sink.has(batch_id):
+            # A replayed batch must still be consumed, or Spark would not advance its state.
+            batch.write.format("noop").mode("append").save()
+        self.apply(batch, batch_id)
+
 
-class LineLedger:
-    """Remembers the checked lines of every batch, to tell first deliveries from repeats."""
+class UpsertJob(FeedJob):
+    """A job whose changes are rows of the table ``NAME``, which replace those of their key."""
 
-    SCHEMA = (
-        f"{schema_of('price_drops')}, deliveries bigint, date date, amount double, reason string"
-    )
+    NAME: str
+    SCHEMA: str
+    KEY: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.batches = VersionedFolder(spark, root)
-
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's distinct lines, and return those that no earlier batch held.
-
-        Each batch notes its range of ids, so only the batches that overlap it are searched,
-        and of those only the id column.
-        """
-
-        def write(version: Version) -> None:
-            lines = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
-            lines, seen = observed(check_lines(lines), low=F.min("drop_id"), high=F.max("drop_id"))
-            lines.write.parquet(version.path)
-            version.notes.update(seen.get)
-
-        ids = self.batches.write_once(write, batch_id).notes
-        lines = self.arrivals(batch_id)
-        if ids["low"] is None:
-            return lines
-        overlapping = (
-            earlier.path
-            for earlier in self.batches.newest_first(batch_id - 1)
-            if earlier.notes["low"] is not None
-            and earlier.notes["low"] <= ids["high"]
-            and earlier.notes["high"] >= ids["low"]
-        )
-        known = read_parquet(self.spark, "drop_id bigint", overlapping)
-        known = known.where(F.col("drop_id").between(ids["low"], ids["high"]))
-        return lines.join(known, "drop_id", "left_anti")
-
-    def arrivals(self, batch_id: int) -> DataFrame:
-        """A recorded batch's distinct lines, with the number of their ``deliveries`` in it."""
-        return read_parquet(self.spark, self.SCHEMA, [self.batches.get(batch_id).path])
+        super().__init__(spark, root)
+        self.table = KeyedTable(spark, f"{root}/{self.NAME}", self.SCHEMA, self.KEY)
+        self.sink = self.table.folder
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -1,121 +1,141 @@
 """Results that depend on a product's whole price history: alerts and the chained index.
 
-A late line can change what follows it, so each batch revisits the histories of the products it
-touches, and of no others.
+The state holds each product's price on each day. A late line changes at most two of the steps from
+one priced day to the next, and only the steps that changed leave the state store.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable, Iterator
+from datetime import date
+from decimal import MAX_PREC, Context, Decimal
+from math import log
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import basket
-from pricetide.operators.cleaning import (
-    EXACT_PRICE_TYPE,
-    check_lines,
-    kept_lines,
-    with_integer_ids,
-)
-from pricetide.operators.elementary import chain_levels, chain_revisions
-from pricetide.operators.frames import first_per_key
+from pricetide.operators.cleaning import check_lines, with_integer_ids
+from pricetide.operators.elementary import chain_levels, in_basket, leaf_changes
+from pricetide.operators.frames import union_all
 from pricetide.operators.headline import mean_level
-from pricetide.operators.panel import price_steps
 from pricetide.period import INDEX_PERIOD, Period
-from pricetide.sources.storage import read_parquet
-from pricetide.sources.stored_tables import DailyTable, KeyedTable
+from pricetide.session import ship_with_tasks
+from pricetide.sources.storage import observed, read_parquet
+from pricetide.sources.stored_tables import DailyTable
 from pricetide.sources.versions import Version, VersionedFolder
-from pricetide.streaming.feed import FeedJob
+from pricetide.streaming.feed import FeedJob, UpsertJob
+from pricetide.streaming.product_state import Rows, follow_products
+
+ship_with_tasks(__name__)
 
 ALERT_RISE = Decimal("1.2")
 ALERT_CUT = Decimal("0.8")
 
 
-class PriceHistory(KeyedTable):
-    """Each product's price on each day: that of its valid line with the lowest ``drop_id``."""
+class Step(NamedTuple):
+    """A priced day and the one before it, if any. Prices are still text, and so exact."""
 
-    def __init__(self, spark: SparkSession, root: str, id_type: str):
-        schema = (
-            f"product_id {id_type}, date date, drop_id bigint, price double, "
-            f"exact_price {EXACT_PRICE_TYPE}"
-        )
-        super().__init__(spark, root, schema, ["product_id", "date"], precedence="drop_id")
-
-    def add(self, kept: DataFrame, batch_id: int) -> None:
-        """Take in a batch's valid lines."""
-        lines = kept.select(*self.key, "drop_id", "price", "exact_price")
-        self.upsert(first_per_key(lines, self.key, "drop_id"), batch_id)
-
-    def touched_products(self, batch_id: int) -> DataFrame:
-        return self.changes(batch_id).select("product_id").distinct()
-
-    def touched_histories(self, batch_id: int) -> DataFrame:
-        """All days of the products in a batch, with the ``price_before`` that batch too."""
-        earlier = self.log(batch_id - 1, matching=self.touched_products(batch_id))
-        # Each version has one row per product and day at most, so no product is hot here.
-        log = earlier.union(self.changes(batch_id)).repartition("product_id")
-        return log.groupBy(self.key).agg(
-            F.expr("min_by(price, drop_id) AS price"),
-            F.expr("min_by(exact_price, drop_id) AS exact_price"),
-            F.expr(f"min_by(price, IF(_version < {batch_id}, drop_id, NULL)) AS price_before"),
-        )
+    day: int
+    price: str
+    previous_day: int | None
+    previous_price: str | None
+
+
+def _first_lines(lines: pd.DataFrame) -> pd.DataFrame:
+    return lines.sort_values("drop_id").drop_duplicates(["product_id", "day"])
+
+
+def _with_lines(history: Rows, lines: Iterator[tuple]) -> Rows:
+    """``(day, drop_id, price)`` in order of days. The lowest ``drop_id`` sets a day's price."""
+    days = {row[0]: row for row in history}
+    for line in map(tuple, lines):
+        days[line[0]] = min(line, days.get(line[0], line))
+    return sorted(days.values())
 
 
-def price_alerts(
-    daily: DataFrame, rise: Decimal = ALERT_RISE, cut: Decimal = ALERT_CUT
+def _steps(history: Rows) -> set[Step]:
+    days, prices = [row[0] for row in history], [row[2] for row in history]
+    return set(map(Step, days, prices, [None, *days], [None, *prices]))
+
+
+def _follow_steps(
+    checked: DataFrame, describe: Callable[[set[Step], set[Step]], Rows], schema: str
 ) -> DataFrame:
-    """The days priced at least ``rise`` or at most ``cut`` times the product's previous price."""
-
-    def moved(price: str, previous: str) -> str:
-        return f"{price} >= {rise} * {previous} OR {price} <= {cut} * {previous}"
-
-    both_forms = daily.withColumn("price", F.struct(F.col("price").alias("value"), "exact_price"))
-    # Doubles decide only where a price is too large for the exact type.
-    exactly = moved("price.exact_price", "previous_price.exact_price")
-    return (
-        price_steps(both_forms)
-        .where(f"coalesce({exactly}, {moved('price.value', 'previous_price.value')})")
-        .selectExpr(
-            "product_id",
-            "date",
-            "price.value AS price",
-            "previous_date",
-            "previous_price.value AS previous_price",
-            "price.value / previous_price.value AS ratio",
-        )
+    """What ``describe`` makes of the steps that valid lines withdraw and add."""
+
+    def changes(before: Rows, after: Rows) -> Rows:
+        old, new = _steps(before), _steps(after)
+        return describe(old - new, new - old)
+
+    lines = checked.where("reason IS NULL").selectExpr(
+        "product_id", "unix_date(date) AS day", "drop_id", "trim(price) AS price"
     )
+    history = "day int, drop_id bigint, price string"
+    return follow_products(lines, _first_lines, _with_lines, changes, history, schema)
 
 
-class PriceAlerts(FeedJob):
+def is_alert(step: Step) -> bool:
+    """Whether a price moved by the alert factors or more, exactly and at any number of digits."""
+    if step.previous_price is None:
+        return False
+    exact, previous = Context(prec=MAX_PREC), Decimal(step.previous_price)
+    low, high = (exact.multiply(factor, previous) for factor in (ALERT_CUT, ALERT_RISE))
+    return not low < Decimal(step.price) < high
+
+
+def _changed_alerts(withdrawn: set[Step], added: set[Step]) -> Rows:
+    """An alert that no longer holds is withdrawn by a row without prices."""
+    alerts = {step.day: (None, None, None) for step in filter(is_alert, withdrawn)}
+    for step in filter(is_alert, added):
+        alerts[step.day] = float(step.price), step.previous_day, float(step.previous_price)
+    return [(day, *values) for day, values in alerts.items()]
+
+
+class PriceAlerts(UpsertJob):
     """Keeps a table of large price moves. Late lines add, change and withdraw alerts."""
 
+    NAME, KEY = "alerts", ("product_id", "date")
     SCHEMA = (
         "product_id string, date date, price double, previous_date date, "
         "previous_price double, ratio double"
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.history = PriceHistory(spark, f"{root}/history", "string")
-        self.alerts = KeyedTable(spark, f"{root}/alerts", self.SCHEMA, ["product_id"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.add(kept_lines(check_lines(batch)), batch_id)
-        alerts = price_alerts(self.history.touched_histories(batch_id))
-        self.alerts.upsert(alerts, batch_id, cleared=self.history.touched_products(batch_id))
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        schema = "day int, price double, previous_day int, previous_price double"
+        return _follow_steps(check_lines(lines), _changed_alerts, schema).selectExpr(
+            "product_id",
+            "date_from_unix_date(day) AS date",
+            "price",
+            "date_from_unix_date(previous_day) AS previous_date",
+            "previous_price",
+            "price / previous_price AS ratio",
+        )
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.table.read().where("price IS NOT NULL")
+
+
+def _chain_revisions(withdrawn: set[Step], added: set[Step]) -> Rows:
+    """``(day, entered, log_step)`` to add to the totals of the product's leaves."""
+    return [
+        (step.day, 0, sign * (log(float(step.price)) - log(float(step.previous_price))))
+        if step.previous_price
+        else (step.day, sign, 0.0)
+        for sign, steps in ((-1, withdrawn), (1, added))
+        for step in steps
+    ]
 
 
 class ChainedIndex(FeedJob):
     """Keeps the daily category-chained index current, revising it for late lines.
 
-    What a product adds to its leaves' daily totals is additive. A batch takes back what its
-    products added before and adds what they add now. The series is then rebuilt from those
-    small totals, and stored from the earliest day that the batch touched.
+    What a step adds to its leaves' daily totals is additive, so a batch takes back the steps that
+    it withdraws and adds its new ones. The series is then rebuilt from those totals, of which there
+    are leaves times days, and stored from the earliest day that the batch touched.
     """
 
     TOTALS_SCHEMA = "category_id bigint, date date, entered bigint, log_step double"
@@ -130,22 +150,20 @@ class ChainedIndex(FeedJob):
     ):
         super().__init__(spark, root)
         self.listed, self.leaves, self.period = basket(products, leaves), leaves, period
-        self.history = PriceHistory(spark, f"{root}/history", "bigint")
-        self.totals = VersionedFolder(spark, f"{root}/leaf_totals")
+        self.sink = VersionedFolder(spark, f"{root}/leaf_totals")
         self.series = DailyTable(spark, f"{root}/series", "date date, cpi double")
 
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        checked = with_integer_ids(check_lines(lines), "product_id")
+        usable = checked.where(self.period.contains()).dropna(subset="product_id")
+        revisions = _follow_steps(usable, _chain_revisions, "day int, entered int, log_step double")
+        return revisions.withColumn("date", F.date_from_unix_date("day"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        kept = with_integer_ids(kept_lines(check_lines(batch)), "product_id")
-        usable = kept.where(self.period.contains()).dropna(subset="product_id")
-        self.history.add(usable, batch_id)
-        totals = self.totals.write_once(self._revise, batch_id)
-        if self.series.folder.has(batch_id):
-            return
-        first_day = self.period.start
-        if self.series.folder.numbers():
-            first_day = self.history.changes(batch_id).agg(F.min("date")).first()[0]
-        if first_day:
-            affected = Period(first_day, self.period.end)
+        totals = self.sink.write_once(lambda version: self._revise(batch, version), batch_id)
+        first_day = totals.notes["first_day"] if batch_id else self.period.start.isoformat()
+        if first_day and not self.series.folder.has(batch_id):
+            affected = Period(date.fromisoformat(first_day), self.period.end)
             levels = chain_levels(self._read_totals(totals), self.leaves, self.period)
             series = mean_level(levels.where(affected.contains()), affected)
             self.series.replace_days(series, affected.days(), batch_id)
@@ -156,8 +174,12 @@ class ChainedIndex(FeedJob):
     def _read_totals(self, version: Version | None) -> DataFrame:
         return read_parquet(self.spark, self.TOTALS_SCHEMA, [version.path] if version else [])
 
-    def _revise(self, version: Version) -> None:
-        revisions = chain_revisions(self.history.touched_histories(version.number), self.listed)
-        totals = revisions.unionByName(self._read_totals(self.totals.latest(version.number - 1)))
-        sums = map(total_of, ["entered", "log_step"])
-        totals.groupBy("category_id", "date").agg(*sums).write.parquet(version.path)
+    def _revise(self, revisions: DataFrame, version: Version) -> None:
+        measures = {name: F.col(name) for name in ("entered", "log_step")}
+        changes = in_basket(leaf_changes(revisions, self.listed, revised=F.lit(1), **measures))
+        earlier = self._read_totals(self.sink.get(version.number - 1) if version.number else None)
+        sums = map(total_of, ["revised", *measures])
+        totals = union_all([changes, earlier]).groupBy("category_id", "date").agg(*sums)
+        totals, seen = observed(totals, first_day=F.expr("min(IF(revised > 0, date, NULL))"))
+        totals.drop("revised").write.parquet(version.path)
+        version.notes.update(seen.get)

@@ -2,93 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import indicator, total_of
 from pricetide.functions.dates import utc_day
-from pricetide.operators.cleaning import kept_lines
-from pricetide.operators.frames import preceding, union_all
-from pricetide.operators.panel import product_history
-from pricetide.sources.stored_tables import KeyedTable
-from pricetide.streaming.feed import FeedJob, LineLedger
+from pricetide.operators.cleaning import check_lines, clean_prices
+from pricetide.operators.frames import union_all
+from pricetide.session import ship_with_tasks
+from pricetide.streaming.feed import UpsertJob, first_deliveries
+from pricetide.streaming.product_state import Rows, follow_products
+
+ship_with_tasks(__name__)
 
 LATE_AFTER_DAYS = 2
 SESSION_GAP_DAYS = 30
 
 
-class FeedMonitor(FeedJob):
+class FeedMonitor(UpsertJob):
     """Counts each collector's deliveries, repeats, rejects and mistimed lines per arrival day."""
 
+    NAME, KEY = "counts", ("collector", "arrival_date")
     COUNTS = ("deliveries", "distinct_lines", "invalid_lines", "late_lines", "early_lines")
     SCHEMA = "collector string, arrival_date date, " + ", ".join(f"{n} bigint" for n in COUNTS)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.ledger = LineLedger(spark, f"{root}/lines")
-        self.table = KeyedTable(spark, f"{root}/counts", self.SCHEMA, ["collector", "arrival_date"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, lines: DataFrame) -> DataFrame:
         arrival_date = utc_day("arrived_at")
         collector = F.substring_index("file_name", "_", 1)
         key = [collector.alias("collector"), arrival_date.alias("arrival_date")]
         delay = F.when(F.isnull("reason"), F.datediff(arrival_date, "date"))
-        first_deliveries = self.ledger.record(batch, batch_id).select(
+        judged = check_lines(lines).select(
             *key,
+            "drop_id",
             F.lit(1).alias("distinct_lines"),
             indicator(F.isnotnull("reason")).alias("invalid_lines"),
             indicator(delay > LATE_AFTER_DAYS).alias("late_lines"),
             indicator(delay < 0).alias("early_lines"),
         )
-        all_deliveries = self.ledger.arrivals(batch_id).select(*key, "deliveries")
-        stored = self.table.read(batch_id - 1, matching=all_deliveries.select(self.table.key))
-        counts = (
-            union_all([stored, all_deliveries, first_deliveries])
-            .groupBy(self.table.key)
-            .agg(*map(total_of, self.COUNTS))
-        )
-        self.table.upsert(counts, batch_id)
+        deliveries = lines.select(*key, F.lit(1).alias("deliveries"))
+        counted = union_all([deliveries, first_deliveries(judged)])
+        return counted.groupBy(*self.KEY).agg(*map(total_of, self.COUNTS))
+
+
+def _quotes_per_day(lines: pd.DataFrame) -> pd.DataFrame:
+    return lines.groupby(["product_id", "day"], as_index=False, sort=False).sum()
 
-    def result(self) -> DataFrame:
-        return self.table.read()
 
+def merge_sessions(sessions: Rows, days: Iterator[tuple]) -> Rows:
+    """``(first day, last day, quotes)`` of a product's sessions, after more ``(day, quotes)``."""
+    added = Counter()
+    for day, quotes in days:
+        added[day] += quotes
+    merged = []
+    for first, last, quotes in sorted([*sessions, *((day, day, n) for day, n in added.items())]):
+        if merged and first - merged[-1][1] <= SESSION_GAP_DAYS:
+            first, earlier_last, earlier_quotes = merged.pop()
+            last, quotes = max(last, earlier_last), quotes + earlier_quotes
+        merged.append((first, last, quotes))
+    return merged
 
-def merge_sessions(spans: DataFrame, max_gap: int = SESSION_GAP_DAYS) -> DataFrame:
-    """Join each product's spans of days that overlap or lie at most ``max_gap`` days apart."""
-    in_order = product_history("first_date")
-    gap = F.datediff("first_date", F.max("last_date").over(preceding(in_order)))
-    opens = F.when(gap.isNull() | (gap > max_gap), F.col("first_date"))
-    return (
-        spans.withColumn("opens", opens)
-        .withColumn("first_date", F.max("opens").over(in_order))
-        .groupBy("product_id", "first_date")
-        .agg(F.max("last_date").alias("last_date"), F.sum("quotes").alias("quotes"))
-    )
 
+def _changed_sessions(before: Rows, after: Rows) -> Rows:
+    """A session that now begins earlier is withdrawn by a row without quotes."""
+    withdrawn = {session[0] for session in before} - {session[0] for session in after}
+    return [*(set(after) - set(before)), *((first, first, 0) for first in withdrawn)]
 
-class QuoteSessions(FeedJob):
-    """Keeps the periods in which each product is being quoted.
 
-    The stored sessions are all the memory it needs: a late day extends one or joins two.
-    """
+class QuoteSessions(UpsertJob):
+    """Keeps the periods in which each product is quoted. A late day extends one or joins two."""
 
+    NAME, KEY = "sessions", ("product_id", "first_date")
     SCHEMA = "product_id string, first_date date, last_date date, quotes bigint"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.ledger = LineLedger(spark, f"{root}/lines")
-        self.table = KeyedTable(spark, f"{root}/sessions", self.SCHEMA, ["product_id"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = (
-            kept_lines(self.ledger.record(batch, batch_id))
-            .groupBy("product_id", "date")
-            .count()
-            .selectExpr("product_id", "date AS first_date", "date AS last_date", "count AS quotes")
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        valid = first_deliveries(clean_prices(lines).select("drop_id", "product_id", "date"))
+        return follow_products(
+            valid.selectExpr("product_id", "unix_date(date) AS day", "1L AS quotes"),
+            _quotes_per_day,
+            merge_sessions,
+            _changed_sessions,
+            history_schema="first int, last int, quotes bigint",
+            change_schema="first int, last int, quotes bigint",
+        ).select(
+            "product_id",
+            *(F.date_from_unix_date(end).alias(f"{end}_date") for end in ("first", "last")),
+            "quotes",
         )
-        arrived = kept_lines(self.ledger.arrivals(batch_id)).select("product_id")
-        stored = self.table.read(batch_id - 1, matching=arrived)
-        self.table.upsert(merge_sessions(days.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("quotes > 0")

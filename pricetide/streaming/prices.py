@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.cleaning import clean_prices, kept_lines, project_prices, rejected_lines
-from pricetide.session import is_local
-from pricetide.sources.stored_tables import AppendOnlyTables, KeyedTable, distinct_days, on_days
-from pricetide.streaming.feed import FeedJob, LineLedger
-
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from pricetide.operators.cleaning import (
+    check_lines,
+    clean_prices,
+    kept_lines,
+    project_prices,
+    rejected_lines,
+)
+from pricetide.sources.stored_tables import AppendOnlyTables
+from pricetide.streaming.feed import FeedJob, UpsertJob, first_deliveries
 
 
 class CleanLines(FeedJob):
@@ -36,13 +32,20 @@ class CleanLines(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ledger = LineLedger(spark, f"{root}/lines")
         self.tables = AppendOnlyTables(spark, f"{root}/clean", self.SCHEMAS)
+        self.sink = self.tables.folder
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return check_lines(first_deliveries(lines))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.ledger.record(batch, batch_id)
-        prices = project_prices(kept_lines(fresh))
-        self.tables.append(batch_id, prices=prices, quarantine=rejected_lines(fresh))
+        try:
+            # The state advances here, once, before two writes share the rows.
+            batch.persist().count()
+            prices = project_prices(kept_lines(batch))
+            self.tables.append(batch_id, prices=prices, quarantine=rejected_lines(batch))
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.tables.read("prices")
@@ -51,68 +54,37 @@ class CleanLines(FeedJob):
         return self.tables.read("quarantine")
 
 
-class FirstDailyPrices(FeedJob):
+class FirstDailyPrices(UpsertJob):
     """Keeps, per product and day, the first written price and a summary of all its lines."""
 
+    NAME, KEY = "daily", ("product_id", "date")
     SCHEMA = (
         "product_id string, date date, drop_id bigint, price double, quotes bigint, "
         "min_price double, max_price double"
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.ledger = LineLedger(spark, f"{root}/lines")
-        # Snapshots are sorted by key, so with the day first a lookup skips the other days.
-        self.table = KeyedTable(spark, f"{root}/daily", self.SCHEMA, ["date", "product_id"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = self.table.key
-        lines = kept_lines(self.ledger.record(batch, batch_id)).selectExpr(
-            *key, "drop_id", "price", "1L AS quotes", "price AS min_price", "price AS max_price"
-        )
-        arrived = kept_lines(self.ledger.arrivals(batch_id)).select(key)
-        stored = self.table.read(as_of=batch_id - 1, matching=arrived)
-        stored = stored.where(on_days(distinct_days(arrived)))
-        summaries = (
-            lines.unionByName(stored)
-            .groupBy(key)
-            .agg(
-                F.min("drop_id").alias("drop_id"),
-                F.min_by("price", "drop_id").alias("price"),
-                F.sum("quotes").alias("quotes"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-            )
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        valid = first_deliveries(clean_prices(lines).select(*self.KEY, "drop_id", "price"))
+        return valid.groupBy(*self.KEY).agg(
+            F.min("drop_id").alias("drop_id"),
+            F.min_by("price", "drop_id").alias("price"),
+            F.count("*").alias("quotes"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
         )
-        self.table.upsert(summaries, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
 
-class LatestPrices(FeedJob):
+class LatestPrices(UpsertJob):
     """Keeps every product's last known price.
 
-    A maximum and a minimum ignore repeats and order, so this is a plain streaming aggregation
-    with one small row of state per product.
+    A maximum and a minimum ignore repeats and order, so one small row per product is all its state.
     """
 
+    NAME, KEY = "latest", ("product_id",)
     SCHEMA = (
         "product_id string, date date, drop_id bigint, category_id string, price double, "
         "first_date date"
     )
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/latest", self.SCHEMA, ["product_id"])
-
-    def settings(self) -> Mapping[str, str]:
-        if not is_local(self.spark):
-            return ROCKSDB_STATE
-        # State partitions are never coalesced, and one machine gains nothing from hundreds.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return {**ROCKSDB_STATE, "spark.sql.shuffle.partitions": cores}
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         newest_first = F.expr("struct(-unix_date(date) AS age, drop_id, date, category_id, price)")
@@ -123,12 +95,3 @@ class LatestPrices(FeedJob):
             .select("product_id", "line.*", "first_date")
             .drop("age")
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.folder.has(batch_id):
-            # A replayed batch must still be consumed, or Spark would not advance its state.
-            batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -9,7 +9,7 @@ import pytest
 
 from pricetide.session import temporary_settings
 from pricetide.sources import storage
-from pricetide.sources.stored_tables import DailyTable, KeyedTable
+from pricetide.sources.stored_tables import AppendOnlyTables, DailyTable, KeyedTable
 from pricetide.sources.versions import VersionedFolder
 from tests.comparing import assert_rows
 
@@ -52,18 +52,27 @@ def test_days_are_replaced_one_by_one(spark, tmp_path, by_month):
     assert_rows(table.read(as_of=0), first)
 
 
-def test_keys_are_replaced_cleared_and_snapshotted(spark, tmp_path):
-    schema = "name string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["name"], snapshot_every=2)
-    table.upsert(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], schema), 0)
-    cleared = spark.createDataFrame([("a",), ("b",)], "name string")
-    table.upsert(spark.createDataFrame([("a", 5)], schema), 1, cleared)
-    table.upsert(spark.createDataFrame([("d", 6)], schema), 2)
-    table.upsert(spark.createDataFrame([("d", 7)], schema), 2)
+def test_keys_are_replaced_and_versions_merged_in_tiers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], merge_every=2)
+    for number, value in [*enumerate(range(7)), (6, 99)]:
+        rows = spark.range(number, number + 2, 1, 1).selectExpr("id", f"{value} AS value")
+        table.upsert(rows, number)
 
-    assert_rows(table.read(), [("a", 5), ("c", 4), ("d", 6)])
-    assert_rows(table.read(as_of=0, matching=cleared), [("a", 1), ("a", 2), ("b", 3)])
-    assert not any("/v000000-" in path for path in table.read().inputFiles())
+    assert_rows(table.read(), [(key, min(key, 6)) for key in range(8)])
+    opened = {path.split("/")[-3][:7] for path in table.read().inputFiles()}
+    assert opened == {"v000003", "v000005", "v000006"}
+    assert spark.read.parquet(f"{table.folder.get(5).path}/merged").count() == 3
+
+
+def test_appended_rows_are_found_from_a_few_commit_records(spark, tmp_path):
+    def tables() -> AppendOnlyTables:
+        return AppendOnlyTables(spark, str(tmp_path), {"ids": "id bigint"}, merge_every=2)
+
+    for number in range(5):
+        tables().append(ids=spark.range(number, number + 1, 1, 1))
+    for number in range(3):
+        (tmp_path / f"_commits/00000{number}.json").write_text("made unreadable by the test")
+    assert_rows(tables().read("ids"), [(number,) for number in range(5)])
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):

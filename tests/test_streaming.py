@@ -15,7 +15,7 @@ from pricetide.sources.versions import VersionedFolder
 from pricetide.streaming.feed import FeedJob, read_feed
 from pricetide.streaming.history import ChainedIndex, PriceAlerts
 from pricetide.streaming.monitoring import QuoteSessions
-from pricetide.streaming.prices import CleanLines, LatestPrices
+from pricetide.streaming.prices import CleanLines, FirstDailyPrices, LatestPrices
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.datasets import ARRIVAL, read_rows, write_table
 
@@ -71,6 +71,14 @@ def test_a_replay_has_several_batches_and_quarantines_a_line_once(spark, odd_dir
     assert_matches_sql(job.quarantine(), odd_dir, loading_sql.QUARANTINE_PRICE_DROPS)
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
+    lines, job = read_rows(odd_dir, "price_drops"), LatestPrices(spark, f"{tmp_path}/job")
+    sizes = [land(tmp_path / "inbox", lines[part::4]).stat().st_size for part in range(4)]
+    job.start(read_feed(spark, f"{tmp_path}/inbox", 2 * max(sizes))).awaitTermination()
+    assert job.sink.count() == 2
+    assert_matches_sql(job.result(), odd_dir, streams_sql.STREAM_LATEST_PRICE)
+
+
 def test_an_archive_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     lines = read_rows(odd_dir, "price_drops")
     for part in range(streams.REPLAY_BATCHES):
@@ -124,6 +132,24 @@ def test_a_late_line_withdraws_an_alert(spark, tmp_path):
     assert_rows(job.result(), [])
 
 
+def test_alerts_compare_prices_to_their_last_digit(spark, tmp_path):
+    job = PriceAlerts(spark, f"{tmp_path}/job")
+    prices = ["10", f"11.{'9' * 19}", "10", f"8.{'0' * 40}1", "1" + "0" * 40, "11" + "9" * 39]
+    feed(job, *((n, f"2026-01-0{n}", price) for n, price in enumerate(prices, start=1)))
+    assert_rows(job.result().select("date"), [(date(2026, 1, 5),)])
+
+
+@pytest.mark.parametrize("kind", [FirstDailyPrices, PriceAlerts, QuoteSessions])
+def test_a_batch_reads_no_stored_history_and_writes_only_what_changed(spark, tmp_path, kind):
+    job = kind(spark, f"{tmp_path}/job")
+    feed(job, *((year, f"{year}-01-01", str(1 + year % 2)) for year in range(1900, 2020)))
+    # The first batch's table is corrupted on purpose: the state store alone must carry on.
+    for path in tmp_path.glob("job/*/v000000-*/changes/*.parquet"):
+        path.write_bytes(b"unreadable")
+    feed(job, (2020, "2020-01-01", "1"), (1999, "1999-01-01", "2"))
+    assert spark.read.parquet(f"{job.sink.get(1).path}/changes").count() == 1
+
+
 def test_a_late_line_joins_two_sessions(spark, tmp_path):
     job = QuoteSessions(spark, f"{tmp_path}/job")
     feed(job, (1, "2026-01-01", "1"), (2, "2026-02-01", "1"))
@@ -134,7 +160,6 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path):
 
 def test_the_index_is_rewritten_from_the_earliest_touched_day(spark, odd_dir, tmp_path):
     job = ChainedIndex(spark, f"{tmp_path}/job", *products_and_leaves(spark, odd_dir))
-    job.history.snapshot_every = 1
     lines = read_rows(odd_dir, "price_drops")
     recent = [line for line in lines if (line[-1] or "").startswith("2028-05")]
     for batch in ([line for line in lines if line not in recent], recent):
