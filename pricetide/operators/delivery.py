@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions import gbk
+from pricetide.functions.arithmetic import indicator, total_of
 from pricetide.operators.categories import leaves_by_level
 from pricetide.operators.cleaning import GAP_FILLER, kept_lines, with_integer_ids
 from pricetide.operators.frames import union_all
@@ -17,7 +19,6 @@ DELIVERED_PRICES_SCHEMA = (
     "product_id string, category_id string, name string, price double, date date, "
     "file_path string, record_no bigint"
 )
-COPY_PREFIX = "utf8_"
 
 
 def delivered_prices(checked: DataFrame) -> DataFrame:
@@ -36,21 +37,6 @@ def load_ledger(checked: DataFrame) -> DataFrame:
     )
 
 
-def utf8_copies(decoded: DataFrame) -> DataFrame:
-    """Per decoded file, its UTF-8 ``copy`` with a byte-order mark, and sizes and a checksum."""
-    text = F.when(F.col("valid"), F.col("text"))
-    marked = F.concat(F.lit(gbk.BYTE_ORDER_MARK), text).cast("binary")
-    return decoded.withColumn("copy", marked).select(
-        "file_path",
-        F.when(F.col("valid"), "converted").otherwise("invalid").alias("status"),
-        F.octet_length("file_bytes").cast("bigint").alias("source_size"),
-        F.length(text).cast("bigint").alias("characters"),
-        F.octet_length("copy").cast("bigint").alias("utf8_size"),
-        F.sha2("copy", 256).alias("utf8_sha256"),
-        "copy",
-    )
-
-
 def reconcile(prices: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """What the three tables hold under each category id. A missing id is the empty string."""
     rows = union_all(
@@ -68,6 +54,39 @@ def reconcile(prices: DataFrame, products: DataFrame, categories: DataFrame) ->
     )
 
 
+def product_statuses(
+    prices: DataFrame, products: DataFrame, categories: DataFrame, base_date: date
+) -> DataFrame:
+    """Per integer product id, its lines in a delivery and the first reason why it cannot count.
+
+    Lines without a usable id are counted under a null one. ``misfiled_rows`` are the prices quoted
+    under a category that none of the product's listings names.
+    """
+    ids, counts = ["product_id", "category_id"], ["listings", "price_rows", "base_rows"]
+    on_base_day = indicator(F.col("date") == base_date).alias("base_rows")
+    lines = [
+        products.select(*ids, F.lit(1).alias("listings")),
+        prices.select(*ids, F.lit(1).alias("price_rows"), on_base_day),
+    ]
+    leaves = with_integer_ids(leaves_by_level(categories), "category_id")
+    status = """CASE WHEN listings = 0 THEN 'unlisted' WHEN leaves = 0 THEN 'no_leaf'
+                     WHEN price_rows = 0 THEN 'unpriced' WHEN base_rows = 0 THEN 'no_base_price'
+                     ELSE 'ok' END AS status"""
+    return (
+        with_integer_ids(union_all(lines), *ids)
+        .groupBy(ids)
+        .agg(*map(total_of, counts))
+        .join(leaves.selectExpr("category_id", "true AS is_leaf").distinct(), "category_id", "left")
+        .groupBy("product_id")
+        .agg(
+            *map(total_of, counts),
+            F.expr("sum(IF(listings = 0 OR category_id IS NULL, price_rows, 0)) AS misfiled_rows"),
+            F.expr("count_if(is_leaf AND listings > 0) AS leaves"),
+        )
+        .selectExpr("product_id", "listings", "price_rows", "misfiled_rows", status)
+    )
+
+
 def index_inputs(
     prices: DataFrame, products: DataFrame, categories: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

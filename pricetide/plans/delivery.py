@@ -1,11 +1,13 @@
-"""Jobs over a delivery: a folder with ``daily_price/``, ``products/`` and ``categories.csv``.
+"""Jobs over a delivery: a folder with ``daily_price/``, ``categories.csv`` and the products.
 
-Each job reads the folder named by ``delivery``. Without one it first lays the archived
-delivery in the ``source_files`` table out as a folder. Delivered files are never changed.
+The products are ``products/*.csv``, or else one ``products.csv``. Each job reads the folder named
+by ``delivery``. Without one it first lays the archived delivery in the ``source_files`` table out
+as a folder. Delivered files are never changed.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import delivery as delivered
 from pricetide.operators.cleaning import check_lines, clean_categories
+from pricetide.operators.frames import union_all
 from pricetide.operators.headline import HEADLINE_SCHEMA, headline_series
 from pricetide.period import INDEX_PERIOD, Period
-from pricetide.plans.inputs import delivery_folder
+from pricetide.plans.inputs import delivered_files
 from pricetide.plans.outputs import (
     log,
     output_folder,
@@ -23,30 +26,25 @@ from pricetide.plans.outputs import (
     report,
     save_series,
     warn_about_weights,
+    write_reported,
 )
 from pricetide.session import concurrently
 from pricetide.sources.csv_tables import register_external_table, write_clean_csv
 from pricetide.sources.delivery import (
     CATEGORY_FILE,
     PRICE_FILES,
-    PRODUCT_FILES,
+    PRODUCT_LAYOUTS,
     REJECTED,
-    FileKind,
     data_lines,
-    decode_files,
+    product_layout,
     read_delivered,
+    read_products,
     rejected_files,
 )
-from pricetide.sources.files import (
-    empty_files,
-    list_files,
-    many_small_files,
-    read_files,
-    unpack_files,
-    write_files,
-)
+from pricetide.sources.files import fingerprint, list_files, unpack_files
 from pricetide.sources.storage import materialize, observed, read_parquet
-from pricetide.sources.tables import scan_whole_files
+from pricetide.sources.tables import scan, scan_whole_files
+from pricetide.sources.transcoding import utf8_copies
 from pricetide.sources.versions import Version, VersionedFolder
 from pricetide.streaming.ingest import FileIngest
 
@@ -57,6 +55,7 @@ PUBLISHED_SCHEMAS = {
         "category_id string, name string, weight decimal(8,4), hierarchy int, parent bigint"
     ),
 }
+ALL_KINDS = (PRICE_FILES, CATEGORY_FILE, *PRODUCT_LAYOUTS)
 INGEST_RUNS = 3
 
 
@@ -70,9 +69,8 @@ def clean_price_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn the raw GBK price files into one clean UTF-8 table, and list the rejected files."""
-    folder = delivery_folder(spark, data_dir, delivery, PRICE_FILES.part)
-    with many_small_files(spark):
-        lines = materialize(check_lines(read_delivered(spark, folder, PRICE_FILES)), "price-lines")
+    files = delivered_files(spark, data_dir, delivery, PRICE_FILES)
+    lines = materialize(check_lines(read_delivered(files, PRICE_FILES)), "price-lines")
     prices = delivered.delivered_prices(lines).select(delivered.PRICE_COLUMNS)
     rejected = rejected_files(lines).drop("file_bytes")
     with output_folder(spark, output, "clean_price_files").new_version() as version:
@@ -86,16 +84,12 @@ def clean_price_files(
     return prices
 
 
-def _read_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_categories(data_lines(read_delivered(spark, folder, CATEGORY_FILE)))
-
-
 def clean_category_file(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Fill every gap in the GBK category file with -1, and save the result as UTF-8."""
-    folder = delivery_folder(spark, data_dir, delivery, CATEGORY_FILE.part)
-    categories = _read_categories(spark, folder)
+    files = delivered_files(spark, data_dir, delivery, CATEGORY_FILE)
+    categories = clean_categories(data_lines(read_delivered(files, CATEGORY_FILE)))
     with output_folder(spark, output, "clean_categories").new_version() as version:
         report(version, rows=write_clean_csv(categories, version.path))
     return categories
@@ -105,37 +99,42 @@ def transcode_files(
     spark: SparkSession, data_dir: str, *, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Copy every valid GBK file to UTF-8, and return a manifest of sizes and checksums."""
-    if delivery:
-        files = read_files(spark, delivery).union(empty_files(list_files(spark, delivery)))
-    else:
-        files = scan_whole_files(spark, data_dir, "source_files")
-    copies = delivered.utf8_copies(decode_files(files))
-    copy_path = F.regexp_replace("file_path", r"(?s)\A(.*/)?", f"$1{delivered.COPY_PREFIX}")
-    folder = output_folder(spark, output, "utf8_files")
-    with many_small_files(spark), folder.new_version() as version:
-        manifest = write_files(copies, f"{version.path}/files", copy_path, F.col("copy"))
+    files = delivered_files(spark, data_dir, delivery)
+    with output_folder(spark, output, "utf8_files").new_version() as version:
+        manifest = utf8_copies(files, f"{version.path}/files")
         manifest.write.parquet(f"{version.path}/manifest")
     log.info("%s: saved files, manifest", version.path)
     return read_parquet(spark, manifest.schema, [f"{version.path}/manifest"])
 
 
-def _write_tables(
-    spark: SparkSession, folder: str, product_files: FileKind, version: Version
-) -> None:
-    """Clean a delivery and write its three tables as UTF-8 CSV."""
-    rejects = F.count_if(F.col("status").isin(*REJECTED))
-    price_lines, in_prices = observed(read_delivered(spark, folder, PRICE_FILES), files=rejects)
-    listings, in_products = observed(read_delivered(spark, folder, product_files), files=rejects)
-    tables = {
-        "prices": delivered.delivered_prices(check_lines(price_lines)),
-        "products": data_lines(listings).select(product_files.schema.names),
-        "categories": _read_categories(spark, folder),
+def _read_all(files: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "prices": check_lines(read_delivered(files, PRICE_FILES)),
+        "products": read_products(files),
+        "categories": read_delivered(files, CATEGORY_FILE),
     }
+
+
+def _as_tables(
+    prices: DataFrame, products: DataFrame, categories: DataFrame
+) -> dict[str, DataFrame]:
+    """The three clean tables, from the lines of their files."""
+    return {
+        "prices": delivered.delivered_prices(prices),
+        "products": data_lines(products).select("product_id", "category_id", "name"),
+        "categories": clean_categories(data_lines(categories)),
+    }
+
+
+def _write_tables(files: DataFrame, version: Version) -> None:
+    """Clean a delivery and write its three tables as UTF-8 CSV."""
+    rejects, lines, seen = F.count_if(F.col("status").isin(*REJECTED)), {}, {}
+    for name, rows in _read_all(files).items():
+        lines[name], seen[name] = observed(rows, files=rejects)
+    tables = _as_tables(**lines)
     writes = (partial(write_clean_csv, tables[name], f"{version.path}/{name}") for name in tables)
-    with many_small_files(spark):
-        rows = dict(zip(tables, concurrently(spark, *writes), strict=True))
-    report(version, **rows)
-    _report_rejected(version, in_prices.get["files"] + in_products.get["files"])
+    report(version, **dict(zip(tables, concurrently(files.sparkSession, *writes), strict=True)))
+    _report_rejected(version, sum(counted.get["files"] for counted in seen.values()))
 
 
 def _register_tables(spark: SparkSession, version: Version, prefix: str) -> dict[str, DataFrame]:
@@ -150,7 +149,6 @@ def publish_tables(
     data_dir: str,
     *,
     delivery: str | None = None,
-    product_files: FileKind = PRODUCT_FILES,
     table_prefix: str = "published_",
     output: str | None = None,
 ) -> DataFrame:
@@ -159,29 +157,65 @@ def publish_tables(
     The tables switch to a new publication only after all three have been written.
     """
     with output_folder(spark, output, "published_tables").new_version() as version:
-        _write_tables(spark, delivery_folder(spark, data_dir, delivery), product_files, version)
+        _write_tables(delivered_files(spark, data_dir, delivery, *ALL_KINDS), version)
     return delivered.reconcile(**_register_tables(spark, version, table_prefix))
 
 
+def reconcile_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery: str | None = None,
+    base_date: date = INDEX_PERIOD.start,
+    output: str | None = None,
+) -> DataFrame:
+    """Show which of a delivery's products can enter the index, and why the others cannot.
+
+    The rejected files are saved with the result, and lines without a usable product id are counted.
+    """
+    files = delivered_files(spark, data_dir, delivery, *ALL_KINDS)
+    if not product_layout(files):
+        raise FileNotFoundError("the delivery has neither products/*.csv nor products.csv")
+    lines = _read_all(files)
+    stored = concurrently(spark, *(partial(materialize, lines[name], name) for name in lines))
+    statuses = delivered.product_statuses(**_as_tables(*stored), base_date=base_date)
+    unusable = F.expr("coalesce(sum(IF(product_id IS NULL, listings + price_rows, 0)), 0)")
+    with output_folder(spark, output, "delivery_check").new_version() as version:
+        saved = write_reported(statuses, version, "products", lines_without_id=unusable)
+        rejected = union_all(map(rejected_files, stored))
+        _report_rejected(version, write_clean_csv(rejected, f"{version.path}/rejected_files"))
+    return saved.where("product_id IS NOT NULL")
+
+
 def files_to_index(
     spark: SparkSession,
     data_dir: str,
     *,
     delivery: str | None = None,
-    product_files: FileKind = PRODUCT_FILES,
     period: Period = INDEX_PERIOD,
     table_prefix: str = "delivery_",
     output: str | None = None,
 ) -> DataFrame:
     """Go from raw files to published tables to saved fixed-base, link and chained series.
 
-    An ``output`` belongs to one delivery. Running again with the same one resumes after the
-    last finished stage.
+    Running again with the same ``output`` resumes after the last finished stage, unless the
+    delivery has changed: stages are kept under a fingerprint of its files. Prices without any
+    product are an error.
     """
-    root = output_path(spark, output, "files_to_index")
+    if delivery:
+        files = delivered_files(spark, data_dir, delivery, *ALL_KINDS)
+        state = fingerprint(files, "location", "length", "modified")
+    else:
+        state = fingerprint(scan(spark, data_dir, "source_files"), "file_path", "file_bytes")
+    root = f"{output_path(spark, output, 'files_to_index')}/{state}"
 
     def publish(version: Version) -> None:
-        _write_tables(spark, delivery_folder(spark, data_dir, delivery), product_files, version)
+        listing = files if delivery else delivered_files(spark, data_dir, None, *ALL_KINDS)
+        _write_tables(listing, version)
+        if not version.notes["prices"]:
+            log.warning("the delivery has no valid price, so no day gets a value")
+        elif not version.notes["products"]:
+            raise ValueError("the delivery has no product in products/*.csv or products.csv")
 
     publication = VersionedFolder(spark, f"{root}/tables").write_once(publish)
     tables = _register_tables(spark, publication, table_prefix)
@@ -215,7 +249,7 @@ def incremental_file_ingest(
     root = output_path(spark, output, "file_ingest")
     ingest = FileIngest(spark, root)
     if delivery:
-        ingest.run(delivery)
+        ingest.run(list_files(spark, delivery))
         return ingest.ledger()
 
     files = scan_whole_files(spark, data_dir, "source_files")
@@ -224,6 +258,6 @@ def incremental_file_ingest(
     cutoffs = files.select(F.percentile_approx(arrival, shares)).first()[0] or []
     for cutoff in sorted(set(cutoffs)):
         unpack_files(files.where(arrival <= cutoff), f"{root}/inbox")
-        ingest.run(f"{root}/inbox")
+        ingest.run(list_files(spark, f"{root}/inbox", unpacked=True))
         files = files.where(arrival > cutoff)
     return ingest.ledger()

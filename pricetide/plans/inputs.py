@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide.operators import elementary
 from pricetide.operators.categories import LEAF_RULES
 from pricetide.operators.panel import positive_daily_prices
 from pricetide.period import Period
-from pricetide.sources.files import unpack_files
+from pricetide.sources.delivery import FileKind
+from pricetide.sources.files import list_files, unpack_files
 from pricetide.sources.storage import scratch_folder
 from pricetide.sources.tables import scan_categories, scan_prices, scan_products, scan_whole_files
 
@@ -31,13 +34,19 @@ def leaf_levels(spark: SparkSession, data_dir: str, period: Period) -> DataFrame
     return elementary.category_chain(daily, *products_and_leaves(spark, data_dir), period)
 
 
-def delivery_folder(
-    spark: SparkSession, data_dir: str, delivery: str | None, part: str = ""
-) -> str:
-    """``delivery``, or else a new folder with the archived files under ``part``."""
-    if delivery:
-        return delivery
-    folder = scratch_folder(spark, "delivery")
-    archive = scan_whole_files(spark, data_dir, "source_files")
-    unpack_files(archive.where(F.col("file_path").startswith(part)), folder)
-    return folder
+def delivered_files(
+    spark: SparkSession, data_dir: str, delivery: str | None, *kinds: FileKind
+) -> DataFrame:
+    """The stored listing of a delivery's files, or only of those of some ``kinds``.
+
+    Without a ``delivery`` folder, the archive in ``source_files`` is first laid out as one.
+    """
+
+    def wanted(files: DataFrame) -> DataFrame:
+        return files.where(reduce(or_, (kind.owns() for kind in kinds))) if kinds else files
+
+    folder = delivery or scratch_folder(spark, "delivery")
+    if not delivery:
+        unpack_files(wanted(scan_whole_files(spark, data_dir, "source_files")), folder)
+    only = sorted({kind.folder for kind in kinds})
+    return wanted(list_files(spark, folder, only, unpacked=not delivery))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, merging
 from pricetide.operators.panel import in_day_ranges
-from pricetide.plans.inputs import delivery_folder, positive_daily
+from pricetide.plans.inputs import delivered_files, positive_daily
 from pricetide.plans.outputs import log_facts, output_folder, output_path, save_table
 from pricetide.session import concurrently
-from pricetide.sources.delivery import PRODUCT_FILES, data_lines, read_delivered
+from pricetide.sources.delivery import PRODUCT_LAYOUTS, data_lines, read_products
 from pricetide.sources.storage import materialize, observed, read_parquet
 from pricetide.sources.stored_tables import DailyTable, distinct_days
 from pricetide.sources.tables import scan, scan_prices, scan_products
@@ -90,7 +90,7 @@ def upsert_products(
     stored = merging.keyed_products(scan_products(spark, data_dir))
     if last := table.latest():
         stored = read_parquet(spark, stored.schema, [last.path])
-    folder = delivery_folder(spark, data_dir, delivery, PRODUCT_FILES.part)
-    updates = merging.product_updates(data_lines(read_delivered(spark, folder, PRODUCT_FILES)))
+    files = delivered_files(spark, data_dir, delivery, *PRODUCT_LAYOUTS)
+    updates = merging.product_updates(data_lines(read_products(files)))
     counts = _counts_by("action", "inserted", "updated")
     return save_table(merging.merge_products(stored, updates), table, **counts)

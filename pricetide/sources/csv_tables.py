@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.functions import gbk
-from pricetide.functions.fields import DAY_FORMAT
+from pricetide.functions.fields import DAY_FORMAT, plain_decimal
 from pricetide.sources.storage import observed
 
+# Quoted line breaks keep a CSV file from being split when it is read, so none may grow large.
+ROWS_PER_FILE = 1_000_000
+
 UTF8_CSV = {
     "header": "true",
     "encoding": "UTF-8",
@@ -41,9 +44,10 @@ TAXONOMY_SCHEMA = (
 def write_clean_csv(rows: DataFrame, path: str) -> int:
     """Write UTF-8 CSV files with a byte-order mark and a header, and return the row count."""
     first = rows.columns[0]
-    marked = rows.withColumnRenamed(first, gbk.BYTE_ORDER_MARK + first)
+    numbers = {name: plain_decimal(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    marked = rows.withColumns(numbers).withColumnRenamed(first, gbk.BYTE_ORDER_MARK + first)
     marked, seen = observed(marked, rows=F.count("*"))
-    marked.write.options(**UTF8_CSV).csv(path)
+    marked.write.options(**UTF8_CSV, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return seen.get["rows"]
 
 
@@ -52,7 +56,7 @@ def write_taxonomy_csv(entries: DataFrame, path: str) -> None:
     gbk.allow_in(entries.sparkSession)
     texts = {name: F.nullif(gbk.writable(F.col(name)), F.lit("")) for name in ("name", "unit")}
     rows = entries.withColumns(texts).select(*TAXONOMY_HEADER).toDF(*TAXONOMY_HEADER.values())
-    rows.write.options(**GBK_CSV).csv(path)
+    rows.write.options(**GBK_CSV, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def register_external_table(

@@ -10,14 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricetide.functions import csv_text, gbk
 from pricetide.operators.frames import union_all, with_costly_columns
 from pricetide.session import temporary_settings
-from pricetide.sources.files import empty_files, list_files, read_files
+from pricetide.sources.files import extent_of, read_files
 from pricetide.sources.large_csv import read_in_pieces
 
 LOADED, IGNORED, BAD_ENCODING, BAD_HEADER = "loaded", "ignored", "bad_encoding", "bad_header"
@@ -41,13 +41,13 @@ class FileKind:
     A file whose header lacks one is rejected, unless ``partial_header`` lets that column be null.
     """
 
-    part: str
+    folder: str
     path_pattern: str
     schema: StructType
     partial_header: bool = False
 
-    def owns(self, path: Column) -> Column:
-        return path.rlike(rf"\A{self.path_pattern}\z")
+    def owns(self) -> Column:
+        return F.col("file_path").rlike(rf"\A{self.path_pattern}\z")
 
 
 PRICE_FILES = FileKind(
@@ -58,18 +58,17 @@ PRICE_FILES = FileKind(
 PRODUCT_FILES = FileKind(
     "products", r"products/[^/]*\.csv", _text_schema("product_id", "category_id", "name")
 )
-SINGLE_PRODUCT_FILE = FileKind(
-    "products.csv", r"products\.csv", PRODUCT_FILES.schema, partial_header=True
-)
+SINGLE_PRODUCT_FILE = FileKind("", r"products\.csv", PRODUCT_FILES.schema, partial_header=True)
+PRODUCT_LAYOUTS = (PRODUCT_FILES, SINGLE_PRODUCT_FILE)
 CATEGORY_FILE = FileKind(
-    "categories.csv",
+    "",
     r"categories\.csv",
     _text_schema("category_id", "name", "weight", "hierarchy", "parent"),
     partial_header=True,
 )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def _decode_files(files: DataFrame) -> DataFrame:
     """Add each file's GBK ``text``, and whether its bytes were ``valid``."""
     gbk.allow_in(files.sparkSession)
     with _DECODER_SETUP, temporary_settings(files.sparkSession, gbk.REPLACE_BAD_BYTES):
@@ -81,17 +80,15 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per data ``record`` of each file, or a single row without one.
 
     Rows carry the file's ``status`` and the ``places`` of the kind's columns in its header.
-    Only rejected files that were read whole keep their ``file_bytes``.
     """
     text = F.col("text")
     headed = with_costly_columns(
-        decode_files(files), header=csv_text.fields(csv_text.first_record(text))
+        _decode_files(files), header=csv_text.fields(csv_text.first_record(text))
     )
     places = F.array(*(F.array_position("header", name).cast("int") for name in kind.schema.names))
     deciding_place = F.array_max(places) if kind.partial_header else F.array_min(places)
     status = (
-        F.when(~kind.owns(F.col("file_path")), IGNORED)
-        .when(~F.col("valid"), BAD_ENCODING)
+        F.when(~F.col("valid"), BAD_ENCODING)
         .when(deciding_place == 0, BAD_HEADER)
         .otherwise(LOADED)
     )
@@ -99,13 +96,8 @@ def _split_records(files: DataFrame, kind: FileKind) -> DataFrame:
     body = F.when(F.col("status") == LOADED, csv_text.later_records(text))
     records = checked.select("*", F.posexplode_outer(body).alias("place", "record"))
     # Of a file's pieces, only the first speaks for the file.
-    return records.where("place IS NOT NULL OR coalesce(offset, 0) = 0").selectExpr(
-        "file_path",
-        f"IF(status IN {REJECTED} AND offset IS NULL, file_bytes, NULL) AS file_bytes",
-        "status",
-        "places",
-        "coalesce(offset, 0) + place AS record_no",
-        "record",
+    return records.where("place IS NOT NULL OR offset = 0").selectExpr(
+        "file_path", "status", "places", "offset + place AS record_no", "record"
     )
 
 
@@ -119,43 +111,37 @@ def _pick_columns(records: DataFrame, kind: FileKind) -> DataFrame:
     return split.withColumns(columns).drop("record", "fields", "places")
 
 
-def parse_files(
-    files: DataFrame, listing: DataFrame, kind: FileKind, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The lines of the files in ``listing``, matched to columns by each file's own header.
+def read_delivered(listing: DataFrame, kind: FileKind, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The lines of the listed files of one kind, matched to columns by each file's own header.
 
-    ``files`` supplies the content of those of ordinary size; larger ones are read in pieces.
-    Either way a line is parsed where it is read, without a shuffle. ``record_no`` orders the
-    lines of a file. A file that is of another kind, is rejected or has no data appears as one
-    row with its ``status`` and a null ``record_no``.
+    Large files are read in pieces. Either way a line is parsed where it is read, without a
+    shuffle. ``record_no`` orders the lines of a file. A file that is rejected or has no data
+    appears as one row with its ``status`` and a null ``record_no``.
     """
-    is_large, is_owned = F.col("length") > piece_bytes, kind.owns(F.col("file_path"))
-    # What a large file of another kind holds is of no interest, so it is taken as empty.
-    length = F.when(is_large & ~is_owned, 0).otherwise(F.col("length"))
-    listing = listing.withColumn("length", length)
-    contents = [
-        files.where(~is_large),
-        empty_files(listing),
-        read_in_pieces(listing.where(is_large), piece_bytes),
-    ]
+    files, is_large = listing.where(kind.owns()), F.col("length") > piece_bytes
+    extent = extent_of(files)
+    contents = [read_files(files.where(~is_large), extent.tasks).withColumn("offset", F.expr("0L"))]
+    if extent.largest > piece_bytes:
+        contents.append(read_in_pieces(files.where(is_large), piece_bytes, extent.tasks))
     return _pick_columns(_split_records(union_all(contents), kind), kind)
 
 
-def read_delivered(
-    spark: SparkSession, folder: str, kind: FileKind, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """:func:`parse_files` over all files of one kind in a delivery folder."""
-    is_owned = kind.owns(F.col("file_path"))
-    files = read_files(spark, folder, kind.part, "*csv").where(is_owned)
-    listing = list_files(spark, folder, kind.part).where(is_owned)
-    return parse_files(files, listing, kind, piece_bytes)
+def product_layout(listing: DataFrame) -> FileKind | None:
+    """How a delivery gives its products: as ``products/*.csv``, else as one file, or not at all."""
+    found = (kind for kind in PRODUCT_LAYOUTS if not listing.where(kind.owns()).isEmpty())
+    return next(found, None)
+
+
+def read_products(listing: DataFrame) -> DataFrame:
+    """:func:`read_delivered` for the product files, in either layout."""
+    return read_delivered(listing, product_layout(listing) or PRODUCT_FILES)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Leave out the rows that stand for a whole file."""
-    return lines.where("record_no IS NOT NULL").drop("status", "file_bytes")
+    return lines.where("record_no IS NOT NULL").drop("status")
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
-    """``(file_path, status, file_bytes)`` of the files that could not be read."""
-    return lines.where(F.col("status").isin(*REJECTED)).select("file_path", "status", "file_bytes")
+    """``(file_path, status)`` of the files that could not be read."""
+    return lines.where(F.col("status").isin(*REJECTED)).select("file_path", "status")

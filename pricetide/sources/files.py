@@ -1,156 +1,202 @@
-"""Whole files as rows of ``(file_path, file_bytes)``, read and written by the executors."""
+"""Folders of whole files, listed, read and written by the executors.
+
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and cannot
+open names with ``:``. A delivered file must never be lost for its name, so a folder is listed once
+into a stored table, and tasks open the files in it themselves.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pricetide.session import ship_with_tasks, temporary_settings
+from pricetide.operators.frames import task_count, union_all
+from pricetide.session import ship_with_tasks
 from pricetide.sources import storage
 
 ship_with_tasks(__name__)
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+CHUNK_BYTES = 4 * 1024 * 1024
+BYTES_PER_TASK = 128 * 1024 * 1024
+# Opening a file costs about as much as reading this much of it.
+OPENING_BYTES = 128 * 1024
+FOLDERS_PER_TASK = 64
+ROWS_PER_BATCH = 10_000
 
-# Spark does not list names that start with "." or "_", and Hadoop cannot open names with ":".
-# Such characters are stored percent-escaped, which also keeps ".." from leaving the folder.
-_ESCAPES = (
-    ("%", "%", "%25"),
-    (":", ":", "%3A"),
-    (".", r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
-    ("_", r"(?<![^/])_", "%5F"),
-)
-_HIDDEN = r"/[._]|\._COPYING_"
+_LISTING = "location string, length bigint, modified bigint, is_file boolean"
+_DRAFT = r"\.pricetide-draft-[0-9a-f]{32}"
+# An archived path may have parts that no folder can hold: empty ones, "." and "..". These are
+# stored behind a "%", which also keeps every file inside the folder.
+_UNSTORABLE = r"(?<![^/])%s(%%*\.{0,2})(?![^/])"
 
 
-def _escape(path: Column) -> Column:
-    for _, pattern, code in _ESCAPES:
-        path = F.regexp_replace(path, pattern, code)
-    return path
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """A qualified Hadoop path as tasks reach it from Python."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    store, path = re.fullmatch(r"(?s)(\w+:(?://[^/]*)?)(.*)", uri).groups()
+    file_system, base = fs.FileSystem.from_uri(f"{store.replace('s3a:', 's3:', 1)}/")
+    return file_system, base.rstrip("/") + path
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = locate(root)
+    for folder in (folder for batch in batches for folder in batch["location"].to_pylist()):
+        selector = fs.FileSelector(base + folder.removeprefix(root), allow_not_found=True)
+        entries = file_system.get_file_info(selector)
+        for start in range(0, len(entries), ROWS_PER_BATCH):
+            some = entries[start : start + ROWS_PER_BATCH]
+            yield pa.record_batch(
+                {
+                    "location": [root + entry.path.removeprefix(base) for entry in some],
+                    "length": pa.array([entry.size for entry in some], pa.int64()),
+                    "modified": pa.array([entry.mtime_ns for entry in some], pa.int64()),
+                    "is_file": [entry.is_file for entry in some],
+                }
+            )
+
+
+def list_files(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, *, unpacked: bool = False
+) -> DataFrame:
+    """A stored ``(file_path, location, length, modified)`` of every file below ``folder``.
+
+    The folders of one depth are listed side by side. ``only`` names the subfolders whose own files
+    are wanted, with an empty name for ``folder`` itself. Set ``unpacked`` for a folder made by
+    :func:`unpack_files`. Nothing is left out but this library's own unfinished drafts.
+    """
+    root = storage.qualified(spark, folder)
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    first = [f"{root}/{name}".removesuffix("/") for name in only or [""]]
+    folders = spark.range(0, len(first), 1, len(first))
+    folders = folders.select(F.lit(first)[F.col("id").cast("int")].alias("location"))
+    levels = []
+    while True:
+        found = folders.mapInArrow(partial(_list_folders, root), _LISTING)
+        found, seen = storage.observed(found, folders=F.count_if(~F.col("is_file")))
+        levels.append(storage.materialize(found, "listing"))
+        if only or not (count := seen.get["folders"]):
+            break
+        tasks = min(count, task_count(spark, count, FOLDERS_PER_TASK))
+        folders = levels[-1].where("NOT is_file").repartition(tasks)
 
+    path = F.substr("location", F.lit(len(root) + 2))
+    path = F.regexp_replace(path, _UNSTORABLE % "%", "$1") if unpacked else path
+    files = union_all(levels).where(F.col("is_file") & ~F.col("location").rlike(rf"/{_DRAFT}\z"))
+    return files.select(path.alias("file_path"), "location", "length", "modified")
 
-def _unescape(path: Column) -> Column:
-    for character, _, code in reversed(_ESCAPES):
-        path = F.replace(path, F.lit(code), F.lit(character))
-    return path
 
+@dataclass(frozen=True)
+class Extent:
+    """How many files a listing has, the size of the ``largest``, and the ``tasks`` to read them."""
 
-def _path_below(root: str) -> Column:
-    return _unescape(F.substr("path", F.lit(len(root) + 2))).alias("file_path")
+    files: int
+    largest: int
+    tasks: int
 
 
-def _relative_to(files: DataFrame, root: str) -> DataFrame:
-    return files.select(_path_below(root), "length", F.col("content").alias("file_bytes"))
+def extent_of(listing: DataFrame) -> Extent:
+    files, largest, work = listing.selectExpr(
+        "count(*)", "coalesce(max(length), 0)", f"coalesce(sum(length + {OPENING_BYTES}), 0)"
+    ).first()
+    tasks = task_count(listing.sparkSession, work, BYTES_PER_TASK)
+    return Extent(files, largest, min(tasks, work // OPENING_BYTES or 1))
 
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for jobs over thousands of small files, which otherwise get far too many tasks."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-    }
-    return temporary_settings(spark, settings)
+def fingerprint(files: DataFrame, *columns: str) -> str:
+    """A short name that changes whenever the rows' values in ``columns`` do."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    return f"{int(files.agg(total).first()[0] or 0) % 2**64:016x}"
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """A qualified Hadoop path as tasks reach it from Python."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def with_read_columns(
+    rows: DataFrame, read: Callable[[pa.NativeFile, dict], dict], columns: str, tasks: int
+) -> DataFrame:
+    """Add the ``columns`` that ``read`` takes from the file at each row's ``location``."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            file_system, path = locate(row["location"])
+            with file_system.open_input_file(path) as file:
+                held.append(row | read(file, row))
+            size += sum(len(value) for value in held[-1].values() if isinstance(value, bytes))
+            if size >= CHUNK_BYTES or len(held) == ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-def list_files(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
-    """``(file_path, length, location)`` of the files at or below ``folder/part``.
+    return rows.repartition(tasks).mapInArrow(read_all, schema)
 
-    Unlike Spark's file sources, this does not pass over empty files. A task does the listing.
-    """
-    root = storage.qualified(spark, folder)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = locate(root)
-        for _ in batches:
-            found = [file_system.get_file_info(posixpath.join(base, part))]
-            if found[0].type == fs.FileType.Directory:
-                found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-            sizes = {file.path.removeprefix(base): file.size for file in found if file.is_file}
-            shown = [path for path in sizes if not re.search(_HIDDEN, path)]
-            paths = pa.array([root + path for path in shown], pa.string())
-            lengths = pa.array([sizes[path] for path in shown], pa.int64())
-            yield pa.record_batch({"path": paths, "length": lengths})
+def _whole(file: pa.NativeFile, row: dict) -> dict:
+    return {"file_bytes": file.read(row["length"])}
 
-    files = spark.range(0, 1, 1, 1).mapInArrow(find, "path string, length bigint")
-    return files.select(_path_below(root), "length", F.col("path").alias("location"))
 
+def read_files(listing: DataFrame, tasks: int) -> DataFrame:
+    """``(file_path, file_bytes)`` of the listed files, each as long as it was when listed."""
+    files = with_read_columns(listing, _whole, "file_bytes binary", tasks)
+    return files.select("file_path", "file_bytes")
 
-def empty_files(listing: DataFrame) -> DataFrame:
-    """The listed files of length 0, in the form of :func:`read_files`."""
-    return listing.where("length = 0").selectExpr("file_path", "length", "X'' AS file_bytes")
 
+def chunks_of(file: pa.NativeFile, length: int) -> Iterator[bytes]:
+    for start in range(0, length, CHUNK_BYTES):
+        yield file.read_at(min(CHUNK_BYTES, length - start), start)
 
-def read_files(spark: SparkSession, folder: str, part: str = "", glob: str = "*") -> DataFrame:
-    """The non-empty files at or below ``folder/part`` whose names match ``glob``.
 
-    ``file_path`` is relative to ``folder``. A filter on ``length`` is applied before reading.
-    Names that start with ``.`` or ``_`` mark files in transit, which are left out.
-    """
-    root = storage.qualified(spark, folder)
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"there is no folder {root}")
-    if not storage.exists(spark, f"{root}/{part}"):
-        return _relative_to(storage.no_rows(spark, BINARY_FILE_SCHEMA), root)
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = reader.load(f"{root}/{part}", recursiveFileLookup=True, pathGlobFilter=glob)
-    return _relative_to(files, root)
+def location_in(spark: SparkSession, folder: str, path: Column) -> Column:
+    """Where the file with the relative ``path`` is stored in ``folder``."""
+    storable = F.regexp_replace(path, _UNSTORABLE % "", "%$1")
+    return F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), storable)
 
 
-def stream_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
-    """The non-empty files below ``folder`` as a stream, each once, in batches of a bounded size."""
-    root = storage.qualified(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    # By default the source skips files that are dated a week before the newest it has seen.
-    files = reader.load(
-        root, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
-    )
-    return _relative_to(files, root)
+@contextmanager
+def new_file(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file as a draft and then rename it, so that nobody ever sees half of it."""
+    file_system, path = locate(location)
+    file_system.create_dir(posixpath.dirname(path))
+    draft = f"{posixpath.dirname(path)}/.pricetide-draft-{uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
 
 
-def write_files(files: DataFrame, folder: str, path: Column, content: Column) -> DataFrame:
-    """A frame that writes each non-null ``content`` to ``folder/path`` when it is evaluated.
+def _copy(file: pa.NativeFile, row: dict) -> dict:
+    with new_file(row["copy"]) as copy:
+        return {"copied": sum(map(copy.write, chunks_of(file, row["length"])))}
 
-    It holds the non-binary columns of ``files``. A file is written under a hidden name and then
-    renamed, so a retried task or a concurrent reader never sees half of it.
-    """
-    root = storage.qualified(files.sparkSession, folder)
-    passed = files.select([name for name, data_type in files.dtypes if data_type != "binary"])
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = locate(root)
-        for batch in batches:
-            for name, data in zip(batch["_path"].to_pylist(), batch["_content"], strict=True):
-                if data.is_valid:
-                    parent = posixpath.dirname(f"{base}/{name}")
-                    file_system.create_dir(parent)
-                    draft = f"{parent}/.{uuid4().hex}"
-                    with file_system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(data.as_buffer())
-                    file_system.move(draft, f"{base}/{name}")
-            yield batch.drop_columns(["_path", "_content"])
-
-    rows = files.select(*passed.columns, _escape(path).alias("_path"), content.alias("_content"))
-    return rows.mapInArrow(write, passed.schema)
+
+def copy_files(listing: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """A frame that copies the listed files into ``folder`` when evaluated, each to ``copy``."""
+    target = location_in(listing.sparkSession, folder, F.col("file_path"))
+    return with_read_columns(listing.withColumn("copy", target), _copy, "copied bigint", tasks)
+
+
+def _write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for location, data in zip(batch["location"].to_pylist(), batch["file_bytes"], strict=True):
+            with new_file(location) as file:
+                file.write(data.as_buffer())
+        yield batch.select(["location"])
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Lay an archive of ``(file_path, file_bytes)`` rows out as a folder."""
-    rows = files.select("file_path", "file_bytes")
-    written = write_files(rows, folder, F.col("file_path"), F.col("file_bytes"))
-    written.write.format("noop").mode("append").save()
+    location = location_in(files.sparkSession, folder, F.col("file_path")).alias("location")
+    rows = files.select(location, "file_bytes").dropna()
+    rows.mapInArrow(_write_all, "location string").write.format("noop").mode("append").save()

@@ -10,20 +10,17 @@ GBK never uses a quote, comma or line break as a second byte, so all this works
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
 from pricetide.functions.csv_text import ALL_QUOTES_CLOSED, RECORD
 from pricetide.functions.gbk import ENCODING
-from pricetide.operators.frames import across_cores, entire, running
+from pricetide.operators.frames import entire, running
 from pricetide.session import ship_with_tasks
-from pricetide.sources.files import locate
+from pricetide.sources.files import with_read_columns
 
 ship_with_tasks(__name__)
 
@@ -66,31 +63,16 @@ def _piece(file: pa.NativeFile, piece: dict) -> dict:
     return {"file_bytes": piece["header"] + body}
 
 
-def _with_read_columns(
-    rows: DataFrame, read: Callable[[pa.NativeFile, dict], dict], columns: str
-) -> DataFrame:
-    """Add the ``columns`` that ``read`` takes from the file at each row's ``location``."""
-    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = locate(row["location"])
-            with file_system.open_input_file(path) as file:
-                yield pa.RecordBatch.from_pylist([row | read(file, row)], arrow_schema)
-
-    return across_cores(rows).mapInArrow(read_all, schema)
-
-
-def _stretches(files: DataFrame, size: int) -> DataFrame:
+def _stretches(files: DataFrame, size: int, tasks: int) -> DataFrame:
     """Each file's body as probed stretches of whole lines, from ``start`` to ``end``."""
     starts = f"sequence(length(header), greatest(length - 1, length(header)), {size})"
     bounds = f"transform({starts}, at -> array(at, least(at + {size}, length)))"
-    headed = _with_read_columns(files, _header, "header binary")
-    return _with_read_columns(
+    headed = with_read_columns(files, _header, "header binary", tasks)
+    return with_read_columns(
         headed.selectExpr("*", f"explode({bounds}) AS bounds"),
         _probe,
         "start bigint, end bigint, valid boolean, opens boolean, stays_open boolean",
+        tasks,
     )
 
 
@@ -115,7 +97,7 @@ def _with_begins_open(stretches: DataFrame) -> DataFrame:
     )
 
 
-def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def read_in_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """``(file_path, offset, file_bytes)`` for each piece of the listed, non-empty ``files``.
 
     A piece is the file's header followed by whole records. ``offset`` counts the bytes of the
@@ -123,7 +105,7 @@ def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """
     first_invalid = F.expr("min(IF(valid, NULL, bounds))").over(entire(_in_file_order()))
     pieces = (
-        _with_begins_open(_stretches(files, piece_bytes))
+        _with_begins_open(_stretches(files, piece_bytes, tasks))
         .withColumn("first_invalid", first_invalid)
         .where("coalesce(bounds = first_invalid, NOT begins_open)")
         .withColumn("next_start", F.lead("start").over(_in_file_order()))
@@ -136,5 +118,5 @@ def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
             "IF(valid, start - length(header), 0) AS offset",
         )
     )
-    pieces = _with_read_columns(pieces, _piece, "file_bytes binary")
+    pieces = with_read_columns(pieces, _piece, "file_bytes binary", tasks)
     return pieces.select("file_path", "offset", "file_bytes")

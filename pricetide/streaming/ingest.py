@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.operators.cleaning import check_lines
 from pricetide.operators.delivery import DELIVERED_PRICES_SCHEMA, delivered_prices, load_ledger
-from pricetide.sources.delivery import PIECE_BYTES, PRICE_FILES, parse_files, rejected_files
-from pricetide.sources.files import list_files, many_small_files, stream_files
+from pricetide.operators.frames import union_all
+from pricetide.sources.delivery import (
+    IGNORED,
+    PIECE_BYTES,
+    PRICE_FILES,
+    read_delivered,
+    rejected_files,
+)
+from pricetide.sources.files import copy_files, extent_of
+from pricetide.sources.storage import materialize, observed
 from pricetide.sources.stored_tables import AppendOnlyTables
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -18,9 +27,9 @@ MAX_BATCH_BYTES = 256 * 1024**3
 class FileIngest:
     """Appends the clean lines of each new price file to a table, and keeps a ledger of all files.
 
-    The stream's checkpoint records which files belong to which batch. A batch's prices, ledger
-    rows and rejected files are committed together under its number, so a replayed batch either
-    is skipped or starts afresh, and no file is lost or loaded twice.
+    A batch's prices, ledger rows and rejects are committed together, and a file is new until it is
+    in the ledger. So a run may stop anywhere, and no file is lost or loaded twice. A file must be
+    complete when it appears under its name.
     """
 
     SCHEMAS = {
@@ -29,24 +38,21 @@ class FileIngest:
             "file_path string, status string, lines_read bigint, lines_kept bigint, "
             "first_date date, last_date date"
         ),
-        "rejected": "file_path string, status string, file_bytes binary",
+        "rejected": "file_path string, status string, copy string",
     }
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
         self.spark, self.root, self.piece_bytes = spark, root, piece_bytes
         self.tables = AppendOnlyTables(spark, f"{root}/batches", self.SCHEMAS)
 
-    def run(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
-        """Handle the files in ``inbox`` that no earlier run has handled, then stop."""
-        with many_small_files(self.spark):
-            files = stream_files(self.spark, inbox, max_batch_bytes)
-            query = (
-                files.where(f"length <= {self.piece_bytes}")
-                .writeStream.foreachBatch(partial(self._store, inbox))
-                .trigger(availableNow=True)
-                .start(checkpointLocation=f"{self.root}/checkpoint")
-            )
-            query.awaitTermination()
+    def run(self, listing: DataFrame, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """Handle the listed files that no earlier run has handled. The ledger is read once."""
+        new = listing.join(self.ledger(), "file_path", "left_anti")
+        new, seen = observed(new, size=F.sum(F.col("length") + 1))
+        new = materialize(new, "new-files")
+        batches = ceil((seen.get["size"] or 0) / max_batch_bytes)
+        for batch in range(batches):
+            self._store(new.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == batch))
 
     def prices(self) -> DataFrame:
         return self.tables.read("prices")
@@ -55,21 +61,21 @@ class FileIngest:
         return self.tables.read("ledger")
 
     def rejected(self) -> DataFrame:
-        """The files that were set aside, with their bytes unless they are large."""
+        """The files that were set aside, each with the location of its ``copy``."""
         return self.tables.read("rejected")
 
-    def _store(self, inbox: str, files: DataFrame, batch_id: int) -> None:
-        # Empty and large files start a batch but give it no rows. The ledger tells which are new.
-        listing = list_files(self.spark, inbox).where(f"length = 0 OR length > {self.piece_bytes}")
-        listing = listing.join(self.ledger(), "file_path", "left_anti")
-        lines = check_lines(parse_files(files, listing, PRICE_FILES, self.piece_bytes))
+    def _store(self, files: DataFrame) -> None:
+        lines = check_lines(read_delivered(files, PRICE_FILES, self.piece_bytes))
+        ignored = files.where(~PRICE_FILES.owns()).withColumn("status", F.lit(IGNORED))
+        rejects = rejected_files(lines).join(files, "file_path")
+        copies = copy_files(rejects, f"{self.root}/rejected", extent_of(files).tasks)
+        # The listing is stored, so lines that are lost from the cache are read again just the same.
         lines.persist()
         try:
             self.tables.append(
-                batch_id,
                 prices=delivered_prices(lines),
-                ledger=load_ledger(lines),
-                rejected=rejected_files(lines),
+                ledger=load_ledger(union_all([lines, ignored])),
+                rejected=copies.select("file_path", "status", "copy"),
             )
         finally:
             lines.unpersist()

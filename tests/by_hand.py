@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
-from tests.datasets import PRICE_HEADER, read_rows
+from tests.datasets import PRICE_HEADER, START, read_rows
 
 
 def delivered_files(data_dir: str, pattern: str = ".*") -> dict[str, bytes]:
@@ -98,3 +98,21 @@ def ledger(data_dir: str) -> Iterator[tuple]:
         status, lines = read_file(content, PRICE_HEADER) if is_price_file else ("ignored", [])
         days = [row[-1] for row in kept_prices(lines)]
         yield path, status, len(lines), len(days), min(days, default=None), max(days, default=None)
+
+
+def product_statuses(data_dir: str) -> Iterator[tuple]:
+    leaves = {integer_id(row[0]) for row in categories(data_dir) if row[3] == 3} - {None}
+    listings = [(*map(integer_id, row[:2]),) for row in products(data_dir)]
+    quotes = [(*map(integer_id, row[:2]), row[-1]) for row in prices(data_dir)]
+    for product_id in {row[0] for row in listings + quotes} - {None}:
+        filed = [row[1] for row in listings if row[0] == product_id]
+        own = [row for row in quotes if row[0] == product_id]
+        reasons = {
+            "unlisted": not filed,
+            "no_leaf": leaves.isdisjoint(filed),
+            "unpriced": not own,
+            "no_base_price": all(row[2] != START for row in own),
+            "ok": True,
+        }
+        misfiled = sum(row[1] is None or row[1] not in filed for row in own)
+        yield product_id, len(filed), len(own), misfiled, next(filter(reasons.get, reasons))

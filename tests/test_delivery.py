@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import codecs
 import csv
+import re
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -14,19 +15,16 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from pricetide.functions.fields import to_price
 from pricetide.operators.delivery import PRICE_COLUMNS
 from pricetide.plans import delivery, loading
 from pricetide.plans.revisions_sql import APPEND_INDEX_DAYS
+from pricetide.sources import csv_tables
 from pricetide.sources.csv_tables import register_external_table
-from pricetide.sources.delivery import (
-    PRODUCT_FILES,
-    SINGLE_PRODUCT_FILE,
-    data_lines,
-    read_delivered,
-)
-from pricetide.sources.files import unpack_files
+from pricetide.sources.delivery import PRICE_FILES, PRODUCT_FILES, data_lines, read_delivered
+from pricetide.sources.files import CHUNK_BYTES, list_files, unpack_files
 from pricetide.sources.tables import scan
 from pricetide.streaming.ingest import FileIngest
 from tests import by_hand
@@ -55,6 +53,14 @@ def land(folder: Path, name: str, *product_ids: int) -> None:
     (folder / "daily_price" / name).write_bytes(gbk_csv([PRICE_HEADER, *lines]))
 
 
+def assert_rejects_are_set_aside(ingest: FileIngest, data_dir: str) -> None:
+    files = by_hand.delivered_files(data_dir)
+    expected = [(*row[:2], files[row[0]]) for row in by_hand.ledger(data_dir) if "bad" in row[1]]
+    rejects = ingest.rejected().collect()
+    found = [(*row[:2], Path(row.copy.removeprefix("file:")).read_bytes()) for row in rejects]
+    assert sorted(found) == expected
+
+
 def test_price_files_are_cleaned_saved_and_reported(spark, on_all_tables, tmp_path):
     def check(data_dir: str) -> None:
         output, expected = tmp_path / Path(data_dir).name, by_hand.prices(data_dir)
@@ -103,21 +109,57 @@ def test_pieces_are_never_cut_inside_a_quoted_field(spark, tmp_path, piece_bytes
         (tmp_path / f"products/{number}.csv").write_bytes(content)
         expected += by_hand.read_file(content, columns)[1]
 
-    lines = data_lines(read_delivered(spark, str(tmp_path), PRODUCT_FILES, piece_bytes))
+    lines = data_lines(read_delivered(list_files(spark, str(tmp_path)), PRODUCT_FILES, piece_bytes))
     in_order = sorted(lines.fillna("").collect(), key=lambda row: (row.file_path, row.record_no))
     assert [[row[name] for name in columns] for row in in_order] == expected
     assert f"LessThanOrEqual(length,{piece_bytes})" in plan_of(lines)
 
 
+def test_ordinary_files_are_read_in_one_step_from_one_stored_listing(spark, tmp_path):
+    land(tmp_path, "a.csv", 1)
+    lines = read_delivered(list_files(spark, str(tmp_path), ["daily_price"]), PRICE_FILES)
+    land(tmp_path, "later.csv", 2)
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange|MapInArrow)", plan_of(lines), re.MULTILINE)
+    assert steps == ["Scan", "Exchange", "MapInArrow"]
+    assert_rows(lines.select("product_id"), [("1",)])
+
+
+def test_no_file_is_lost_or_renamed_for_its_name(spark, tmp_path):
+    names = ["_a.csv", ".b.csv", "c:1.csv", "d%25.csv", "e 09:05 [*].csv"]
+    for product_id, name in enumerate(names):
+        land(tmp_path / "in", name, product_id)
+    options = {"delivery": str(tmp_path / "in"), "output": str(tmp_path)}
+
+    prices = delivery.clean_price_files(spark, "", **options)
+    assert_rows(prices.select("product_id"), [(n,) for n in "01234"])
+    for job, status in [
+        (delivery.incremental_file_ingest, "loaded"),
+        (delivery.transcode_files, "converted"),
+    ]:
+        listed = job(spark, "", **options).select("file_path", "status")
+        assert_rows(listed, [(f"daily_price/{name}", status) for name in names])
+    copies = saved_files(spark, tmp_path / "utf8_files", "files/daily_price/*")
+    assert {copy.name for copy in copies} == {f"utf8_{name}" for name in names}
+
+
+def test_saved_prices_are_plain_decimals_in_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "ROWS_PER_FILE", 4)
+    prices = [(value,) for value in (1.2e7, 5e-4, 1e7, 12345678.9, 1.25e-30, 1e300, 2.5, -3e-5)]
+    table = spark.createDataFrame(prices, "price double").coalesce(1)
+    csv_tables.write_clean_csv(table, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*.csv"))) == 2
+    saved = spark.read.csv(str(tmp_path / "out"), "price string", header=True)
+    assert sorted(map(tuple, saved.select(to_price(F.col("price"))).collect())) == sorted(prices)
+
+
 def test_files_read_in_pieces_are_loaded_or_rejected_as_a_whole(spark, odd_dir, tmp_path):
     inbox, ingest = tmp_path / "inbox", FileIngest(spark, str(tmp_path / "out"), piece_bytes=500)
     unpack_files(scan(spark, odd_dir, "source_files"), str(inbox))
-    ingest.run(str(inbox), max_batch_bytes=50_000)
+    ingest.run(list_files(spark, str(inbox), unpacked=True), max_batch_bytes=50_000)
     assert len(ingest.tables.folder.numbers()) > 1
     assert_rows(ingest.ledger(), by_hand.ledger(odd_dir))
     assert_rows(ingest.prices().select(PRICE_COLUMNS), by_hand.prices(odd_dir))
-    rejected = [row[:2] for row in by_hand.ledger(odd_dir) if row[1].startswith("bad")]
-    assert_rows(ingest.rejected().drop("file_bytes"), rejected)
+    assert_rejects_are_set_aside(ingest, odd_dir)
 
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):
@@ -155,6 +197,17 @@ def test_transcoding_a_folder_writes_prefixed_copies_and_leaves_it_alone(spark,
     assert (tmp_path / "in/daily_price/a.csv").read_bytes() == original
 
 
+def test_a_file_of_many_chunks_is_transcoded_or_refused_as_a_whole(spark, tmp_path):
+    # After the single byte, every chunk ends in the middle of a character.
+    text = "x" + "价" * CHUNK_BYTES
+    (tmp_path / "long.txt").write_bytes(text.encode("gbk"))
+    (tmp_path / "cut.txt").write_bytes(text.encode("gbk")[:-1])
+    manifest = delivery.transcode_files(spark, "", delivery=str(tmp_path))
+    digest = sha256(text.encode("utf-8-sig")).hexdigest()
+    expected = [("long.txt", len(text), digest), ("cut.txt", None, None)]
+    assert_rows(manifest.select("file_path", "characters", "utf8_sha256"), expected)
+
+
 def reconciled_by_hand(data_dir: str) -> list[tuple]:
     prices = by_hand.prices(data_dir)
     category_ids = [row[0] for row in by_hand.categories(data_dir)]
@@ -187,10 +240,23 @@ def test_publishing_replaces_the_tables_only_when_complete(spark, tmp_path, stop
     assert_rows(spark.sql("SELECT product_id FROM published_prices"), [("1",), ("2",)])
 
 
-def test_the_products_may_come_as_a_single_file(spark, tmp_path):
+def test_the_products_may_come_as_a_single_file(spark, empty_dir, tmp_path):
     (tmp_path / "products.csv").write_bytes(gbk_csv([["category_id", "product_id"], [1, "007"]]))
-    delivery.publish_tables(spark, "", delivery=str(tmp_path), product_files=SINGLE_PRODUCT_FILE)
+    delivery.publish_tables(spark, "", delivery=str(tmp_path))
     assert_rows(spark.table("published_products"), [("007", "1", None)])
+    merged = loading.upsert_products(spark, empty_dir, delivery=str(tmp_path))
+    assert_rows(merged, [(7, 1, None, "inserted")])
+
+
+def test_a_delivery_is_checked_product_by_product(spark, odd_dir, empty_dir, tmp_path):
+    checked = delivery.reconcile_delivery(spark, odd_dir, output=str(tmp_path))
+    assert_rows(checked, by_hand.product_statuses(odd_dir))
+    lines = by_hand.prices(odd_dir) + by_hand.products(odd_dir)
+    notes = saved_version(spark, tmp_path / "delivery_check").notes
+    assert notes["lines_without_id"] == sum(integer_id(line[0]) is None for line in lines)
+    assert notes["rejected_files"] == 6
+    with pytest.raises(FileNotFoundError, match="products.csv"):
+        delivery.reconcile_delivery(spark, empty_dir)
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
@@ -230,12 +296,34 @@ def test_the_flow_resumes_after_finished_stages(spark, small_dir, tmp_path, stop
         stop_before_commit(f"/{stage}/_commits")
         with pytest.raises(InterruptedError):
             delivery.files_to_index(spark, small_dir, output=str(tmp_path))
-    series = delivery.files_to_index(spark, "gone by now", output=str(tmp_path))
+    series = delivery.files_to_index(spark, small_dir, output=str(tmp_path))
 
     assert_matches_sql(series, as_stored_tables(small_dir, tmp_path / "stored"), APPEND_INDEX_DAYS)
-    (stage_root,) = tmp_path.glob("files_to_index/*/series")
+    (stage_root,) = tmp_path.glob("files_to_index/*/*/series")
     assert len(saved_files(spark, stage_root, "*/*.csv")) == 3
-    assert len(list(tmp_path.glob("files_to_index/*/indices/v*"))) == 2
+    for stage in ("tables", "*/indices"):
+        assert len(list(tmp_path.glob(f"files_to_index/*/{stage}/v*"))) == 2
+
+
+def test_the_flow_needs_products_and_notices_a_changed_delivery(spark, tmp_path, caplog):
+    def priced_days() -> list[float]:
+        series = delivery.files_to_index(spark, "", delivery=str(inbox), output=str(tmp_path))
+        return [row.fixed_cpi for row in sorted(series.dropna(subset="fixed_cpi").collect())]
+
+    def deliver(name: str, *rows: list) -> None:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(gbk_csv(rows))
+
+    inbox = tmp_path / "in"
+    deliver("categories.csv", ["category_id", "weight", "hierarchy"], [1, 0.5, 3])
+    deliver("daily_price/first.csv", PRICE_HEADER, [7, 1, "", 10, "2025-05-17"])
+    with pytest.raises(ValueError, match="no product"):
+        priced_days()
+    deliver("products.csv", ["product_id", "category_id"], [7, 1])
+    assert priced_days() == [0.5]
+    assert "sum to 0.5000, not 1" in caplog.text
+    deliver("daily_price/second.csv", PRICE_HEADER, [7, 1, "", 12, "2025-05-18"])
+    assert priced_days() == [0.5, 0.6]
 
 
 def test_ingest_keeps_a_ledger_and_loads_every_clean_line(spark, on_all_tables, tmp_path):
@@ -245,10 +333,8 @@ def test_ingest_keeps_a_ledger_and_loads_every_clean_line(spark, on_all_tables,
         assert_rows(ledger, by_hand.ledger(data_dir))
 
         ingest = FileIngest(spark, f"{output}/file_ingest")
-        files = by_hand.delivered_files(data_dir)
         assert_rows(ingest.prices().select(PRICE_COLUMNS), by_hand.prices(data_dir))
-        rejected = [row[:2] for row in by_hand.ledger(data_dir) if row[1].startswith("bad")]
-        assert_rows(ingest.rejected(), [(path, status, files[path]) for path, status in rejected])
+        assert_rejects_are_set_aside(ingest, data_dir)
 
     on_all_tables(check)
 
@@ -256,15 +342,15 @@ def test_ingest_keeps_a_ledger_and_loads_every_clean_line(spark, on_all_tables,
 def test_ingest_loads_each_file_once_across_stops(spark, tmp_path, stop_before_commit):
     inbox, ingest = tmp_path / "inbox", FileIngest(spark, str(tmp_path / "out"))
     land(inbox, "a.csv", 1, 2)
-    ingest.run(str(inbox))
+    ingest.run(list_files(spark, str(inbox)))
     land(inbox, "b.csv", 3)
     stop_before_commit("batches")
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        ingest.run(str(inbox))
+    with pytest.raises(InterruptedError, match="stopped by the test"):
+        ingest.run(list_files(spark, str(inbox)))
     assert ingest.prices().count() == 2
     land(inbox, "c.csv", 4)
-    ingest.run(str(inbox))
-    ingest.run(str(inbox))
+    ingest.run(list_files(spark, str(inbox)))
+    ingest.run(list_files(spark, str(inbox)))
     assert_rows(ingest.prices().select("product_id"), [(n,) for n in "1234"])
 
 
