@@ -23,7 +23,7 @@ from pricetide.operators.frames import entire, running
 Weights = Mapping[str | None, float] | Sequence[float]
 
 ROWS_PER_TASK = 1_000_000
-_SLOTS_PER_CELL = 64
+_CELLS = 4096
 _SHUFFLE_ROUNDS = 48
 
 
@@ -94,16 +94,18 @@ def _quotas(targets: DataFrame, length: int) -> DataFrame:
 def _shard_counts(quotas: DataFrame, slots: int, shard_blocks: int, seed: int) -> DataFrame:
     """For each source and shard, the ``start`` and ``stop`` of the source's draws that go there.
 
-    A slot draws one of as many lots as there are slots, and each source holds a range of them.
+    A slot draws one of as many lots as there are slots, and each source holds a range of them. The
+    ranges are joined through a fixed number of cells, so that side does not grow with the corpus.
     """
+    width = slots // _CELLS + 1
     lots = quotas.sparkSession.range(slots).selectExpr(
         f"id div {shard_blocks} AS shard", f"pmod(xxhash64({seed}, id), {slots}L) AS lot"
     )
-    first_cell, last_cell = (f"({lot}) div {_SLOTS_PER_CELL}" for lot in ("first_lot", "last_lot"))
+    first_cell, last_cell = (f"({lot}) div {width}" for lot in ("first_lot", "last_lot"))
     cells = quotas.selectExpr("origin", "first_lot", "first_lot + slots - 1 AS last_lot")
     cells = cells.selectExpr("*", f"explode(sequence({first_cell}, {last_cell})) AS cell")
     counts = (
-        lots.withColumn("cell", F.expr(f"lot div {_SLOTS_PER_CELL}"))
+        lots.withColumn("cell", F.expr(f"lot div {width}"))
         .join(cells, "cell")
         .where("lot BETWEEN first_lot AND last_lot")
         .groupBy("origin", "shard")
@@ -176,8 +178,9 @@ class Mix:
             self.packed.where("size > 0")
             .withColumn("block", F.explode(F.expr(covered)))
             .join(self.draws, ["origin", "block"])
-            .withColumn("first", F.expr(f"int(greatest(block * {length} - offset, 0))"))
-            .withColumn("count", F.expr(f"int(least(block * {length} + used - offset, size) - first)"))
+            .withColumn("block_start", F.col("block") * length - F.col("offset"))
+            .withColumn("first", F.expr("int(greatest(block_start, 0))"))
+            .withColumn("count", F.expr("int(least(block_start + used, size) - first)"))
             .where("count > 0")
         )
 
@@ -258,7 +261,7 @@ def mix_sources(
     Every row is packed, also where ids are null or rows repeat. No rows give an empty mix.
     """
     if min(block_words, shard_blocks) < 1 or min(share, max_epochs) < 0:
-        raise ValueError("block and shard sizes must be positive, share and max_epochs not negative")
+        raise ValueError("sizes must be positive, and share and max_epochs not negative")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select(
         F.monotonically_increasing_id().alias("row_no"),
@@ -279,4 +282,5 @@ def mix_sources(
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     targets = store(_targets(sizes, weights, share, max_epochs), "source-targets")
     draws = _draws(_quotas(targets, block_words), block_words, shard_blocks, seed)
-    return Mix(docs, store(packed, "packed-documents"), targets, draws, block_words)
+    # Unless stored, the draws would be taken for as few as the counts they expand, and broadcast.
+    return Mix(docs, store(packed, "packed-documents"), targets, store(draws, "draws"), block_words)
