@@ -66,9 +66,9 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 class _Model:
     """The mixed predictions, as a table with a row of intervals for each context.
 
-    Row 0 is the empty context. Then come a row per symbol, and one per trusted pair. A
-    row shares ``2 ** bits`` points among its entries: one for each known successor, and lastly the
-    escape, as the symbol after the last. Each entry names the row to go on with.
+    Row 0 is the empty context. Then come a row per symbol, and one per trusted pair. A row shares
+    ``2 ** bits`` points among its entries: one for each known successor, and lastly the escape, as
+    the symbol after the last. Each entry names the row to go on with.
     """
 
     def __init__(self, symbols: int, triples: np.ndarray, counts: np.ndarray):
@@ -117,10 +117,15 @@ class _Model:
         return np.where(place < 0, 1 + second, 1 + self.symbols + place)
 
 
+def _blank_steps(count: int, lanes: int, symbols: int) -> np.ndarray:
+    """A column per lane for its symbols, after two zeros that are the context of the first."""
+    return np.zeros((2 + (count + lanes - 1) // lanes, lanes), np.min_scalar_type(symbols))
+
+
 def _stages(steps: np.ndarray, symbols: int) -> Iterator[tuple[_Model, np.ndarray, np.ndarray]]:
     """Each model, the row that every lane starts in, and the steps to code with it.
 
-    ``steps`` begins with two rows of zeros. A decoder fills in each stage before taking the next.
+    A decoder fills in each stage before taking the next.
     """
     triples, counts = np.zeros(1, np.int64), np.zeros(1, np.int64)
     start, stop = 2, 4
@@ -150,25 +155,28 @@ class _Encoder:
         self.lanes, self.slot, self.added = np.arange(lanes), np.arange(lanes), []
 
     def use(self, model: _Model) -> None:
-        """Entries are found by hash, and searched for only where several share a slot."""
+        """Entries are found by hash, and searched for only where several share a slot.
+
+        Such a slot holds the likeliest of them, as a negative index.
+        """
+        # A key's low bits are its slot, so a large odd stride scatters the rows over the table.
         self.model, self.stride = model, (model.symbols + 162_012) | 1
         self.keys = model.row * self.stride + model.symbol
-        self.entries = np.column_stack([self.keys, model.interval, model.next_row, model.symbol])
-        self.shortcuts = np.zeros(2 << len(self.keys).bit_length(), np.int32)
+        self.entries = np.column_stack([self.keys, model.interval, model.next_row])
+        self.shortcuts = np.zeros(4 << len(self.keys).bit_length(), np.int32)
         slots, entries = self.keys & len(self.shortcuts) - 1, np.arange(len(self.keys))
         self.shortcuts[slots] = entries
         likely = np.flatnonzero(model.size >> _SPARE_BITS)
         self.shortcuts[slots[likely]] = likely
-        self.is_shared = np.zeros(len(self.shortcuts), bool)
-        self.is_shared[slots[self.shortcuts[slots] != entries]] = True
+        self.shortcuts[slots[self.shortcuts[slots] != entries]] -= len(entries)
 
     def code(self, lanes: np.ndarray | slice, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Write a symbol in each of some lanes, and return the rows that they go on with."""
         wanted = rows * self.stride + symbols
-        slots = wanted & len(self.shortcuts) - 1
-        entries = self.entries.take(self.shortcuts.take(slots), axis=0)
+        guesses = self.shortcuts.take(wanted & len(self.shortcuts) - 1)
+        entries = self.entries.take(guesses, axis=0)
         missed = (entries[:, 0] != wanted).nonzero()[0]
-        found, unsure = np.full(len(missed), -1), self.is_shared[slots[missed]].nonzero()[0]
+        found, unsure = np.full(len(missed), -1), (guesses[missed] < 0).nonzero()[0]
         found[unsure] = _find(self.keys, wanted[missed[unsure]])
         escaped = missed[is_new := found < 0]
         found[is_new] = self.model.escapes[rows[escaped]]
@@ -248,11 +256,12 @@ def encode(ids: np.ndarray) -> bytes:
     """
     if not len(ids) or ids.min() < 0 or ids.max() > MAX_ID:
         raise ValueError(f"a block holds at least one id, and only ids from 0 to {MAX_ID}")
-    occurs = np.bincount(ids) > 0
+    occurs = np.zeros(int(ids.max()) + 1, bool)
+    occurs[ids] = True
     lanes = min((len(ids) + LANE_IDS - 1) // LANE_IDS, MAX_LANES)
-    symbols = np.pad((np.cumsum(occurs, dtype=np.int32) - 1).take(ids), (0, -len(ids) % lanes))
-    steps = np.zeros((2 + len(symbols) // lanes, lanes), np.int32)
-    steps[2:] = symbols.reshape(lanes, -1).T
+    steps = _blank_steps(len(ids), lanes, occurs.sum())
+    symbols = (np.cumsum(occurs) - occurs).astype(steps.dtype)[ids]
+    steps[2:] = np.pad(symbols, (0, -len(ids) % lanes)).reshape(lanes, -1).T
     encoder = _Encoder(lanes)
     for model, rows, stage in _stages(steps, int(occurs.sum())):
         encoder.use(model)
@@ -272,7 +281,7 @@ def decode(code: bytes) -> np.ndarray:
     tables = np.frombuffer(zlib.decompress(body[:table_bytes]), "<u4").astype(np.int64)
     alphabet = np.cumsum(tables[lanes:]).astype(np.int32)
     decoder = _Decoder(tables[:lanes], np.frombuffer(body[table_bytes:], "<u4"))
-    steps = np.zeros((2 + (count + lanes - 1) // lanes, lanes), np.int32)
+    steps = _blank_steps(count, lanes, len(alphabet))
     for model, rows, stage in _stages(steps, len(alphabet)):
         decoder.use(model)
         rows = decoder.name[rows]

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import os
+from codecs import charmap_decode
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pricetide.llm.arrays import bounds_of, chunks, lists, pack, ranges, raw_bytes, unlist
+from pricetide.llm.arrays import bounds_of, chunks, pack, raw_bytes
 from pricetide.llm.words import range_hashes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 2_000_000
-_PIECES_PER_CALL = 256
-_CHUNK_BYTES = 1 << 19
-_SPACE, _LETTER, _STARTS_WORD, _ENDS_WORD = 1, 2, 4, 8
+_CHUNK_BYTES = 1 << 18
+_SPACE, _LINE_FEED, _LETTER, _STARTS_WORD, _ENDS_WORD = 1, 2, 4, 8, 16
 # Bytes that are white space, or begin a character that may be: U+0085, U+1680, U+2003, U+3000...
 _MAYBE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORD_ENDINGS = b"\n!\"#$%&()*,.:;?"
 # Byte-level BPE spells a visible Latin-1 byte as itself, and the others in turn from U+0100 on.
-_IS_VISIBLE = np.array([byte > 32 and chr(byte).isprintable() for byte in range(256)])
-_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,10 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(id_lists), np.int32), bounds_of([*map(len, id_lists)])
+
+
 class _KnownPieces:
     """The ids of up to ``capacity`` pieces, by their 64-bit hashes, in a table with linear probing.
 
@@ -110,6 +115,16 @@ class _KnownPieces:
             waiting = waiting[self.table[slots] != waiting]
         return numbers
 
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pieces end to end, and their bounds."""
+        starts, ends = self.bounds.take(numbers), self.bounds.take(numbers + 1)
+        bounds = bounds_of(ends - starts)
+        # No piece is empty, so the positions are a running sum: 1 within a piece, a jump between.
+        steps = np.ones(bounds[-1], np.intp)
+        starts[1:] -= ends[:-1] - 1
+        steps[bounds[:-1]] = starts
+        return self.ids.take(np.cumsum(steps, out=steps)), bounds
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
@@ -124,14 +139,12 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = vocabulary.tokenizer()
         self.by_pieces = _works_word_by_word(self.tokenizer)
-        self.bare_model = Tokenizer(self.tokenizer.model)
-        tokens = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
-        self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
+        self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         unsure = {*_MAYBE_SPACE, *(token.content.encode()[0] for token in added)}
         self.byte_kinds = bytes(
             _SPACE * (byte == ord(" "))
+            + _LINE_FEED * (byte == ord("\n"))
             + _LETTER * bytes([byte]).isalpha()
             + _STARTS_WORD * (byte not in unsure)
             + _ENDS_WORD * (byte in _WORD_ENDINGS)
@@ -140,34 +153,24 @@ class TextEncoder:
         self.known = _KnownPieces(REMEMBERED_PIECES)
 
     def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut before the space that leads a word, and between a letter and a word ending."""
+        """Cut before a space or around a line feed that leads a word, and where a word ends."""
         kinds = np.frombuffer(data.translate(self.byte_kinds), np.uint8)
+        before, after = kinds[:-1], kinds[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] & _STARTS_WORD > 0)
-        is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _ENDS_WORD > 0)
         is_cut[text_bounds] = True
+        in_one_text = ~is_cut[1:-1]
+        leads_word = (before & (_SPACE | _LINE_FEED) > 0) & (after & _STARTS_WORD > 0) & in_one_text
+        is_cut[:-2] |= leads_word
+        is_cut[1:-1] |= leads_word & (before & _LINE_FEED > 0)
+        is_cut[1:-1] |= (before & _LETTER > 0) & (after & _ENDS_WORD > 0)
         return np.flatnonzero(is_cut)
 
-    def _ids(self, tokenizer: Tokenizer, strings: list[str], pieces: pa.Array) -> pa.Array:
-        """The ids of each piece. Every token stands for known bytes, which shows where one ends."""
-        starts = range(0, len(strings), _PIECES_PER_CALL)
-        calls = [strings[start : start + _PIECES_PER_CALL] for start in starts]
-        encoded = tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), np.int32)
-        return lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), raw_bytes(pieces)[1]))
-
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+    def _tokenize(self, piece: bytes) -> list[int]:
         """A plain word needs no splitting, so it goes straight to the model, spelled for it."""
-        strings = pieces.view(pa.string())
-        is_word = pc.match_substring_regex(strings, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
-        words, others = strings.filter(is_word), strings.filter(~is_word)
-        data, bounds = raw_bytes(words)
-        spelled = np.insert(_BYTE_ALPHABET[data], bounds[1:], ord(" "))
-        ids = [
-            self._ids(self.tokenizer, others.to_pylist(), others),
-            self._ids(self.bare_model, spelled.tobytes().decode("utf-16-le").split(), words),
-        ]
-        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
+        if (text := piece.decode()).removeprefix(" ").isalpha():
+            spelled, _ = charmap_decode(piece, "strict", _BYTE_ALPHABET)
+            return [token.id for token in self.model.tokenize(spelled)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
@@ -178,17 +181,15 @@ class TextEncoder:
         numbers, _ = self.known.find(hashes)
         unknown = np.flatnonzero(numbers == 0)
         new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-        new_ids = self._tokenize(pack(data, cuts).take(unknown[first]))
-        numbers[unknown] = self.known.add(new, *unlist(new_ids))[which]
-        starts = self.known.bounds.take(numbers)
-        sizes = self.known.bounds.take(numbers + 1) - starts
-        bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-        return self.known.ids.take(ranges(starts, sizes)), bounds
+        pieces = pack(data, cuts).take(unknown[first]).to_numpy(zero_copy_only=False)
+        numbers[unknown] = self.known.add(new, *_end_to_end([*map(self._tokenize, pieces)]))[which]
+        ids, bounds = self.known.ids_of(numbers)
+        return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.fill_null("").to_pylist()
         encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return unlist(pa.array([part.ids for part in encoded], pa.list_(pa.int32())))
+        return _end_to_end([part.ids for part in encoded])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their bounds. Null is empty."""

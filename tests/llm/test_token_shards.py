@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
@@ -16,7 +16,7 @@ from pricetide.llm.token_shards import read_token_shards, write_token_shards
 from pricetide.llm.tokenizing import TextEncoder, Vocabulary
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows
 
-PIECES = [*"ab é1.,!'s\n\t\r\x1c\x85\xa0 　中😀", " ", " ", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"ab é1.,!'s\n\t\r\x1c\x85\xa0 　中😀", " ", "\n\n", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 
 
@@ -42,6 +42,7 @@ def plain_ids(tokenizer, text: str | None) -> list[int]:
 
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
+@example(["a\n\n", "b\n\nc \n", None, "d"])
 def test_the_encoder_gives_the_ids_of_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()), 0)
     found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
