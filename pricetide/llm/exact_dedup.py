@@ -23,6 +23,7 @@ from pricetide.llm.exchange import Messages, Note, exchange, key_note
 from pricetide.llm.frames import KEY, broadcast_if_small, keyed, share_count, store
 
 DOCS_PER_OWNER = 2_000_000
+_SENDER_BYTES = 64 << 20
 _HEADER = "<IB"
 
 
@@ -101,7 +102,9 @@ def exact_duplicates(
     owners = share_count(docs, count, docs_per_owner)
     send = partial(_send_fingerprints, (count // owners + 1) << spare_bits)
     keys = "place long, version long"
-    suspected = exchange(digests, owners, send, _duplicate_bitmaps, _suspect_keys, keys, "digest")
+    suspected = exchange(
+        digests, owners, send, _duplicate_bitmaps, _suspect_keys, keys, _SENDER_BYTES, "digest"
+    )
     suspected = broadcast_if_small(store(suspected.distinct(), "suspect-keys"))
 
     unique = digests.join(suspected, KEY, "anti").selectExpr(

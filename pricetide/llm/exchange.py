@@ -15,11 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import chunks, pack, run_bounds
 from pricetide.llm.frames import KEY
 
-SENDER_BYTES = 8 << 20
+# How much text's worth of hashes a task holds at once. It needs about 20 times that in memory.
+# Messages grow with its square, so a larger corpus should have as much as the executors allow.
+TASK_BYTES = 8 << 20
+MAX_OWNER_TASKS = 1 << 16
 MAIL = "sender long, owner int, is_note boolean, body binary"
 
 Note = Mapping[str, np.ndarray]
@@ -43,19 +47,20 @@ def exchange(
     answer: Callable[[pa.Array], pa.Array],
     conclude: Callable[[Note, pa.Array], pa.Table],
     schema: str,
+    chunk_bytes: int = TASK_BYTES,
     sized_by: str = "text",
 ) -> DataFrame:
     """Run one round of questions and replies over keyed rows.
 
     ``ask`` turns a bounded chunk of rows into a note to itself and its messages to the ``owners``,
-    who have a task each. ``answer`` turns all messages to one owner into as many replies.
+    who are spread evenly over tasks. ``answer`` turns an owner's messages into as many replies.
     ``conclude`` turns a note and its replies, in the order of their owners, into result rows. A
     chunk should ask about each hash only once, so that no owner is flooded by a common one.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sender = TaskContext.get().partitionId() << 32
-        for sender, chunk in enumerate(chunks(batches, SENDER_BYTES, sized_by), first_sender):
+        for sender, chunk in enumerate(chunks(batches, chunk_bytes, sized_by), first_sender):
             note, (asked, bodies) = ask(chunk, owners)
             np.savez(packed := BytesIO(), **note)
             yield pa.record_batch(
@@ -82,5 +87,7 @@ def exchange(
 
     # Sorting makes a task that is run again cut the same chunks.
     mail = rows.sortWithinPartitions(*KEY).mapInArrow(send, MAIL)
-    replies = mail.repartitionById(owners, "owner").groupBy("owner").applyInArrow(reply, MAIL)
+    tasks = min(owners, MAX_OWNER_TASKS)
+    dealt = mail.withColumn("task", F.col("owner") % tasks).repartitionById(tasks, "task")
+    replies = dealt.groupBy("task", "owner").applyInArrow(reply, dealt.schema)
     return replies.groupBy("sender").applyInArrow(receive, schema)

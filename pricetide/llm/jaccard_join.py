@@ -39,7 +39,7 @@ from pricetide.llm.arrays import (
     sums,
     unpack,
 )
-from pricetide.llm.exchange import Messages, Note, address, exchange, key_note
+from pricetide.llm.exchange import TASK_BYTES, Messages, Note, address, exchange, key_note
 from pricetide.llm.frames import (
     KEY,
     broadcast_if_small,
@@ -53,10 +53,8 @@ from pricetide.llm.frames import (
 from pricetide.llm.words import shingle_sets
 from pricetide.operators.families import connected_groups
 
-TEXT_BYTES_PER_OWNER = 12 << 20
-BLOCK_SHINGLES = 1 << 20
-# In a block, a document weighs as much as this many shingles more than it has.
-_DOC_WEIGHT = 512
+# In a tile, a set counts this much beyond its own bytes, which bounds the number of pairs.
+_SET_BYTES = 4096
 
 SET_ID = ["set_high", "set_low"]
 _PROFILES = (
@@ -267,13 +265,13 @@ def _open_members(circles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedData:
+def _tiles(members: DataFrame, sets: DataFrame, task_bytes: int) -> GroupedData:
     """The members of circles with their shingles, in bounded groups that hold each open pair.
 
     A circle is cut into outer blocks, followed by inner ones. A tile pairs an outer block with
     itself or a later block, so that the largest group is never compared with itself.
     """
-    weight = (F.col("n_shingles") + _DOC_WEIGHT) / block_shingles
+    weight = (8 * F.col("n_shingles") + _SET_BYTES) / task_bytes
     layout = members.groupBy("pivot").agg(
         F.ceil(F.sum(F.when(~F.col("inner"), weight).otherwise(0))).alias("outers"),
         F.ceil(F.sum(F.when(F.col("inner"), weight).otherwise(0))).alias("inners"),
@@ -299,7 +297,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedD
     return tiles.groupBy("pivot", "left", "right")
 
 
-def _links(sets: DataFrame, percent: int, block_shingles: int, *, every_link: bool) -> DataFrame:
+def _links(sets: DataFrame, percent: int, task_bytes: int, *, every_link: bool) -> DataFrame:
     """``(a, b, similarity)`` of all linked sets, or of just enough of them to connect the same."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -310,16 +308,18 @@ def _links(sets: DataFrame, percent: int, block_shingles: int, *, every_link: bo
         members = circles.withColumns({"group": F.col("node"), "inner": F.lit(False)})
     else:
         members = store(_open_members(circles, percent), "open-members")
-    tiles = _tiles(members, sets, block_shingles)
+    tiles = _tiles(members, sets, task_bytes)
     stars = circles.dropna(subset="similarity").selectExpr("pivot AS a", "node AS b", "similarity")
     return stars.union(tiles.applyInArrow(link, stars.schema))
 
 
-def _sketched(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _sketched(
+    docs: DataFrame, width: int, percent: int, task_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's profile; a ``node`` for each distinct set that may link; and their sketches."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
-    rows, owners = keyed(docs), share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER)
+    rows, owners = keyed(docs), share_count(docs, text_bytes(docs), task_bytes)
     send = partial(_send_shingles, width)
     profiles = exchange(rows, owners, send, _rate_shingles, partial(_profiles, percent), _PROFILES)
     profiles = store(profiles, "shingle-profiles")
@@ -337,13 +337,13 @@ def _sketched(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
     return profiles, classes, store(sets, "sketches")
 
 
-def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
+def _grouped_rows(docs: DataFrame, width: int, percent: int, task_bytes: int) -> DataFrame:
     """Each row's profile, and in ``first`` the key and id of its group's first row.
 
     ``first`` is null where a row shares too few shingles to have a link.
     """
-    profiles, classes, sets = _sketched(docs, width, percent)
-    links = _links(sets, percent, block_shingles, every_link=False)
+    profiles, classes, sets = _sketched(docs, width, percent, task_bytes)
+    links = _links(sets, percent, task_bytes, every_link=False)
     members = classes.join(connected_groups(links), "node", "left").select(
         *SET_ID, F.coalesce("leader", "node").alias("leader"), F.struct(*KEY, "doc_id").alias("row")
     )
@@ -354,7 +354,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int, block_shingles: int
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, width: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, *, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -363,14 +363,16 @@ def near_duplicate_groups(
     links, its own included. A text of fewer words is one shingle. A null or wordless text has
     none and links with nothing. Each row counts on its own if ids or rows repeat. A row without
     an id links like any other, and its ``component_id`` is null if it reaches no id.
+
+    ``task_bytes`` sizes the tasks, and does not change the result.
     """
-    return _grouped_rows(docs, width, percent, block_shingles).select(
+    return _grouped_rows(docs, width, percent, task_bytes).select(
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
 def similar_pairs(
-    docs: DataFrame, *, width: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, *, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The whole join: ``(class_a, class_b, similarity)`` of every link, and ``(doc_id, class_id)``.
 
@@ -379,8 +381,8 @@ def similar_pairs(
     null last. Rows are treated as in :func:`near_duplicate_groups`, which is far cheaper where
     many different texts all link with one another.
     """
-    profiles, classes, sets = _sketched(docs, width, percent)
-    links = _links(sets, percent, block_shingles, every_link=True)
+    profiles, classes, sets = _sketched(docs, width, percent, task_bytes)
+    links = _links(sets, percent, task_bytes, every_link=True)
     links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
     for end in "ab":
         names = classes.select("node", F.struct("place", "doc_id")).toDF(end, f"name_{end}")
@@ -394,12 +396,14 @@ def similar_pairs(
     return pairs, members.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     The row with the smallest id stays, and only once if it repeats. Texts without words all stay.
     """
-    grouped = _grouped_rows(docs, width, percent, BLOCK_SHINGLES).where("first IS NOT NULL")
+    grouped = _grouped_rows(docs, width, percent, task_bytes).where("first IS NOT NULL")
     stays = F.expr("first.place = place AND first.version = version").alias("stays")
     surplus = grouped.groupBy(*KEY, stays).count().where("NOT stays OR count > 1")
     surplus = store(surplus, "surplus-rows")

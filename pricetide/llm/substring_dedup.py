@@ -34,13 +34,10 @@ from pricetide.llm.arrays import (
     unlist,
     unpack,
 )
-from pricetide.llm.exchange import Messages, Note, address, exchange, key_note
+from pricetide.llm.exchange import TASK_BYTES, Messages, Note, address, exchange, key_note
 from pricetide.llm.frames import KEY, broadcast_if_small, keyed, share_count, store, text_bytes
 from pricetide.llm.words import Words, rolling_hashes
 
-TEXT_BYTES_PER_OWNER = 12 << 20
-WINDOWS_PER_OWNER = 500_000
-
 SPANS = "place long, version long, starts array<long>, ends array<long>"
 # The lowest bit of ``at`` tells whether the words are also an anchor.
 _PROBE = np.dtype([("key", "<u4"), ("at", "<u4")])
@@ -152,13 +149,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, task_bytes: int = TASK_BYTES) -> DataFrame:
     """For each document with repeats, its key and the word ``starts`` and ``ends`` of the spans."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     rows, block = keyed(docs).drop("doc_id"), (window + 1) // 2
 
-    owners = share_count(docs, text_bytes(docs), TEXT_BYTES_PER_OWNER)
+    owners = share_count(docs, text_bytes(docs), task_bytes)
     around = partial(_found_spans, before=block - 1, after=1, margin=window - 1)
     hits = exchange(rows, owners, partial(_send_probes, block), _probe_anchors, around, SPANS)
     # Copies of one row may differ in their false hits, but each has all the true ones.
@@ -169,7 +166,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     hit_rows = rows.join(broadcast_if_small(hits.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
     repeats = exchange(
         hit_rows.join(hits, KEY),
-        share_count(docs, windows, WINDOWS_PER_OWNER),
+        share_count(docs, windows * _WINDOW.itemsize, 2 * task_bytes),
         partial(_send_extensions, window),
         _later_occurrences,
         partial(_found_spans, before=0, after=window, margin=0),
@@ -178,7 +175,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     return store(repeats, "repeats")
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, task_bytes: int = TASK_BYTES) -> DataFrame:
     """``(doc_id, n_words, n_removed, spans, text)`` for every row of ``docs``.
 
     A word is removed if it lies in a run of ``window`` words that also starts earlier: in a
@@ -188,9 +185,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Null and empty texts have no words. Rows without an id come after all others, and different
     texts under one id in the order of their hashes. A repeated row is one document, and each copy
-    gets its result.
+    gets its result. ``task_bytes`` sizes the tasks, and does not change the result.
     """
-    repeats = broadcast_if_small(repeated_spans(docs, window), F.size("starts") * 16 + 32)
+    repeats = repeated_spans(docs, window, task_bytes)
+    repeats = broadcast_if_small(repeats, F.size("starts") * 16 + 32)
     schema = (
         "doc_id long, n_words long, n_removed long, starts array<long>, ends array<long>,"
         " text string"

@@ -17,7 +17,6 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
-from math import ceil
 from uuid import uuid4
 
 import numpy as np
@@ -28,14 +27,16 @@ from pyspark.sql import functions as F
 
 from pricetide.llm import range_coder
 from pricetide.llm.arrays import bounds_of, chunks, lists
-from pricetide.llm.binary_files import locate, read_range
+from pricetide.llm.binary_files import read_range
 from pricetide.llm.frames import KEY, keyed, store, text_bytes, with_totals_before
 from pricetide.llm.tokenizing import TextEncoder, Vocabulary
+from pricetide.operators.frames import task_count
+from pricetide.sources.files import locate
 from pricetide.sources.storage import exists, qualified
 
 SHARD_TEXT_BYTES = 256 << 20
 BLOCK_TEXT_BYTES = 8 << 20
-BLOCKS_PER_TASK = 16
+BLOCKS_PER_TASK = 6
 
 _MAGIC = b"PTK1"
 _HEADER = "<4sQII"
@@ -105,7 +106,7 @@ def write_token_shards(
     folder = qualified(spark, folder)
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    shards = max(spark.sparkContext.defaultParallelism, ceil(text_bytes(docs) / shard_bytes))
+    shards = task_count(spark, text_bytes(docs), shard_bytes)
     # Ordering by input partition last lets even the copies of one row spread over shards.
     ordered = (
         keyed(docs)
@@ -142,7 +143,7 @@ def read_token_shards(spark: SparkSession, folder: str, *, with_ids: bool = True
     """
     folder = qualified(spark, folder)
     index = spark.read.parquet(f"{folder}/index")
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(index.count() / BLOCKS_PER_TASK))
+    tasks = task_count(spark, index.count(), BLOCKS_PER_TASK)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     read = partial(_read_blocks, folder, with_ids)
     return index.repartition(tasks).mapInArrow(read, schema + ", ids array<int>" * with_ids)

@@ -65,7 +65,7 @@ def test_linked_sets_share_a_part_and_are_close_in_hamming_distance(union, rng):
     assert np.bitwise_count(sketches[0] ^ sketches[1]).sum() <= differing
 
 
-@pytest.mark.parametrize("options", [{}, {"percent": 60, "block_shingles": 3000}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"percent": 60, "task_bytes": 24_000}], ids=str)
 def test_no_link_is_lost_or_invented(spark, options):
     rows = families()
     expected = by_all_pairs(rows, options.get("percent", 75))
@@ -87,7 +87,7 @@ def test_the_join_lists_every_link_between_classes_once(spark, rows):
         for a, b in combinations(names, 2)
         if a & b and 4 * len(a & b) >= 3 * len(a | b)
     ]
-    pairs, members = similar_pairs(documents(spark, rows), block_shingles=10_000)
+    pairs, members = similar_pairs(documents(spark, rows), task_bytes=200_000)
     assert bag(pairs) == bag(links)
     assert bag(members) == bag((n, names[shingles(t)] if shingles(t) else n) for n, t in rows)
 

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from pricetide.llm import frames, queries, queries_sql
+from pricetide.llm import exchange, frames, queries, queries_sql
 from pricetide.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import bag, documents, odd_rows, prose, sql_rows, words_of
 
@@ -40,9 +40,10 @@ def test_repeats_are_found_at_every_alignment_and_from_the_full_length_on(spark)
 @pytest.mark.parametrize("window", [1, 13, 20])
 def test_blocks_with_many_different_contexts_lose_no_repeat(spark, monkeypatch, window):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(exchange, "MAX_OWNER_TASKS", 3)
     rng = Random(4)
     rows = [(doc_id, prose(rng, rng.randrange(200), 2)) for doc_id in rng.sample(range(80), 80)]
-    found = remove_repeats(documents(spark, rows, 16), window)
+    found = remove_repeats(documents(spark, rows), window, task_bytes=1500)
     assert bag(found.drop("spans")) == bag(by_all_windows(rows, window))
 
 
