@@ -30,6 +30,7 @@ from pricetide.plans import (
 )
 from pricetide.plans.outputs import output_folder, save_table
 from pricetide.session import build_session
+from pricetide.sources.database import Database
 
 JOB_MODULES = (
     delivery,

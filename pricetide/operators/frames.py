@@ -67,7 +67,7 @@ def split_lines_in_blocks(
     """Replace a text column by one row per ``line``, with ``line_no`` counted from 1.
 
     So that tasks can share a long text, it is shuffled as a few large rows, one per ``block`` of
-    lines, and only then exploded. Only a ``continued`` block can have another after it.
+    lines, and only then exploded. ``is_long`` marks the texts that fill at least one block.
     """
     others = texts.drop(column).columns
     starts = f"sequence(1, size(lines), {block_size})"
@@ -76,8 +76,8 @@ def split_lines_in_blocks(
         with_costly_columns(texts.dropna(subset=column), lines=F.split(column, separator))
         .selectExpr(*others, f"{blocks} AS (block, lines)")
         .repartition(key, "block")
-        .transform(with_costly_columns, continued=F.size("lines") == block_size)
-        .selectExpr(*others, "block", "continued", "posexplode_outer(lines) AS (place, line)")
+        .transform(with_costly_columns, is_long=F.expr(f"block > 0 OR size(lines) = {block_size}"))
+        .selectExpr(*others, "block", "is_long", "posexplode_outer(lines) AS (place, line)")
         .withColumn("line_no", F.expr(f"block * {block_size} + place + 1"))
         .drop("place")
     )
@@ -88,9 +88,9 @@ def with_last_before(rows: DataFrame, group: str, position: str, **values: Colum
 
     This is a running window for groups of any size. The rows come cut into bounded stretches,
     numbered in a column ``block``. Each block is scanned on its own, and only one summary row
-    per ``continued`` block is carried forward.
+    per block is carried forward. Groups whose column ``is_long`` is false have just one block.
     """
-    block_ends = rows.where("continued").groupBy(group, "block").agg(
+    block_ends = rows.where("is_long").groupBy(group, "block").agg(
         *(
             F.max_by(value, F.when(value.isNotNull(), F.col(position))).alias(name)
             for name, value in values.items()
@@ -108,4 +108,4 @@ def with_last_before(rows: DataFrame, group: str, position: str, **values: Colum
         for name, value in values.items()
     }
     joined = rows.join(carried, [group, "block"], "left")
-    return joined.withColumns(filled).drop("block", "continued")
+    return joined.withColumns(filled).drop("block", "is_long")

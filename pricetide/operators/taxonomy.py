@@ -101,7 +101,7 @@ def taxonomy_changes(docs: DataFrame) -> DataFrame:
     entries = materialize(entries, "taxonomy-entries")
     block = f"doc_id div {DOC_IDS_PER_BLOCK} AS block"
     editions = entries.selectExpr("scheme_id", "doc_id", block).distinct()
-    editions = editions.withColumn("continued", F.lit(True))
+    editions = editions.withColumn("is_long", F.lit(True))
     editions = with_last_before(editions, "scheme_id", "doc_id", previous_doc_id=F.col("doc_id"))
     editions = materialize(editions.dropna(), "editions")
 
