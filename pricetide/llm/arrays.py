@@ -126,6 +126,12 @@ def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch],
     limit: int = CHUNK_BYTES,

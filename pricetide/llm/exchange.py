@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import chunks, pack, run_bounds
+from pricetide.llm.arrays import chunks, pack, release_memory, run_bounds
 from pricetide.llm.frames import KEY
 
 # How much text's worth of hashes a task holds at once. It needs about 20 times that in memory.
@@ -72,6 +72,7 @@ def exchange(
                     "body": pa.concat_arrays([pa.array([packed.getvalue()]), bodies]),
                 }
             )
+        release_memory()
 
     def reply(mail: pa.Table) -> pa.Table:
         notes, questions = mail.filter(pc.field("is_note")), mail.filter(~pc.field("is_note"))

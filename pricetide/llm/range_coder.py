@@ -73,16 +73,16 @@ class _Model:
 
     def __init__(self, symbols: int, triples: np.ndarray, counts: np.ndarray):
         self.symbols = symbols
-        runs = run_bounds(context := triples // symbols)
+        runs = run_bounds(triples // symbols)
         kinds = np.diff(runs)
         is_trusted = np.repeat(np.add.reduceat(counts, runs[:-1]) >= _TRUST * kinds, kinds)
-        endings = triples - triples // symbols**2 * symbols**2
         # Order 1 is asked about a trusted context's successor only the first time, so that counts.
-        pairs, pair_counts = _totals(endings, np.where(is_trusted, 1, counts))
+        pairs, pair_counts = _totals(triples % symbols**2, np.where(is_trusted, 1, counts))
         first, second = np.divmod(pairs, symbols)
         order0 = (np.bincount(second, minlength=symbols) + 1) / (len(pairs) + symbols)
         order1 = _mixed(first, pair_counts, order0[second])
-        context, pair = context[is_trusted], np.searchsorted(pairs, endings[is_trusted])
+        trusted = triples[is_trusted]
+        context, pair = trusted // symbols, np.searchsorted(pairs, trusted % symbols**2)
         order2, last = _mixed(context, counts[is_trusted], order1[pair]), second[pair]
 
         runs, alphabet = run_bounds(context), np.arange(symbols)
@@ -141,6 +141,7 @@ def _stages(steps: np.ndarray, symbols: int) -> Iterator[tuple[_Model, np.ndarra
         seen = seen.ravel()
         seen.sort()
         triples, counts = add_counts(triples, counts, seen)
+        del seen
         start, stop = stop, 2 + (stop - 2) * _GROWTH
 
 
@@ -197,6 +198,7 @@ class _Encoder:
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of words in each lane's code, and all these words."""
+        del self.model, self.keys, self.entries, self.shortcuts
         counts = self.slot // len(self.lanes) + 1
         added = np.zeros((counts.max(), len(self.lanes)), np.uint64)
         # A range still spans a whole word, so a point in it ends in a zero word that is left out.

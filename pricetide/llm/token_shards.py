@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import range_coder
-from pricetide.llm.arrays import bounds_of, chunks, lists
+from pricetide.llm.arrays import bounds_of, chunks, lists, release_memory
 from pricetide.llm.binary_files import read_range
 from pricetide.llm.frames import KEY, keyed, store, text_bytes, with_totals_before
 from pricetide.llm.tokenizing import TextEncoder, Vocabulary
@@ -70,20 +70,25 @@ def _write_shard(
     block_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    blocks = chunks(batches, block_bytes)
-    if (first := next(blocks, None)) is None:
+    batches = iter(batches)
+    if (first := next(batches, None)) is None:
         return
+    release_memory()
     shard, encoder = TaskContext.get().partitionId(), TextEncoder(vocabulary)
     name, entries = f"shard-{shard:06d}-{uuid4().hex[:12]}.ptk", []
     file_system, inner = locate(folder)
     file_system.create_dir(inner)
     with file_system.open_output_stream(f"{inner}/{name}") as file:
-        for chunk in chain([first], blocks):
+        for chunk in chunks(chain([first], batches), block_bytes):
             ids, bounds = encoder.encode(chunk["text"], end_id)
             block = pack_block(chunk["doc_id"], ids, bounds)
             place = {"shard": shard, "file": name, "offset": file.tell(), "size": len(block)}
             entries.append({**place, "n_docs": len(chunk), "n_tokens": len(ids)})
             file.write(block)
+            del chunk, ids, block
+            pa.default_memory_pool().release_unused()
+    del encoder
+    release_memory()
     yield pa.RecordBatch.from_pylist(entries)
 
 
@@ -133,6 +138,7 @@ def _read_blocks(
             "ids_crc32": [range_coder.checksum(ids[a:b]) for a, b in pairwise(bounds)],
         }
         yield pa.record_batch(columns | ({"ids": lists(ids, bounds)} if with_ids else {}))
+    release_memory()
 
 
 def read_token_shards(spark: SparkSession, folder: str, *, with_ids: bool = True) -> DataFrame:

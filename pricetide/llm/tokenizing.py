@@ -37,13 +37,16 @@ class Vocabulary:
     """
 
     definition: str
+    largest_id: int
     special_as_text: bool = False
 
     @classmethod
     def from_file(cls, path: str | None = None, *, special_as_text: bool = False) -> Vocabulary:
         """Read ``path``, by default the byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        return cls(file.read_text("utf-8"), special_as_text)
+        definition = file.read_text("utf-8")
+        largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        return cls(definition, largest_id, special_as_text)
 
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -83,11 +86,11 @@ class _KnownPieces:
     Pieces are numbered from 1 as they are added, and 0 marks a free slot.
     """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, id_type: np.dtype):
         self.room, self.count = capacity, 1
         self.table = np.zeros(2 << capacity.bit_length(), np.int32)
         self.hashes = np.zeros(capacity + 1, np.uint64)
-        self.bounds, self.ids = np.zeros(capacity + 2, np.int64), np.zeros(0, np.int32)
+        self.bounds, self.ids = np.zeros(capacity + 2, np.int64), np.zeros(0, id_type)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each piece's number and slot. An unknown one has 0, and the slot that is free for it."""
@@ -105,7 +108,8 @@ class _KnownPieces:
         waiting = numbers = self.count + np.arange(len(hashes))
         used = self.bounds[self.count]
         if used + len(ids) > len(self.ids):
-            self.ids = np.pad(self.ids, (0, used + len(ids)))
+            earlier, self.ids = self.ids[:used], np.empty(2 * (used + len(ids)), self.ids.dtype)
+            self.ids[:used] = earlier
         self.ids[used : used + len(ids)] = ids
         self.hashes[numbers], self.bounds[numbers + 1] = hashes, used + bounds[1:]
         self.count, self.room = self.count + len(hashes), self.room - len(hashes)
@@ -140,6 +144,9 @@ class TextEncoder:
         self.tokenizer = vocabulary.tokenizer()
         self.by_pieces = _works_word_by_word(self.tokenizer)
         self.model = self.tokenizer.model
+        if self.by_pieces:
+            # The model's own cache would get no hits, and a reused worker never frees it.
+            self.model._resize_cache(0)
         added = self.tokenizer.get_added_tokens_decoder().values()
         unsure = {*_MAYBE_SPACE, *(token.content.encode()[0] for token in added)}
         self.byte_kinds = bytes(
@@ -150,7 +157,8 @@ class TextEncoder:
             + _ENDS_WORD * (byte in _WORD_ENDINGS)
             for byte in range(256)
         )
-        self.known = _KnownPieces(REMEMBERED_PIECES)
+        self.id_type = np.min_scalar_type(vocabulary.largest_id)
+        self.known = _KnownPieces(REMEMBERED_PIECES, self.id_type)
 
     def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         """Cut before a space or around a line feed that leads a word, and where a word ends."""
@@ -177,7 +185,7 @@ class TextEncoder:
         cuts = self._cuts(raw := data.tobytes(), text_bounds)
         hashes = range_hashes(raw, cuts[:-1], cuts[1:])
         if self.known.room < len(hashes):
-            self.known = _KnownPieces(max(REMEMBERED_PIECES, len(hashes)))
+            self.known = _KnownPieces(max(REMEMBERED_PIECES, len(hashes)), self.id_type)
         numbers, _ = self.known.find(hashes)
         unknown = np.flatnonzero(numbers == 0)
         new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
@@ -197,6 +205,7 @@ class TextEncoder:
         parts, sizes = [], []
         for chunk in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
             ids, bounds = encode(chunk["text"])
+            ids = ids.astype(np.promote_types(self.id_type, np.min_scalar_type(end_id)), copy=False)
             parts.append(np.insert(ids, bounds[1:], end_id))
             sizes.append(np.diff(bounds) + 1)
         return np.concatenate(parts), bounds_of(np.concatenate(sizes))
