@@ -47,7 +47,7 @@ def exchange(
     answer: Callable[[pa.Array], pa.Array],
     conclude: Callable[[Note, pa.Array], pa.Table],
     schema: str,
-    chunk_bytes: int = TASK_BYTES,
+    chunk_bytes: int,
     sized_by: str = "text",
 ) -> DataFrame:
     """Run one round of questions and replies over keyed rows.

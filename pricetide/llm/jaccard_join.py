@@ -320,8 +320,8 @@ def _sketched(
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     rows, owners = keyed(docs), share_count(docs, text_bytes(docs), task_bytes)
-    send = partial(_send_shingles, width)
-    profiles = exchange(rows, owners, send, _rate_shingles, partial(_profiles, percent), _PROFILES)
+    send, conclude = partial(_send_shingles, width), partial(_profiles, percent)
+    profiles = exchange(rows, owners, send, _rate_shingles, conclude, _PROFILES, task_bytes)
     profiles = store(profiles, "shingle-profiles")
 
     first = F.min(F.struct(*KEY, "doc_id", "n_shingles", "n_shared", "commonness")).alias("first")

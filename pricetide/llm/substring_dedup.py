@@ -156,8 +156,9 @@ def repeated_spans(docs: DataFrame, window: int = 20, task_bytes: int = TASK_BYT
     rows, block = keyed(docs).drop("doc_id"), (window + 1) // 2
 
     owners = share_count(docs, text_bytes(docs), task_bytes)
+    send = partial(_send_probes, block)
     around = partial(_found_spans, before=block - 1, after=1, margin=window - 1)
-    hits = exchange(rows, owners, partial(_send_probes, block), _probe_anchors, around, SPANS)
+    hits = exchange(rows, owners, send, _probe_anchors, around, SPANS, task_bytes)
     # Copies of one row may differ in their false hits, but each has all the true ones.
     hits = store(hits.dropDuplicates(KEY), "anchor-hits")
 
@@ -171,6 +172,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, task_bytes: int = TASK_BYT
         _later_occurrences,
         partial(_found_spans, before=0, after=window, margin=0),
         SPANS,
+        task_bytes,
     )
     return store(repeats, "repeats")
 
