@@ -11,8 +11,10 @@ No link is lost, and every link is verified on the full sets of 64-bit shingle h
 2. Equal sets are collapsed, and the rest are joined on their rarest sketch parts.
 3. A part's documents are never paired off. They are compared with one of them, its *pivot*, which
    connects most of a group of copies in linear time.
-4. Documents around one pivot that are still apart are compared in bounded tiles, by Hamming
-   distance first. Only this step is quadratic, and only in documents that narrowly miss.
+4. How much two documents share with their pivot bounds how much they share with each other. That
+   sets a group of copies aside from the texts that merely resemble it, again in linear time.
+5. Documents that are still in doubt are compared in bounded tiles, by Hamming distance first.
+   Only this step is quadratic.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import (
@@ -166,9 +168,13 @@ def _sketch(
         )
 
 
+def _overlap(first: np.ndarray, second: np.ndarray) -> int:
+    return len(np.intersect1d(first, second, assume_unique=True))
+
+
 def _similarity(first: np.ndarray, second: np.ndarray, percent: int) -> float | None:
     """The Jaccard similarity of two sets, if it reaches ``percent``."""
-    common = len(np.intersect1d(first, second, assume_unique=True))
+    common = _overlap(first, second)
     union = len(first) + len(second) - common
     return common / union if 100 * common >= percent * union else None
 
@@ -192,17 +198,20 @@ def _circles(sets: DataFrame) -> DataFrame:
 
 
 def _compare_with_pivots(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add each member's ``similarity`` to its pivot, or null if they do not link."""
+    """Add each member's ``overlap`` with its pivot, and their ``similarity`` if they link."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("long")
     def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        pairs = zip(_as_sets(first), _as_sets(second))
-        return pa.array([_similarity(a, b, percent) for a, b in pairs], pa.float64())
+        return pa.array(list(map(_overlap, _as_sets(first), _as_sets(second))), pa.int64())
 
-    pivots = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
+    pivots = sets.select("node", "n_shingles", "shingles").toDF("pivot", "pivot_size", "pivot_set")
     pairs = circles.join(sets, "node").join(pivots, "pivot")
-    similarity = compare("shingles", "pivot_shingles").alias("similarity")
-    return store(pairs.select("pivot", "node", "n_shingles", "n_shared", similarity), "circles")
+    union = "(n_shingles + pivot_size - overlap)"
+    similarity = f"if(100 * overlap >= {percent} * {union}, overlap / {union}, NULL) AS similarity"
+    compared = pairs.withColumn("overlap", compare("shingles", "pivot_set")).selectExpr(
+        "pivot", "node", "n_shingles", "n_shared", "overlap", similarity
+    )
+    return store(compared, "circles")
 
 
 def _link_tile(percent: int, every_link: bool, tile: pa.Table) -> pa.Table:
@@ -231,12 +240,8 @@ def _link_tile(percent: int, every_link: bool, tile: pa.Table) -> pa.Table:
     return pa.table({name: found[name] for name in _LINK.names})
 
 
-def _open_members(circles: DataFrame, percent: int) -> DataFrame:
-    """The members of circles who may still link with one another.
-
-    Members of one ``group`` are known to be connected, through the best-linked pivot that each
-    reaches. ``inner`` marks a circle's largest group.
-    """
+def _with_groups(circles: DataFrame) -> DataFrame:
+    """Add ``group``. Its members are connected, through the best-linked pivot that each reaches."""
     stars = circles.dropna(subset="similarity")
     degrees = store(stars.groupBy("pivot").count(), "pivot-degrees")
     reached = stars.join(degrees, "pivot").select("node", "count", "pivot")
@@ -245,44 +250,75 @@ def _open_members(circles: DataFrame, percent: int) -> DataFrame:
         .groupBy("node")
         .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("group"))
     )
-    members = circles.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    members = store(members, "circle-members")
-    divided = (
-        members.groupBy("pivot", "group")
-        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
-        .groupBy("pivot")
-        .agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            F.min("smallest").alias("smallest"),
-            F.count("*").alias("groups"),
+    return circles.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _open_members(circles: DataFrame, percent: int) -> DataFrame:
+    """The members of circles who may still link with one of another group.
+
+    Sets ``a`` and ``b`` link if ``(100 + percent) * |a & b| - percent * (|a| + |b|) >= 0``. They
+    share at most what ``a`` has of the pivot, plus the shingles of ``b`` that are outside the
+    pivot and not unique. So a term ``inside`` of one and a term ``outside`` of the other must add
+    up to 0, either way round, and each member is held against the best terms of the other groups.
+    """
+
+    def term(shingles: str) -> Column:
+        return F.expr(f"{100 + percent} * ({shingles}) - {percent} * n_shingles")
+
+    terms = {"inside": term("overlap"), "outside": term("n_shared - overlap")}
+    members = store(_with_groups(circles).withColumns(terms), "circle-members")
+    best = members.groupBy("pivot").agg(
+        *(F.max(F.struct(name, "group")).alias(f"best_{name}") for name in terms),
+        F.min("n_shingles").alias("smallest"),
+        (F.min("group") < F.max("group")).alias("divided"),
+    )
+    best = store(best.where("divided"), "divided-circles")
+    # Each join on the pivot ends a step, so that adaptive execution can split a large circle.
+    members = store(members.join(best, "pivot"), "rival-members")
+    runners_up = members.groupBy("pivot").agg(
+        *(
+            F.expr(f"max({name}) FILTER (WHERE group <> best_{name}.group) AS next_{name}")
+            for name in terms
         )
-        .where("groups > 1")
     )
+
+    def of_others(name: str) -> Column:
+        return F.expr(f"if(group = best_{name}.group, next_{name}, best_{name}.{name})")
+
     return (
-        members.join(store(divided, "divided-circles"), "pivot")
-        .where(f"{100 + percent} * n_shared >= {percent} * (n_shingles + smallest)")
-        .selectExpr("pivot", "node", "group", "n_shingles", "group = largest AS inner")
+        members.join(store(runners_up, "runners-up"), "pivot")
+        .where(F.col("inside") + of_others("outside") >= 0)
+        .where(F.col("outside") + of_others("inside") >= 0)
+        .where(term("n_shared") >= percent * F.col("smallest"))
+        .select("pivot", "node", "group", "n_shingles")
     )
 
 
 def _tiles(members: DataFrame, sets: DataFrame, task_bytes: int) -> GroupedData:
     """The members of circles with their shingles, in bounded groups that hold each open pair.
 
-    A circle is cut into outer blocks, followed by inner ones. A tile pairs an outer block with
-    itself or a later block, so that the largest group is never compared with itself.
+    A circle is cut into outer blocks, followed by the inner ones of its largest group. A tile
+    pairs an outer block with itself or a later block, so that group is never compared with itself.
     """
-    weight = (8 * F.col("n_shingles") + _SET_BYTES) / task_bytes
-    layout = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(~F.col("inner"), weight).otherwise(0))).alias("outers"),
-        F.ceil(F.sum(F.when(F.col("inner"), weight).otherwise(0))).alias("inners"),
-        F.count("*").alias("count"),
+    layout = (
+        members.groupBy("pivot", "group")
+        .agg(F.sum(8 * F.col("n_shingles") + _SET_BYTES).alias("weight"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("weight", "group")).alias("largest"), F.sum("weight").alias("weight"))
+        .selectExpr(
+            "pivot",
+            "largest.group AS largest",
+            f"ceil((weight - largest.weight) / {task_bytes}) AS outers",
+            f"ceil(largest.weight / {task_bytes}) AS inners",
+        )
     )
-    layout = store(layout.where("outers > 0 AND count > 1"), "circle-blocks")
+    layout = store(layout.where("outers > 0"), "circle-blocks")
     block = "if(inner, outers + pmod(xxhash64(node), inners), pmod(xxhash64(node), outers))"
     partners = "explode(sequence(0L, if(inner, outers, outers + inners) - 1))"
     tiles = (
         members.join(layout, "pivot")
         .join(sets.select("node", "shingles"), "node")
+        .withColumn("inner", F.col("group") == F.col("largest"))
         .selectExpr("*", f"{block} AS block", f"{partners} AS partner")
         .selectExpr(
             "pivot",
@@ -305,7 +341,7 @@ def _links(sets: DataFrame, percent: int, task_bytes: int, *, every_link: bool)
 
     circles = _compare_with_pivots(_circles(sets), sets, percent)
     if every_link:
-        members = circles.withColumns({"group": F.col("node"), "inner": F.lit(False)})
+        members = circles.withColumn("group", F.col("node"))
     else:
         members = store(_open_members(circles, percent), "open-members")
     tiles = _tiles(members, sets, task_bytes)

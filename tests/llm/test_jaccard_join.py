@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricetide.llm import queries, queries_sql
+from pricetide.llm import jaccard_join, queries, queries_sql
 from pricetide.llm.jaccard_join import (
     drop_near_duplicates,
     folded_sketches,
@@ -72,6 +72,22 @@ def test_no_link_is_lost_or_invented(spark, options):
     assert bag(near_duplicate_groups(documents(spark, rows), **options)) == bag(expected)
 
 
+def test_two_large_groups_that_just_miss_each_other_are_not_paired_off(spark, monkeypatch):
+    rng, tiled, tiles = Random(6), [], jaccard_join._tiles
+
+    def counting_tiles(members, *others):
+        tiled.append(members.count())
+        return tiles(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    common = prose(rng, 160)
+    originals = [f"{common} {prose(rng, 30)}" for _ in range(2)]
+    rows = list(enumerate(f"{original} {prose(rng, 2, 10**12)}" for original in originals * 300))
+    found = near_duplicate_groups(documents(spark, rows))
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n % 2) for n, _ in rows)
+    assert tiled == [0]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows(spark, rows):
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag(by_all_pairs(rows))
