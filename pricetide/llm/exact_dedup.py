@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import run_bounds, unpack
 from pricetide.llm.exchange import Messages, Note, exchange, key_note
-from pricetide.llm.frames import KEY, broadcast_if_small, keyed, share_count, store
+from pricetide.llm.frames import KEY, broadcast_if_small, drop_surplus, keyed, share_count, store
 
 DOCS_PER_OWNER = 2_000_000
+SPARE_BITS = 10
 _SENDER_BYTES = 64 << 20
 _HEADER = "<IB"
 
@@ -83,18 +84,8 @@ def _suspect_keys(note: Note, bitmaps: pa.Array) -> pa.Table:
     return pa.table({name: note[name][is_suspect] for name in KEY})
 
 
-def exact_duplicates(
-    docs: DataFrame, *, spare_bits: int = 10, docs_per_owner: int = DOCS_PER_OWNER
-) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
-
-    Texts are equal if they are identical once white space is :func:`normalized`, so null and
-    empty texts form one group. The row with the smallest id is kept. Exactly one row of a group
-    is kept even if rows or ids repeat, and a row without an id only if no other has one.
-
-    About one in ``2 ** spare_bits`` unique documents is suspected in vain, which costs time but
-    never changes the result.
-    """
+def _judged(docs: DataFrame, spare_bits: int, docs_per_owner: int) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on rows with a unique fingerprint, and those on suspects, with their keys."""
     rows = keyed(docs).withColumn("text", normalized(F.col("text")))
     digest = F.sha2("text", 256)
     digests = store(rows.select(*KEY, "doc_id", F.unhex(digest).alias("digest")), "digests")
@@ -123,10 +114,35 @@ def exact_duplicates(
     )
     # Both sides are stored, so that adaptive execution can split a large group of copies.
     verified = suspects.join(store(groups, "equal-texts"), "text").select(
+        *KEY,
         "doc_id",
         "keep_id",
         "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"),
         digest.alias("text_sha256"),
     )
-    return unique.unionByName(verified)
+    return unique, verified
+
+
+def exact_duplicates(
+    docs: DataFrame, *, spare_bits: int = SPARE_BITS, docs_per_owner: int = DOCS_PER_OWNER
+) -> DataFrame:
+    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
+
+    Texts are equal if they are identical once white space is :func:`normalized`, so null and
+    empty texts form one group. The row with the smallest id is kept. Exactly one row of a group
+    is kept even if rows or ids repeat, and a row without an id only if no other has one.
+
+    About one in ``2 ** spare_bits`` unique documents is suspected in vain, which costs time but
+    never changes the result.
+    """
+    unique, verified = _judged(docs, spare_bits, docs_per_owner)
+    return unique.unionByName(verified.drop(*KEY))
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, *, spare_bits: int = SPARE_BITS, docs_per_owner: int = DOCS_PER_OWNER
+) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, unchanged and with all their columns."""
+    _, verified = _judged(docs, spare_bits, docs_per_owner)
+    return drop_surplus(docs, verified.withColumnRenamed("kept", "stays"))

@@ -78,6 +78,17 @@ def rows_by_key(docs: DataFrame, *more: str) -> DataFrame:
     return docs.groupBy(key_struct(docs, *more).alias("key")).agg(chosen.alias("row"))
 
 
+def drop_surplus(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Apply a verdict ``stays``, given with its key for each of some rows. All other rows stay.
+
+    Of judged rows with one key, a single one is left if any of them stays.
+    """
+    verdicts = judged.groupBy(*KEY).agg(F.max("stays").alias("stays"), F.count("*").alias("count"))
+    surplus = store(verdicts.where("NOT stays OR count > 1"), "surplus-rows")
+    repeated = rows_by_key(join_keys(docs, surplus.where("stays"), "semi")).select("row.*")
+    return join_keys(docs, surplus, "anti").union(repeated)
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

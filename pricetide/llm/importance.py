@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import chunks, mix, over_texts, range_of, sums
-from pricetide.llm.frames import KEY, in_stretches, keyed, store, with_totals_before
+from pricetide.llm.frames import KEY, in_stretches, join_keys, keyed, store, with_totals_before
 from pricetide.llm.words import WORDS_AND_MARKS, Words
 
 BUCKETS = 1 << 14
@@ -99,6 +99,11 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.withColumns(drawn).drop("noisy", "earlier")
 
 
+def _drawn(docs: DataFrame, model: ImportanceModel, k: int, seed: int) -> DataFrame:
+    weighted = keyed(docs).select(*KEY, "doc_id", model.log_weight().alias("log_weight"))
+    return gumbel_top_k(store(weighted, "importance-weights"), k, seed)
+
+
 def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
     """``(doc_id, selected, log_weight, draw)`` for every row; ``k`` of them, or all, are selected.
 
@@ -106,6 +111,13 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     own noise. Rows are drawn one by one, also where ids are null; repeated rows get successive
     draws.
     """
-    weighted = keyed(docs).select(*KEY, "doc_id", model.log_weight().alias("log_weight"))
-    drawn = gumbel_top_k(store(weighted, "importance-weights"), k, seed)
-    return drawn.select("doc_id", "selected", "log_weight", "draw")
+    return _drawn(docs, model, k, seed).select("doc_id", "selected", "log_weight", "draw")
+
+
+def keep_resampled(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
+    """The rows that :func:`resample` selects, with all their columns.
+
+    Rows with one id and text stay together, so there are more than ``k`` if the last one repeats.
+    """
+    selected = _drawn(docs, model, k, seed).where("selected").select(*KEY)
+    return join_keys(docs, store(selected, "selected-keys"), "semi")

@@ -45,9 +45,8 @@ from pricetide.llm.exchange import TASK_BYTES, Messages, Note, address, exchange
 from pricetide.llm.frames import (
     KEY,
     broadcast_if_small,
-    join_keys,
+    drop_surplus,
     keyed,
-    rows_by_key,
     share_count,
     store,
     text_bytes,
@@ -441,7 +440,4 @@ def drop_near_duplicates(
     """
     grouped = _grouped_rows(docs, width, percent, task_bytes).where("first IS NOT NULL")
     stays = F.expr("first.place = place AND first.version = version").alias("stays")
-    surplus = grouped.groupBy(*KEY, stays).count().where("NOT stays OR count > 1")
-    surplus = store(surplus, "surplus-rows")
-    repeated = rows_by_key(join_keys(docs, surplus.where("stays"), "semi")).select("row.*")
-    return join_keys(docs, surplus, "anti").union(repeated)
+    return drop_surplus(docs, grouped.select(*KEY, stays))

@@ -13,7 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pricetide.llm import queries, queries_sql
-from pricetide.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
+from pricetide.llm.exact_dedup import (
+    drop_exact_duplicates,
+    exact_duplicates,
+    golomb_decode,
+    golomb_encode,
+)
 from tests.llm.corpora import bag, documents, odd_rows, prose, sql_rows
 
 
@@ -51,6 +56,14 @@ def test_odd_rows_and_no_rows(spark, rows):
     assert bag(exact_duplicates(documents(spark, rows))) == bag(by_dictionary(rows))
 
 
+def test_the_kept_rows_come_unchanged_with_all_their_columns(spark):
+    docs = documents(spark, [*odd_rows(), (8, "a \t b"), (9, "a b")])
+    kept = drop_exact_duplicates(docs).collect()
+    assert sorted(row.doc_id for row in kept) == [-5, 2, 3, 4, 4, 5, 6, 7, 8, 2**62]
+    assert bag(kept) < bag(docs)
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_the_job_matches_its_sql(spark, medium_dir):
     expected = sql_rows(medium_dir, queries_sql.EQUAL_TEXT_GROUPS)
     assert bag(queries.exact_dedup(spark, medium_dir)) == expected

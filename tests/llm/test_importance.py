@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from pricetide.llm import queries
 from pricetide.llm.frames import read_table
-from pricetide.llm.importance import bucket_counts, fit_importance, gumbel_top_k, resample
+from pricetide.llm.importance import (
+    bucket_counts,
+    fit_importance,
+    gumbel_top_k,
+    keep_resampled,
+    resample,
+)
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows, words_of
 
 
@@ -50,6 +56,13 @@ def test_odd_rows_and_no_rows(spark, rows, k):
     assert all(row.doc_id == 3 for row in drawn if row.draw <= 2)
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_drawn_rows_come_with_all_their_columns_and_repeats(spark, rows):
+    docs = documents(spark, rows)
+    target = docs.where("doc_id = 3")
+    assert bag(keep_resampled(docs, fit_importance(target, docs), 1)) == bag(target)
+
+
 def test_without_a_target_all_weights_are_equal(spark):
     docs = documents(spark, [(1, "some text"), (2, "other text")])
     assert not fit_importance(docs.limit(0), docs).log_ratios.any()
