@@ -35,8 +35,13 @@ _ITEM_BYTES = 1024
 _MATCHES = "place long, version long, item_id long, containment double"
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """Texts without case in any script. Unlike lower-casing, this also equates ß and SS."""
+    return pa.array([(text or "").casefold() for text in texts.to_pylist()], pa.large_string())
+
+
 def _exact_shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
+    words = text.encode().split()
     return set(zip(*(words[step:] for step in range(width)))) or {tuple(words)}
 
 
@@ -63,7 +68,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, width: int, percent: int):
         self.width, self.percent = width, percent
-        self.ids, self.texts = (items[name].combine_chunks() for name in ("item_id", "text"))
+        self.ids, self.texts = items["item_id"].combine_chunks(), _folded(items["text"])
         count = ceil(log(MISS_CHANCE) / log(1 - percent / 300))
         self.multipliers = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
@@ -101,6 +106,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """``(text, item, containment)`` of every verified match, by their positions."""
+        texts = _folded(texts)
         hashes, bounds = shingles(texts, self.width)
         short = hashes.astype(np.uint32)
         pairs = set().union(*(self._candidates(part, short, bounds) for part in self.partitions))
@@ -132,7 +138,7 @@ def find_items(
     """The document key, ``item_id`` and ``containment`` of every match with ``(item_id, text)``.
 
     A document matches if it has at least ``percent`` of an item's distinct ``width``-word
-    shingles, with A-Z in lower case. Null and wordless texts match nothing. An item of fewer words
+    shingles, case-folded by Unicode. Null and wordless texts match nothing. An item of fewer words
     is a single shingle, and matches only a document of just those words. An item without an id is
     searched like any other.
 

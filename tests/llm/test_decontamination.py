@@ -14,9 +14,9 @@ ITEMS = "item_id long, text string"
 
 
 def by_all_pairs(rows, items):
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    wanted = [(item_id, shingles(text.casefold())) for item_id, text in items if shingles(text)]
     for doc_id, text in rows:
-        held = shingles(text)
+        held = shingles((text or "").casefold())
         shares = [(item_id, len(own & held) / len(own)) for item_id, own in wanted]
         found = [(item_id, share) for item_id, share in shares if share >= 0.75]
         ids = tuple(sorted({item_id for item_id, _ in found} - {None}))
@@ -46,6 +46,20 @@ def test_whole_partial_and_scattered_items_are_found_in_long_documents(spark, bl
     assert sum(row[1] for row in found) == 3 * len(items)
 
 
+def test_upper_cased_copies_of_accented_items_are_found(spark):
+    # The items are made up for the test.
+    items = [
+        (1, "él pidió café y azúcar después de la reunión número tres"),
+        (2, "die große Straße führt über den Fluß zum weißen Schloß"),
+        (3, "ΠΟΙΟΣ ΕΊΝΑΙ Ο ΔΡΌΜΟΣ ΠΡΟΣ ΤΟΥΣ ΛΌΦΟΥΣ"),
+    ]
+    rows = [(item_id, f"before {text.swapcase()} after") for item_id, text in items]
+    docs, table = documents(spark, [*rows, (4, "CAFÉ")]), spark.createDataFrame(items, ITEMS)
+    expected = [*((n, True, 1, (n,)) for n in (1, 2, 3)), (4, False, 0, ())]
+    assert as_bag(contamination_report(docs, table)) == bag(expected)
+    assert bag(drop_contaminated(docs, table).select("doc_id")) == {(4,): 1}
+
+
 @pytest.mark.parametrize(("rows", "item_count"), [(odd_rows(), 7), (odd_rows(), 2), ([], 0)])
 def test_odd_rows_and_no_rows(spark, rows, item_count):
     texts = dict(odd_rows())
