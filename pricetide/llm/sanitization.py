@@ -4,12 +4,18 @@ The protected entities are the identifiers found by their form, and any names th
 gives. Blanking them is not enough if some other word occurs hardly anywhere else. By the shares of
 all documents that hold an entity ``c``, a term ``t`` and both, the term's disclosure is
 
-    PMI(c; t) / IC(c) = log(p(c, t) / (p(c) * p(t))) / -log(p(c)),
+    PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log(p(c)),
 
 which is 1 if the term tells all that the entity does. In the documents that hold the entity, a term
 at or over the threshold is generalised to its first letters if these stay under it, and is
 otherwise removed. (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization", 2016.)
+
+Most entities are in one or two documents, where plain counts would blame every one-off word. So
+``p(c | t)`` is estimated without the document at hand, and smoothed towards ``p(c)``. That document
+does count for a word that is also written inside one of its entities, which is no accident. Each
+entity is also judged in pools, of its kind and of its mail domain, so that rare entities lend each
+other evidence.
 """
 
 from __future__ import annotations
@@ -31,6 +37,9 @@ from pricetide.llm.identifiers import Span, find_identifiers
 from pricetide.llm.words import ALPHANUMERIC, Words, range_hashes
 
 STEM_LETTERS = 3
+# Smoothing adds so many unrelated rows per log of an entity's rows: the more common an entity or
+# pool, the more words meet it by chance.
+PRIOR_ROWS = 0.25
 _COUNTING_BYTES = 4 << 20
 _TERMS_HELD = 2_000_000
 # The length of a UTF-8 character by its first byte.
@@ -60,27 +69,37 @@ def _protected_spans(texts: pa.Array, names: str | None) -> Iterator[tuple[int,
             yield row, text, spans
 
 
-def _entity(kind: str, value: str) -> int:
-    """One hash for all ways of writing the same entity."""
+def _entity_and_pools(kind: str, value: str) -> list[int]:
+    """One hash for all ways of writing the same entity, and one for each pool that it is in."""
     plain = re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value.lower()
-    return xxhash.xxh3_64_intdigest(f"{kind}:{plain}".encode()) - 2**63
+    labels = [f"{kind}:{plain}", kind]
+    if kind == "email":
+        labels.append(f"domain:{plain.partition('@')[2]}")
+    return [xxhash.xxh3_64_intdigest(label.encode()) - 2**63 for label in labels]
+
+
+def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct words and stems, and their bounds."""
+    words, hashes = _terms(texts)
+    return distinct_within(hashes.ravel(), words.bounds * 2)
 
 
 def _holders(names: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct entities and terms of each document that holds an entity."""
+    """Each holder's distinct ``entities`` and pools, ``terms``, and terms ``inside`` an entity."""
     for chunk in chunks(batches):
-        entities = {
-            row: sorted({_entity(kind, text[start:end]) for kind, start, end in spans})
-            for row, text, spans in _protected_spans(chunk["text"], names)
-        }
-        if entities:
-            held = chunk.take(list(entities))
-            words, hashes = _terms(held["text"])
-            terms, bounds = distinct_within(hashes.ravel(), words.bounds * 2)
+        rows, entities, values = [], [], []
+        for row, text, spans in _protected_spans(chunk["text"], names):
+            found = [(kind, text[start:end]) for kind, start, end in spans]
+            rows.append(row)
+            entities.append(sorted({key for entity in found for key in _entity_and_pools(*entity)}))
+            values.append(" ".join(value for _, value in found))
+        if rows:
+            held = chunk.take(rows)
             yield (
                 held.select(KEY)
-                .append_column("entities", pa.array(entities.values(), _HASHES))
-                .append_column("terms", lists(terms, bounds))
+                .append_column("entities", pa.array(entities, _HASHES))
+                .append_column("terms", lists(*_term_sets(held["text"])))
+                .append_column("inside", lists(*_term_sets(pa.array(values))))
             )
 
 
@@ -88,8 +107,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's documents each term occurs, added up in bounded memory."""
     terms = counts = nothing = np.zeros(0, np.int64)
     for chunk in chunks(batches, _COUNTING_BYTES):
-        words, hashes = _terms(chunk["text"])
-        found = np.sort(distinct_within(hashes.ravel(), words.bounds * 2)[0])
+        found = np.sort(_term_sets(chunk["text"])[0])
         terms, counts = add_counts(terms, counts, found)
         if len(terms) > _TERMS_HELD:
             yield pa.record_batch({"term": terms, "count": counts})
@@ -97,13 +115,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"term": terms, "count": counts})
 
 
-def _revealing_terms(
-    docs: DataFrame, names: str | None, threshold: float, min_support: int
-) -> DataFrame:
+def _revealing_terms(docs: DataFrame, names: str | None, threshold: float) -> DataFrame:
     """For each document with revealing terms, its key and their hashes as ``revealing``."""
     holders = keyed(docs).mapInArrow(
         partial(_holders, names),
-        "place long, version long, entities array<long>, terms array<long>",
+        "place long, version long, entities array<long>, terms array<long>, inside array<long>",
     )
     holders = store(holders.withColumn("row", F.monotonically_increasing_id()), "entity-holders")
     mentions = holders.select("row", F.explode("entities").alias("entity"))
@@ -111,30 +127,41 @@ def _revealing_terms(
     entities = (
         mentions.groupBy("entity")
         .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"))
-        .where(F.col("with_entity") >= min_support)
         .groupBy("with_entity", "rows")
         .agg(F.min("entity").alias("entity"))
     )
-    pairs = (
-        mentions.join(store(entities, "entities"), "entity")
-        .join(holders, "row")
-        .select(*KEY, "entity", "with_entity", F.explode("terms").alias("term"))
+    entities = broadcast_if_small(store(entities, "entities"))
+    mentions = broadcast_if_small(store(mentions.join(entities, "entity"), "mentions"))
+    # A pair that nothing but one chance meeting speaks for has a disclosure of 0 at most, so it
+    # needs no count. That spares the other terms of a one-row entity, which its pools still judge.
+    terms = F.when(F.col("with_entity") > 1, F.array_union("inside", "terms"))
+    pairs = holders.join(mentions, "row").select(
+        *KEY,
+        "entity",
+        "with_entity",
+        F.size("inside").alias("inside"),
+        F.posexplode(terms.otherwise(F.col("inside"))).alias("position", "term"),
+    )
+    together = pairs.groupBy("entity", "with_entity", "term").agg(
+        F.count("*").alias("with_both"),
+        F.every(F.col("position") >= F.col("inside")).cast("int").alias("left_out"),
     )
-    together = pairs.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
-    together = store(together.where(F.col("with_both") >= min_support), "co-occurrences")
+    together = store(together.where("with_both > left_out"), "co-occurrences")
     frequencies = (
         docs.select("text")
         .mapInArrow(_count_terms, "term long, count long")
         .groupBy("term")
         .agg(F.sum("count").alias("with_term"))
-        .where(F.col("with_term") >= min_support)
     )
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    risky = together.join(store(frequencies, "term-frequencies"), "term").where(
+    share, prior = F.col("with_entity") / (docs.count() or 1), PRIOR_ROWS * F.log1p("with_entity")
+    with_both, with_term = (F.col(name) - F.col("left_out") for name in ("with_both", "with_term"))
+    information = -F.log(share)
+    mutual = information + F.log((with_both + prior * share) / (with_term + prior))
+    risky = together.join(frequencies, "term").where(
         (information > 0) & (mutual >= threshold * information)
     )
-    revealing = pairs.join(store(risky.select("entity", "term"), "risky-terms"), ["entity", "term"])
+    risky = broadcast_if_small(store(risky.select("entity", "term"), "risky-terms"))
+    revealing = pairs.join(risky, ["entity", "term"])
     return revealing.groupBy(*KEY).agg(F.collect_set("term").alias("revealing"))
 
 
@@ -182,15 +209,12 @@ def _sanitize(names: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def sanitize(
-    docs: DataFrame, *, names: Collection[str] = (), threshold: float = 0.9, min_support: int = 3
-) -> DataFrame:
+def sanitize(docs: DataFrame, *, names: Collection[str] = (), threshold: float = 0.9) -> DataFrame:
     """``(doc_id, spans, text)`` for every row: what was found, and the text without it.
 
     ``spans`` lists ``(kind, start, end)`` in code points of the input, by kind and then by start.
     The kinds are ``email``, ``ip``, ``card``, ``phone``, ``name``, ``generalised`` and ``removed``.
-    ``names`` are matched as whole words in any case. A term counts only if it shares at least
-    ``min_support`` rows with an entity, since any rare word meets one once by chance. An entity
+    ``names`` are matched as whole words in any case. Every entity is judged, however rare. One
     that every row holds carries no information, and no term reveals it.
 
     Texts without an entity, null and empty ones included, come back unchanged. Each row is counted
@@ -198,7 +222,7 @@ def sanitize(
     """
     longest_first = map(re.escape, sorted(filter(None, names), key=len, reverse=True))
     pattern = rf"(?i)(?<!\w)(?:{'|'.join(longest_first)})(?!\w)" if any(names) else None
-    revealing = store(_revealing_terms(docs, pattern, threshold, min_support), "revealing-terms")
+    revealing = store(_revealing_terms(docs, pattern, threshold), "revealing-terms")
     revealing = broadcast_if_small(revealing, F.size("revealing") * 8 + 16)
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>, text string"
     return keyed(docs).join(revealing, KEY, "left").mapInArrow(partial(_sanitize, pattern), schema)

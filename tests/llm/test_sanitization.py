@@ -96,6 +96,37 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     ]
 
 
+def sanitized_among_others(spark, texts: list[str]) -> list[str]:
+    others = ["the zoo of this town is open, ask at the gate"] * 60
+    found = sorted(sanitize(documents(spark, enumerate(texts + others))).collect())
+    assert [row.text for row in found[len(texts) :]] == others
+    return [row.text for row in found[: len(texts)]]
+
+
+def test_an_entity_of_two_rows_is_judged_but_its_one_off_words_stay(spark):
+    texts = ["Qwertown, ann@example.org, unheard", "ask ann@example.org of Qwertown"]
+    assert sanitized_among_others(spark, texts) == [
+        "[REMOVED], [EMAIL], unheard",
+        "ask [EMAIL] of [REMOVED]",
+    ]
+
+
+def test_an_entity_of_one_row_is_revealed_by_its_own_rare_words(spark):
+    texts = ["ask Vexbury at the zoo, vexbury@zoo.example, unheard"]
+    assert sanitized_among_others(spark, texts) == ["ask [REMOVED] at the zoo, [EMAIL], unheard"]
+
+
+def test_entities_of_one_row_are_pooled_by_domain_and_by_kind(spark):
+    texts = [f"Qwertown u{n}@clinic.example x{n}" for n in range(4)]
+    texts += [f"the gate v{n}@other{n}.example" for n in range(100)]
+    texts += [f"the jumphost 10.0.0.{n}" for n in range(4)]
+    assert sanitized_among_others(spark, texts) == [
+        *(f"[REMOVED] [EMAIL] x{n}" for n in range(4)),
+        *["the gate [EMAIL]"] * 100,
+        *["the [REMOVED] [IP]"] * 4,
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.45, 0.9])
 def test_disclosure_follows_the_counts_of_all_documents(spark, threshold):
     texts = [
