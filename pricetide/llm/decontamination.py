@@ -12,9 +12,11 @@ missed, and fewer of those that are copied whole.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import ceil, log
 from operator import itemgetter
 
@@ -23,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import chunks, mix, ranges
+from pricetide.llm.arrays import bounds_of, chunks, mix, ranges, run_bounds
 from pricetide.llm.frames import KEY, join_keys, keyed, store
-from pricetide.llm.words import shingle_sets, shingles
+from pricetide.llm.words import WHITE_SPACE, Words, shingle_sets, shingles
 from pricetide.operators.frames import union_all
 
 BLOCK_BYTES = 16 << 20
@@ -33,6 +35,7 @@ MISS_CHANCE = 1e-6
 # What an item's signature and filter bits add to its text in an index.
 _ITEM_BYTES = 1024
 _MATCHES = "place long, version long, item_id long, containment double"
+_SPACE, _MARK, _LETTER = range(3)
 
 
 def _folded(texts: pa.Array) -> pa.Array:
@@ -40,6 +43,24 @@ def _folded(texts: pa.Array) -> pa.Array:
     return pa.array([(text or "").casefold() for text in texts.to_pylist()], pa.large_string())
 
 
+def _without_edge_marks(texts: pa.Array) -> pa.Array:
+    """Non-null texts with spaces in place of all punctuation that is not inside a word."""
+    padded = [f" {text} " for text in texts.to_pylist()]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").copy()
+    classes = np.full(len(counts := np.bincount(points, minlength=128)), _LETTER, np.uint8)
+    classes[list(WHITE_SPACE)] = _SPACE
+    for character in map(chr, np.flatnonzero(counts)):
+        if character in string.punctuation or unicodedata.category(character)[0] == "P":
+            classes[ord(character)] = _MARK
+    runs = run_bounds(kinds := classes.take(points))
+    marks = np.flatnonzero(kinds[runs[:-1]] == _MARK)
+    starts, ends = runs[marks], runs[marks + 1]
+    at_edge = (kinds[starts - 1] == _SPACE) | (kinds[ends] == _SPACE)
+    points[ranges(starts[at_edge], (ends - starts)[at_edge])] = ord(" ")
+    joined, bounds = points.tobytes().decode("utf-32-le"), bounds_of(list(map(len, padded)))
+    return pa.array([joined[start:end] for start, end in pairwise(bounds)], pa.large_string())
+
+
 def _exact_shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
     words = text.encode().split()
     return set(zip(*(words[step:] for step in range(width)))) or {tuple(words)}
@@ -63,18 +84,16 @@ class _SizePartition:
     seen: np.ndarray
 
 
-class ItemIndex:
-    """The MinHash signatures of one bounded block of ``(item_id, text)``."""
+class _ShingleIndex:
+    """The MinHash signatures of prepared item texts, each of at least ``width`` words."""
 
-    def __init__(self, items: pa.Table, width: int, percent: int):
-        self.width, self.percent = width, percent
-        self.ids, self.texts = items["item_id"].combine_chunks(), _folded(items["text"])
+    def __init__(self, texts: pa.Array, width: int, percent: int):
+        self.texts, self.width, self.percent = texts, width, percent
         count = ceil(log(MISS_CHANCE) / log(1 - percent / 300))
         self.multipliers = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
         hashes, bounds = shingle_sets(self.texts, width)
-        worded = np.flatnonzero(np.diff(bounds))
-        starts, sizes, short = bounds[worded], np.diff(bounds)[worded], hashes.astype(np.uint32)
+        starts, sizes, short = bounds[:-1], np.diff(bounds), hashes.astype(np.uint32)
         minima = np.stack([np.minimum.reduceat(short * a, starts) for a in self.multipliers])
         segments = 1 << np.frexp(sizes - 1)[1].astype(np.int64)
         self.partitions = []
@@ -84,7 +103,7 @@ class ItemIndex:
             seen = np.zeros(1 << max(20, len(keys).bit_length() + 2), bool)
             seen[keys & len(seen) - 1] = True
             order = np.argsort(keys)
-            members = np.tile(worded[inside], count).astype(np.int32)[order]
+            members = np.tile(np.flatnonzero(inside), count).astype(np.int32)[order]
             partition = _SizePartition(sizes[inside].min(), segment, keys[order], members, seen)
             self.partitions.append(partition)
 
@@ -96,7 +115,9 @@ class ItemIndex:
         starts = bounds[text] + part.segment * ranges(np.zeros_like(counts), counts)
         positions = starts + np.arange(part.segment)[:, None]
         segments = short[np.minimum(positions, bounds[text + 1] - 1)]
-        minima = np.stack([(segments * a).min(axis=0) for a in self.multipliers])
+        # Any one hash function is sure to find an item of a single shingle.
+        multipliers = self.multipliers[:1] if part.segment == 1 else self.multipliers
+        minima = np.stack([(segments * a).min(axis=0) for a in multipliers])
         function, segment = np.nonzero(part.seen.take(minima & len(part.seen) - 1))
         keys = _signature_keys(minima[function, segment], function)
         text, keys = np.unique([text[segment], keys], axis=1)
@@ -106,7 +127,6 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """``(text, item, containment)`` of every verified match, by their positions."""
-        texts = _folded(texts)
         hashes, bounds = shingles(texts, self.width)
         short = hashes.astype(np.uint32)
         pairs = set().union(*(self._candidates(part, short, bounds) for part in self.partitions))
@@ -117,6 +137,28 @@ class ItemIndex:
                 if 100 * (common := len(wanted & held)) >= self.percent * len(wanted):
                     yield text, item, common / len(wanted)
 
+
+class ItemIndex:
+    """One bounded block of ``(item_id, text)``, with an index for each shingle width it needs."""
+
+    def __init__(self, items: pa.Table, width: int, percent: int):
+        self.ids, self.indexes = items["item_id"].combine_chunks(), []
+        bare = _without_edge_marks(folded := _folded(items["text"]))
+        only_marks = Words(bare).counts == 0
+        for with_marks, texts in ((False, bare), (True, folded)):
+            widths = np.minimum(Words(texts).counts, width) * (only_marks == with_marks)
+            for own_width in np.unique(widths[widths > 0]).tolist():
+                members = np.flatnonzero(widths == own_width)
+                index = _ShingleIndex(texts.take(members), own_width, percent)
+                self.indexes.append((with_marks, members, index))
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+        """``(text, item, containment)`` of every verified match, by their positions."""
+        bare = _without_edge_marks(folded := _folded(texts))
+        for with_marks, members, index in self.indexes:
+            for text, item, containment in index.search(folded if with_marks else bare):
+                yield text, int(members[item]), containment
+
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             if found := list(self.search(chunk["text"])):
@@ -138,8 +180,9 @@ def find_items(
     """The document key, ``item_id`` and ``containment`` of every match with ``(item_id, text)``.
 
     A document matches if it has at least ``percent`` of an item's distinct ``width``-word
-    shingles, case-folded by Unicode. Null and wordless texts match nothing. An item of fewer words
-    is a single shingle, and matches only a document of just those words. An item without an id is
+    shingles, case-folded by Unicode and without punctuation at the edges of words. An item of
+    fewer words is a single shingle, and matches wherever those words stand in a row. An item of
+    nothing but punctuation keeps it. Null and blank texts match nothing. An item without an id is
     searched like any other.
 
     The items are measured, and indexed in blocks of about ``block_bytes``. Each block is sent to

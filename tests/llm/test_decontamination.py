@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from random import Random
 
 import pytest
 
 from pricetide.llm import queries
 from pricetide.llm.decontamination import contamination_report, drop_contaminated
-from tests.llm.corpora import bag, documents, odd_rows, prose, shingles, stored_rows
+from tests.llm.corpora import bag, documents, odd_rows, prose, stored_rows, words_of
 
 ITEMS = "item_id long, text string"
 
 
+def bare_words(text):
+    text = (text or "").casefold()
+    marks = string.punctuation + "".join(c for c in set(text) if unicodedata.category(c)[0] == "P")
+    return [bare for word in words_of(text) if (bare := word.strip(marks))]
+
+
+def shingles(words, width):
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+
 def by_all_pairs(rows, items):
-    wanted = [(item_id, shingles(text.casefold())) for item_id, text in items if shingles(text)]
+    worded = [(item_id, w, min(len(w), 5)) for item_id, text in items if (w := bare_words(text))]
+    wanted = [(item_id, shingles(words, width), width) for item_id, words, width in worded]
     for doc_id, text in rows:
-        held = shingles((text or "").casefold())
-        shares = [(item_id, len(own & held) / len(own)) for item_id, own in wanted]
+        held = {width: shingles(bare_words(text), width) for width in {item[2] for item in wanted}}
+        shares = [(item_id, len(own & held[width]) / len(own)) for item_id, own, width in wanted]
         found = [(item_id, share) for item_id, share in shares if share >= 0.75]
         ids = tuple(sorted({item_id for item_id, _ in found} - {None}))
         yield doc_id, bool(found), max((share for _, share in found), default=0), ids
@@ -60,6 +73,20 @@ def test_upper_cased_copies_of_accented_items_are_found(spark):
     assert bag(drop_contaminated(docs, table).select("doc_id")) == {(4,): 1}
 
 
+def test_short_items_are_found_inside_documents_and_inside_quotes(spark):
+    rng = Random(6)
+    items = [*enumerate(prose(rng, length) for length in range(1, 13)), (12, "où est-ce ?")]
+    rows, expected = [], []
+    for item_id, text in items:
+        for left, right in [("", ""), ('"', '",'), ("([", "])."), ("«", "»"), ("<", ">")]:
+            expected.append((len(rows), True, 1, (item_id,)))
+            rows.append((len(rows), f"{prose(rng, 30)} {left}{text}{right} {prose(rng, 30)}"))
+    rows += [(-1, "so ++ -- >> << == it is"), (-2, "où est ce"), (-3, items[3][1][:-1])]
+    expected += [(-1, True, 1, (13,)), (-2, False, 0, ()), (-3, False, 0, ())]
+    table = spark.createDataFrame([*items, (13, "++ -- >> << ==")], ITEMS)
+    assert as_bag(contamination_report(documents(spark, rows), table)) == bag(expected)
+
+
 @pytest.mark.parametrize(("rows", "item_count"), [(odd_rows(), 7), (odd_rows(), 2), ([], 0)])
 def test_odd_rows_and_no_rows(spark, rows, item_count):
     texts = dict(odd_rows())
