@@ -10,7 +10,8 @@ random indexing", 2016.)
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pricetide.llm.arrays import bounds_of, chunks, mix, over_texts, run_bounds,
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
+# A text is in a language if its score is nearer to the usual one at its length than to 0.
+USUAL_SHARE = 0.5
 
 # Texts that are bundled together share one matrix of trigram vectors. These bound its size.
 _CHUNK_BYTES = 1 << 19
@@ -61,6 +64,13 @@ def profiles(texts: pa.Array, dimensions: int, bundle: np.ndarray | None = None)
     A trigram counts by the logarithm of its frequency in the text, so that one repeated word
     cannot decide. The weights are integers, which makes sums independent of their order.
     """
+    return _profiles_and_sizes(texts, dimensions, bundle)[0]
+
+
+def _profiles_and_sizes(
+    texts: pa.Array, dimensions: int, bundle: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`profiles`, and each text's size: its number of distinct trigrams."""
     alphabet, letters, bounds = _letters(texts)
     size, count = len(alphabet), len(texts)
     bundle = np.arange(count) if bundle is None else bundle
@@ -84,26 +94,50 @@ def profiles(texts: pa.Array, dimensions: int, bundle: np.ndarray | None = None)
         matrix = matrix.astype(np.float32).reshape(len(totals), -1)
         negative = matrix @ np.unpackbits(bound, axis=1).astype(np.float32)
         totals += matrix.sum(axis=1, keepdims=True) - 2 * negative
-    return totals
+    return totals, np.bincount(text.astype(np.intp), minlength=count)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in ascending order, and their prototypes at unit length."""
+    """The learned languages in ascending order, and their prototypes at unit length.
+
+    ``usual`` has rows of ``(language, size, score)``: what labelled texts score, by ascending size.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual: np.ndarray = field(default_factory=lambda: np.zeros((0, 3)))
+
+    def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest language or -1, its score and its size."""
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+        vectors, sizes = _profiles_and_sizes(texts, self.prototypes.shape[1])
+        lengths = np.linalg.norm(vectors, axis=1)
+        cosines = (vectors @ self.prototypes.T / np.maximum(lengths, 1)[:, None]).round(9)
+        best = np.where(lengths > 0, cosines.argmax(axis=1), -1)
+        return best, cosines.max(axis=1).clip(0, 1), sizes
 
     def classify(self, texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        if self.languages:
-            vectors = profiles(texts, self.prototypes.shape[1])
-            lengths = np.linalg.norm(vectors, axis=1)
-            cosines = vectors @ self.prototypes.T / np.maximum(lengths, 1)[:, None]
-            cosines = cosines.round(9)
-            best, score = np.where(lengths > 0, cosines.argmax(axis=1), -1), cosines.max(axis=1)
+        best, score, _ = self._nearest(texts)
         names = [*self.languages, UNDETERMINED]
-        return struct(lang=pa.array([names[index] for index in best]), score=score.clip(0, 1))
+        return struct(lang=pa.array([names[index] for index in best]), score=score)
+
+    def _floors(self, language: int, sizes: np.ndarray) -> np.ndarray:
+        """The least scores by size. A short text's score grows as the root of its size."""
+        _, known, scores = self.usual[self.usual[:, 0] == language].T
+        usual = np.interp(np.sqrt(sizes), [0, *np.sqrt(known)], [0, *scores])
+        noise = 2 / self.prototypes.shape[1] ** 0.5
+        return np.maximum(USUAL_SHARE * usual - noise, noise)
+
+    def accepts(self, wanted: set[str], min_score: float | None, texts: pa.Array) -> pa.Array:
+        best, score, sizes = self._nearest(texts)
+        is_accepted = np.zeros(len(texts), bool)
+        for language in np.unique(best[best >= 0]):
+            if self.languages[language] in wanted:
+                floors = self._floors(language, sizes) if min_score is None else min_score
+                is_accepted |= (best == language) & (score >= floors)
+        return pa.array(is_accepted)
 
     def predict(self, text: Column | str = "text") -> Column:
         """``(lang, score)``: the nearest language of a whole text, and the cosine from 0 to 1.
@@ -115,9 +149,40 @@ class LanguageModel:
         return over_texts(self.classify, returns, text, _CHUNK_BYTES, _ROW_BYTES)
 
 
-def fit_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
+def _usual_scores(labelled: DataFrame, languages: tuple[str, ...], sums: np.ndarray) -> np.ndarray:
+    """The mean size and score of each language's rows, in classes of size by powers of two.
+
+    A row is scored against its language's prototype less its own profile, as a new text would be.
+    """
+    numbers = {lang: number for number, lang in enumerate(languages)}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES, row_bytes=_ROW_BYTES):
+            language = [numbers[lang] for lang in chunk["lang"].to_pylist()]
+            vectors, sizes = _profiles_and_sizes(chunk["text"], sums.shape[1])
+            others = sums[language] - vectors
+            lengths = np.sqrt(np.vecdot(vectors, vectors) * np.vecdot(others, others))
+            scores = np.vecdot(vectors, others) / np.maximum(lengths, 1)
+            yield pa.record_batch({"language": language, "size": sizes, "score": scores})
+
+    means = (
+        labelled.where(F.col("lang").isin(*languages))
+        .mapInArrow(score, "language long, size long, score double")
+        .where("size > 0")
+        .groupBy("language", F.length(F.bin("size")).alias("size_class"))
+        .agg(F.avg("size"), F.avg(F.col("score").cast("decimal(10,9)")))
+        .drop("size_class")
+    )
+    return np.array(sorted(means.collect()), float).reshape(-1, 3)
+
+
+def fit_languages(
+    labelled: DataFrame, dimensions: int = DIMENSIONS, *, calibrate: bool = True
+) -> LanguageModel:
     """Learn a prototype from all rows of ``(text, lang)``, in one pass.
 
+    With ``calibrate``, a second pass learns the usual scores that :func:`keep_languages` needs.
+
     Rows with a null in either column or without a letter teach nothing, and repeated rows count
     each time. Only the prototypes are collected; more than ``MAX_LANGUAGES`` are an error.
     """
@@ -134,10 +199,9 @@ def fit_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Language
         if totals:
             yield pa.record_batch({"lang": list(totals), "vector": list(totals.values())})
 
+    labelled = labelled.select("text", F.col("lang").cast("string")).dropna()
     summed = (
-        labelled.select("text", F.col("lang").cast("string"))
-        .dropna()
-        .mapInArrow(bundle, "lang string, vector array<long>")
+        labelled.mapInArrow(bundle, "lang string, vector array<long>")
         .selectExpr("lang", "posexplode(vector) AS (dimension, value)")
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
@@ -151,7 +215,10 @@ def fit_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Language
     learned = [row for row in summed if any(row.vector)]
     vectors = np.array([row.vector for row in learned], float).reshape(-1, dimensions)
     prototypes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return LanguageModel(tuple(row.lang for row in learned), prototypes)
+    languages = tuple(row.lang for row in learned)
+    if not (calibrate and languages):
+        return LanguageModel(languages, prototypes)
+    return LanguageModel(languages, prototypes, _usual_scores(labelled, languages, vectors))
 
 
 def keep_languages(
@@ -162,10 +229,12 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages``.
 
-    By default that is any learned one. ``min_score`` defaults to twice the spread of the cosine
-    between unrelated vectors, which rejects most text in an unknown script.
+    By default that is any learned one. ``min_score`` defaults to half of what the language's
+    labelled rows score with as many distinct trigrams, so that short texts stay while gibberish and
+    unrelated languages go. The vectors' noise, twice the spread of the cosine between unrelated
+    ones, is allowed for and is also the lowest floor. A language that is spelt much like a learned
+    one can pass for it.
     """
-    wanted = model.languages if languages is None else languages
-    floor = 2 / model.prototypes.shape[1] ** 0.5 if min_score is None else min_score
-    found = model.predict(docs["text"])
-    return docs.where(found["lang"].isin(set(wanted) - {UNDETERMINED}) & (found["score"] >= floor))
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    accepts = partial(model.accepts, wanted, min_score)
+    return docs.where(over_texts(accepts, "boolean", docs["text"], _CHUNK_BYTES, _ROW_BYTES))

@@ -80,7 +80,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
-    found = fit_languages(docs.where(fold != 2)).predict()
+    found = fit_languages(docs.where(fold != 2), calibrate=False).predict()
     return docs.select("doc_id", fold.eqNullSafe(2).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )

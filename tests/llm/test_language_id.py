@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,21 @@ def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark):
     assert {row.doc_id for row in keep_languages(docs, model, ["ru"]).collect()} == {103}
 
 
+def test_the_filter_rejects_unlearned_languages_and_keeps_short_texts(spark, medium_dir):
+    # The sentences and the gibberish are made up for the test.
+    rng = Random(1)
+    foreign = [
+        "Il tempo è bello e i bambini stanno giocando nel giardino della scuola con i loro amici",
+        "Sää on kaunis ja lapset leikkivät puutarhassa ystäviensä kanssa koko päivän",
+        " ".join("".join(rng.choices(ascii_lowercase, k=rng.randint(2, 9))) for _ in range(200)),
+    ]
+    learned = [row["text"] for row in stored_rows(medium_dir)[:40]]
+    learned += [" ".join(text.split()[:8]) for text in learned]
+    model = fit_languages(read_table(spark, medium_dir, "documents"))
+    kept = keep_languages(documents(spark, enumerate(foreign + learned)), model)
+    assert sorted(row.text for row in kept.collect()) == sorted(learned)
+
+
 def test_the_job_is_accurate_on_held_out_rows_whatever_their_labels(spark, medium_dir, tmp_path):
     found = queries.language_id(spark, medium_dir).collect()
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(medium_dir)}
