@@ -16,10 +16,11 @@ from pyspark.sql.window import WindowSpec
 
 from pricetide.functions.arithmetic import ratio
 from pricetide.functions.dates import month_of
-from pricetide.operators.frames import entire
+from pricetide.operators.frames import entire, task_count
 from pricetide.period import Period
 
 LOAD_ORDER = ("row_id",)
+MATRIX_CELLS_PER_TASK = 500_000
 _DAYS_OF_MONTH = range(1, 32)
 
 
@@ -141,12 +142,18 @@ def consecutive_day_pairs(daily: DataFrame, listed: DataFrame, period: Period) -
     )
 
 
-def price_matrix(daily: DataFrame) -> DataFrame:
-    """One row per product and month, with the prices of its days in ``d01`` to ``d31``."""
+def price_matrix(daily: DataFrame, row_count: int | None = None) -> DataFrame:
+    """One row per product and month, with the prices of its days in ``d01`` to ``d31``.
+
+    A task holds its wide rows in memory, at many times the bytes by which Spark would size it. So
+    tasks are sized by the rows of ``daily``; an estimate in ``row_count`` saves counting them.
+    """
+    row_count = daily.count() if row_count is None else row_count
+    tasks = task_count(daily.sparkSession, row_count, MATRIX_CELLS_PER_TASK)
     cells = (F.expr(f"max(IF(day = {day}, price, NULL)) AS d{day:02d}") for day in _DAYS_OF_MONTH)
     days = daily.select("product_id", month_of(), F.dayofmonth("date").alias("day"), "price")
     # Shuffling before the pivot moves narrow rows instead of wide and mostly empty ones.
-    return days.repartition("product_id", "month").groupBy("product_id", "month").agg(*cells)
+    return days.repartition(tasks, "product_id", "month").groupBy("product_id", "month").agg(*cells)
 
 
 def constant_runs(days: DataFrame, value: str) -> DataFrame:

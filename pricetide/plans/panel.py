@@ -40,7 +40,8 @@ def consecutive_day_pairs(
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the observed prices out as a product-by-day sheet for each month."""
-    return panel.price_matrix(panel.daily_prices(scan_prices(spark, data_dir)))
+    prices = scan_prices(spark, data_dir)
+    return panel.price_matrix(panel.daily_prices(prices), prices.count())
 
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
