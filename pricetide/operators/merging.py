@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.fields import to_comparable_price
 from pricetide.operators.cleaning import check_lines, kept_lines, with_integer_ids
 from pricetide.operators.frames import first_per_key, running, union_all
-from pricetide.operators.panel import in_day_ranges, known_prices
+from pricetide.operators.panel import MONTH_KEY, in_month_ranges, known_prices
 from pricetide.sources.storage import materialize
 
 PRICE_KEY = ["product_id", "date"]
@@ -16,6 +16,7 @@ PRICE_VALUES = ["category_id", "product_name", "price"]
 PRODUCT_VALUES = ["category_id", "product_name"]
 STORED_PRICE_TYPE = "decimal(12,2)"
 SUSPECT_FACTOR = 2
+FLOOD_QUOTES = 100_000
 
 
 def never_updated(prices: DataFrame) -> DataFrame:
@@ -23,9 +24,18 @@ def never_updated(prices: DataFrame) -> DataFrame:
     return prices.withColumn("drop_id", F.lit(None).cast("bigint"))
 
 
-def keyed_prices(prices: DataFrame) -> DataFrame:
-    """The price history under its key: the first priced row per product and day."""
-    firsts = first_per_key(known_prices(prices), PRICE_KEY, "row_id")
+def keyed_prices(prices: DataFrame, flood: int = FLOOD_QUOTES) -> DataFrame:
+    """The price history under its key: the first priced row per product and day.
+
+    One shuffle both picks these rows and lays them out for writing by month. The few products
+    with over ``flood`` quotes are reduced beforehand, so that no key overloads a task.
+    """
+    quotes = known_prices(prices).select("row_id", *PRICE_KEY, *PRICE_VALUES)
+    flooding = quotes.groupBy("product_id").count().where(F.col("count") > flood)
+    flooding = F.broadcast(materialize(flooding.select("product_id"), "flooding-products"))
+    reduced = first_per_key(quotes.join(flooding, "product_id", "semi"), PRICE_KEY, "row_id")
+    rows = quotes.join(flooding, "product_id", "anti").unionByName(reduced)
+    firsts = first_per_key(in_month_ranges(rows, prices.count()), MONTH_KEY, "row_id")
     return never_updated(firsts.select(*PRICE_KEY, *PRICE_VALUES))
 
 
@@ -67,9 +77,11 @@ def merge_prices(stored: DataFrame, updates: DataFrame, *, by_day: bool = False)
     ``by_day`` the merge's one shuffle also lays the result out for writing.
     """
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
-    rows = _stacked(stored, updates, PRICE_KEY)
-    rows = in_day_ranges(rows) if by_day else rows
-    return _apply_updates(rows, PRICE_KEY, action, outdated="new.drop_id < old.drop_id")
+    rows, key = _stacked(stored, updates, PRICE_KEY), PRICE_KEY
+    if by_day:
+        rows, key = in_month_ranges(rows, rows.count()), MONTH_KEY
+    merged = _apply_updates(rows, key, action, outdated="new.drop_id < old.drop_id")
+    return merged.drop("month") if by_day else merged
 
 
 def keyed_products(products: DataFrame) -> DataFrame:

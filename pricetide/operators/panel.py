@@ -21,6 +21,8 @@ from pricetide.period import Period
 
 LOAD_ORDER = ("row_id",)
 MATRIX_CELLS_PER_TASK = 500_000
+ROWS_PER_RANGE = 1_000_000
+MONTH_KEY = ["month", "product_id", "date"]
 _DAYS_OF_MONTH = range(1, 32)
 
 
@@ -90,6 +92,17 @@ def in_day_ranges(daily: DataFrame) -> DataFrame:
     return daily.repartitionByRange("date", "product_id")
 
 
+def in_month_ranges(rows: DataFrame, row_count: int) -> DataFrame:
+    """Add ``month``, and partition about ``row_count`` rows into bounded ranges of ``MONTH_KEY``.
+
+    A product's rows of a month travel side by side, so the shuffle compresses what they have in
+    common, such as a name. Grouping the result by ``MONTH_KEY`` takes no further shuffle.
+    """
+    tasks = task_count(rows.sparkSession, row_count, ROWS_PER_RANGE)
+    by_product = rows.sortWithinPartitions("product_id", "date")
+    return by_product.select("*", month_of()).repartitionByRange(tasks, *MONTH_KEY)
+
+
 def price_steps(daily: DataFrame) -> DataFrame:
     """Add the product's ``previous_price``, ``previous_date`` and ``next_date``."""
     history = product_history()

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, merging
-from pricetide.operators.panel import in_day_ranges
 from pricetide.plans.inputs import delivered_files, positive_daily
 from pricetide.plans.outputs import log_facts, output_folder, output_path, save_table
-from pricetide.session import concurrently
+from pricetide.session import concurrently, temporary_settings
 from pricetide.sources.delivery import PRODUCT_LAYOUTS, data_lines, read_products
 from pricetide.sources.storage import materialize, observed, read_parquet
 from pricetide.sources.stored_tables import DailyTable, distinct_days
@@ -19,6 +18,8 @@ PRICE_TABLE_SCHEMA = (
     "product_id bigint, date date, category_id bigint, product_name string, "
     "price decimal(12,2), drop_id bigint, action string"
 )
+# A task sorts the prices that it reads, and they take about ten times their stored size in memory.
+MERGE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def _counts_by(column: str, *values: str) -> dict[str, Column]:
@@ -61,18 +62,19 @@ def upsert_prices(spark: SparkSession, data_dir: str, *, output: str | None = No
     def build_table() -> None:
         if not table.folder.has(0):
             history = merging.keyed_prices(scan_prices(spark, data_dir))
-            table.replace_days(in_day_ranges(history).withColumn("action", F.lit("kept")))
+            table.replace_days(history.withColumn("action", F.lit("kept")))
 
     def stage_lines() -> tuple[DataFrame, int]:
         drops = scan(spark, data_dir, "price_drops")
         lines, seen = observed(merging.loadable_lines(drops), lines=F.count("*"))
         return materialize(lines, "price-lines"), drops.count() - seen.get["lines"]
 
-    _, (lines, rejected) = concurrently(spark, build_table, stage_lines)
-    touched = distinct_days(lines)
-    merged = merging.merge_prices(table.read(touched), merging.price_updates(lines), by_day=True)
-    merged, seen = observed(merged, **_counts_by("action", "inserted", "updated"))
-    version = table.replace_days(merged, touched)
+    with temporary_settings(spark, MERGE_SETTINGS):
+        _, (lines, rejected) = concurrently(spark, build_table, stage_lines)
+        touched, updates = distinct_days(lines), merging.price_updates(lines)
+        merged = merging.merge_prices(table.read(touched), updates, by_day=True)
+        merged, seen = observed(merged, **_counts_by("action", "inserted", "updated"))
+        version = table.replace_days(merged, touched)
     log_facts(version, **seen.get, rejected=rejected)
 
     untouched = table.read(table.days().difference(touched)).withColumn("action", F.lit("kept"))

@@ -22,10 +22,10 @@ VERSIONS_PER_MERGE = 20
 def write_by_month(rows: DataFrame, path: str) -> None:
     """Write rows in month folders and in ``date`` order, so that days can be read on their own.
 
-    The rows should come partitioned by ranges of days, or each task writes a file to every month.
+    The rows should come partitioned by ranges of time, or each task writes a file to every month.
     """
     in_order = rows.select("*", month_of()).sortWithinPartitions("month", "date")
-    in_order.write.partitionBy("month").parquet(path)
+    in_order.write.partitionBy("month").parquet(path, compression="zstd")
 
 
 def read_by_month(
