@@ -28,7 +28,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null, empty and letterless texts go. A row is judged by its text, even if its ``lang`` is null.
     """
-    return keep_languages(docs, fit_languages(docs))
+    # Stored here, the texts reach Python in small batches whatever the caller's settings are.
+    return store(keep_languages(docs, fit_languages(docs)), "known-languages")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -127,9 +127,13 @@ def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. A worker outlives its task, and would hold on to it."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    """Give freed memory back to the system. A worker outlives its task, and would hold on to it.
+
+    Arrow's own allocator keeps some even when asked, so the worker goes on with the system's.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    for backend in pa.supported_memory_backends():
+        getattr(pa, f"{backend}_memory_pool")().release_unused()
 
 
 def chunks(

@@ -59,6 +59,7 @@ def exchange(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         first_sender = TaskContext.get().partitionId() << 32
         for sender, chunk in enumerate(chunks(batches, chunk_bytes, sized_by), first_sender):
             note, (asked, bodies) = ask(chunk, owners)

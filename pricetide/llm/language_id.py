@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import bounds_of, chunks, mix, over_texts, run_bounds, struct
+from pricetide.llm.frames import store
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -172,8 +173,9 @@ def _usual_scores(labelled: DataFrame, languages: tuple[str, ...], sums: np.ndar
         .groupBy("language", F.length(F.bin("size")).alias("size_class"))
         .agg(F.avg("size"), F.avg(F.col("score").cast("decimal(10,9)")))
         .drop("size_class")
+        .toDF("language", "size", "score")
     )
-    return np.array(sorted(means.collect()), float).reshape(-1, 3)
+    return np.array(sorted(store(means, "usual-scores").collect()), float).reshape(-1, 3)
 
 
 def fit_languages(
@@ -207,6 +209,7 @@ def fit_languages(
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("vector"))
+        .transform(store, "language-sums")
         .orderBy("lang")
         .take(MAX_LANGUAGES + 1)
     )

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricetide.llm import language_id
+from pricetide.llm.arrays import chunks, release_memory
 from pricetide.llm.frames import store
 from tests.llm.corpora import bag, documents, odd_rows, stored_rows, words_of
 
@@ -56,3 +60,35 @@ def test_odd_rows_and_no_rows_go_all_the_way(spark, tmp_path, rows):
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     ids = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(ids) == ([3, 4, 4, 5, 6, 7] if rows else [])
+
+
+def test_every_language_pass_gets_its_texts_in_small_batches(spark, monkeypatch):
+    def small(batch):
+        if batch.nbytes > 1 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def small_chunks(batches, *limit, **sizes):
+        return chunks(map(small, batches), *limit, **sizes)
+
+    def over_small_texts(function, returns, text, *_):
+        def apply(texts: pa.Array) -> pa.Array:
+            return function(small(texts))
+
+        return F.arrow_udf(apply, returns)(text)
+
+    monkeypatch.setattr(language_id, "chunks", small_chunks)
+    monkeypatch.setattr(language_id, "over_texts", over_small_texts)
+    text = "concat(repeat('the weather is fine today ', 400), id) AS text"
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", text, "'en' AS lang")
+    assert corpus_pipeline.identify_languages(spark, docs, "").count() == 300
+
+
+def test_a_worker_goes_on_with_an_allocator_that_gives_memory_back(spark):
+    def allocator(batches):
+        for _ in batches:
+            release_memory()
+            yield pa.record_batch({"name": [pa.default_memory_pool().backend_name]})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(allocator, "name string").collect()
+    assert [row.name for row in rows] == ["system"]
