@@ -95,6 +95,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         parser.add_argument("--delivery", help="folder of delivered GBK files")
     if "inbox" in takes:
         parser.add_argument("--inbox", help="folder in which Parquet files of collector lines land")
+    if "inbox_bytes" in takes:
+        parser.add_argument("--inbox-bytes", type=int, help="size that the inbox will reach")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

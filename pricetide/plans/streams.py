stream_quote_sessions: let products share keys of the state store

Symptom: stream_quote_sessions took 192 CPU seconds for a million lines, 87% of them in Python.
Evidence: The stateful stages held 179 of 199 task seconds. Spark builds several pandas frames for each state key, and every product was a key with a handful of lines per batch.
Fix: Products are hashed into buckets, one for each 16 kB of the feed, and Python is called once per bucket. A replay knows its size; an inbox needs inbox_bytes, or keeps a key per product. The state layout changes, so existing checkpoints of sessions, alerts and the chained index must be rebuilt.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1848 -> 1264 s, shuffle 0.36 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7932 -> 2083 s, shuffle 2.02 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2008 -> 901 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -3,6 +3,9 @@
 Each job catches up with the Parquet files in ``inbox`` and returns its table. Called again with
 the same ``output`` it resumes where it stopped. Without an inbox it replays the archived
 ``price_drops`` table as a stream.
+
+Jobs that take ``inbox_bytes``, the size that the inbox is expected to reach, use it at their first
+start to size their state. A replay goes by the size of the archive.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.period import INDEX_PERIOD, Period
 from pricetide.plans.inputs import products_and_leaves
 from pricetide.plans.outputs import log, output_path
+from pricetide.sources.storage import total_bytes
 from pricetide.sources.tables import table_path
 from pricetide.streaming.feed import FeedJob, read_feed, replay_feed
 from pricetide.streaming.history import ChainedIndex, PriceAlerts
@@ -32,6 +36,10 @@ def _catch_up(job: FeedJob, data_dir: str, inbox: str | None) -> DataFrame:
     return job.result()
 
 
+def _archive_bytes(spark: SparkSession, data_dir: str) -> int:
+    return total_bytes(spark, table_path(data_dir, "price_drops"))
+
+
 def stream_clean_prices(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -87,8 +95,14 @@ def stream_feed_monitor(
 
 
 def stream_quote_sessions(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    inbox_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Track the periods in which each product is quoted, which reveals delistings and returns."""
-    job = QuoteSessions(spark, output_path(spark, output, "stream_quote_sessions"))
+    feed_bytes = inbox_bytes if inbox else _archive_bytes(spark, data_dir)
+    job = QuoteSessions(spark, output_path(spark, output, "stream_quote_sessions"), feed_bytes)
     return _catch_up(job, data_dir, inbox)

@@ -9,6 +9,7 @@ read back by key, which makes replaying a batch after a stop harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,16 @@ class FeedJob(ABC):
     """A job that keeps stored tables under ``root`` current as batches of lines arrive.
 
     Its state has as many partitions as ``spark.sql.shuffle.partitions`` says at the first start.
+    ``feed_bytes`` is the size that the feed's files will reach in all, if that is known.
     """
 
+    # The SQL settings of the job's stream, besides those of the state store.
+    SETTINGS: Mapping[str, str] = {}
     # The folder whose version of a batch is written from that batch's rows.
     sink: VersionedFolder
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, feed_bytes: int | None = None):
+        self.spark, self.root, self.feed_bytes = spark, root, feed_bytes
 
     @abstractmethod
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ class FeedJob(ABC):
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It stops once it has caught up, unless given an interval."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with temporary_settings(self.spark, ROCKSDB_STATE):
+        with temporary_settings(self.spark, {**ROCKSDB_STATE, **self.SETTINGS}):
             return (
                 self.prepare(lines)
                 .writeStream.outputMode("update")
@@ -116,8 +120,8 @@ class UpsertJob(FeedJob):
     SCHEMA: str
     KEY: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, feed_bytes: int | None = None):
+        super().__init__(spark, root, feed_bytes)
         self.table = KeyedTable(spark, f"{root}/{self.NAME}", self.SCHEMA, self.KEY)
         self.sink = self.table.folder
 

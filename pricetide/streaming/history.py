@@ -6,7 +6,7 @@ one priced day to the next, and only the steps that changed leave the state stor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from datetime import date
 from decimal import MAX_PREC, Context, Decimal
 from math import log
@@ -49,10 +49,10 @@ def _first_lines(lines: pd.DataFrame) -> pd.DataFrame:
     return lines.sort_values("drop_id").drop_duplicates(["product_id", "day"])
 
 
-def _with_lines(history: Rows, lines: Iterator[tuple]) -> Rows:
+def _with_lines(history: Rows, lines: Iterable[tuple]) -> Rows:
     """``(day, drop_id, price)`` in order of days. The lowest ``drop_id`` sets a day's price."""
     days = {row[0]: row for row in history}
-    for line in map(tuple, lines):
+    for line in lines:
         days[line[0]] = min(line, days.get(line[0], line))
     return sorted(days.values())
 
@@ -74,8 +74,7 @@ def _follow_steps(
     lines = checked.where("reason IS NULL").selectExpr(
         "product_id", "unix_date(date) AS day", "drop_id", "trim(price) AS price"
     )
-    history = "day int, drop_id bigint, price string"
-    return follow_products(lines, _first_lines, _with_lines, changes, history, schema)
+    return follow_products(lines, _first_lines, _with_lines, changes, schema)
 
 
 def is_alert(step: Step) -> bool:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pricetide.operators.cleaning import check_lines, clean_prices
 from pricetide.operators.frames import union_all
 from pricetide.session import ship_with_tasks
 from pricetide.streaming.feed import UpsertJob, first_deliveries
-from pricetide.streaming.product_state import Rows, follow_products
+from pricetide.streaming.product_state import BUCKET_SETTINGS, Rows, bucket_count, follow_products
 
 ship_with_tasks(__name__)
 
@@ -52,13 +51,10 @@ def _quotes_per_day(lines: pd.DataFrame) -> pd.DataFrame:
     return lines.groupby(["product_id", "day"], as_index=False, sort=False).sum()
 
 
-def merge_sessions(sessions: Rows, days: Iterator[tuple]) -> Rows:
+def merge_sessions(sessions: Rows, days: Iterable[tuple]) -> Rows:
     """``(first day, last day, quotes)`` of a product's sessions, after more ``(day, quotes)``."""
-    added = Counter()
-    for day, quotes in days:
-        added[day] += quotes
     merged = []
-    for first, last, quotes in sorted([*sessions, *((day, day, n) for day, n in added.items())]):
+    for first, last, quotes in sorted([*sessions, *((day, day, n) for day, n in days)]):
         if merged and first - merged[-1][1] <= SESSION_GAP_DAYS:
             first, earlier_last, earlier_quotes = merged.pop()
             last, quotes = max(last, earlier_last), quotes + earlier_quotes
@@ -77,6 +73,7 @@ class QuoteSessions(UpsertJob):
 
     NAME, KEY = "sessions", ("product_id", "first_date")
     SCHEMA = "product_id string, first_date date, last_date date, quotes bigint"
+    SETTINGS = BUCKET_SETTINGS
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         valid = first_deliveries(clean_prices(lines).select("drop_id", "product_id", "date"))
@@ -85,8 +82,8 @@ class QuoteSessions(UpsertJob):
             _quotes_per_day,
             merge_sessions,
             _changed_sessions,
-            history_schema="first int, last int, quotes bigint",
             change_schema="first int, last int, quotes bigint",
+            buckets=bucket_count(self.spark, self.root, self.feed_bytes),
         ).select(
             "product_id",
             *(F.date_from_unix_date(end).alias(f"{end}_date") for end in ("first", "last")),

@@ -1,53 +1,103 @@
-"""Keeping a short history per product in Spark's state store."""
+"""Keeping a short history per product in Spark's state store.
+
+Spark builds several pandas frames for every key of a stateful Python step, which costs many times
+more than following one product. So products share keys, called buckets. There are more buckets for
+a larger feed, which keeps each of them small. If the feed's size is unknown, no number of buckets
+would stay small, and each product has a key of its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pricetide.session import ship_with_tasks
+from pricetide.sources.versions import Version, VersionedFolder
 
 ship_with_tasks(__name__)
 
+FEED_BYTES_PER_BUCKET = 16 * 1024
+MIN_BUCKETS_PER_PARTITION = 64
+# For a numeric key Spark would choose a radix sort, which reserves more memory for each row.
+BUCKET_SETTINGS = {"spark.sql.sort.enableRadixSort": "false"}
+
 Rows = list[tuple]
 
 
+def bucket_count(spark: SparkSession, root: str, feed_bytes: int | None) -> int | None:
+    """How many buckets the job under ``root`` has, if any, for a feed of ``feed_bytes`` in all.
+
+    The first answer is stored and holds from then on, so that a product finds its history again.
+    """
+
+    def choose(version: Version) -> None:
+        least = MIN_BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        count = max(least, ceil(feed_bytes / FEED_BYTES_PER_BUCKET)) if feed_bytes else None
+        version.notes["count"] = count
+
+    return VersionedFolder(spark, f"{root}/buckets").write_once(choose).notes["count"]
+
+
 def follow_products(
     lines: DataFrame,
     combine: Callable[[pd.DataFrame], pd.DataFrame],
-    update: Callable[[Rows, Iterator[tuple]], Rows],
+    update: Callable[[Rows, Iterable[tuple]], Rows],
     describe: Callable[[Rows, Rows], Rows],
-    history_schema: str,
     change_schema: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """A stream of ``product_id`` and the changes that ``lines`` cause in that product's history.
 
     ``combine`` shrinks the lines to product-days before they are shuffled, so a product with a
-    flood of them is not hot. ``update`` takes a history and the product's new rows, without their
-    leading ``product_id``, and gives the new history, which has at most a row per day.
-    ``describe`` turns the old and the new history into change rows.
+    flood of them is not hot. ``update`` takes a history and some of the product's new rows, without
+    their leading ``product_id``, and gives the new history, which has at most a row per day.
+    ``describe`` turns the history before and after a batch into change rows.
+
+    Every line must have a product. Histories are stored as JSON, so that those of a bucket's other
+    products pass through unparsed.
     """
-    history_fields = StructType.fromDDL(history_schema)
-    state_schema = StructType([StructField(f.name, ArrayType(f.dataType)) for f in history_fields])
-    schema = StructType([lines.schema["product_id"], *StructType.fromDDL(change_schema)])
+    product_field, width = lines.schema["product_id"], len(lines.columns)
+    state_schema = f"histories map<{product_field.dataType.simpleString()}, string>"
+    schema = StructType([product_field, *StructType.fromDDL(change_schema)])
     columns = pd.Index(schema.names)
 
+    def by_product(batch: pd.DataFrame) -> dict[object, Rows]:
+        rows = defaultdict(list)
+        for row in batch.to_numpy(object).tolist():
+            rows[row[0]].append(tuple(row[1:width]))
+        return rows
+
     def follow(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        before = list(zip(*state.get)) if state.exists else []
-        rows = (row[1:] for batch in batches for row in batch.to_numpy(object).tolist())
-        if (after := update(before, rows)) != before:
-            state.update(tuple(map(list, zip(*after))))
-            if changes := describe(before, after):
-                rows = [(*key, *change) for change in changes]
-                yield pd.DataFrame(rows, columns=columns, dtype=object)
+        stored = state.get[0] if state.exists else {}
+        before, after = {}, {}
+        for batch in batches:
+            for product, rows in by_product(batch).items():
+                if product not in before:
+                    before[product] = list(map(tuple, json.loads(stored.get(product, "[]"))))
+                after[product] = update(after.get(product, before[product]), rows)
+        revised, changes = {}, []
+        for product, history in after.items():
+            if history != before[product]:
+                revised[product] = json.dumps(history)
+                changes += [(product, *change) for change in describe(before[product], history)]
+        if revised:
+            state.update((stored | revised,))
+        if changes:
+            yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     combined = lines.mapInPandas(lambda batches: map(combine, batches), lines.schema)
-    return combined.groupBy("product_id").applyInPandasWithState(
+    if buckets:
+        combined = combined.withColumn("bucket", F.pmod(F.xxhash64("product_id"), buckets))
+    return combined.groupBy("bucket" if buckets else "product_id").applyInPandasWithState(
         follow, schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
