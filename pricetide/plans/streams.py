stream_price_alerts: follow price histories a bucket at a time

Symptom: stream_price_alerts took 219 CPU seconds for a million lines, 92% of them in Python.
Evidence: The stateful stages held 218 of 223 task seconds, with one Python call and several pandas frames for each product in each batch.
Fix: Products share state keys, one for each 16 kB of the feed, as they do for sessions. Prices are still compared as exact decimals. An inbox needs inbox_bytes at its first start, or keeps a key per product.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1688 -> 772 s, shuffle 0.19 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7195 -> 1748 s, shuffle 1.18 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1638 -> 704 s, shuffle 0.16 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -65,10 +65,16 @@ def stream_latest_price(
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    inbox_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Raise alerts on large price moves, and correct them when late lines change the history."""
-    job = PriceAlerts(spark, output_path(spark, output, "stream_price_alerts"))
+    feed_bytes = inbox_bytes if inbox else _archive_bytes(spark, data_dir)
+    job = PriceAlerts(spark, output_path(spark, output, "stream_price_alerts"), feed_bytes)
     return _catch_up(job, data_dir, inbox)
 
 

@@ -28,7 +28,7 @@ from pricetide.sources.storage import observed, read_parquet
 from pricetide.sources.stored_tables import DailyTable
 from pricetide.sources.versions import Version, VersionedFolder
 from pricetide.streaming.feed import FeedJob, UpsertJob
-from pricetide.streaming.product_state import Rows, follow_products
+from pricetide.streaming.product_state import BUCKET_SETTINGS, Rows, bucket_count, follow_products
 
 ship_with_tasks(__name__)
 
@@ -63,7 +63,10 @@ def _steps(history: Rows) -> set[Step]:
 
 
 def _follow_steps(
-    checked: DataFrame, describe: Callable[[set[Step], set[Step]], Rows], schema: str
+    checked: DataFrame,
+    describe: Callable[[set[Step], set[Step]], Rows],
+    schema: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """What ``describe`` makes of the steps that valid lines withdraw and add."""
 
@@ -74,7 +77,7 @@ def _follow_steps(
     lines = checked.where("reason IS NULL").selectExpr(
         "product_id", "unix_date(date) AS day", "drop_id", "trim(price) AS price"
     )
-    return follow_products(lines, _first_lines, _with_lines, changes, schema)
+    return follow_products(lines, _first_lines, _with_lines, changes, schema, buckets)
 
 
 def is_alert(step: Step) -> bool:
@@ -102,10 +105,12 @@ class PriceAlerts(UpsertJob):
         "product_id string, date date, price double, previous_date date, "
         "previous_price double, ratio double"
     )
+    SETTINGS = BUCKET_SETTINGS
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         schema = "day int, price double, previous_day int, previous_price double"
-        return _follow_steps(check_lines(lines), _changed_alerts, schema).selectExpr(
+        buckets = bucket_count(self.spark, self.root, self.feed_bytes)
+        return _follow_steps(check_lines(lines), _changed_alerts, schema, buckets).selectExpr(
             "product_id",
             "date_from_unix_date(day) AS date",
             "price",

@@ -17,6 +17,7 @@ from tests.test_streaming import land
 PRODUCTS = 1500
 JOBS = [
     pytest.param(streams.stream_quote_sessions, streams_sql.STREAM_QUOTE_SESSIONS, id="sessions"),
+    pytest.param(streams.stream_price_alerts, streams_sql.STREAM_PRICE_ALERTS, id="alerts"),
 ]
 
 
