stream_chained_index: shuffle a bucket in place of the price text

Symptom: stream_chained_index shuffled every price as text, keyed by product, and took 242 CPU seconds for a million lines.
Evidence: The index only takes logarithms of prices, which are already parsed. The stages that read this shuffle held 230 of 245 task seconds, calling Python once per product.
Fix: Lines carry the parsed price, and the 8 bytes this frees hold the product's bucket, so the index shares state keys as alerts and sessions do without widening its rows. Existing checkpoints of the index must be rebuilt.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1958 -> 988 s, shuffle 0.55 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 6737 -> 2048 s, shuffle 2.84 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 107 -> 72 MB; with hot keys, at 1 GB of input CPU 1546 -> 834 s, shuffle 0.50 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -84,11 +84,13 @@ def stream_chained_index(
     *,
     period: Period = INDEX_PERIOD,
     inbox: str | None = None,
+    inbox_bytes: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the category-chained index current, revising past days for late lines."""
     root = output_path(spark, output, "stream_chained_index")
-    job = ChainedIndex(spark, root, *products_and_leaves(spark, data_dir), period)
+    feed_bytes = inbox_bytes if inbox else _archive_bytes(spark, data_dir)
+    job = ChainedIndex(spark, root, *products_and_leaves(spark, data_dir), period, feed_bytes)
     return _catch_up(job, data_dir, inbox)
 
 

@@ -13,7 +13,7 @@ from math import log
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.arithmetic import total_of
@@ -37,12 +37,12 @@ ALERT_CUT = Decimal("0.8")
 
 
 class Step(NamedTuple):
-    """A priced day and the one before it, if any. Prices are still text, and so exact."""
+    """A priced day and the one before it, if any. Prices that must be exact are still text."""
 
     day: int
-    price: str
+    price: str | float
     previous_day: int | None
-    previous_price: str | None
+    previous_price: str | float | None
 
 
 def _first_lines(lines: pd.DataFrame) -> pd.DataFrame:
@@ -64,9 +64,10 @@ def _steps(history: Rows) -> set[Step]:
 
 def _follow_steps(
     checked: DataFrame,
+    price: Column,
     describe: Callable[[set[Step], set[Step]], Rows],
     schema: str,
-    buckets: int | None = None,
+    buckets: int | None,
 ) -> DataFrame:
     """What ``describe`` makes of the steps that valid lines withdraw and add."""
 
@@ -74,8 +75,8 @@ def _follow_steps(
         old, new = _steps(before), _steps(after)
         return describe(old - new, new - old)
 
-    lines = checked.where("reason IS NULL").selectExpr(
-        "product_id", "unix_date(date) AS day", "drop_id", "trim(price) AS price"
+    lines = checked.where("reason IS NULL").select(
+        "product_id", F.unix_date("date").alias("day"), "drop_id", price.alias("price")
     )
     return follow_products(lines, _first_lines, _with_lines, changes, schema, buckets)
 
@@ -110,7 +111,10 @@ class PriceAlerts(UpsertJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         schema = "day int, price double, previous_day int, previous_price double"
         buckets = bucket_count(self.spark, self.root, self.feed_bytes)
-        return _follow_steps(check_lines(lines), _changed_alerts, schema, buckets).selectExpr(
+        changes = _follow_steps(
+            check_lines(lines), F.trim("price"), _changed_alerts, schema, buckets
+        )
+        return changes.selectExpr(
             "product_id",
             "date_from_unix_date(day) AS date",
             "price",
@@ -126,7 +130,7 @@ class PriceAlerts(UpsertJob):
 def _chain_revisions(withdrawn: set[Step], added: set[Step]) -> Rows:
     """``(day, entered, log_step)`` to add to the totals of the product's leaves."""
     return [
-        (step.day, 0, sign * (log(float(step.price)) - log(float(step.previous_price))))
+        (step.day, 0, sign * (log(step.price) - log(step.previous_price)))
         if step.previous_price
         else (step.day, sign, 0.0)
         for sign, steps in ((-1, withdrawn), (1, added))
@@ -151,8 +155,9 @@ class ChainedIndex(FeedJob):
         products: DataFrame,
         leaves: DataFrame,
         period: Period = INDEX_PERIOD,
+        feed_bytes: int | None = None,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, feed_bytes)
         self.listed, self.leaves, self.period = basket(products, leaves), leaves, period
         self.sink = VersionedFolder(spark, f"{root}/leaf_totals")
         self.series = DailyTable(spark, f"{root}/series", "date date, cpi double")
@@ -160,7 +165,9 @@ class ChainedIndex(FeedJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         checked = with_integer_ids(check_lines(lines), "product_id")
         usable = checked.where(self.period.contains()).dropna(subset="product_id")
-        revisions = _follow_steps(usable, _chain_revisions, "day int, entered int, log_step double")
+        schema = "day int, entered int, log_step double"
+        buckets = bucket_count(self.spark, self.root, self.feed_bytes)
+        revisions = _follow_steps(usable, F.col("amount"), _chain_revisions, schema, buckets)
         return revisions.withColumn("date", F.date_from_unix_date("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ PRODUCTS = 1500
 JOBS = [
     pytest.param(streams.stream_quote_sessions, streams_sql.STREAM_QUOTE_SESSIONS, id="sessions"),
     pytest.param(streams.stream_price_alerts, streams_sql.STREAM_PRICE_ALERTS, id="alerts"),
+    pytest.param(streams.stream_chained_index, streams_sql.STREAM_CHAINED_INDEX, id="index"),
 ]
 
 
@@ -39,7 +41,14 @@ def crowded_lines() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("crowded"), price_drops=crowded_lines())
+    # Some products are listed twice, under two leaves, under no leaf or not at all.
+    listings = [(n, n % 3) for n in range(5, PRODUCTS)] + [(7, 1), (7, 2), (8, None)]
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"),
+        price_drops=crowded_lines(),
+        products=[(product, category, "item", None) for product, category in listings],
+        categories=[(1, "a", Decimal("0.25"), 3, None), (2, "b", Decimal("0.75"), 3, None)],
+    )
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS)
