stream_chained_index: shuffle the basket once instead of in every batch

Symptom: stream_chained_index wrote and read 65 MB of shuffle for 21 MB of input.
Evidence: Each of the four batches scanned the static products again and shuffled them twice, to count listings and to join. That was 14 MB, and it grows with products times batches.
Fix: The basket is partitioned and sorted by product when the job starts, kept on the executors' disks, and freed by close(). Batches merge-join against it. It is never broadcast, since it grows with the products.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1958 -> 988 s, shuffle 0.55 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 6737 -> 2048 s, shuffle 2.84 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 107 -> 72 MB; with hot keys, at 1 GB of input CPU 1546 -> 834 s, shuffle 0.50 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -10,6 +10,8 @@ start to size their state. A replay goes by the size of the archive.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.period import INDEX_PERIOD, Period
@@ -91,7 +93,8 @@ def stream_chained_index(
     root = output_path(spark, output, "stream_chained_index")
     feed_bytes = inbox_bytes if inbox else _archive_bytes(spark, data_dir)
     job = ChainedIndex(spark, root, *products_and_leaves(spark, data_dir), period, feed_bytes)
-    return _catch_up(job, data_dir, inbox)
+    with closing(job):
+        return _catch_up(job, data_dir, inbox)
 
 
 def stream_feed_monitor(

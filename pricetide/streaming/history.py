@@ -13,8 +13,10 @@ from math import log
 from typing import NamedTuple
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions.arithmetic import total_of
 from pricetide.operators.categories import basket
@@ -23,7 +25,7 @@ from pricetide.operators.elementary import chain_levels, in_basket, leaf_changes
 from pricetide.operators.frames import union_all
 from pricetide.operators.headline import mean_level
 from pricetide.period import INDEX_PERIOD, Period
-from pricetide.session import ship_with_tasks
+from pricetide.session import ship_with_tasks, temporary_settings
 from pricetide.sources.storage import observed, read_parquet
 from pricetide.sources.stored_tables import DailyTable
 from pricetide.sources.versions import Version, VersionedFolder
@@ -144,6 +146,9 @@ class ChainedIndex(FeedJob):
     What a step adds to its leaves' daily totals is additive, so a batch takes back the steps that
     it withdraws and adds its new ones. The series is then rebuilt from those totals, of which there
     are leaves times days, and stored from the earliest day that the batch touched.
+
+    The basket is shuffled and sorted by product at the start. It then stays on the executors' disks
+    for the joins of all batches, until :meth:`close`.
     """
 
     TOTALS_SCHEMA = "category_id bigint, date date, entered bigint, log_step double"
@@ -158,10 +163,22 @@ class ChainedIndex(FeedJob):
         feed_bytes: int | None = None,
     ):
         super().__init__(spark, root, feed_bytes)
-        self.listed, self.leaves, self.period = basket(products, leaves), leaves, period
+        listed = basket(products, leaves).repartition("product_id")
+        self.listed = listed.sortWithinPartitions("product_id")
+        self.leaves, self.period = leaves, period
         self.sink = VersionedFolder(spark, f"{root}/leaf_totals")
         self.series = DailyTable(spark, f"{root}/series", "date date, cpi double")
 
+    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # An adaptive plan would build the basket in a few large tasks and hide its partitioning.
+        with temporary_settings(self.spark, {"spark.sql.adaptive.enabled": "false"}):
+            self.listed.persist(StorageLevel.DISK_ONLY).count()
+        return super().start(lines, interval)
+
+    def close(self) -> None:
+        """Free the basket once the stream has stopped. The job can be started again."""
+        self.listed.unpersist()
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         checked = with_integer_ids(check_lines(lines), "product_id")
         usable = checked.where(self.period.contains()).dropna(subset="product_id")
@@ -187,7 +204,9 @@ class ChainedIndex(FeedJob):
 
     def _revise(self, revisions: DataFrame, version: Version) -> None:
         measures = {name: F.col(name) for name in ("entered", "log_step")}
-        changes = in_basket(leaf_changes(revisions, self.listed, revised=F.lit(1), **measures))
+        # The basket grows with the products, so it is not broadcast, however well it compresses.
+        listed = self.listed.hint("merge")
+        changes = in_basket(leaf_changes(revisions, listed, revised=F.lit(1), **measures))
         earlier = self._read_totals(self.sink.get(version.number - 1) if version.number else None)
         sums = map(total_of, ["revised", *measures])
         totals = union_all([changes, earlier]).groupBy("category_id", "date").agg(*sums)

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricetide.operators.elementary import leaf_changes
 from pricetide.plans import loading_sql, streams, streams_sql
 from pricetide.plans.inputs import products_and_leaves
 from pricetide.sources.versions import VersionedFolder
+from pricetide.streaming import history
 from pricetide.streaming.feed import FeedJob, read_feed
 from pricetide.streaming.history import ChainedIndex, PriceAlerts
 from pricetide.streaming.monitoring import QuoteSessions
@@ -167,3 +169,23 @@ def test_the_index_is_rewritten_from_the_earliest_touched_day(spark, odd_dir, tm
         job.start(read_feed(spark, f"{tmp_path}/inbox")).awaitTermination()
     assert job.series.folder.get(1).notes["days"][0].startswith("2028-05")
     assert_matches_sql(job.result(), odd_dir, streams_sql.STREAM_CHAINED_INDEX)
+
+
+def test_a_batch_neither_shuffles_nor_broadcasts_the_basket(spark, odd_dir, tmp_path, monkeypatch):
+    baskets, plans = [], []
+
+    def recorded(revisions, listed, **measures):
+        changes = leaf_changes(revisions, listed, **measures)
+        baskets.append(listed)
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        assert listed.storageLevel.useDisk and not listed.storageLevel.useMemory
+        return changes
+
+    monkeypatch.setattr(history, "leaf_changes", recorded)
+    series = streams.stream_chained_index(spark, odd_dir, output=str(tmp_path))
+    assert_matches_sql(series, odd_dir, streams_sql.STREAM_CHAINED_INDEX)
+    assert len(plans) == streams.REPLAY_BATCHES
+    for plan in plans:
+        own_steps = plan.partition("InMemoryRelation")[0]
+        assert own_steps.count("Exchange") == 1 and "Broadcast" not in own_steps
+    assert not baskets[-1].storageLevel.useDisk
