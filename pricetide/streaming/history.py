stream_chained_index: do not shuffle steps that change nothing

Symptom: stream_chained_index still wrote and read 55 MB of shuffle for 21 MB of input.
Evidence: 881,000 revisions went to the join with the basket. A fifth of them were prices quoted again unchanged, which add 0 to every total.
Fix: Such revisions are dropped where they arise, before the join. The series is rewritten from the earliest day with a step that counts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1958 -> 988 s, shuffle 0.55 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 6737 -> 2048 s, shuffle 2.84 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 107 -> 72 MB; with hot keys, at 1 GB of input CPU 1546 -> 834 s, shuffle 0.50 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -130,14 +130,18 @@ class PriceAlerts(UpsertJob):
 
 
 def _chain_revisions(withdrawn: set[Step], added: set[Step]) -> Rows:
-    """``(day, entered, log_step)`` to add to the totals of the product's leaves."""
-    return [
+    """``(day, entered, log_step)`` to add to the totals of the product's leaves, unless both are 0.
+
+    So a price that is quoted again unchanged is never shuffled to the basket.
+    """
+    revisions = (
         (step.day, 0, sign * (log(step.price) - log(step.previous_price)))
         if step.previous_price
         else (step.day, sign, 0.0)
         for sign, steps in ((-1, withdrawn), (1, added))
         for step in steps
-    ]
+    )
+    return [(day, entered, log_step) for day, entered, log_step in revisions if entered or log_step]
 
 
 class ChainedIndex(FeedJob):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricetide.operators.elementary import leaf_changes
+from pricetide.period import Period
 from pricetide.plans import loading_sql, streams, streams_sql
 from pricetide.plans.inputs import products_and_leaves
 from pricetide.sources.versions import VersionedFolder
@@ -189,3 +190,17 @@ def test_a_batch_neither_shuffles_nor_broadcasts_the_basket(spark, odd_dir, tmp_
         own_steps = plan.partition("InMemoryRelation")[0]
         assert own_steps.count("Exchange") == 1 and "Broadcast" not in own_steps
     assert not baskets[-1].storageLevel.useDisk
+
+
+def test_an_unchanged_price_revises_no_day_of_the_index(spark, tmp_path):
+    products = spark.sql("SELECT 7L AS product_id, 1L AS category_id")
+    leaves = spark.sql("SELECT 1L AS category_id, 1.0 AS weight")
+    period = Period(date(2026, 1, 1), date(2026, 1, 4))
+    job = ChainedIndex(spark, f"{tmp_path}/job", products, leaves, period)
+    feed(job, (1, "2026-01-01", "10"))
+    feed(job, (2, "2026-01-03", " 10.0"), (3, "2026-01-04", "15"), (4, "2026-01-02", None))
+    assert job.series.folder.get(1).notes["days"] == ["2026-01-04"]
+    # A late line turns the unchanged price into a fall.
+    feed(job, (5, "2026-01-02", "20"), (5, "2026-01-02", "20"))
+    job.close()
+    assert [row.cpi for row in job.result().collect()] == pytest.approx([1, 2, 1, 1.5])
